@@ -7,6 +7,13 @@ from pyspark.sql import DataFrame
 from rollcall import streaming
 from rollcall.plans import branches, curriculum, delivery, estimates, members, models, quality, reports, warehouse
 from rollcall.sources.directory import directory_json_load
+from rollcall.streaming.alerts import InactivityAlerts
+from rollcall.streaming.attendance import DailyTopLessons, WeeklyActive
+from rollcall.streaming.ingest import ActivityIngest
+from rollcall.streaming.job import StreamJob
+from rollcall.streaming.progress import LearnerStandings
+from rollcall.streaming.role_activation import RoleActivation
+from rollcall.streaming.sessions import TrackSessions
 
 _THEMES = (reports, delivery, warehouse, quality, branches, members, curriculum, estimates, models, streaming)
 
@@ -14,3 +21,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     **{name: getattr(theme, name) for theme in _THEMES for name in theme.__all__},
     "directory_json_load": directory_json_load,
 }
+
+STREAMS: dict[str, type[StreamJob]] = {
+    "activity_ingest": ActivityIngest,
+    "daily_top_lesson": DailyTopLessons,
+    "inactivity_alerts": InactivityAlerts,
+    "member_progress": LearnerStandings,
+    "role_activation": RoleActivation,
+    "study_sessions": TrackSessions,
+    "weekly_active": WeeklyActive,
+}

@@ -33,7 +33,7 @@ def approx_active_rollup(
 
 
 def member_sketches(spark: SparkSession, folder: str) -> StoredTable:
-    """One sketch of at most 16 KB per branch and week."""
+    """One sketch per branch and week. It stops growing at about 16 KB, however many members it holds."""
     return StoredTable(spark, folder, "branch_id bigint, week_start date, sketch binary")
 
 

@@ -1,28 +1,37 @@
-"""A Spark session set up for the library's jobs."""
+"""A Spark session set up for the library's jobs.
+
+Every job gives the same rows in any session; these options only save time.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Every job gives the same rows without these options; they only save time.
-TUNING = {
+OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs share their first stages. With these two, such a stage is compiled once per application.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, inputs are small and the disk is near: split work finely, and list folders without a job.
+LOCAL_OPTIONS = {
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+}
+
 
 def build_session(local_cores: int | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on the cluster that ``spark-submit`` names, or on ``local_cores`` of this machine."""
-    config = dict(TUNING)
+    config = dict(OPTIONS)
     if local_cores is not None:
-        config |= {
-            "spark.master": f"local[{local_cores}]",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.shuffle.partitions": str(local_cores),
-            "spark.sql.files.openCostInBytes": "1m",
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-        }
+        config |= LOCAL_OPTIONS
+        config |= {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": str(local_cores)}
     return SparkSession.builder.appName("rollcall").config(map=config | dict(options or {})).getOrCreate()

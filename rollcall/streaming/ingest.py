@@ -20,12 +20,7 @@ def stream_activity_ingest(
     spark: SparkSession, source: SourceLike, settings: Settings = DEFAULT_SETTINGS, folder: str | None = None
 ) -> DataFrame:
     """Replay the log through :class:`ActivityIngest`, and give the written rows and users per outcome and day."""
-    return (
-        ActivityIngest(spark, source, settings, folder)
-        .replay()
-        .groupBy("outcome", "event_date")
-        .agg(F.count("*").alias("records"), F.count_distinct("user_id").alias("users"))
-    )
+    return ActivityIngest(spark, source, settings, folder).replay()
 
 
 class ActivityIngest(StreamJob):
@@ -60,8 +55,13 @@ class ActivityIngest(StreamJob):
         concurrently(self.spark, [lambda: self.events.add(valid), lambda: self.quarantine.add(invalid, batch_id)])
 
     def result(self) -> DataFrame:
+        """The stored and quarantined rows and their users, per outcome and UTC day."""
         events = _with_event_date(self.events.read().drop("week_start")).withColumn("outcome", F.lit(STORED))
-        return events.unionByName(self.quarantine.read().drop("logged_epoch"))
+        return (
+            events.unionByName(self.quarantine.read().drop("logged_epoch"))
+            .groupBy("outcome", "event_date")
+            .agg(F.count("*").alias("records"), F.count_distinct("user_id").alias("users"))
+        )
 
 
 def _with_event_date(rows: DataFrame) -> DataFrame:

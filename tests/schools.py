@@ -97,7 +97,7 @@ TINY_SCHOOL = {
 
 _AWKWARD_TEXT = [
     None, "", " ", "plain", "MIXED case ", "d'aru-BEL", 'say "hi", ok', "back\\slash\\", "two\nlines", "cr\rlf\r\nend",
-    "﻿mark", "a__b", "Žofia", "ελένη", "אורה", "éa 3rd 🌱x", "{branch} %s", "x" * 1500,
+    "\ufeffmark", "a__b", "Žofia", "ελένη", "אורה", "e\u0301a 3rd 🌱x", "{branch} %s", "x" * 1500,
 ]
 _AWKWARD_EPOCHS = [None, 0, -1, 1, 86399, INT_MAX, INT_MAX + 1, 1_715_000_000_000, LONG_MAX, -LONG_MAX - 1]
 _BORDER_DAYS = [
