@@ -13,6 +13,7 @@ from rollcall.jobs import JOBS, STREAMS
 from rollcall.plans.delivery.dispatch import dispatch_reports
 from rollcall.plans.delivery.weekly_run import run_weekly_report
 from rollcall.session import build_session
+from rollcall.storage.versions import VersionedFolder
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -70,6 +71,12 @@ def _stream(args: argparse.Namespace) -> int:
     return 0
 
 
+def _superseded(args: argparse.Namespace) -> int:
+    for path in VersionedFolder(build_session(args.local_cores), args.folder).superseded():
+        print(path)
+    return 0
+
+
 def _list(args: argparse.Namespace) -> int:
     for name, job in JOBS.items():
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0].replace('``', '')}")
@@ -77,9 +84,10 @@ def _list(args: argparse.Namespace) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--local-cores", type=int, help="run on this machine instead of a cluster")
+    shared = argparse.ArgumentParser(add_help=False, parents=[session])
     shared.add_argument("--config", required=True, help="the school's TOML file")
-    shared.add_argument("--local-cores", type=int, help="run on this machine instead of a cluster")
     dated = argparse.ArgumentParser(add_help=False, parents=[shared])
     dated.add_argument("--run-date", type=date.fromisoformat, help="the last day covered (default: today)")
 
@@ -98,7 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("job", parents=[dated], help="run one job")
     job.add_argument("name", choices=JOBS, metavar="NAME", help="a name from 'rollcall list'")
     job.add_argument("--folder", help="where a job that stores something keeps it")
-    job.add_argument("--save", metavar="PATH", help="write the result as Parquet to this new path instead of showing it")
+    job.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder (default: show it)")
     job.set_defaults(command=_job)
 
     stream = commands.add_parser("stream", parents=[shared], help="keep a table current from an inbox of log files")
@@ -109,5 +117,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes' (default: catch up and end)")
     stream.set_defaults(command=_stream)
 
+    superseded = commands.add_parser("superseded", parents=[session], help="print what a table no longer needs")
+    superseded.add_argument("folder", help="a folder that holds version=N folders")
+    superseded.set_defaults(command=_superseded)
+
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
     return parser

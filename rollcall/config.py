@@ -2,22 +2,29 @@
 
 import os
 import tomllib
+from collections.abc import Callable
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 from string import Template
+from typing import TypeVar
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
 
 from rollcall.plans.delivery.manifest import MessageTemplates
 from rollcall.plans.delivery.weekly_run import ReportFolders
+from rollcall.plans.warehouse.compaction import compacted_log
 from rollcall.plans.warehouse.extract import open_snapshot
 from rollcall.settings import Settings
 from rollcall.sinks.mail import Mailer, OutboxTransport, SmtpTransport
 from rollcall.sources.connectors import FrameSource, JdbcSource, JdbcTable, ParquetSource, Source
 from rollcall.sources.directory import scan_directory
+from rollcall.sources.text_export import as_activity, import_text_log
 from rollcall.storage.folders import qualify
 
+Built = TypeVar("Built")
+
 
 class ConfigError(ValueError):
     """The configuration lacks something that a command needs, or holds something unknown."""
@@ -31,7 +38,8 @@ class Config:
 
     def settings(self, run_date: date | None = None) -> Settings:
         """The counting rules for ``run_date``, by default today in the school's time zone."""
-        rules = {key: tuple(value) if isinstance(value, list) else value for key, value in self._section("settings").items()}
+        section = self._section("settings")
+        rules = {key: tuple(value) if isinstance(value, list) else value for key, value in section.items()}
         today = datetime.now(ZoneInfo(rules.get("time_zone", "UTC"))).date()
         return _build(Settings, "settings", rules | {"run_date": run_date or today})
 
@@ -44,9 +52,16 @@ class Config:
             tables = open_snapshot(spark, section["snapshot"])
         else:
             tables = _jdbc_source(section["jdbc"])
-        if "directory" not in section:
-            return tables
-        return FrameSource({"branch_directory": scan_directory(spark, section["directory"])}, fallback=tables)
+
+        replaced = {}
+        if "directory" in section:
+            replaced["branch_directory"] = scan_directory(spark, section["directory"])
+        if "compacted_log" in section:
+            replaced["activity"] = compacted_log(spark, section["compacted_log"]).read().drop("copies")
+        elif "text_log" in section:
+            records = _build(partial(import_text_log, spark), "source.text_log", section["text_log"])
+            replaced["activity"] = as_activity(records, self.settings().time_zone)
+        return FrameSource(replaced, fallback=tables) if replaced else tables
 
     def folders(self) -> ReportFolders:
         return _build(ReportFolders, "folders", self._section("folders"))
@@ -69,7 +84,7 @@ class Config:
 def _jdbc_source(section: dict) -> JdbcSource:
     """Options may name environment variables as ``${NAME}``, which keeps passwords out of the file."""
     try:
-        options = {key: Template(str(value)).substitute(os.environ) for key, value in section.get("options", {}).items()}
+        options = {key: Template(str(text)).substitute(os.environ) for key, text in section.get("options", {}).items()}
     except KeyError as missing:
         raise ConfigError(f"[source.jdbc] needs the environment variable {missing}") from None
     tables = {
@@ -86,7 +101,7 @@ def _one_of(section: dict, name: str, *keys: str) -> str:
     return present[0]
 
 
-def _build(kind: type, name: str, values: dict):
+def _build(kind: Callable[..., Built], name: str, values: dict) -> Built:
     try:
         return kind(**values)
     except (TypeError, ValueError) as error:

@@ -48,14 +48,19 @@ def utc_date_if_valid(epoch: Column) -> Column:
     return F.when(is_valid_epoch(epoch), epoch_to_date(epoch))
 
 
-def next_midnight(epoch: Column, time_zone: str = "UTC") -> Column:
-    """The first second of the day after the one holding ``epoch``."""
-    wall_clock = (day_number(epoch, time_zone).cast("long") + 1) * DAY_SECONDS
+def day_start(day: Column, time_zone: str = "UTC") -> Column:
+    """The first second of a date."""
+    wall_clock = F.unix_date(day).cast("long") * DAY_SECONDS
     if time_zone == "UTC":
         return wall_clock
     return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(wall_clock), time_zone))
 
 
+def next_midnight(epoch: Column, time_zone: str = "UTC") -> Column:
+    """The first second of the day after the one holding ``epoch``."""
+    return day_start(F.date_add(epoch_to_date(epoch, time_zone), 1), time_zone)
+
+
 def week_start(day: Column) -> Column:
     """The Sunday on or before a date."""
     return F.next_day(F.date_sub(day, 7), "SUN")

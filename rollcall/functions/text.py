@@ -18,7 +18,13 @@ def title_case(text: Column) -> Column:
     ``initcap`` alone starts a word only after a space.
     """
     runs = F.regexp_extract_all(text, F.lit(_LETTER_RUNS), 0)
-    return F.array_join(F.transform(runs, F.initcap), "")
+    return F.array_join(F.transform(runs, _capitalize), "")
+
+
+def _capitalize(run: Column) -> Column:
+    """Title case differs from upper case only outside ASCII, and is much slower to look up."""
+    plain = F.concat(F.upper(F.substring(run, 1, 1)), F.substr(F.lower(run), F.lit(2)))
+    return F.when(F.ascii(run) < 128, plain).otherwise(F.initcap(run))
 
 
 def full_name(first: Column, last: Column) -> Column:

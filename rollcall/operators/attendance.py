@@ -104,5 +104,5 @@ def member_weeks(school: School, settings: Settings, period: Period | None = Non
 
 def branch_week_counts(school: School, settings: Settings) -> DataFrame:
     """The ``active_users`` of each ``branch_id`` and ``week_start`` with usable events, whatever the track."""
-    user_weeks = active_weeks(usable_events(school, settings), settings)
-    return join_home_branch(user_weeks, school).groupBy("branch_id", "week_start").agg(F.count("*").alias("active_users"))
+    user_weeks = join_home_branch(active_weeks(usable_events(school, settings), settings), school)
+    return user_weeks.groupBy("branch_id", "week_start").agg(F.count("*").alias("active_users"))

@@ -31,7 +31,13 @@ def event_date(settings: Settings) -> Column:
 
 
 def filter_period(activity: DataFrame, period: Period) -> DataFrame:
-    """Keep the events of signed-in users on the period's days."""
+    """Keep the events of signed-in users on the period's days.
+
+    If the log is partitioned by ``event_date``, the UTC day, as the compacted log is, other days aren't opened.
+    """
+    if "event_date" in activity.columns:
+        first_day, last_day = (epoch_to_date(F.lit(epoch)) for epoch in (period.start_epoch, period.end_epoch - 1))
+        activity = activity.where(F.col("event_date").between(first_day, last_day))
     return activity.where(in_period(F.col("event_epoch"), period) & F.col("user_id").isNotNull())
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.storage.scratch import materialize
@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
+    """Stored, because Spark splits the join on a busy node only between plain tables, not with an aggregate."""
+    return materialize(edges.groupBy("high").agg(F.min("low").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang every node and its smaller neighbours on the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(_least_neighbour(edges), "high").select(moved.alias("high"), F.col("least").alias("low")).distinct()
+    return edges.join(_least_neighbour(edges), "high").select(moved, "least").toDF("high", "low").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -62,3 +63,30 @@ def propagate(values: DataFrame, links: DataFrame, steps: int, keys: Sequence[st
             .agg(F.sum(F.col("share") * F.col("value")).alias("value"))
         )
     return values
+
+
+def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+    """The ``score`` of every integer ``node``, from stored ``edges`` with ``node``, ``target`` and ``weight``.
+
+    Part of the score is spread evenly in each iteration: every node's undamped share, and all that a
+    node without edges has. An extra node, the pool, carries that part, so an iteration is a single join.
+    """
+    node_count = nodes.count()
+    # Of n + 1 numbers, at least one is not the id of a node.
+    free_ids = nodes.sparkSession.range(node_count + 1).toDF("node").join(nodes, "node", "left_anti")
+    pool = F.lit(free_ids.agg(F.min("node")).first()[0]).cast("bigint")
+
+    share = damping * F.col("weight") / F.sum("weight").over(Window.partitionBy("node"))
+    from_pool = nodes.select(pool, "node", F.lit(1 / max(1, node_count)))
+    to_nodes = edges.select("node", "target", share.alias("share")).union(from_pool)
+    has_edges = edges.select(F.col("node").alias("target"), F.lit(1 - damping).alias("pooled")).distinct()
+    to_pool = (
+        to_nodes.join(has_edges, "target", "left")
+        .groupBy("node", pool.alias("target"))
+        .agg(F.sum(F.col("share") * F.coalesce("pooled", F.lit(1.0))).alias("share"))
+    )
+
+    # All score starts in the pool, and one extra step spreads it evenly.
+    start = nodes.sparkSession.range(1, numPartitions=1).select(pool.alias("node"), F.lit(1.0).alias("value"))
+    scores = propagate(start, materialize(to_nodes.unionByName(to_pool)), iterations + 1)
+    return scores.where(F.col("node") != pool).withColumnRenamed("value", "score")

@@ -40,7 +40,9 @@ def consecutive_changes(events: DataFrame, keys: Sequence[str], value: str) -> D
     hot = is_hot(events, "user_id")
     path = ["user_id", *keys]
     steps = events.select(*path, "event_epoch", F.col(value).alias("current"))
-    hours = steps.where(hot).distinct().withColumn("hour", F.floor(F.col("event_epoch") / HOUR_SECONDS))
+    hour = F.floor(F.col("event_epoch") / HOUR_SECONDS)
+    # Both uses of the hours read this one shuffle.
+    hours = steps.where(hot).distinct().withColumn("hour", hour).repartition(*path, "hour")
     pairs = (
         _pair_neighbours(steps.where(~hot), path)
         .unionByName(_pair_neighbours(hours, [*path, "hour"]).drop("hour"))

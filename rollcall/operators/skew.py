@@ -5,44 +5,51 @@ see every event of a user next to its neighbour or to the member's row. Which ke
 only how the work is spread: every row is processed, and the result is the same, either way.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 10_000
 PROBE_FRACTION = 0.002
 
-# A key beyond this rank holds less than 1/MAX_HOT_KEYS of the rows and takes the ordinary path.
-MAX_HOT_KEYS = 20_000
+# A key is hot if it has this many rows, and more than a piece of an average shuffle partition.
+MIN_HOT_ROWS = 10_000
+PIECES_PER_PARTITION = 4
 
 
-def is_hot(rows: DataFrame, key: str) -> Column:
-    """A never-null test for the values of an integer ``key`` that have about ``HOT_KEY_ROWS`` rows or more.
+def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
+    """The hot values of an integer ``key``, each with the number of pieces that its rows would fill.
 
-    Runs one small job, which reads only the key and whatever ``rows`` is filtered on.
+    Runs one job over a sample. There are fewer such keys than pieces in all partitions, whatever the data.
     """
-    busiest = (
-        rows.select(key)
-        .where(F.col(key).isNotNull())
-        .sample(fraction=PROBE_FRACTION, seed=0)
-        .groupBy(key)
-        .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)
-        .orderBy(F.desc("count"), key)
-        .take(MAX_HOT_KEYS)
-    )
-    return F.col(key).isNotNull() & F.col(key).isin([row[key] for row in busiest])
+    spark = rows.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    all_pieces = PIECES_PER_PARTITION * partitions
+    sampled = rows.select(key).where(F.col(key).isNotNull()).sample(fraction=PROBE_FRACTION, seed=0)
+    counts = dict(sampled.rollup(key).count().orderBy(F.desc("count"), key).take(all_pieces + 1))
+    piece_size = counts.pop(None, 0) / all_pieces
+    least_hot = max(piece_size, MIN_HOT_ROWS * PROBE_FRACTION)
+    return {value: math.ceil(count / piece_size) for value, count in counts.items() if count > least_hot}
+
+
+def is_hot(rows: DataFrame, key: str) -> Column:
+    """A test for the :func:`hot_keys` of ``rows``. Never null."""
+    return F.col(key).isNotNull() & F.col(key).isin(list(hot_keys(rows, key)))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner or left join that spreads the rows of hot and null keys over many tasks.
 
-    Only the lookup rows of hot keys are repeated. The salt is the number of the input partition
-    rather than a random number, so exact copies are spread too and a retried task repeats its choice.
+    A hot key's lookup row is repeated once per piece, so the lookup grows by a few rows per partition
+    at most. The salt is the number of the input partition rather than a random number: exact copies
+    are spread too, and a retried task repeats its choice.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}")
-    hot = is_hot(rows, key)
-    salts = rows.sparkSession.sparkContext.defaultParallelism
-    salted = rows.withColumn("salt", F.when(hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0))
-    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
+    hot = hot_keys(rows, key)
+    pieces_by_key = F.map_from_arrays(F.lit([*hot]).cast("array<bigint>"), F.lit([*hot.values()]).cast("array<int>"))
+    pieces = F.when(F.col(key).isin([*hot]), pieces_by_key[F.col(key)]).otherwise(1)
+    partition = F.spark_partition_id()
+    salted = rows.withColumn("salt", F.when(F.col(key).isNull(), partition).otherwise(partition % pieces))
+    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(repeated, [key, "salt"], how).drop("salt")

@@ -25,9 +25,10 @@ def weekly_member_flow(spark: SparkSession, source: SourceLike, settings: Settin
         }
     )
     # Members count in the week they came and, if they stay away after it, as lapsed in the next.
+    lapsed_in = F.when(F.col("lapses"), F.date_add("week_start", 7))
     movements = F.array(
         F.struct("week_start", F.col("arrival").alias("kind")),
-        F.struct(F.when(F.col("lapses"), F.date_add("week_start", 7)).alias("week_start"), F.lit("lapsed").alias("kind")),
+        F.struct(lapsed_in.alias("week_start"), F.lit("lapsed").alias("kind")),
     )
     kinds = ("new", "retained", "returned", "lapsed")
     return (

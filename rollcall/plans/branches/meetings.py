@@ -49,9 +49,11 @@ def peak_concurrency(spark: SparkSession, source: SourceLike, settings: Settings
     in_time = Window.partitionBy("branch_id", "event_date").orderBy("epoch")
     return (
         join_home_branch(_presence(usable_events(school, settings), settings.time_zone), school)
-        .unpivot(["branch_id", "event_date"], ["start_epoch", "end_epoch"], "edge", "epoch")
+        .withColumn("change", F.explode(F.lit([1, -1])))
+        .withColumn("epoch", F.when(F.col("change") == 1, F.col("arrives")).otherwise(F.col("leaves")))
+        .where(F.col("epoch").isNotNull())
         .groupBy("branch_id", "event_date", "epoch")
-        .agg(F.sum(F.when(F.col("edge") == "start_epoch", 1).otherwise(-1)).alias("change"))
+        .agg(F.sum("change").alias("change"))
         .withColumns(
             {
                 "present": F.sum("change").over(in_time.rowsBetween(Window.unboundedPreceding, 0)),
@@ -71,10 +73,20 @@ def peak_concurrency(spark: SparkSession, source: SourceLike, settings: Settings
 
 
 def _presence(events: DataFrame, time_zone: str) -> DataFrame:
-    """Each user's presence as spans that don't overlap: one ends, at the latest, where the next starts."""
-    start = F.col("start_epoch")
-    next_start = F.lead(start).over(Window.partitionBy("user_id").orderBy(start))
-    end = F.least(F.col("end_epoch") + PRESENCE_SECONDS, next_midnight(start, time_zone), next_start)
-    return slot_spans(events, ["user_id"], PRESENCE_SECONDS).select(
-        "user_id", epoch_to_date(start, time_zone).alias("event_date"), start, end.alias("end_epoch")
+    """Per user and slot, the second of arriving and of leaving; null where a stay runs on from or into another slot."""
+    start, end = F.col("start_epoch"), F.col("end_epoch")
+    in_time = Window.partitionBy("user_id", "event_date").orderBy(start)
+    stays_from_earlier = start - F.lag(end).over(in_time) <= PRESENCE_SECONDS
+    stays_on = F.lead(start).over(in_time) - end <= PRESENCE_SECONDS
+    departure = F.least(end + PRESENCE_SECONDS, next_midnight(end, time_zone))
+    return (
+        slot_spans(events, ["user_id"], PRESENCE_SECONDS)
+        .repartition("user_id")
+        .withColumn("event_date", epoch_to_date(start, time_zone))
+        .select(
+            "user_id",
+            "event_date",
+            F.when(stays_from_earlier, None).otherwise(start).alias("arrives"),
+            F.when(stays_on, None).otherwise(departure).alias("leaves"),
+        )
     )

@@ -1,14 +1,16 @@
 """How many of a branch's active members are staff."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import week_start
-from rollcall.operators.attendance import join_home_branch, member_weeks
-from rollcall.operators.events import event_date, usable_events
+from rollcall.operators.attendance import join_home_branch, join_members, member_weeks
+from rollcall.operators.catalogue import join_track_names
+from rollcall.operators.events import event_date, report_events, usable_events
 from rollcall.operators.roles import is_staff, join_member_roles
 from rollcall.operators.series import densify_weeks
 from rollcall.operators.skew import salted_join
+from rollcall.periods import WEEK
 from rollcall.plans.warehouse.role_spans import role_history
 from rollcall.settings import DEFAULT_SETTINGS, Settings
 from rollcall.sources.connectors import SourceLike
@@ -68,3 +70,30 @@ def staff_activity_as_of(spark: SparkSession, source: SourceLike, settings: Sett
             F.sum("staff_events").alias("staff_then_events"),
         )
     )
+
+
+def mentor_coverage(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """For planning a meeting: per branch, track and lesson, the participants who are at it and the staff who can help.
+
+    Only members seen this week or last count. A participant is at their highest lesson of the period in
+    each track that they opened in that time. Staff can help in any track up to the highest lesson they opened.
+    """
+    school, last_week = School(spark, source), settings.current_week - WEEK
+    learners = (
+        join_track_names(report_events(school, settings), school)
+        .groupBy("user_id", "track")
+        .agg(F.max("lesson_no").alias("lesson_no"), F.max("lesson_date").alias("last_date"))
+        .withColumn("last_seen", F.max("last_date").over(Window.partitionBy("user_id")))
+        .where(F.col("track").isNotNull() & (F.col("last_seen") >= last_week))
+    )
+    from_the_top = Window.partitionBy("branch_id", "track").orderBy(F.desc("lesson_no"))
+    return (
+        join_member_roles(join_members(learners, school, settings), school, settings)
+        .groupBy("branch_id", "track", "lesson_no")
+        .agg(
+            F.count_if(~is_staff(settings) & (F.col("last_date") >= last_week)).alias("participants"),
+            F.count_if(is_staff(settings)).alias("helpers"),
+        )
+        .withColumn("helpers", F.sum("helpers").over(from_the_top))
+        .where(F.col("participants") > 0)
+    )

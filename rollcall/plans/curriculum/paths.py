@@ -1,19 +1,17 @@
-"""The order in which learners open lessons."""
+"""The order in which learners open lessons and begin tracks."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollcall.functions.dates import DAY_SECONDS
 from rollcall.operators.events import lesson_events, usable_events
-from rollcall.operators.graphs import propagate
+from rollcall.operators.graphs import page_rank
 from rollcall.operators.ordering import count_moves
 from rollcall.settings import DEFAULT_SETTINGS, Settings
 from rollcall.sources.connectors import SourceLike
 from rollcall.sources.school import School
 from rollcall.storage.scratch import materialize
 
-DAMPING = 0.85
-_POOL = "pool"
-
 
 def lesson_transitions(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """How often learners move from one lesson of a track to another: to the ``next``, a ``skip`` ahead or ``back``."""
@@ -30,6 +28,28 @@ def lesson_transitions(spark: SparkSession, source: SourceLike, settings: Settin
     )
 
 
+def track_sequels(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Which track learners begin next after each track, and how soon, for timing the start of follow-up courses.
+
+    ``share`` is of all the track's learners. ``in_parallel`` counts those who also went on with the first track.
+    """
+    in_order = Window.partitionBy("user_id").orderBy("began", "track_id")
+    return (
+        lesson_events(School(spark, source), settings)
+        .groupBy("user_id", "track_id")
+        .agg(F.min("event_epoch").alias("began"), F.max("event_epoch").alias("ended"))
+        .withColumns({"next_track_id": F.lead("track_id").over(in_order), "next_began": F.lead("began").over(in_order)})
+        .groupBy("track_id", "next_track_id")
+        .agg(
+            F.count("*").alias("learners"),
+            F.count_if(F.col("ended") > F.col("next_began")).alias("in_parallel"),
+            (F.avg(F.col("next_began") - F.col("began")) / DAY_SECONDS).alias("mean_days_later"),
+        )
+        .withColumn("share", F.col("learners") / F.sum("learners").over(Window.partitionBy("track_id")))
+        .where(F.col("next_track_id").isNotNull())
+    )
+
+
 def lesson_centrality(
     spark: SparkSession, source: SourceLike, settings: Settings = DEFAULT_SETTINGS, iterations: int = 20
 ) -> DataFrame:
@@ -38,39 +58,13 @@ def lesson_centrality(
     A move from page to page weighs as much as the distinct users who made it, so a busy account counts once.
     """
     school = School(spark, source)
-    lessons = school.table("lessons").select("lesson_id", F.col("lesson_id").cast("string").alias("node"))
+    lessons = school.table("lessons")
     events = usable_events(school, settings).join(school.lookup(lessons, "lessons"), "lesson_id", "left_semi")
-    edges = materialize(
-        count_moves(events, [], "lesson_id").select(
-            F.col("previous").cast("string").alias("node"),
-            F.col("current").cast("string").alias("target"),
-            "users",
-            (DAMPING * F.col("users") / F.sum("users").over(Window.partitionBy("previous"))).alias("share"),
-        )
-    )
-    # All score starts in the pool, and one extra step spreads it evenly over the pages.
-    start = spark.range(1, numPartitions=1).select(F.lit(_POOL).alias("node"), F.lit(1.0).alias("value"))
-    scores = propagate(start, materialize(_with_pool(edges, lessons)), iterations + 1)
-    in_weights = edges.groupBy(F.col("target").alias("node")).agg(F.sum("users").alias("in_weight"))
+    moves = count_moves(events, [], "lesson_id")
+    edges = materialize(moves.select("previous", "current", "users").toDF("node", "target", "weight"))
+    in_weights = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("in_weight"))
     return (
-        lessons.join(scores, "node")
+        page_rank(lessons.select(F.col("lesson_id").alias("node")), edges, iterations)
         .join(in_weights, "node", "left")
-        .select("lesson_id", F.col("value").alias("score"), F.zeroifnull("in_weight").alias("in_weight"))
-    )
-
-
-def _with_pool(edges: DataFrame, lessons: DataFrame) -> DataFrame:
-    """Add a node that holds the score about to be spread evenly, so that an iteration is a single join.
-
-    That is the undamped share of every page, and the whole score of a page that leads nowhere.
-    """
-    pages = lessons.select(F.col("node").alias("target"))
-    from_pool = pages.withColumns({"node": F.lit(_POOL), "share": F.lit(1 / max(1, lessons.count()))})
-    to_pages = edges.select("node", "target", "share").unionByName(from_pool)
-    leading_on = edges.select(F.col("node").alias("target"), F.lit(1 - DAMPING).alias("pooled")).distinct()
-    to_pool = (
-        to_pages.join(leading_on, "target", "left")
-        .groupBy("node", F.lit(_POOL).alias("target"))
-        .agg(F.sum(F.col("share") * F.coalesce("pooled", F.lit(1.0))).alias("share"))
+        .select(F.col("node").alias("lesson_id"), "score", F.zeroifnull("in_weight").alias("in_weight"))
     )
-    return to_pages.unionByName(to_pool)

@@ -47,10 +47,12 @@ class ReportArchive:
         learners = materialize(learner_weeks(school, settings))
 
         def write_summary(path: str) -> None:
-            _write_by_branch(unpivot_summary(count_series(learners, settings.period), settings.period), f"{path}/summary")
+            sheet = count_series(learners, settings.period)
+            _write_by_branch(unpivot_summary(sheet, settings.period), f"{path}/summary")
 
         def write_progress(path: str) -> None:
-            progress = progress_table(learners, school, settings).withColumn("weeks", F.array(*weeks).cast("array<int>"))
+            progress = progress_table(learners, school, settings)
+            progress = progress.withColumn("weeks", F.array(*weeks).cast("array<int>"))
             _write_by_branch(progress.drop(*weeks), f"{path}/progress")
 
         with self._versions(settings.run_date).new_version() as path:

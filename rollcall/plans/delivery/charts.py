@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollcall.functions.stats import sum_if
 from rollcall.plans.delivery.manifest import listed_addressees
 from rollcall.plans.reports.trend import chart_series
 from rollcall.settings import DEFAULT_SETTINGS, Settings
@@ -40,7 +41,10 @@ def branch_chart_images(
 def chart_chunks(points: DataFrame, settings: Settings) -> DataFrame:
     """From chart data to one image per branch, ready for :func:`write_by_branch`."""
     return paint_images(chart_shapes(points, settings.period.week_count)).select(
-        "branch_id", F.lit(CHART_IMAGE_FILE).alias("file_name"), F.lit(0).cast("bigint").alias("first_record"), "content"
+        "branch_id",
+        F.lit(CHART_IMAGE_FILE).alias("file_name"),
+        F.lit(0).cast("bigint").alias("first_record"),
+        "content",
     )
 
 
@@ -57,24 +61,32 @@ def chart_shapes(points: DataFrame, weeks: int) -> DataFrame:
 
 
 def _place(points: DataFrame) -> DataFrame:
-    """Add each point's position, the branch's scale and the series' place in the legend."""
+    """Add each point's position, the branch's scale, and the series' caption and rows in the legend.
+
+    Tracks carry their row number in the summary, which also identifies those that the font cannot spell.
+    """
     branch = Window.partitionBy("branch_id")
-    in_order = branch.orderBy("kind", "series", "week_idx")
+    by_series, by_point = branch.orderBy("kind", "series"), branch.orderBy("kind", "series", "week_idx")
     raw_step = F.greatest(F.max("value").over(branch) / _GRID_STEPS, F.lit(1.0))
     magnitude = F.pow(10, F.floor(F.log10(raw_step)))
     height = F.greatest("value", F.lit(0.0)) / (F.col("grid_step") * _GRID_STEPS) * (_BOTTOM - _TOP)
+    name = F.when(F.col("kind") == "bar", F.concat_ws(". ", "series_no", "series")).otherwise(F.col("series"))
+    caption_rows = sum_if(F.col("week_idx") == 0, F.size("caption"))
     return (
         points.where(F.col("value").isNotNull())
+        .withColumn("grid_step", (F.ceil(raw_step / magnitude) * magnitude).cast("bigint"))
+        .withColumn("series_no", F.dense_rank().over(by_series))
+        .withColumn("x", _LEFT + (F.col("week_idx") + 0.5) * _WEEK_WIDTH)
+        .withColumn("y", _BOTTOM - height)
+        .withColumn("caption", F.regexp_extract_all(name, F.lit(f"(?s).{{1,{_LEGEND_LETTERS}}}"), 0))
         .withColumns(
             {
-                "grid_step": (F.ceil(raw_step / magnitude) * magnitude).cast("bigint"),
-                "series_no": F.dense_rank().over(branch.orderBy("kind", "series")),
+                "last_y": F.when(F.col("week_idx") > 0, F.lag("y").over(by_point)).otherwise(F.col("y")),
+                "legend_row": caption_rows.over(by_point) - F.size("caption"),
+                "legend_rows": caption_rows.over(branch),
                 "bar_count": F.count_if((F.col("kind") == "bar") & (F.col("week_idx") == 0)).over(branch),
-                "x": _LEFT + (F.col("week_idx") + 0.5) * _WEEK_WIDTH,
             }
         )
-        .withColumn("y", _BOTTOM - height)
-        .withColumn("last_y", F.when(F.col("week_idx") > 0, F.lag("y").over(in_order)).otherwise(F.col("y")))
     )
 
 
@@ -86,9 +98,11 @@ def _marks() -> Column:
     dates = F.split("week_label", "-")
     bar = F.array(_shape(2, "box", _bar_colour(), bar_right - bar_width, y, bar_right, _BOTTOM))
     trend = F.array(_shape(3, "dashes", _RED, last_x, F.col("last_y"), x, y))
+    # After a steep fall the line comes in from above, so the number goes below it if there is room.
+    fell = (y - F.col("last_y") > 3 * GLYPH_HEIGHT) & (y < _BOTTOM - 2 * GLYPH_HEIGHT)
     total = F.array(
         _shape(3, "line", _RED, last_x, F.col("last_y"), x, y),
-        _label(F.col("value").cast("bigint"), x, y - GLYPH_HEIGHT - 8, anchor=0.5),
+        _label(F.col("value").cast("bigint"), x, y + F.when(fell, 8).otherwise(-GLYPH_HEIGHT - 8), anchor=0.5),
         _label(dates[0], x, _BOTTOM + 12, anchor=0.5),
         _label(dates[1], x, _BOTTOM + 18 + GLYPH_HEIGHT, anchor=0.5),
     )
@@ -96,20 +110,16 @@ def _marks() -> Column:
 
 
 def _legend_entry(left: int) -> Column:
-    """Tracks carry their row number in the summary, which also identifies those the font cannot spell."""
-    kind, series = F.col("kind"), F.col("series")
-    top = _TOP + (F.col("series_no") - 1) * _LEGEND_ROW
+    kind, top = F.col("kind"), _TOP + F.col("legend_row") * _LEGEND_ROW
     middle = top + GLYPH_HEIGHT / 2
     swatch = _shape(2, "box", _bar_colour(), left, top, left + 36, top + GLYPH_HEIGHT)
     stroke = _shape(3, F.when(kind == "trend", "dashes").otherwise("line"), _RED, left, middle, left + 36, middle)
-    name = F.when(kind == "bar", F.concat_ws(". ", "series_no", series)).otherwise(series)
-    shortened = F.concat(F.left(name, F.lit(_LEGEND_LETTERS - 3)), F.lit("..."))
-    caption = F.when(F.length(name) > _LEGEND_LETTERS, shortened).otherwise(name)
-    return F.array(F.when(kind == "bar", swatch).otherwise(stroke), _label(caption, left + 46, top))
+    caption = F.transform("caption", lambda line, row: _label(line, left + 46, top + row * _LEGEND_ROW))
+    return F.array_append(caption, F.when(kind == "bar", swatch).otherwise(stroke))
 
 
 def _frame(right: int) -> Column:
-    height = F.greatest(F.lit(_MIN_HEIGHT), 2 * _TOP + (F.col("bar_count") + 2) * _LEGEND_ROW)
+    height = F.greatest(F.lit(_MIN_HEIGHT), 2 * _TOP + F.col("legend_rows") * _LEGEND_ROW)
     background = _shape(0, "box", _PAPER, 0, 0, right + _LEGEND_WIDTH, height)
 
     def grid_line(step: Column) -> Column:

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.stats import sum_if
 from rollcall.operators.series import fit_trend
-from rollcall.plans.delivery.sheets import CHART_COLUMNS, CHART_DATA_FILE, PROGRESS_FILE, PROGRESS_HEADINGS, SUMMARY_FILE
+from rollcall.plans.delivery.sheets import (
+    CHART_COLUMNS,
+    CHART_DATA_FILE,
+    PROGRESS_FILE,
+    PROGRESS_HEADINGS,
+    SUMMARY_FILE,
+)
 from rollcall.plans.delivery.weekly_run import ReportFolders, ReportRun, run_weekly_report
 from rollcall.settings import DEFAULT_SETTINGS, Settings
 from rollcall.sinks.branch_files import read_csv_records

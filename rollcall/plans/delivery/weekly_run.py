@@ -92,8 +92,8 @@ class ReportRun:
         """Complete the branches that aren't complete yet, or only the first ``stop_after`` of them."""
         messages = self.spark.read.schema(MESSAGE_SCHEMA).parquet(f"{self._state}/messages")
         parts = self.spark.read.schema(PARTS_SCHEMA).parquet(f"{self._state}/parts")
-        waiting = messages.join(self.manifest(), "branch_id", "left_anti").select("branch_id")
-        pending = sorted({message.branch_id for message in waiting.toLocalIterator()})[:stop_after]
+        waiting = messages.join(self.manifest(), "branch_id", "left_anti").select("branch_id").distinct()
+        pending = sorted(branch.branch_id for branch in waiting.collect())[:stop_after]
         if not pending:
             return
 
@@ -101,7 +101,8 @@ class ReportRun:
         create_marker(self.spark, f"{self._state}/attempts/{attempt}")
         for done in range(0, len(pending), BRANCHES_PER_WAVE):
             wave = pending[done : done + BRANCHES_PER_WAVE]
-            files = assemble_files(parts.where(F.col("branch_id").isin(wave)), self.folders.output, [self.folders.archive])
+            wave_parts = parts.where(F.col("branch_id").isin(wave))
+            files = assemble_files(wave_parts, self.folders.output, copies_in=[self.folders.archive])
             self._manifest.add(messages.join(_attachments(files), "branch_id").withColumn("attempt", F.lit(attempt)))
             logger.info("Published %d of %d branches to %s", done + len(wave), len(pending), self.folders.output)
 
@@ -144,7 +145,8 @@ def run_weekly_report(
                 addressees = listed_addressees(school, settings, recipient)
             else:
                 addressees = single_addressee(spark, branch_id, recipient)
-            _prepare(state, school, settings, learners, addressees, templates, draw_charts)
+            reported = _prepare(state, school, settings, learners, addressees, templates, draw_charts)
+        _warn_of_leftovers(reported, folders.output)
 
     run = ReportRun(spark, folders)
     run.publish(stop_after)
@@ -163,8 +165,8 @@ def _prepare(
     addressees: DataFrame,
     templates: MessageTemplates,
     draw_charts: bool,
-) -> None:
-    """Stage the messages and file parts of the addressees' active branches in the folder ``state``."""
+) -> DataFrame:
+    """Stage the messages and file parts of the addressees with activity in the folder ``state``, and return those."""
 
     def summarize() -> tuple[DataFrame, DataFrame]:
         sheet = materialize(count_series(learners, settings.period))
@@ -180,6 +182,16 @@ def _prepare(
     points = chart_points(unpivot_summary(sheet, settings.period))
     charts = chart_chunks(points, settings) if draw_charts else csv_chunks(chart_lines(points))
     stage_chunks(csv_chunks(lines).unionByName(charts), f"{state}/staged").write.parquet(f"{state}/parts")
+    return reported
+
+
+def _warn_of_leftovers(reported: DataFrame, output: str) -> None:
+    """A rerun overwrites files but deletes none, so name those of branches that it no longer reports."""
+    earlier = {name for name in list_names(reported.sparkSession, output) if name.startswith("branch_id=")}
+    if earlier:
+        current = {f"branch_id={branch.branch_id}" for branch in reported.select("branch_id").distinct().collect()}
+        for name in sorted(earlier - current):
+            logger.warning("%s is left from an earlier run of this date and is in no message", name)
 
 
 def _attachments(files: DataFrame) -> DataFrame:

@@ -55,9 +55,9 @@ def study_sessions(
     ordinary = events.where(~hot).repartition("user_id").distinct()
     ordinary = number_sessions(ordinary, ["user_id"], gap, start="event_epoch", end="event_epoch")
 
-    busy = events.where(hot)
+    busy = events.where(hot).distinct().select("*", time_slot(gap)).repartition("user_id", "slot")
     slots = number_sessions(slot_spans(busy, ["user_id"], gap), ["user_id"], gap)
-    busy = busy.distinct().select("*", time_slot(gap)).join(slots, ["user_id", "slot"])
+    busy = busy.join(slots, ["user_id", "slot"])
     return _describe_sessions(ordinary, gap).unionByName(_describe_sessions(busy, gap))
 
 

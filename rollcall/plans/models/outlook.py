@@ -71,8 +71,9 @@ def lesson_progress_forecast(
     came_last_week = F.signum("days_in_week_0")
     features = [*_attendance_features(), room, recent_gain, room * came_last_week, recent_gain * came_last_week]
     described = materialize(learners.join(frontiers, ["track_id", "training"]))
+    gain = F.greatest("prediction", F.lit(0.0)).alias("predicted_gain")
     return _fit_and_score(described, features, F.col("actual_gain"), "gaussian").select(
-        "user_id", "track_id", "current_lesson", "actual_gain", F.greatest("prediction", F.lit(0.0)).alias("predicted_gain")
+        "user_id", "track_id", "current_lesson", "actual_gain", gain
     )
 
 
@@ -113,7 +114,7 @@ def _attendance_features() -> list[Column]:
 def _fit_and_score(rows: DataFrame, features: Sequence[Column], label: Column, family: str) -> DataFrame:
     """Fit on the ``training`` rows and return the others with a ``prediction``.
 
-    If the training outcomes are all alike, or there are none, there is nothing to fit: that outcome, or 0, is predicted.
+    If the training outcomes are all alike, that outcome is predicted; if there are none, 0 is.
     """
     inputs = {f"feature_{idx}": feature.cast("double") for idx, feature in enumerate(features)}
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")

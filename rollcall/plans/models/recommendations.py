@@ -24,7 +24,7 @@ def track_recommendations(
     cutoff: date | None = None,
     places: int = 3,
 ) -> DataFrame:
-    """Each learner's best offered tracks among those not taken before ``cutoff``, and whether they were ``taken`` later.
+    """Each learner's best offered tracks among those not taken before ``cutoff``, and whether they took them later.
 
     ``score`` is the mean affinity of the learner's tracks to the candidate. It is worked out once per
     distinct set of tracks, not once per learner. By default the cutoff is ten weeks before the current one.
@@ -75,9 +75,10 @@ def track_affinities(starts: DataFrame) -> DataFrame:
     catalogue = tracks.agg(F.collect_list(F.struct(F.col("track_id").alias("candidate"), "learners"))).scalar()
     track = Window.partitionBy("track_id")
     weight = F.zeroifnull("count") + PRIOR_MOVES * F.col("learners") / F.sum("learners").over(track)
+    total_weight = F.zeroifnull(F.sum("count").over(track)) + PRIOR_MOVES
     return (
         tracks.select("track_id", catalogue.alias("catalogue"))
         .select("track_id", F.inline("catalogue"))
         .join(moves, ["track_id", "candidate"], "left")
-        .select("track_id", "candidate", (weight / (F.zeroifnull(F.sum("count").over(track)) + PRIOR_MOVES)).alias("affinity"))
+        .select("track_id", "candidate", (weight / total_weight).alias("affinity"))
     )

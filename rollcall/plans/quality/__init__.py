@@ -1,7 +1,7 @@
 """Audits of the source data, and of what the report's rules leave out."""
 
 from rollcall.plans.quality.blind_spots import hidden_staff_audit, hidden_track_activity, progress_omissions
-from rollcall.plans.quality.duplicates import duplicate_account_groups
+from rollcall.plans.quality.duplicates import duplicate_account_groups, weekly_active_people
 from rollcall.plans.quality.lateness import late_arrival_profile, summary_restatement
 from rollcall.plans.quality.links import orphan_key_audit
 from rollcall.plans.quality.validation import activity_validation
@@ -15,4 +15,5 @@ __all__ = [
     "orphan_key_audit",
     "progress_omissions",
     "summary_restatement",
+    "weekly_active_people",
 ]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import comparison_key
+from rollcall.operators.attendance import member_weeks
 from rollcall.operators.graphs import connected_components
 from rollcall.settings import DEFAULT_SETTINGS, Settings
 from rollcall.sources.connectors import SourceLike
@@ -31,6 +32,21 @@ def duplicate_account_groups(
     return grouped.join(materialize(sizes), "group_id").select("user_id", "group_id", "group_size", "branch_count")
 
 
+def weekly_active_people(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Each branch's weekly total as reported, beside the total if each group of duplicate accounts is one person."""
+    groups = duplicate_account_groups(spark, source, settings)
+    return (
+        member_weeks(School(spark, source), settings, settings.period.without_lead_in())
+        .join(groups, "user_id", "left")
+        .groupBy("branch_id", "week_start")
+        .agg(
+            F.count("*").alias("active_users"),
+            (F.count("group_id") - F.count_distinct("group_id")).alias("extra_accounts"),
+        )
+        .withColumn("active_people", F.col("active_users") - F.col("extra_accounts"))
+    )
+
+
 def _link_to_leaders(members: DataFrame) -> DataFrame:
     """The members who share a trait, with the least account of each of their traits as ``low`` and ``high``."""
     email, first, last = (comparison_key(F.col(name)) for name in ("email", "first_name", "last_name"))

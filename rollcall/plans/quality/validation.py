@@ -10,7 +10,7 @@ from rollcall.settings import DEFAULT_SETTINGS, Settings
 from rollcall.sources.connectors import SourceLike
 from rollcall.sources.schemas import SCHEMAS
 from rollcall.sources.school import School
-from rollcall.storage.scratch import scratch_folder
+from rollcall.storage.scratch import materialize, scratch_folder
 from rollcall.storage.versions import VersionedFolder
 
 COUNTED = "counted"
@@ -19,14 +19,14 @@ COUNTED = "counted"
 def activity_validation(
     spark: SparkSession, source: SourceLike, settings: Settings = DEFAULT_SETTINGS, folder: str | None = None
 ) -> DataFrame:
-    """Split the log into the tables ``counted`` and ``quarantine``, and give the rows and users per outcome.
+    """Split the log into the counted events and a quarantine, and give the rows and users per outcome.
 
-    Both tables are written in one pass and replace the earlier pair together.
+    The two tables, ``quarantined=false`` and ``quarantined=true``, are written in one pass and replace
+    the earlier pair together.
     """
-    judged = judge_activity(School(spark, source), settings)
-    destination = F.when(F.col("outcome") == COUNTED, COUNTED).otherwise("quarantine")
+    judged = judge_activity(School(spark, source), settings).withColumn("quarantined", F.col("outcome") != COUNTED)
     with VersionedFolder(spark, folder or scratch_folder(spark, "validation")).new_version() as path:
-        judged.withColumn("table", destination).write.partitionBy("table").parquet(path)
+        judged.write.partitionBy("quarantined").parquet(path)
     written = spark.read.schema(f"{SCHEMAS['activity']}, outcome string").parquet(path)
     return written.groupBy("outcome").agg(F.count("*").alias("events"), F.count_distinct("user_id").alias("users"))
 
@@ -55,7 +55,7 @@ def judge_activity(school: School, settings: Settings) -> DataFrame:
         .otherwise(COUNTED)
     )
     return (
-        salted_join(activity.where(timely), _judge_members(school, settings), "user_id", "left")
+        salted_join(activity.where(timely), materialize(_judge_members(school, settings)), "user_id", "left")
         .join(school.lookup(tracks, "tracks"), "track_id", "left")
         .join(school.lookup(lessons, "lessons"), "lesson_id", "left")
         .select(*activity.columns, outcome.alias("outcome"))

@@ -2,7 +2,7 @@
 
 from rollcall.plans.reports.backfill import report_backfill
 from rollcall.plans.reports.fact import activity_fact
-from rollcall.plans.reports.progress import member_progress, member_progress_sunday
+from rollcall.plans.reports.progress import member_progress, member_progress_sunday, progress_changes
 from rollcall.plans.reports.summary import branch_summary, pivot_summary
 from rollcall.plans.reports.trend import activity_trend, chart_series, track_trends
 from rollcall.plans.reports.weekly_active import local_time_weekly_active, weekly_active_users, year_weekly_active
@@ -16,6 +16,7 @@ __all__ = [
     "member_progress",
     "member_progress_sunday",
     "pivot_summary",
+    "progress_changes",
     "report_backfill",
     "track_trends",
     "weekly_active_users",

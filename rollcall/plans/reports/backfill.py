@@ -28,9 +28,10 @@ def report_backfill(
     daily = join_members(named_top_lessons(school, settings, span), school, settings)
 
     run = F.col("run")
+    its_runs = F.sequence(F.greatest("first_run", F.lit(0)), F.least("last_run", F.lit(runs - 1)))
     in_reports = (
         _count_by_reach(daily, earliest)
-        .withColumn("run", F.explode(F.sequence(F.greatest("first_run", F.lit(0)), F.least("last_run", F.lit(runs - 1)))))
+        .withColumn("run", F.explode(its_runs))
         .withColumn("week_idx", F.col("opens_week") - run)
     )
     weekly_counts = [sum_if(F.col("week_idx") == idx, "count") for idx in range(earliest.week_count)]

@@ -1,12 +1,16 @@
 """How far each member got in each track, week by week."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import cohort_label
 from rollcall.functions.text import full_name
+from rollcall.operators.attendance import join_members, named_top_lessons
 from rollcall.operators.ordering import number_rows
 from rollcall.operators.roles import join_member_roles, staff_flag
+from rollcall.periods import WEEK
 from rollcall.plans.reports.fact import learner_weeks, week_columns
 from rollcall.settings import DEFAULT_SETTINGS, Settings
 from rollcall.sources.connectors import SourceLike
@@ -29,6 +33,29 @@ def member_progress_sunday(spark: SparkSession, source: SourceLike, settings: Se
     return member_progress(spark, source, settings.on(settings.current_week))
 
 
+def progress_changes(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """What is news in the progress table: the rows whose highest lesson differs from last week's report.
+
+    ``change`` is ``new``, ``advanced``, ``gone``, or ``lower`` when the best day has slipped out of the period.
+    Both reports come from one pass over the log.
+    """
+    school, day = School(spark, source), F.col("lesson_date")
+    then, now = settings.on(settings.run_date - WEEK).period, settings.period
+    learners = (
+        named_top_lessons(school, settings, replace(now, first_day=then.first_day))
+        .groupBy("user_id", "track")
+        .agg(
+            F.max(F.when(day <= then.last_day, F.col("lesson_no"))).alias("lesson_before"),
+            F.max(F.when(day >= now.first_day, F.col("lesson_no"))).alias("lesson_now"),
+        )
+    )
+    before, after = F.col("lesson_before"), F.col("lesson_now")
+    change = F.when(before.isNull(), "new").when(after.isNull(), "gone").when(after > before, "advanced")
+    return filter_identified(join_members(learners.where(~before.eqNullSafe(after)), school, settings)).select(
+        "branch_id", "user_id", "track", before, after, change.otherwise("lower").alias("change")
+    )
+
+
 def shown_weeks(settings: Settings) -> list[str]:
     """The week columns of the progress table. A Sunday run spans one week more, and hides the last ones."""
     weeks = week_columns(settings.period)

@@ -2,7 +2,7 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.stats import sum_if
@@ -41,15 +41,18 @@ def open_snapshot(spark: SparkSession, folder: str) -> ParquetSource:
 def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, nulls, exact distinct values and range of each integer or text column. Text ranges are lengths.
 
-    All cells go through one aggregate that counts equal values, so every table is read once.
+    Each column is read once. All integer columns share one aggregate that counts equal values, and so do all texts.
     """
     spark = next(iter(tables.values())).sparkSession
-    columns = [(table, name) for table, rows in tables.items() for name in rows.columns]
-    cells = reduce(DataFrame.union, (_cells(table, rows, columns) for table, rows in tables.items()))
-    extent = F.coalesce("number", F.length("text"))
+    columns = [[table, name, kind] for table, rows in tables.items() for name, kind in rows.dtypes]
+    numbers, texts = [], []
+    for column_no, (table, name, kind) in enumerate(columns):
+        (texts if kind == "string" else numbers).append(tables[table].select(F.lit(column_no), name))
+
+    extent = F.col("extent")
     measured = (
-        cells.groupBy("column_no", "number", "text")
-        .count()
+        _count_values(numbers, F.col("value"))
+        .union(_count_values(texts, F.length("value")))
         .groupBy("column_no")
         .agg(
             F.sum("count").alias("row_count"),
@@ -59,17 +62,13 @@ def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
             F.max(extent).alias("high"),
         )
     )
-    names = spark.tvf.posexplode(F.lit([list(column) for column in columns])).select(
+    names = spark.tvf.posexplode(F.lit(columns)).select(
         F.col("pos").alias("column_no"), F.col("col")[0].alias("table_name"), F.col("col")[1].alias("column_name")
     )
     profile = names.join(measured, "column_no", "left").drop("column_no")
     return profile.fillna(0, ["row_count", "null_count", "distinct_count"])
 
 
-def _cells(table: str, rows: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
-    no_number, no_text = F.lit(None).cast("bigint"), F.lit(None).cast("string")
-    values = []
-    for name, data_type in rows.dtypes:
-        cell = (no_number, F.col(name)) if data_type == "string" else (F.col(name).cast("bigint"), no_text)
-        values += [F.lit(columns.index((table, name))), *cell]
-    return rows.select(F.stack(F.lit(len(rows.columns)), *values).alias("column_no", "number", "text"))
+def _count_values(columns: list[DataFrame], extent: Column) -> DataFrame:
+    cells = reduce(DataFrame.union, columns).toDF("column_no", "value")
+    return cells.groupBy("column_no", "value").count().select("column_no", extent.alias("extent"), "count")

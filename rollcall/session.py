@@ -35,3 +35,7 @@ def build_session(local_cores: int | None = None, options: Mapping[str, str] | N
         config |= LOCAL_OPTIONS
         config |= {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": str(local_cores)}
     return SparkSession.builder.appName("rollcall").config(map=config | dict(options or {})).getOrCreate()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

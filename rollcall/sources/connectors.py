@@ -1,7 +1,7 @@
 """The places that source tables can come from: exported files, a database or the caller's DataFrames."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from os import PathLike, fspath
 
@@ -70,11 +70,13 @@ class JdbcTable:
         columns: The database's column names mapped to the library's, where they differ.
         options: Spark JDBC options for this table. Give large tables ``partitionColumn``,
             ``lowerBound``, ``upperBound`` and ``numPartitions``, so that they are read in parallel.
+        absent: Columns that the database doesn't keep, such as ``logged_epoch``. They are read as null.
     """
 
     table: str
     columns: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict)
+    absent: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -96,8 +98,10 @@ class JdbcSource(Source):
         options = {**self.options, **layout.options, "url": self.url, "dbtable": layout.table}
         declared = declared_schema(name)
         their_name = {ours: theirs for theirs, ours in layout.columns.items()}
-        columns = {their_name.get(ours, ours): ours for ours in declared.fieldNames()}
-        rows = _align_integers(normalize_columns(spark.read.format("jdbc").options(**options).load(), columns), declared)
+        columns = {their_name.get(ours, ours): ours for ours in declared.fieldNames() if ours not in layout.absent}
+        rows = normalize_columns(spark.read.format("jdbc").options(**options).load(), columns)
+        rows = rows.withColumns({ours: F.lit(None).cast(declared[ours].dataType) for ours in layout.absent})
+        rows = _align_integers(rows, declared).select(*declared.fieldNames())
         check_schema(name, rows.schema)
         return rows
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rollcall.functions.dates import parse_date
+from rollcall.functions.dates import day_start, parse_date
 from rollcall.sources.connectors import normalize_columns
 from rollcall.sources.schemas import SchemaMismatch
 
@@ -35,6 +35,13 @@ def import_text_log(spark: SparkSession, path: str, column_map: Mapping[str, str
     )
 
 
+def as_activity(records: DataFrame, time_zone: str = "UTC") -> DataFrame:
+    """Imported records as an ``activity`` table for the day-based reports. Each event is put at its day's start."""
+    event_epoch = day_start(F.col("lesson_date"), time_zone).alias("event_epoch")
+    logged_epoch = F.lit(None).cast("bigint").alias("logged_epoch")
+    return records.select("user_id", "track_id", event_epoch, "lesson_id", logged_epoch)
+
+
 def import_totals(records: DataFrame) -> DataFrame:
     """Control totals of an import per day and track, null being a value of each, to check against the exporter."""
     return records.groupBy("lesson_date", "track_id").agg(

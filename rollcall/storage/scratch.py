@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcall.session import is_single_machine
 from rollcall.storage import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -13,11 +14,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names. Only a single machine may fall back on its own disk."""
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     return f"file:{tempfile.gettempdir()}"
 

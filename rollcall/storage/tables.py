@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollcall.storage.folders import exists
+from rollcall.storage.folders import list_names
 from rollcall.storage.versions import FULL, VersionedFolder
 
 DELETED = "_deleted"
 
-# A keyed table is rewritten as one version once reading it takes more versions than this.
+# A keyed table is rewritten as one version before reading it would take more versions than this.
 MAX_LIVE_VERSIONS = 64
 
 
@@ -74,14 +74,12 @@ class StoredTable:
 
         A ``batch_id`` is applied once: a stream that repeats a batch after a restart changes nothing.
         """
-        if batch_id is not None and self.has_batch(batch_id):
+        tag = "changes" if batch_id is None else f"batch-{batch_id}"
+        if batch_id is not None and any(version.tag == tag for version in self.versions.committed()):
             return
-        self._write(rows, "changes" if batch_id is None else f"batch-{batch_id}")
-        if self.key and len(self.versions.live()) > MAX_LIVE_VERSIONS:
+        if self.key and len(self.versions.live()) >= MAX_LIVE_VERSIONS:
             self.replace(self.read())
-
-    def has_batch(self, batch_id: int) -> bool:
-        return any(version.tag == f"batch-{batch_id}" for version in self.versions.committed())
+        self._write(rows, tag)
 
     def _write(self, rows: DataFrame, tag: str) -> None:
         rows = rows.select(*self.columns, *([DELETED] if DELETED in rows.columns else []))
@@ -92,29 +90,35 @@ class StoredTable:
             rows.write.partitionBy(*self.partition_by).parquet(path)
 
 
-class StoredSet:
-    """Distinct rows without nulls, partitioned by an additional column ``week_start``.
-
-    Only rows that are not there yet are appended, so a write that was cut short is completed by repeating it.
-    """
+class WeeklyTable:
+    """An append-only table that is partitioned by an additional column ``week_start``."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str) -> None:
         self.spark = spark
         self.root = root
         self.schema = f"{schema}, week_start date"
+        self.columns = StructType.fromDDL(self.schema).fieldNames()
 
     def read(self, weeks: Sequence[date] | None = None) -> DataFrame:
-        """The rows of some weeks, whose folders alone are listed, or by default all rows."""
-        wanted = [self.root] if weeks is None else [f"{self.root}/week_start={week}" for week in weeks]
-        paths = [path for path in wanted if exists(self.spark, path)]
-        if not paths:
+        """The rows of some weeks, whose files alone are listed, or by default all rows."""
+        names = {name for name in list_names(self.spark, self.root) if name.startswith("week_start=")}
+        if weeks is not None:
+            names &= {f"week_start={week}" for week in weeks}
+        if not names:
             return empty_table(self.spark, self.schema)
+        paths = (f"{self.root}/{name}" for name in sorted(names))
         return self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths)
 
-    def add(self, rows: DataFrame) -> list[date]:
-        """Add the rows, and return the weeks in which they lie."""
-        weeks = touched_weeks(rows)
-        known = self.read(weeks)
-        new = rows.select(*known.columns).distinct().join(known, known.columns, "left_anti")
-        new.hint("rebalance", "week_start").write.mode("append").partitionBy("week_start").parquet(self.root)
-        return weeks
+    def append(self, rows: DataFrame) -> None:
+        by_week = rows.select(*self.columns).hint("rebalance", "week_start")
+        by_week.write.mode("append").partitionBy("week_start").parquet(self.root)
+
+    def append_unseen(self, rows: DataFrame, weeks: Sequence[date]) -> None:
+        """Append each row that is not stored yet, once. The rows have no nulls and lie in ``weeks``.
+
+        A write that was cut short is completed by repeating it. The stored rows are narrowed to
+        the new ones first, so for a small batch they are scanned but not shuffled.
+        """
+        rows = rows.select(*self.columns).distinct()
+        repeats = self.read(weeks).join(rows, self.columns, "left_semi")
+        self.append(rows.join(repeats, self.columns, "left_anti"))

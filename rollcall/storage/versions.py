@@ -37,7 +37,7 @@ class VersionedFolder:
         taken = [*self._written_numbers(), *(version.number for version in self.committed())]
         number = max(taken, default=0) + 1
         yield self._path(number)
-        folders.create_marker(self.spark, f"{self.root}/_committed/{number}.{tag}")
+        folders.create_marker(self.spark, self._marker(number, tag))
 
     def committed(self) -> list[Version]:
         """All committed versions, oldest first."""
@@ -64,7 +64,8 @@ class VersionedFolder:
     def superseded(self) -> list[str]:
         """The paths that no reader needs any more, for the owner's retention policy to expire."""
         oldest_live = min((version.number for version in self.live()), default=0)
-        return [self._path(number) for number in self._written_numbers() if number < oldest_live]
+        data = [self._path(number) for number in self._written_numbers() if number < oldest_live]
+        return data + [self._marker(number, tag) for number, tag, _ in self.committed() if number < oldest_live]
 
     def _written_numbers(self) -> list[int]:
         names = folders.list_names(self.spark, self.root)
@@ -72,3 +73,6 @@ class VersionedFolder:
 
     def _path(self, number: int | str) -> str:
         return f"{self.root}/{_VERSION_PREFIX}{number}"
+
+    def _marker(self, number: int, tag: str) -> str:
+        return f"{self.root}/_committed/{number}.{tag}"

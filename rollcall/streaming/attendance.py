@@ -10,7 +10,7 @@ from rollcall.operators.events import report_events
 from rollcall.settings import DEFAULT_SETTINGS, Settings
 from rollcall.sources.connectors import SourceLike
 from rollcall.sources.school import School
-from rollcall.storage.tables import StoredSet, StoredTable
+from rollcall.storage.tables import StoredTable, WeeklyTable, touched_weeks
 from rollcall.streaming.job import StreamJob
 
 
@@ -66,8 +66,8 @@ class WeeklyActive(StreamJob):
     """
 
     @property
-    def seen(self) -> StoredSet:
-        return StoredSet(self.spark, f"{self.folder}/seen", "user_id bigint")
+    def seen(self) -> WeeklyTable:
+        return WeeklyTable(self.spark, f"{self.folder}/seen", "user_id bigint")
 
     @property
     def counts(self) -> StoredTable:
@@ -79,8 +79,9 @@ class WeeklyActive(StreamJob):
         return events.select("user_id", week_start(F.col("lesson_date")).alias("week_start"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.seen.read(self.seen.add(batch))
-        members = join_members(touched, self.school, self.settings)
+        weeks = touched_weeks(batch)
+        self.seen.append_unseen(batch, weeks)
+        members = join_members(self.seen.read(weeks), self.school, self.settings)
         self.counts.add(members.groupBy("week_start", "branch_id").agg(F.count("*").alias("active_users")))
 
     def result(self) -> DataFrame:

@@ -9,8 +9,7 @@ from rollcall.settings import DEFAULT_SETTINGS, Settings
 from rollcall.sources.connectors import SourceLike
 from rollcall.sources.schemas import SCHEMAS
 from rollcall.sources.school import School
-from rollcall.storage.parallel import concurrently
-from rollcall.storage.tables import StoredSet, StoredTable
+from rollcall.storage.tables import StoredTable, WeeklyTable, touched_weeks
 from rollcall.streaming.job import StreamJob
 
 STORED = "stored"
@@ -31,8 +30,8 @@ class ActivityIngest(StreamJob):
     """
 
     @property
-    def events(self) -> StoredSet:
-        return StoredSet(self.spark, f"{self.folder}/events", ", ".join(f"{name} bigint" for name in EVENT_IDENTITY))
+    def events(self) -> WeeklyTable:
+        return WeeklyTable(self.spark, f"{self.folder}/events", ", ".join(f"{name} bigint" for name in EVENT_IDENTITY))
 
     @property
     def quarantine(self) -> StoredTable:
@@ -52,7 +51,8 @@ class ActivityIngest(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         valid = batch.where(F.col("outcome") == STORED).withColumn("week_start", week_start(F.col("event_date")))
         invalid = batch.where(F.col("outcome") != STORED)
-        concurrently(self.spark, [lambda: self.events.add(valid), lambda: self.quarantine.add(invalid, batch_id)])
+        self.events.append_unseen(valid, touched_weeks(valid))
+        self.quarantine.add(invalid, batch_id)
 
     def result(self) -> DataFrame:
         """The stored and quarantined rows and their users, per outcome and UTC day."""

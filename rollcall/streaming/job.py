@@ -1,6 +1,8 @@
 """What all streaming jobs share: reading an inbox, saving progress and replaying a stored log."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.operators.events import arrival_loads
 from rollcall.periods import WEEK
+from rollcall.session import is_single_machine
 from rollcall.settings import Settings
 from rollcall.sources.connectors import SourceLike
 from rollcall.sources.schemas import SCHEMAS
@@ -19,6 +22,14 @@ from rollcall.storage.scratch import scratch_folder
 # The column by which each log's rows arrive.
 ARRIVAL_COLUMNS = {"activity": "logged_epoch", "role_assignments": "modified_epoch"}
 
+# On a cluster, stream state outgrows the executors' heaps. RocksDB keeps it on disk and saves only its changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # A replay starts a new load this many weeks before the run date.
 _REPLAY_BORDERS = (10, 3)
 
@@ -59,14 +70,15 @@ class StreamJob(ABC):
         for log in self.logs:
             reader = self.spark.readStream.schema(SCHEMAS[log]).option("maxFilesPerTrigger", max_files_per_batch)
             live = live.with_table(log, reader.parquet(f"{inbox}/{log}/*"))
-        return (
+        writer = (
             self.transform(live)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/_progress")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self.store)
-            .start()
         )
+        with _session_defaults(self.spark, {} if is_single_machine(self.spark) else STATE_ON_DISK):
+            return writer.start()
 
     def replay(self) -> DataFrame:
         """Fill a new ``folder`` from the source's stored logs, and return the result.
@@ -89,3 +101,16 @@ class StreamJob(ABC):
                 move(self.spark, f"{work}/waiting/{log}/{load_no}", f"{work}/inbox/{log}/{load_no}")
             self.start(f"{work}/inbox").awaitTermination()
         return self.result()
+
+
+@contextmanager
+def _session_defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Set the options that the caller has not set, just long enough for a starting query to copy them."""
+    unset = [key for key in options if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, options[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

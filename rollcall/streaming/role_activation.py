@@ -3,15 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollcall.functions.dates import WEEK_SECONDS, epoch_to_date, in_period, week_start
+from rollcall.functions.dates import (
+    WEEK_SECONDS,
+    day_number,
+    epoch_to_date,
+    in_period,
+    week_number,
+    week_number_to_sunday,
+    week_start,
+)
 from rollcall.operators.events import usable_events
 from rollcall.operators.roles import filter_role_holders
-from rollcall.periods import WEEK
 from rollcall.settings import DEFAULT_SETTINGS, Settings
 from rollcall.sources.connectors import SourceLike
 from rollcall.sources.school import School
 from rollcall.storage.scratch import cached
-from rollcall.storage.tables import StoredSet, StoredTable, touched_weeks
+from rollcall.storage.tables import StoredTable, WeeklyTable, touched_weeks
 from rollcall.streaming.job import StreamJob
 
 _GRANT = ["user_id", "role_id", "modified_epoch"]
@@ -35,8 +42,8 @@ class RoleActivation(StreamJob):
     logs = ("activity", "role_assignments")
 
     @property
-    def event_times(self) -> StoredSet:
-        return StoredSet(self.spark, f"{self.folder}/event_times", "user_id bigint, epoch bigint")
+    def event_times(self) -> WeeklyTable:
+        return WeeklyTable(self.spark, f"{self.folder}/event_times", "user_id bigint, epoch bigint")
 
     @property
     def grants(self) -> StoredTable:
@@ -55,24 +62,27 @@ class RoleActivation(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         zone = self.settings.time_zone
-        granted_week = week_start(epoch_to_date(F.col("modified_epoch"), zone))
-        events = batch.where(F.col("role_id").isNull()).withColumn("week_start", week_start(epoch_to_date(F.col("epoch"), zone)))
-        self.event_times.add(events)
-
-        spanned_weeks = F.explode(F.sequence(granted_week, week_start(_last_day(zone)), F.lit(WEEK)))
-        reopened = (
-            self.grants.read()
-            .withColumn("week_start", spanned_weeks)
-            .join(events.select("user_id", "week_start").distinct(), ["user_id", "week_start"], "left_semi")
-        )
-        new = batch.where(F.col("role_id").isNotNull()).withColumnRenamed("epoch", "modified_epoch")
-        with cached(reopened.select(*_GRANT).unionByName(new).distinct()) as grants:
-            weeks = touched_weeks(grants.withColumn("week_start", spanned_weeks))
+        event_week = week_start(epoch_to_date(F.col("epoch"), zone))
+        events = batch.where(F.col("role_id").isNull()).withColumn("week_start", event_week)
+        new_grants = batch.where(F.col("role_id").isNotNull()).withColumnRenamed("epoch", "modified_epoch")
+
+        # A time that is stored twice, because it came in two batches, changes no match.
+        self.event_times.append(events.distinct())
+        with cached(self._grants_near(events).unionByName(new_grants).distinct()) as grants:
+            weeks = touched_weeks(_with_each_week(grants, zone))
             self.grants.add(match_grants(grants, self.event_times.read(weeks), zone))
 
     def result(self) -> DataFrame:
         return self.grants.read()
 
+    def _grants_near(self, events: DataFrame) -> DataFrame:
+        """The stored grants that share a user and a calendar week with one of the events."""
+        (earliest,) = events.agg(F.min("epoch") - WEEK_SECONDS).first()
+        recent = self.grants.read().where(F.col("modified_epoch") > F.lit(earliest))
+        user_weeks = events.select("user_id", "week_start").distinct()
+        near = _with_each_week(recent, self.settings.time_zone).join(user_weeks, user_weeks.columns, "left_semi")
+        return near.select(*_GRANT)
+
 
 def match_grants(grants: DataFrame, event_times: DataFrame, time_zone: str) -> DataFrame:
     """Add ``first_epoch`` and ``active_days`` to distinct grants, without pairing grants and events.
@@ -81,8 +91,9 @@ def match_grants(grants: DataFrame, event_times: DataFrame, time_zone: str) -> D
     events are sorted together by user and day, so a busy account with many grants stays linear.
     """
     granted, epoch = F.col("modified_epoch"), F.col("epoch")
-    questions = grants.withColumn("day", F.explode(F.sequence(epoch_to_date(granted, time_zone), _last_day(time_zone))))
-    events = event_times.select("user_id", epoch, epoch_to_date(epoch, time_zone).alias("day"))
+    days = F.sequence(day_number(granted, time_zone), F.unix_date(_last_day(time_zone)))
+    questions = grants.withColumn("day", F.explode(days))
+    events = event_times.select("user_id", epoch, day_number(epoch, time_zone).alias("day"))
     events = events.join(questions, ["user_id", "day"], "left_semi")
     from_then_on = Window.partitionBy("user_id", "day").orderBy(F.coalesce(epoch, granted).desc())
     match = F.when(F.col("next_event") < granted + WEEK_SECONDS, F.col("next_event"))
@@ -97,3 +108,10 @@ def match_grants(grants: DataFrame, event_times: DataFrame, time_zone: str) -> D
 
 def _last_day(time_zone: str) -> Column:
     return epoch_to_date(F.col("modified_epoch") + WEEK_SECONDS - 1, time_zone)
+
+
+def _with_each_week(grants: DataFrame, time_zone: str) -> DataFrame:
+    """One row for each ``week_start`` that a grant's seven days reach into."""
+    first_day = epoch_to_date(F.col("modified_epoch"), time_zone)
+    weeks = F.sequence(week_number(first_day), week_number(_last_day(time_zone)))
+    return grants.withColumn("week", F.explode(weeks)).withColumn("week_start", week_number_to_sunday(F.col("week")))

@@ -115,7 +115,8 @@ def awkward_school(seed: int = 1) -> Tables:
     rng = random.Random(seed)
     user_ids = [BUSY_USER, 0, -5, LONG_MAX, -LONG_MAX - 1, *range(10, 160)]
     track_ids = [-LONG_MAX - 1, 1, 2, 3, 4, 5, 6, LONG_MAX]
-    lessons = [(-7, -1), (LONG_MAX, INT_MAX), (9, -INT_MAX - 1), (8, 0), (99, None), *((n, n // 2) for n in range(100, 116))]
+    lessons = [(-7, -1), (LONG_MAX, INT_MAX), (9, -INT_MAX - 1), (8, 0), (99, None)]
+    lessons += [(lesson_id, lesson_id // 2) for lesson_id in range(100, 116)]
     branch_ids = [1, 1, 1, 2, 3, 12, -4, LONG_MAX]
 
     def moment() -> int | None:
@@ -138,7 +139,8 @@ def awkward_school(seed: int = 1) -> Tables:
             logged = epoch + rng.choice([0, 2, -5, 3600, 3601, 90_000, 3_000_000]) if is_real else moment()
             rows.append((user_id, track_id, epoch, lesson_id, sometimes_odd([logged], 0, LONG_MAX)))
             if is_real:
-                epoch += rng.choice([0, 1, 60, 899, 900, 901, 1800] * 3 + [1801, 604_799, 604_800][: 3 if length < 9 else 1])
+                long_pauses = [1801, 604_799, 604_800] if length < 9 else [1801]
+                epoch += rng.choice([0, 1, 60, 899, 900, 901, 1800] * 3 + long_pauses)
         return rows
 
     members = [
@@ -153,7 +155,8 @@ def awkward_school(seed: int = 1) -> Tables:
         for user_id in user_ids
     ]
     members.append((500, None, None, None, None, 9))
-    roles = [(sometimes_odd(user_ids, 404), sometimes_odd([3, 5, 12, 17, 19, 21, 24], 404, -1), moment()) for _ in range(400)]
+    role_ids = [3, 5, 12, 17, 19, 21, 24]
+    roles = [(sometimes_odd(user_ids, 404), sometimes_odd(role_ids, 404, -1), moment()) for _ in range(400)]
     roles += [(BUSY_USER, rng.choice([3, 5, 12]), moment()) for _ in range(200)] + roles[:20]
 
     activity = [(500, 1, at("2024-03-07"), 100, None)]
@@ -188,9 +191,16 @@ def awkward_school(seed: int = 1) -> Tables:
         "branch_types": [(1, "partner"), (2, "city"), (3, None), (7, "offline"), (9, "pilot")],
         "role_names": [(3, "teacher"), (5, "student"), (12, "mentor"), (17, "manager"), (19, "Mentor"), (21, None)],
         "branch_directory": [
-            (1, "Same/Name", "b1@example.org", 2), (1, "Same/Name", "b1@example.org", 2), (1, "Deputy", " D@example.org", None),
-            (2, "", "", 3), (3, "Annex", "b3@example.org", 2), (12, "Offline", "b12@example.org", 7), (-4, "x", None, 2),
-            (LONG_MAX, "two\nlines", "big@example.org", 404), (9, "Lead-in only", "b9@example.org", 2),
-            (10, "Idle", "b10@example.org", 2), (404, "Soon", "soon@example.org", 2), (None, "No id", "none@example.org", 2),
+            *[(1, "Same/Name", "b1@example.org", 2)] * 2,
+            (1, "Deputy", " D@example.org", None),
+            (2, "", "", 3),
+            (3, "Annex", "b3@example.org", 2),
+            (12, "Offline", "b12@example.org", 7),
+            (-4, "x", None, 2),
+            (LONG_MAX, "two\nlines", "big@example.org", 404),
+            (9, "Lead-in only", "b9@example.org", 2),
+            (10, "Idle", "b10@example.org", 2),
+            (404, "Soon", "soon@example.org", 2),
+            (None, "No id", "none@example.org", 2),
         ],
     }

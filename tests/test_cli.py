@@ -8,6 +8,7 @@ import pytest
 from rollcall.cli import main
 from rollcall.config import Config, ConfigError
 from rollcall.jobs import JOBS
+from tests.comparing import assert_same, rows_of
 from tests.schools import TINY_SCHOOL, write_table
 
 
@@ -72,7 +73,8 @@ def test_the_example_configuration_is_valid(spark):
 
 def test_database_secrets_come_from_the_environment(spark, tmp_path, monkeypatch):
     # The address and the password are made up for the test.
-    (tmp_path / "school.toml").write_text('source.jdbc = { url = "jdbc:none", options = { password = "${DB_PASSWORD}" } }')
+    jdbc = '{ url = "jdbc:none", options = { password = "${DB_PASSWORD}" } }'
+    (tmp_path / "school.toml").write_text(f"source.jdbc = {jdbc}")
     config = Config(tmp_path / "school.toml")
     monkeypatch.delenv("DB_PASSWORD", raising=False)
     with pytest.raises(ConfigError, match="DB_PASSWORD"):
@@ -80,3 +82,35 @@ def test_database_secrets_come_from_the_environment(spark, tmp_path, monkeypatch
     monkeypatch.setenv("DB_PASSWORD", "not-a-secret")
     assert config.source(spark).options == {"password": "not-a-secret"}
     assert "not-a-secret" not in repr(config.source(spark))
+
+
+def test_reports_run_from_a_text_log(spark, tiny, tmp_path):
+    (tmp_path / "log.csv").write_text("who,course,page,day\n1,2,103,2020-08-02\n")
+    (tmp_path / "school.toml").write_text(
+        f"""
+        settings.time_zone = "America/Los_Angeles"
+        source.folder = "{tiny}"
+        source.text_log.path = "{tmp_path}/log.csv"
+        source.text_log.column_map = {{ who = "user_id", course = "track_id", page = "lesson_id", day = "lesson_date" }}
+        """
+    )
+    config = Config(tmp_path / "school.toml")
+    fact = JOBS["activity_fact"](spark, config.source(spark), config.settings(date(2020, 8, 19)))
+    assert rows_of(fact.select("user_id", "track", "lesson_date", "lesson_no")) == [(1, "Web", date(2020, 8, 2), 3)]
+
+
+def test_reports_open_only_their_days_of_the_compacted_log(spark, tiny, tiny_settings, options, tmp_path, capsys):
+    events = tmp_path / "events"
+    for _ in range(2):
+        main(["job", "activity_compaction", *options, "--folder", str(events)])
+    capsys.readouterr()
+    main(["superseded", str(events)])
+    assert capsys.readouterr().out.split() == [f"{events}/version=1", f"{events}/_committed/1.full"]
+
+    # Deliberately corrupted for the test: reading a day outside the period would fail.
+    for day in ("2020-07-28", "2020-08-20"):
+        (file,) = events.glob(f"version=2/event_date={day}/*.parquet")
+        file.write_bytes(b"not a Parquet file")
+    (tmp_path / "compacted.toml").write_text(f'source = {{ folder = "{tiny}", compacted_log = "{events}" }}')
+    compacted = Config(tmp_path / "compacted.toml").source(spark)
+    assert_same(*(JOBS["branch_summary"](spark, source, tiny_settings) for source in (compacted, tiny)))

@@ -59,7 +59,9 @@ def test_a_run_writes_and_archives_three_files_per_reported_branch(spark, tiny,
     files = branch_files(root / "reports" / RUN)
     assert set(files) == {f"branch_id={id}/{name}.csv" for id in (10, 11) for name in ("summary", "progress", "chart")}
     assert branch_files(root / "archive" / RUN) == files
-    assert files["branch_id=11/summary.csv"].decode() == f"\ufeff,{WEEKS}\r\nTotal participants+staff,0,1,1\r\nWeb,0,1,0\r\n"
+    assert files["branch_id=11/summary.csv"].decode() == (
+        f"\ufeff,{WEEKS}\r\nTotal participants+staff,0,1,1\r\nWeb,0,1,0\r\n"
+    )
     assert files["branch_id=11/progress.csv"].decode() == (
         f"\ufeff,full name,staff,email,joined,track,attendance in last 3 weeks,Max lesson entered,{WEEKS}\r\n"
         "0,Dee Katz,No,dee@example.org,May 20,Web,1,1,,1,\r\n"
@@ -67,12 +69,13 @@ def test_a_run_writes_and_archives_three_files_per_reported_branch(spark, tiny,
     assert "Branch 16 ('Empty') has no activity and gets no report" in caplog.messages
 
 
-def test_a_rerun_replaces_the_dates_files_and_messages(spark, tiny, tiny_settings, tmp_path):
+def test_a_rerun_replaces_the_dates_files_and_messages(spark, tiny, tiny_settings, tmp_path, caplog):
     folders = ReportFolders.under(str(tmp_path))
     run_weekly_report(spark, tiny, tiny_settings, folders)
     one_member = write_school(tmp_path / "source", TINY_SCHOOL | {"members": TINY_SCHOOL["members"][:1]})
     rerun = run_weekly_report(spark, one_member, tiny_settings, folders)
     assert rows_of(rerun.manifest().select("branch_id", "attempt")) == [(10, 1)]
+    assert "branch_id=11 is left from an earlier run of this date and is in no message" in caplog.messages
     for copy in ("reports", "archive"):
         assert b"staff,1,0,1" in branch_files(tmp_path / copy / RUN)["branch_id=10/summary.csv"]
 
@@ -107,7 +110,8 @@ def test_a_trial_reaches_only_its_recipient_and_leaves_the_real_manifest(spark,
     real = run_weekly_report(spark, tiny, tiny_settings, folders)
     trial = run_weekly_report(spark, tiny, tiny_settings, folders, recipient="qa@example.org", branch_id=10)
     assert rows_of(trial.manifest().select("recipient", "subject")) == [("qa@example.org", "Weekly report for 10")]
-    assert rows_of(ReportRun(spark, real.folders).manifest().select("recipient")) == [("n@example.org",), ("s@example.org",)]
+    real_manifest = ReportRun(spark, real.folders).manifest()
+    assert rows_of(real_manifest.select("recipient")) == [("n@example.org",), ("s@example.org",)]
     alone = branch_files(Path(trial.folders.output))
     assert len(alone) == 3
     assert alone.items() <= branch_files(Path(real.folders.output)).items()
@@ -172,13 +176,13 @@ def test_a_chart_shows_its_data(spark, tiny, tiny_settings, tmp_path):
 
 
 def test_mail_goes_on_after_a_failure_and_is_not_sent_twice(spark, tiny_settings, tmp_path, caplog):
-    entries = [(10, "Nörth\nside", " n@example.org", 2)] * 2 + [(10, "Deputy", "", 2), (11, "South", "s@example.org", 2)]
+    entries = [(10, "Nörth\nside", " n@example.org")] * 2 + [(10, "Deputy", ""), (11, "South", "s@example.org")]
     source = write_school(tmp_path / "source", TINY_SCHOOL | {"branch_directory": entries})
     outcomes = report_mail_dispatch(spark, source, tiny_settings, str(tmp_path))
     assert rows_of(outcomes.select("branch_id", "status")) == [(10, "failed"), (10, "sent"), (10, "sent"), (11, "sent")]
     assert "The report of branch 10 was not sent: ValueError: '' is not a mail address" in caplog.messages
 
-    outbox = [email.message_from_bytes(path.read_bytes(), policy=email.policy.default) for path in tmp_path.glob("outbox/*")]
+    outbox = [email.message_from_bytes(eml.read_bytes(), policy=email.policy.SMTP) for eml in tmp_path.glob("outbox/*")]
     assert sorted(message["To"] for message in outbox) == ["n@example.org", "n@example.org", "s@example.org"]
     north = next(message for message in outbox if message["To"] == "n@example.org")
     files = branch_files(tmp_path / "reports" / RUN)

@@ -2,7 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
@@ -49,7 +49,8 @@ def test_active_members(spark, school, tmp_path):
             members["branch", branch_id, week].add(user_id)
             members["school", 0, week].add(user_id)
 
-    estimates = {row[:3]: row.approx_users for row in approx_active_rollup(spark, school, folder=str(tmp_path)).collect()}
+    rollup = approx_active_rollup(spark, school, folder=str(tmp_path))
+    estimates = {row[:3]: row.approx_users for row in rollup.collect()}
     assert estimates == pytest.approx({unit: len(users) for unit, users in members.items()}, rel=0.05, abs=2)
     header_bytes, registers = 40, 2**14
     stored = member_sketches(spark, str(tmp_path)).read().collect()
@@ -91,7 +92,7 @@ def test_return_gaps(spark, school):
     gaps = {track_id: sorted(seconds) for track_id, seconds in gaps.items() if seconds and track_id is not None}
 
     quantiles = sorted(approx_return_gap_quantiles(spark, school).collect())
-    assert [row[:2] for row in quantiles] == [(track_id, pct) for track_id in sorted(gaps) for pct in (25, 50, 75, 90, 99)]
+    assert [row[:2] for row in quantiles] == list(product(sorted(gaps), (25, 50, 75, 90, 99)))
     assert all(a.gap_seconds <= b.gap_seconds for a, b in pairwise(quantiles) if a.track_id == b.track_id)
     for row in quantiles:
         below, at_most = (search(gaps[row.track_id], row.gap_seconds) for search in (bisect_left, bisect_right))

@@ -53,13 +53,15 @@ def test_days_and_weeks_across_clock_changes(spark, zone):
     epochs = [start + step * 900 - edge for start in changes for step in range(1, 200) for edge in (0, 1)]
     day = dates.epoch_to_date(F.col("x"), zone)
     round_trip = dates.week_number_to_sunday(dates.week_number(day))
-    found = evaluate(spark, epochs, pa.int64(), day, dates.week_start(day), round_trip, dates.next_midnight(F.col("x"), zone))
+    midnight = dates.next_midnight(F.col("x"), zone)
+    found = evaluate(spark, epochs, pa.int64(), day, dates.week_start(day), round_trip, midnight)
     days = [datetime.fromtimestamp(epoch, ZoneInfo(zone)).date() for epoch in epochs]
     assert found == [(day, sunday_of(day), sunday_of(day), midnight_epoch(day + timedelta(1), zone)) for day in days]
 
 
 def test_labels(spark):
-    labels = evaluate(spark, [date(2023, 12, 31)], pa.date32(), dates.week_label(F.col("x")), dates.cohort_label(F.col("x")))
+    day = F.col("x")
+    labels = evaluate(spark, [date(2023, 12, 31)], pa.date32(), dates.week_label(day), dates.cohort_label(day))
     assert labels == [("31/12/2023-06/01/2024", "Dec 23")]
 
 

@@ -82,8 +82,9 @@ def test_forecast_beats_the_mean(spark, request, school):
 
 @pytest.mark.parametrize("school", ["medium", "awkward"])
 def test_segments_are_tighter_than_groups_by_active_days(spark, request, school):
-    users = engagement_segments(spark, request.getfixturevalue(school)).toPandas().sort_values(["active_days", "user_id"])
-    features = np.log1p(users[["active_days", "active_weeks", "track_count"]]).join(users[["idle_days", "weekend_share"]])
+    users = engagement_segments(spark, request.getfixturevalue(school)).orderBy("active_days", "user_id").toPandas()
+    counts = users[["active_days", "active_weeks", "track_count"]]
+    features = np.log1p(counts).join(users[["idle_days", "weekend_share"]])
     features = (features - features.mean()) / features.std(ddof=0)
 
     def scatter(groups):

@@ -49,12 +49,13 @@ def test_distinct_values_survive_the_packing(spark):
 
 def test_quantiles_are_exact(spark):
     rng = random.Random(0)
-    groups = {None: [5], 1: [3, 8], 2: [0] * 900 + [rng.randint(-INT_MAX, INT_MAX) >> rng.randrange(24) for _ in range(2100)]}
+    wide = [rng.randint(-INT_MAX, INT_MAX) >> rng.randrange(24) for _ in range(2100)]
+    groups = {None: [5], 1: [3, 8], 2: sorted([0] * 900 + wide)}
     counts = [(key, value, count) for key, values in groups.items() for value, count in Counter(values).items()]
-    ranks = {"p1": percentile_rank(1), "p50": percentile_rank(50), "p99": percentile_rank(99), "upper": upper_median_rank()}
+    ranks = {f"p{pct}": percentile_rank(pct) for pct in (1, 50, 99)} | {"upper": upper_median_rank()}
     expected = [
-        (key, *(values[math.ceil(len(values) * percent / 100) - 1] for percent in (1, 50, 99)), values[len(values) // 2])
-        for key, values in ((key, sorted(values)) for key, values in groups.items())
+        (key, *(values[math.ceil(len(values) * pct / 100) - 1] for pct in (1, 50, 99)), values[len(values) // 2])
+        for key, values in groups.items()
     ]
     assert rows_of(values_at_ranks(frame(spark, counts, "key", "x", "count"), ["key"], "x", ranks)) == expected
 

@@ -59,7 +59,8 @@ def test_trend_is_fitted_through_the_zeros(spark, tiny, tiny_settings):
 
 
 def test_one_week_has_no_trend(spark, tiny, tiny_settings):
-    assert rows_of(activity_trend(spark, tiny, replace(tiny_settings, weeks=1))) == [(10, None, None, 1), (11, None, None, 1)]
+    trend = activity_trend(spark, tiny, replace(tiny_settings, weeks=1))
+    assert rows_of(trend) == [(10, None, None, 1), (11, None, None, 1)]
 
 
 def test_progress_counts_the_lead_in_as_a_week(spark, tiny, tiny_settings):

@@ -26,13 +26,16 @@ BODIES = [
     '[{"id": 1}] trailing', '[{"id": 1}]]', '[{"id": 1}],[{"id": 2}]', '[{"id": 1}] [{"id": 2}]', "[{'id': 1}]",
     '[{"id": 1}, null]', '[{"id": 1}, 3]', '[3, {"id": 1}]', '[{"id": 1}, ""]', '[[{"id": 1}]]', '[{"id": 1}, []]',
     '[{"id": NaN}]', '[{"id": 01}]', '[{"id": 1, "other": tru}]', '[{"branch_name": "raw\nbreak"}]', "[{}]",
-    '[{"id": -5}, {"id": "-5"}, {"id": "\\u002d5"}, {"id": "007"}, {"id": " 7"}, {"id": "7\\n"}, {"id": "+7"}, {"id": "٧"}]',
+    '[{"id": -5}, {"id": "-5"}, {"id": "\\u002d5"}]',
+    '[{"id": "007"}, {"id": " 7"}, {"id": "7\\n"}, {"id": "+7"}, {"id": "٧"}]',
     '[{"id": 5.0}, {"id": 1e2}, {"id": -1.5}, {"id": true}, {"id": [1]}, {"id": {"id": 1}}, {"id": ""}, {"id": null}]',
     f'[{{"id": {LONG_MAX}}}, {{"id": {LONG_MAX + 1}}}, {{"id": "{LONG_MAX + 1}"}}, {{"id": {-LONG_MAX - 1}}}]',
     f'[{{"id": {10**50}, "branch_type": -2}}, {{"id": "{"0" * 30}4"}}]',
-    '[{"id": 1, "id": "x"}, {"id": "x", "id": -2}, {"id": 3, "id": null}, {"ID": 4, "venue": {"id": 5}}, {"\\u0069d": 6}]',
-    '[{"id": 1, "branch_name": 12, "branch_email": false}, {"id": 2, "branch_name": {"a": [1, "é"]}, "branch_email": ""}]',
-    '[\n {"id": 1,\n "branch_name": " \\"N\\u00e9\\" \\ud83c\\udfb2", "branch_email": "a@example.org", "branch_type": "7"}]',
+    '[{"id": 1, "id": "x"}, {"id": "x", "id": -2}, {"id": 3, "id": null}]',
+    '[{"ID": 4, "venue": {"id": 5}}, {"\\u0069d": 6}]',
+    '[{"id": 1, "branch_name": 12, "branch_email": false}]',
+    '[{"id": 2, "branch_name": {"a": [1, "é"]}, "branch_email": ""}]',
+    '[\n {"id": 1,\n "branch_name": " \\"N\\u00e9\\" \\ud83c\\udfb2", "branch_email": "x", "branch_type": "7"}]',
     '[{"id": -3, "branch_type": {"a": 1, "a": 2}}, {"id": -4}]',
 ]
 
@@ -100,7 +103,11 @@ def test_text_import_types_cells_and_loses_no_record(spark, tmp_path):
         (None, 1, None, None, True),
         (5_000_000_000, 1, 2, date(2024, 3, 6), False),
     ]
-    assert rows_of(import_totals(imported)) == [(None, None, 1, 0, 0, 0), (None, 1, 1, 0, 0, 1), (date(2024, 3, 6), 1, 1, 1, 1, 0)]
+    assert rows_of(import_totals(imported)) == [
+        (None, None, 1, 0, 0, 0),
+        (None, 1, 1, 0, 0, 1),
+        (date(2024, 3, 6), 1, 1, 1, 1, 0),
+    ]
 
 
 def test_text_import_fails_without_a_mapped_column(spark, tmp_path):
@@ -118,10 +125,11 @@ def database(spark, tiny):
     for name in DATABASE_TABLES:
         rows = School(spark, tiny).table(name).coalesce(1)
         if name == "activity":
-            rows, name = rows.withColumn("member", F.col("user_id").cast("int")).drop("user_id"), "lesson_log"
+            rows = rows.withColumn("member", F.col("user_id").cast("int")).drop("user_id", "logged_epoch")
+            name = "lesson_log"
         rows.write.jdbc(url, name)
     split = {"partitionColumn": "member", "lowerBound": "1", "upperBound": "8", "numPartitions": "3"}
-    return JdbcSource(url, tables={"activity": JdbcTable("lesson_log", {"member": "user_id"}, split)})
+    return JdbcSource(url, tables={"activity": JdbcTable("lesson_log", {"member": "user_id"}, split, ["logged_epoch"])})
 
 
 def test_a_database_and_its_snapshot_give_the_same_report_as_files(spark, tiny, tiny_settings, database, tmp_path):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollcall.storage import tables
 from rollcall.storage.scratch import materialize, shared_root
-from rollcall.storage.tables import DELETED, StoredSet, StoredTable
+from rollcall.storage.tables import DELETED, StoredTable, WeeklyTable, touched_weeks
 from rollcall.storage.versions import VersionedFolder
 from tests.comparing import rows_of
 
@@ -34,8 +34,9 @@ def test_a_batch_is_applied_once_even_after_compaction(spark, tmp_path, monkeypa
     for batch_id in (0, 1, 1, 2, 0):
         table.add(values(spark, f"(1, 'batch {batch_id}'), ({10 + batch_id}, 'x')"), batch_id)
     assert rows_of(table.read()) == [(1, "batch 2"), (10, "x"), (11, "x"), (12, "x")]
-    assert len(table.versions.live()) == 1
-    assert len(table.versions.superseded()) == 3
+    assert [version.tag for version in table.versions.live()] == ["full", "batch-2"]
+    expired = ["version=1", "version=2", "_committed/1.batch-0", "_committed/2.batch-1"]
+    assert table.versions.superseded() == [f"{tmp_path}/{name}" for name in expired]
 
 
 def test_a_failed_write_leaves_the_table_and_foreign_files_alone(spark, tmp_path):
@@ -55,12 +56,12 @@ def test_a_folder_without_commits_has_no_current_version(spark, tmp_path):
         VersionedFolder(spark, str(tmp_path)).current()
 
 
-def test_a_set_stores_each_row_once(spark, tmp_path):
-    seen = StoredSet(spark, str(tmp_path / "set"), "id int")
-    seen.add(values(spark, "(1, DATE '2024-06-02'), (1, DATE '2024-06-09')", "id", "week_start"))
+def test_a_weekly_table_appends_only_unseen_rows(spark, tmp_path):
+    seen = WeeklyTable(spark, str(tmp_path / "seen"), "id int")
+    seen.append(values(spark, "(1, DATE '2024-06-02'), (1, DATE '2024-06-09')", "id", "week_start"))
     again = values(spark, "(1, DATE '2024-06-09'), (2, DATE '2024-06-09'), (2, DATE '2024-06-09')", "id", "week_start")
-    weeks = seen.add(again)
-    assert rows_of(seen.read(weeks)) == [(1, date(2024, 6, 9)), (2, date(2024, 6, 9))]
+    seen.append_unseen(again, touched_weeks(again))
+    assert rows_of(seen.read(touched_weeks(again))) == [(1, date(2024, 6, 9)), (2, date(2024, 6, 9))]
     assert seen.read().count() == 3
 
 

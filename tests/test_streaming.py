@@ -29,7 +29,8 @@ def test_random_arrival_and_a_batch_applied_twice(spark, awkward, tmp_path, name
 
     tables, inbox = awkward_school(), tmp_path / "inbox"
     loads = [{log: tables[log][load::3] for log in Crashing.logs} for load in range(3)]
-    job, crashing = (kind(spark, awkward, DEFAULT_SETTINGS, str(tmp_path / "job")) for kind in (STREAMS[name], Crashing))
+    job = STREAMS[name](spark, awkward, DEFAULT_SETTINGS, str(tmp_path / "job"))
+    crashing = Crashing(spark, awkward, DEFAULT_SETTINGS, job.folder)
 
     deliver(job, inbox, 0, **loads[0])
     with pytest.raises(StreamingQueryException, match="stopped before"):

@@ -36,7 +36,8 @@ def test_compaction_is_replaced_by_a_rerun_and_keeps_days_apart(spark, tiny, tmp
     source = write_school(tmp_path / "source", {"activity": [(1, 1, 86400, 1, 9), (1, 1, 86400, 1, 7), (1, 1, 0, 1)]})
     folder = str(tmp_path / "events")
     activity_compaction(spark, tiny, folder=folder)
-    assert rows_of(activity_compaction(spark, source, folder=folder)) == [(None, 1, 0, 1, None), (date(1970, 1, 2), 1, 1, 1, 7)]
+    days = activity_compaction(spark, source, folder=folder)
+    assert rows_of(days) == [(None, 1, 0, 1, None), (date(1970, 1, 2), 1, 1, 1, 7)]
     stored = compacted_log(spark, folder).read().select("event_date", F.input_file_name())
     (_, undated_file), (_, dated_file) = rows_of(stored)
     assert "event_date=1970-01-02" in dated_file
@@ -56,7 +57,7 @@ def test_loads_can_be_merged_in_any_order_and_after_a_stop(spark, awkward, tmp_p
 def test_validation_writes_every_row_unchanged_to_one_of_two_tables(spark, awkward, tmp_path):
     activity_validation(spark, awkward, folder=str(tmp_path))
     written = VersionedFolder(spark, str(tmp_path)).current()
-    counted, quarantine = (spark.read.parquet(f"{written}/table={name}") for name in ("counted", "quarantine"))
+    counted, quarantine = (spark.read.parquet(f"{written}/quarantined={flag}") for flag in ("false", "true"))
     assert rows_of(counted.select("outcome").distinct()) == [("counted",)]
     assert quarantine.where("outcome = 'counted'").isEmpty()
     assert_same(counted.union(quarantine).drop("outcome"), pq.read_table(f"{awkward}/activity.parquet"))
