@@ -64,6 +64,19 @@ def slice_activity(rows: DataFrame, branch_id: int | None = None, track: str | N
     return rows
 
 
+def narrow_to_branch(school: School, branch_id: int) -> School:
+    """The school with only one branch's members.
+
+    If they are few enough to broadcast, everyone else's events are dropped right at the scan.
+    Otherwise those drop out where members are joined, after the log has been reduced.
+    """
+    members = slice_activity(school.table("members"), branch_id)
+    branch = school.with_table("members", members)
+    if not branch.is_small("members"):
+        return branch
+    return branch.with_table("activity", school.table("activity").join(F.broadcast(members), "user_id", "left_semi"))
+
+
 def arrival_loads(log: DataFrame, arrival: str, starts: Sequence[date]) -> list[DataFrame]:
     """Split a log into loads by the UTC day of its ``arrival`` column. Every row is in exactly one.
 

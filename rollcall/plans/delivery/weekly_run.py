@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.operators.events import slice_activity
+from rollcall.operators.events import narrow_to_branch
 from rollcall.plans.delivery.charts import CHART_IMAGE_FILE, chart_chunks
 from rollcall.plans.delivery.manifest import (
     DEFAULT_TEMPLATES,
@@ -140,12 +140,11 @@ def run_weekly_report(
         school = School(spark, source)
         with history.new_version() as state:
             create_marker(spark, f"{state}/started")
-            learners = materialize(slice_activity(learner_weeks(school, settings), branch_id))
             if branch_id is None:
                 addressees = listed_addressees(school, settings, recipient)
             else:
-                addressees = single_addressee(spark, branch_id, recipient)
-            reported = _prepare(state, school, settings, learners, addressees, templates, draw_charts)
+                school, addressees = narrow_to_branch(school, branch_id), single_addressee(spark, branch_id, recipient)
+            reported = _prepare(state, school, settings, addressees, templates, draw_charts)
         _warn_of_leftovers(reported, folders.output)
 
     run = ReportRun(spark, folders)
@@ -161,12 +160,12 @@ def _prepare(
     state: str,
     school: School,
     settings: Settings,
-    learners: DataFrame,
     addressees: DataFrame,
     templates: MessageTemplates,
     draw_charts: bool,
 ) -> DataFrame:
     """Stage the messages and file parts of the addressees with activity in the folder ``state``, and return those."""
+    learners = materialize(learner_weeks(school, settings))
 
     def summarize() -> tuple[DataFrame, DataFrame]:
         sheet = materialize(count_series(learners, settings.period))

@@ -1,32 +1,33 @@
-WITH links AS (
-    SELECT 'activity.user_id' AS child, 'members' AS parent, user_id AS id FROM activity
-    UNION ALL SELECT 'activity.track_id', 'tracks', track_id FROM activity
-    UNION ALL SELECT 'activity.lesson_id', 'lessons', lesson_id FROM activity
-    UNION ALL SELECT 'members.branch_id', 'branches', branch_id FROM members
-    UNION ALL SELECT 'role_assignments.user_id', 'members', user_id FROM role_assignments
-    UNION ALL SELECT 'role_assignments.role_id', 'role_names', role_id FROM role_assignments
-    UNION ALL SELECT 'tracks.name_id', 'track_names', name_id FROM tracks
-    UNION ALL SELECT 'branches.type_id', 'branch_types', type_id FROM branches
-    UNION ALL SELECT 'branch_directory.id', 'branches', id FROM branch_directory
-    UNION ALL SELECT 'branch_directory.branch_type', 'branch_types', branch_type FROM branch_directory
+WITH links(child, parent, ids, keys) AS (
+    VALUES
+        ('activity.user_id', 'members', ARRAY(SELECT user_id FROM activity), ARRAY(SELECT user_id FROM members)),
+        ('activity.track_id', 'tracks', ARRAY(SELECT track_id FROM activity), ARRAY(SELECT track_id FROM tracks)),
+        ('activity.lesson_id', 'lessons', ARRAY(SELECT lesson_id FROM activity), ARRAY(SELECT lesson_id FROM lessons)),
+        ('members.branch_id', 'branches', ARRAY(SELECT branch_id FROM members), ARRAY(SELECT branch_id FROM branches)),
+        ('tracks.name_id', 'track_names', ARRAY(SELECT name_id FROM tracks), ARRAY(SELECT name_id FROM track_names)),
+        ('role_assignments.user_id', 'members',
+            ARRAY(SELECT user_id FROM role_assignments), ARRAY(SELECT user_id FROM members)),
+        ('role_assignments.role_id', 'role_names',
+            ARRAY(SELECT role_id FROM role_assignments), ARRAY(SELECT role_id FROM role_names)),
+        ('branches.type_id', 'branch_types',
+            ARRAY(SELECT type_id FROM branches), ARRAY(SELECT type_id FROM branch_types)),
+        ('branch_directory.id', 'branches',
+            ARRAY(SELECT id FROM branch_directory), ARRAY(SELECT branch_id FROM branches)),
+        ('branch_directory.branch_type', 'branch_types',
+            ARRAY(SELECT branch_type FROM branch_directory), ARRAY(SELECT type_id FROM branch_types))
 ),
-parents AS (
-    SELECT 'members' AS parent, user_id AS id FROM members
-    UNION ALL SELECT 'tracks', track_id FROM tracks
-    UNION ALL SELECT 'lessons', lesson_id FROM lessons
-    UNION ALL SELECT 'branches', branch_id FROM branches
-    UNION ALL SELECT 'role_names', role_id FROM role_names
-    UNION ALL SELECT 'track_names', name_id FROM track_names
-    UNION ALL SELECT 'branch_types', type_id FROM branch_types
-),
-used AS (
-    SELECT child, l.parent, l.id, p.id IS NOT NULL AS found, l.id IS NOT NULL AND p.id IS NULL AS orphan, count(*) AS n
-    FROM links l LEFT JOIN parents p ON p.parent = l.parent AND p.id = l.id
+orphans AS (
+    SELECT child, id, count(*) AS n
+    FROM (SELECT child, unnest(ids) AS id FROM links)
+    ANTI JOIN (SELECT child, unnest(keys) AS id FROM links) USING (child, id)
+    WHERE id IS NOT NULL
     GROUP BY ALL
 )
-SELECT child, parent, sum(n)::BIGINT AS child_rows, sum(if(id IS NULL, n, 0))::BIGINT AS null_rows,
-    sum(if(orphan, n, 0))::BIGINT AS orphan_rows, count(*) FILTER (orphan) AS orphan_keys,
-    first(id ORDER BY n DESC, id) FILTER (orphan) AS worst_key,
-    (SELECT count(*) FROM parents p WHERE p.parent = used.parent) - count(*) FILTER (found) AS unused_parents
-FROM used
-GROUP BY child, parent
+SELECT child, parent, len(ids) AS child_rows, len(list_filter(ids, lambda id: id IS NULL)) AS null_rows,
+    coalesce(lost_rows, 0)::BIGINT AS orphan_rows, coalesce(lost_keys, 0) AS orphan_keys, worst_key,
+    len(keys) - len(list_distinct(ids)) + orphan_keys AS unused_parents
+FROM links
+LEFT JOIN (
+    SELECT child, sum(n) AS lost_rows, count(*) AS lost_keys, first(id ORDER BY n DESC, id) AS worst_key
+    FROM orphans GROUP BY child
+) USING (child)

@@ -26,7 +26,10 @@ class School:
 
         Otherwise they are left alone, and Spark joins them through a shuffle that it splits where skewed.
         """
-        for name in made_from:
-            if name not in self._is_small:
-                self._is_small[name] = self.source.is_small(self.spark, name)
-        return F.broadcast(rows) if all(self._is_small[name] for name in made_from) else rows
+        return F.broadcast(rows) if all(self.is_small(name) for name in made_from) else rows
+
+    def is_small(self, name: str) -> bool:
+        """Whether a table is safe to broadcast. Measured once per job."""
+        if name not in self._is_small:
+            self._is_small[name] = self.source.is_small(self.spark, name)
+        return self._is_small[name]

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollcall.storage.folders import list_names
+from rollcall.storage.folders import list_names, move
 from rollcall.storage.versions import FULL, VersionedFolder
 
 DELETED = "_deleted"
@@ -101,24 +102,35 @@ class WeeklyTable:
 
     def read(self, weeks: Sequence[date] | None = None) -> DataFrame:
         """The rows of some weeks, whose files alone are listed, or by default all rows."""
-        names = {name for name in list_names(self.spark, self.root) if name.startswith("week_start=")}
+        names = set(self._week_folders(self.root))
         if weeks is not None:
             names &= {f"week_start={week}" for week in weeks}
         if not names:
             return empty_table(self.spark, self.schema)
-        paths = (f"{self.root}/{name}" for name in sorted(names))
-        return self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths)
+        reader = self.spark.read.schema(f"{self.schema}, load string").option("basePath", self.root)
+        return reader.parquet(*(f"{self.root}/{name}" for name in sorted(names))).drop("load")
 
     def append(self, rows: DataFrame) -> None:
-        by_week = rows.select(*self.columns).hint("rebalance", "week_start")
-        by_week.write.mode("append").partitionBy("week_start").parquet(self.root)
+        """Add the rows, each week's all at once.
 
-    def append_unseen(self, rows: DataFrame, weeks: Sequence[date]) -> None:
-        """Append each row that is not stored yet, once. The rows have no nulls and lie in ``weeks``.
+        They are written apart and then moved in. Spark's append mode would also commit the task
+        output that a killed job has left in the table's folder.
+        """
+        load = f"load={uuid4().hex}"
+        incoming = f"{self.root}/_incoming/{load}"
+        rows.select(*self.columns).hint("rebalance", "week_start").write.partitionBy("week_start").parquet(incoming)
+        for week in self._week_folders(incoming):
+            move(self.spark, f"{incoming}/{week}", f"{self.root}/{week}/{load}")
+
+    def unseen(self, rows: DataFrame, weeks: Sequence[date]) -> DataFrame:
+        """The distinct rows that no stored row agrees with. They have no nulls and lie in ``weeks``.
 
-        A write that was cut short is completed by repeating it. The stored rows are narrowed to
-        the new ones first, so for a small batch they are scanned but not shuffled.
+        Appending only these makes it safe to repeat a write that was cut short. The stored rows are
+        narrowed to the given ones first, so for a small batch they are scanned but not shuffled.
         """
-        rows = rows.select(*self.columns).distinct()
-        repeats = self.read(weeks).join(rows, self.columns, "left_semi")
-        self.append(rows.join(repeats, self.columns, "left_anti"))
+        rows = rows.distinct()
+        repeats = self.read(weeks).join(rows, rows.columns, "left_semi")
+        return rows.join(repeats, rows.columns, "left_anti")
+
+    def _week_folders(self, path: str) -> list[str]:
+        return [name for name in list_names(self.spark, path) if name.startswith("week_start=")]

@@ -1,6 +1,7 @@
 """Tell branches which members have gone silent."""
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ class InactivityAlerts(StreamJob):
     after their latest day is stored ahead of time, so it falls due without any event arriving.
     """
 
-    @property
+    @cached_property
     def alerts(self) -> StoredTable:
         schema = "user_id bigint, branch_id bigint, last_active date, alert_date date, returned_date date"
         return StoredTable(self.spark, f"{self.folder}/alerts", schema, key=["user_id"])

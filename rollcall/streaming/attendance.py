@@ -1,5 +1,7 @@
 """The weekly report's figures, kept live."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ class DailyTopLessons(StreamJob):
     The state is one small row per user and day of the period. Members are joined only to the days that changed.
     """
 
-    @property
+    @cached_property
     def days(self) -> StoredTable:
         schema = (
             "user_id bigint, lesson_date date, branch_id bigint, track_id bigint, track string, "
@@ -65,11 +67,11 @@ class WeeklyActive(StreamJob):
     that, so a member seen in several batches, or a batch applied twice, still counts once.
     """
 
-    @property
+    @cached_property
     def seen(self) -> WeeklyTable:
-        return WeeklyTable(self.spark, f"{self.folder}/seen", "user_id bigint")
+        return WeeklyTable(self.spark, f"{self.folder}/seen", "user_id bigint, branch_id bigint")
 
-    @property
+    @cached_property
     def counts(self) -> StoredTable:
         schema = "week_start date, branch_id bigint, active_users bigint"
         return StoredTable(self.spark, f"{self.folder}/counts", schema, key=["week_start"])
@@ -80,8 +82,8 @@ class WeeklyActive(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         weeks = touched_weeks(batch)
-        self.seen.append_unseen(batch, weeks)
-        members = join_members(self.seen.read(weeks), self.school, self.settings)
+        self.seen.append(join_members(self.seen.unseen(batch, weeks), self.school, self.settings))
+        members = self.seen.read(weeks)
         self.counts.add(members.groupBy("week_start", "branch_id").agg(F.count("*").alias("active_users")))
 
     def result(self) -> DataFrame:

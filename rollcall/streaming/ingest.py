@@ -1,5 +1,7 @@
 """Load the lesson log into a clean table as it arrives."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,11 +31,11 @@ class ActivityIngest(StreamJob):
     instead would mean holding the whole log there.
     """
 
-    @property
+    @cached_property
     def events(self) -> WeeklyTable:
         return WeeklyTable(self.spark, f"{self.folder}/events", ", ".join(f"{name} bigint" for name in EVENT_IDENTITY))
 
-    @property
+    @cached_property
     def quarantine(self) -> StoredTable:
         schema = f"{SCHEMAS['activity']}, event_date date, outcome string"
         return StoredTable(self.spark, f"{self.folder}/quarantine", schema)
@@ -51,7 +53,7 @@ class ActivityIngest(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         valid = batch.where(F.col("outcome") == STORED).withColumn("week_start", week_start(F.col("event_date")))
         invalid = batch.where(F.col("outcome") != STORED)
-        self.events.append_unseen(valid, touched_weeks(valid))
+        self.events.append(self.events.unseen(valid.select(*self.events.columns), touched_weeks(valid)))
         self.quarantine.add(invalid, batch_id)
 
     def result(self) -> DataFrame:

@@ -1,5 +1,7 @@
 """Every learner's standing in each track, kept live."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ class LearnerStandings(StreamJob):
     The state is one row per learner. Its only part that grows is the set of weeks, by one date a week at most.
     """
 
-    @property
+    @cached_property
     def learners(self) -> StoredTable:
         schema = (
             "user_id bigint, track_id bigint, first_epoch bigint, last_epoch bigint, active_weeks bigint, "

@@ -1,5 +1,7 @@
 """Who studies within a week of being given a role, from two streams."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,11 +43,11 @@ class RoleActivation(StreamJob):
 
     logs = ("activity", "role_assignments")
 
-    @property
+    @cached_property
     def event_times(self) -> WeeklyTable:
         return WeeklyTable(self.spark, f"{self.folder}/event_times", "user_id bigint, epoch bigint")
 
-    @property
+    @cached_property
     def grants(self) -> StoredTable:
         schema = "user_id bigint, role_id bigint, modified_epoch bigint, first_epoch bigint, active_days bigint"
         return StoredTable(self.spark, f"{self.folder}/grants", schema, key=_GRANT)

@@ -1,5 +1,7 @@
 """Study sessions per user and track, built as events arrive."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ class TrackSessions(StreamJob):
     only state: a batch is merged with the stored sessions near its events, and replaces those it touches.
     """
 
-    @property
+    @cached_property
     def sessions(self) -> StoredTable:
         schema = "user_id bigint, track_id bigint, start_epoch bigint, end_epoch bigint, records bigint"
         return StoredTable(self.spark, f"{self.folder}/sessions", schema, key=[*_LEARNER, "start_epoch", "end_epoch"])

@@ -4,8 +4,12 @@ import re
 
 import pytest
 
-from rollcall import DEFAULT_SETTINGS
+from rollcall import DEFAULT_SETTINGS, School
 from rollcall.jobs import JOBS
+from rollcall.operators.events import narrow_to_branch
+from rollcall.plans.reports.fact import learner_weeks
+from rollcall.sources import connectors
+from tests.comparing import assert_same
 
 # Jobs that are one lazy plan, with the shuffles that each takes when no member table fits a broadcast.
 SHUFFLES = {
@@ -60,3 +64,14 @@ def test_the_period_and_the_columns_reach_the_scan(plan_of):
 
 def test_only_member_tables_are_joined_through_a_shuffle(plan_of):
     assert re.findall(r"SortMergeJoin \[(\w+)", plan_of("activity_fact")) == ["user_id", "user_id"]
+
+
+@pytest.mark.parametrize(("max_rows", "at_the_scan"), [(1000, True), (1, False)])
+def test_a_branch_is_picked_at_the_scan_only_if_it_is_small(spark, small, monkeypatch, capsys, max_rows, at_the_scan):
+    monkeypatch.setattr(connectors, "MAX_BROADCAST_ROWS", max_rows)
+    school = School(spark, small)
+    learners = learner_weeks(narrow_to_branch(school, 12), DEFAULT_SETTINGS)
+    learners.explain()
+    _, _, before_first_shuffle = capsys.readouterr().out.partition("partial_max(lesson_no")
+    assert bool(re.search(r"BroadcastHashJoin \[user_id.*LeftSemi", before_first_shuffle)) == at_the_scan
+    assert_same(learners, learner_weeks(school, DEFAULT_SETTINGS).where("branch_id = 12"))

@@ -3,6 +3,8 @@
 from datetime import date
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -60,11 +62,21 @@ def test_a_weekly_table_appends_only_unseen_rows(spark, tmp_path):
     seen = WeeklyTable(spark, str(tmp_path / "seen"), "id int")
     seen.append(values(spark, "(1, DATE '2024-06-02'), (1, DATE '2024-06-09')", "id", "week_start"))
     again = values(spark, "(1, DATE '2024-06-09'), (2, DATE '2024-06-09'), (2, DATE '2024-06-09')", "id", "week_start")
-    seen.append_unseen(again, touched_weeks(again))
+    seen.append(seen.unseen(again, touched_weeks(again)))
     assert rows_of(seen.read(touched_weeks(again))) == [(1, date(2024, 6, 9)), (2, date(2024, 6, 9))]
     assert seen.read().count() == 3
 
 
+def test_task_output_left_by_a_killed_append_is_never_committed(spark, tmp_path):
+    seen = WeeklyTable(spark, str(tmp_path), "id int")
+    # Made up for the test: where Spark keeps a finished task's file until its job commits.
+    leftover = tmp_path / "_temporary" / "0" / "task_202401010000_0001_m_000007" / "week_start=2024-06-09"
+    leftover.mkdir(parents=True)
+    pq.write_table(pa.table({"id": pa.array([1], pa.int32())}), leftover / "part-00007.parquet")
+    seen.append(values(spark, "(1, DATE '2024-06-09')", "id", "week_start"))
+    assert rows_of(seen.read()) == [(1, date(2024, 6, 9))]
+
+
 def test_steps_are_stored_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files
