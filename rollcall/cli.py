@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rollcall.config import Config, ConfigError
 from rollcall.jobs import JOBS, STREAMS
 from rollcall.plans.delivery.dispatch import dispatch_reports
-from rollcall.plans.delivery.weekly_run import run_weekly_report
+from rollcall.plans.delivery.weekly_run import InvalidRun, run_weekly_report
 from rollcall.session import build_session
 from rollcall.storage.versions import VersionedFolder
 
@@ -24,13 +24,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("rollcall").setLevel(logging.INFO)
     try:
         return args.command(args)
-    except ConfigError as error:
+    except (ConfigError, InvalidRun) as error:
         parser.error(str(error))
 
 
 def _report(args: argparse.Namespace) -> int:
-    if args.branch is not None and not args.recipient:
-        raise ConfigError("--branch needs --recipient")
     config, spark = Config(args.config), build_session(args.local_cores)
     mailer = config.mailer(spark) if args.send else None
     run = run_weekly_report(

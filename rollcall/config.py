@@ -34,17 +34,22 @@ class Config:
     """Builds the library's parameter objects. A section is looked at only when a command needs it."""
 
     def __init__(self, path: str | Path) -> None:
-        self._sections = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        try:
+            self._sections = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        except (OSError, tomllib.TOMLDecodeError) as error:
+            raise ConfigError(f"Cannot read {path}: {error}") from None
+        _refuse_unknown(self._sections, str(path), "source", "settings", "folders", "messages", "mail")
 
     def settings(self, run_date: date | None = None) -> Settings:
         """The counting rules for ``run_date``, by default today in the school's time zone."""
         section = self._section("settings")
         rules = {key: tuple(value) if isinstance(value, list) else value for key, value in section.items()}
-        today = datetime.now(ZoneInfo(rules.get("time_zone", "UTC"))).date()
-        return _build(Settings, "settings", rules | {"run_date": run_date or today})
+        settings = _build(partial(Settings, run_date), "settings", rules)
+        return settings.on(run_date or datetime.now(ZoneInfo(settings.time_zone)).date())
 
     def source(self, spark: SparkSession) -> Source:
         section = self._section("source")
+        _refuse_unknown(section, "[source]", "folder", "snapshot", "jdbc", "directory", "compacted_log", "text_log")
         kind = _one_of(section, "source", "folder", "snapshot", "jdbc")
         if kind == "folder":
             tables = ParquetSource(section["folder"])
@@ -57,7 +62,10 @@ class Config:
         if "directory" in section:
             replaced["branch_directory"] = scan_directory(spark, section["directory"])
         if "compacted_log" in section:
-            replaced["activity"] = compacted_log(spark, section["compacted_log"]).read().drop("copies")
+            events = compacted_log(spark, section["compacted_log"])
+            if not events.versions.live():
+                raise ConfigError(f"[source]: there is no compacted log in {section['compacted_log']}")
+            replaced["activity"] = events.read().drop("copies")
         elif "text_log" in section:
             records = _build(partial(import_text_log, spark), "source.text_log", section["text_log"])
             replaced["activity"] = as_activity(records, self.settings().time_zone)
@@ -94,6 +102,11 @@ def _jdbc_source(section: dict) -> JdbcSource:
     return _build(JdbcSource, "source.jdbc", section | {"options": options, "tables": tables})
 
 
+def _refuse_unknown(section: dict, place: str, *known: str) -> None:
+    if unknown := sorted(section.keys() - set(known)):
+        raise ConfigError(f"{place} has unknown keys {unknown}; known are {', '.join(known)}")
+
+
 def _one_of(section: dict, name: str, *keys: str) -> str:
     present = [key for key in keys if key in section]
     if len(present) != 1:

@@ -54,6 +54,10 @@ BRANCHES_PER_WAVE = 2_000
 MANIFEST_SCHEMA = f"{MESSAGE_SCHEMA}, files array<struct<{FILE_FIELDS}>>, attempt int"
 
 
+class InvalidRun(ValueError):
+    """The options of a run make no sense. Nothing has been written."""
+
+
 @dataclass(frozen=True)
 class ReportFolders:
     """Where runs put their files, and where they keep a second copy."""
@@ -93,7 +97,9 @@ class ReportRun:
         messages = self.spark.read.schema(MESSAGE_SCHEMA).parquet(f"{self._state}/messages")
         parts = self.spark.read.schema(PARTS_SCHEMA).parquet(f"{self._state}/parts")
         waiting = messages.join(self.manifest(), "branch_id", "left_anti").select("branch_id").distinct()
-        pending = sorted(branch.branch_id for branch in waiting.collect())[:stop_after]
+        incomplete = sorted(branch.branch_id for branch in waiting.collect())
+        logger.info("%d branches are waiting to be published to %s", len(incomplete), self.folders.output)
+        pending = incomplete[:stop_after]
         if not pending:
             return
 
@@ -104,7 +110,7 @@ class ReportRun:
             wave_parts = parts.where(F.col("branch_id").isin(wave))
             files = assemble_files(wave_parts, self.folders.output, copies_in=[self.folders.archive])
             self._manifest.add(messages.join(_attachments(files), "branch_id").withColumn("attempt", F.lit(attempt)))
-            logger.info("Published %d of %d branches to %s", done + len(wave), len(pending), self.folders.output)
+            logger.info("Published %d of the %d", done + len(wave), len(incomplete))
 
 
 def run_weekly_report(
@@ -131,8 +137,12 @@ def run_weekly_report(
         resume: Finish the date's latest run instead of replacing it. Complete branches are left alone.
         stop_after: Stop once this many more branches are complete, say to inspect them before resuming.
     """
-    if branch_id is not None and not recipient:
-        raise ValueError("A report for a single branch needs a recipient")
+    if branch_id is not None and recipient is None:
+        raise InvalidRun("A report for a single branch needs a recipient")
+    if recipient is not None and "@" not in recipient:
+        raise InvalidRun(f"The recipient {recipient!r} is not a mail address")
+    if stop_after is not None and stop_after < 0:
+        raise InvalidRun(f"A run cannot stop after {stop_after} branches")
     folders = folders.of_run(settings.run_date, recipient, branch_id)
     history = _run_history(spark, folders)
 

@@ -1,7 +1,8 @@
 """The run date and the school's counting rules, shared by every job."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 from datetime import date
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from rollcall.periods import EPOCH_DAY, Period, sunday_of, trailing_period
 
@@ -43,6 +44,14 @@ class Settings:
             raise ValueError(f"weeks must be at least 1, not {self.weeks}")
         if self.sunday_trim < 0:
             raise ValueError(f"sunday_trim must not be negative, not {self.sunday_trim}")
+        for field in fields(self):
+            value = getattr(self, field.name)
+            if isinstance(field.default, tuple) and not isinstance(value, tuple | list):
+                raise ValueError(f"{field.name} must be a list of values, not {value!r}")
+        try:
+            ZoneInfo(self.time_zone)
+        except ZoneInfoNotFoundError:
+            raise ValueError(f"time_zone {self.time_zone!r} is unknown") from None
 
     @property
     def period(self) -> Period:

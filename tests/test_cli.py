@@ -52,10 +52,35 @@ def test_a_stream_catches_up_and_ends(spark, options, tmp_path):
     assert spark.read.parquet(str(tmp_path / "live" / "days")).count() == 9
 
 
-def test_a_branch_without_a_recipient_is_a_usage_error(options, capsys):
+@pytest.mark.parametrize(
+    ("wrong", "complaint"),
+    [(["-b", "10"], "needs a recipient"), (["-m", ""], "not a mail address"), (["--stop-after", "-1"], "after -1")],
+)
+def test_senseless_options_are_usage_errors(options, tmp_path, capsys, wrong, complaint):
     with pytest.raises(SystemExit, match="2"):
-        main(["report", *options, "-b", "10"])
-    assert "--branch needs --recipient" in capsys.readouterr().err
+        main(["report", *options, *wrong])
+    assert complaint in capsys.readouterr().err
+    assert not (tmp_path / "out").exists()
+
+
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [
+        ("not toml", "Cannot read"),
+        ("setings.weeks = 3", "setings"),
+        ("settings.wekes = 3", "wekes"),
+        ('settings.staff_roles = "teacher"', "staff_roles must be a list"),
+        ('settings.time_zone = "Mars/Base"', "Mars/Base"),
+        ('source.compact_log = "events"', "compact_log"),
+        ('source.compacted_log = "nowhere"', "no compacted log"),
+        ('source.snapshot = "also"', "exactly one"),
+    ],
+)
+def test_mistakes_in_the_configuration_are_named(spark, tiny, tmp_path, capsys, line, complaint):
+    (tmp_path / "school.toml").write_text(f'source.folder = "{tiny}"\n{line}')
+    with pytest.raises(SystemExit, match="2"):
+        main(["job", "activity_trend", "--config", str(tmp_path / "school.toml")])
+    assert complaint in capsys.readouterr().err
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
