@@ -26,13 +26,15 @@ def slot_spans(events: DataFrame, keys: Sequence[str], seconds: int) -> DataFram
     )
 
 
-def number_sessions(
-    spans: DataFrame, keys: Sequence[str], gap: int, start: str = "start_epoch", end: str = "end_epoch"
-) -> DataFrame:
-    """Add ``session_no``, from 1, to spans that may overlap, and ``pause``, the seconds since the last activity."""
-    in_time = Window.partitionBy(*keys).orderBy(start)
-    latest_end = F.max(end).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    opens_session = F.col("pause").isNull() | (F.col("pause") > gap)
-    return spans.withColumn("pause", F.col(start) - latest_end).withColumn(
-        "session_no", F.sum(opens_session.cast("int")).over(in_time.rowsBetween(Window.unboundedPreceding, 0))
+def opens_session(gap: int) -> Column:
+    """Whether the row's ``pause``, the seconds since the last activity, starts a new session."""
+    return F.col("pause").isNull() | (F.col("pause") > gap)
+
+
+def number_sessions(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
+    """Add ``session_no``, from 1, and ``pause`` to spans of time that may overlap."""
+    in_time = Window.partitionBy(*keys).orderBy("start_epoch")
+    latest_end = F.max("end_epoch").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return spans.withColumn("pause", F.col("start_epoch") - latest_end).withColumn(
+        "session_no", F.sum(opens_session(gap).cast("int")).over(in_time.rowsBetween(Window.unboundedPreceding, 0))
     )

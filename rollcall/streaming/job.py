@@ -1,8 +1,9 @@
 """What all streaming jobs share: reading an inbox, saving progress and replaying a stored log."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,7 @@ STATE_ON_DISK = {
 
 # A replay starts a new load this many weeks before the run date.
 _REPLAY_BORDERS = (10, 3)
+_MIN_ROWS_PER_FILE = 50_000
 
 
 class StreamJob(ABC):
@@ -90,12 +92,8 @@ class StreamJob(ABC):
             raise FileExistsError(f"A stream has already run in {self.folder}; a replay would feed it the log again")
         work = scratch_folder(self.spark, "replay")
         starts = [self.settings.run_date - WEEK * weeks for weeks in _REPLAY_BORDERS]
-        writes = [
-            partial(rows.write.parquet, f"{work}/waiting/{log}/{load_no}")
-            for log in self.logs
-            for load_no, rows in enumerate(arrival_loads(self.school.table(log), ARRIVAL_COLUMNS[log], starts))
-        ]
-        concurrently(self.spark, writes)
+        for log in self.logs:
+            _write_loads(self.school.table(log), ARRIVAL_COLUMNS[log], starts, f"{work}/waiting/{log}")
         for load_no in range(len(starts) + 1):
             for log in self.logs:
                 move(self.spark, f"{work}/waiting/{log}/{load_no}", f"{work}/inbox/{log}/{load_no}")
@@ -103,6 +101,14 @@ class StreamJob(ABC):
         return self.result()
 
 
+def _write_loads(log: DataFrame, arrival: str, starts: Sequence[date], folder: str) -> None:
+    """Write the loads to ``<folder>/0``, ``<folder>/1`` and so on, in enough files for each to keep all cores busy."""
+    spark, loads = log.sparkSession, arrival_loads(log, arrival, starts)
+    rows_per_file = max(_MIN_ROWS_PER_FILE, log.count() // (2 * len(loads) * spark.sparkContext.defaultParallelism))
+    writers = (rows.write.option("maxRecordsPerFile", rows_per_file) for rows in loads)
+    concurrently(spark, [partial(writer.parquet, f"{folder}/{load_no}") for load_no, writer in enumerate(writers)])
+
+
 @contextmanager
 def _session_defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set the options that the caller has not set, just long enough for a starting query to copy them."""
