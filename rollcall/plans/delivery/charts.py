@@ -34,16 +34,16 @@ def branch_chart_images(
     """Draw each reported branch's chart to ``branch_id=<id>/chart.png``, and list the files with their sizes."""
     listed = listed_addressees(School(spark, source), settings)
     points = chart_series(spark, source, settings).join(listed, "branch_id", "left_semi")
-    files = write_by_branch(chart_chunks(points, settings), folder or scratch_folder(spark, "charts"))
+    files = write_by_branch(chart_images(points, settings), folder or scratch_folder(spark, "charts"))
     return files.select("branch_id", "file_name", F.col("segments")[0]["size"].alias("image_bytes"))
 
 
-def chart_chunks(points: DataFrame, settings: Settings) -> DataFrame:
-    """From chart data to one image per branch, ready for :func:`write_by_branch`."""
+def chart_images(points: DataFrame, settings: Settings) -> DataFrame:
+    """From chart data to one image per branch, as a single record for :func:`write_by_branch`."""
     return paint_images(chart_shapes(points, settings.period.week_count)).select(
         "branch_id",
         F.lit(CHART_IMAGE_FILE).alias("file_name"),
-        F.lit(0).cast("bigint").alias("first_record"),
+        F.lit(0).cast("bigint").alias("record_no"),
         "content",
     )
 

@@ -11,7 +11,7 @@ from rollcall.plans.reports.fact import learner_weeks, week_columns
 from rollcall.plans.reports.progress import progress_table, shown_weeks
 from rollcall.plans.reports.summary import pivot_summary
 from rollcall.settings import DEFAULT_SETTINGS, Settings
-from rollcall.sinks.branch_files import csv_chunks, read_csv_records, write_by_branch
+from rollcall.sinks.branch_files import encode_lines, read_csv_records, write_by_branch
 from rollcall.sources.connectors import SourceLike
 from rollcall.sources.school import School
 from rollcall.storage.scratch import materialize, scratch_folder
@@ -103,4 +103,4 @@ def _under_header(rows: DataFrame, file_name: str, position: str, header: Column
 
 
 def _export(lines: DataFrame, folder: str) -> DataFrame:
-    return read_csv_records(write_by_branch(csv_chunks(lines), folder)).drop("file_name")
+    return read_csv_records(write_by_branch(encode_lines(lines), folder)).drop("file_name")

@@ -9,12 +9,13 @@ by publishing the rest, from the same figures and without reading the log again.
 import logging
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators.events import narrow_to_branch
-from rollcall.plans.delivery.charts import CHART_IMAGE_FILE, chart_chunks
+from rollcall.plans.delivery.charts import CHART_IMAGE_FILE, chart_images
 from rollcall.plans.delivery.manifest import (
     DEFAULT_TEMPLATES,
     MESSAGE_SCHEMA,
@@ -37,7 +38,7 @@ from rollcall.plans.reports.progress import progress_table
 from rollcall.plans.reports.summary import count_series, unpivot_summary
 from rollcall.plans.reports.trend import chart_points
 from rollcall.settings import Settings
-from rollcall.sinks.branch_files import FILE_FIELDS, PARTS_SCHEMA, assemble_files, csv_chunks, stage_chunks
+from rollcall.sinks.branch_files import FILE_FIELDS, PARTS_SCHEMA, assemble_files, encode_lines, stage_records
 from rollcall.sources.connectors import SourceLike
 from rollcall.sources.school import School
 from rollcall.storage.folders import create_marker, list_names
@@ -70,9 +71,11 @@ class ReportFolders:
         return cls(output=f"{root}/reports", archive=f"{root}/archive")
 
     def of_run(self, run_date: date, recipient: str | None = None, branch_id: int | None = None) -> "ReportFolders":
-        """The folders of one run. A trial has an output of its own, so it never replaces the real manifest."""
-        trial = "" if recipient is None else "/trial" if branch_id is None else f"/trial-{branch_id}"
-        return ReportFolders(f"{self.output}{trial}/run_date={run_date}", f"{self.archive}/run_date={run_date}")
+        """The folders of one run. Each trial has an output of its own, so it never touches another's messages."""
+        output = self.output
+        if recipient is not None:
+            output += f"/trials/{quote(recipient, safe='@')}/{'all' if branch_id is None else branch_id}"
+        return ReportFolders(f"{output}/run_date={run_date}", f"{self.archive}/run_date={run_date}")
 
 
 class ReportRun:
@@ -174,13 +177,14 @@ def _prepare(
     templates: MessageTemplates,
     draw_charts: bool,
 ) -> DataFrame:
-    """Stage the messages and file parts of the addressees with activity in the folder ``state``, and return those."""
+    """Stage the messages and file parts of the addressees' active branches in ``state``, and return those branches."""
     learners = materialize(learner_weeks(school, settings))
 
     def summarize() -> tuple[DataFrame, DataFrame]:
         sheet = materialize(count_series(learners, settings.period))
-        reported = match_directory(addressees, sheet.where("is_total"))
-        compose_messages(reported, school, settings, templates).write.parquet(f"{state}/messages")
+        matched = match_directory(addressees, sheet.where("is_total"))
+        compose_messages(matched, school, settings, templates).write.parquet(f"{state}/messages")
+        reported = school.lookup(matched.select("branch_id").distinct(), "branches")
         return sheet.join(reported, "branch_id", "left_semi"), reported
 
     (sheet, reported), progress = concurrently(
@@ -189,8 +193,8 @@ def _prepare(
     progress = progress.join(reported, "branch_id", "left_semi")
     lines = summary_lines(sheet, settings).unionByName(progress_lines(progress, reported, settings))
     points = chart_points(unpivot_summary(sheet, settings.period))
-    charts = chart_chunks(points, settings) if draw_charts else csv_chunks(chart_lines(points))
-    stage_chunks(csv_chunks(lines).unionByName(charts), f"{state}/staged").write.parquet(f"{state}/parts")
+    charts = chart_images(points, settings) if draw_charts else encode_lines(chart_lines(points))
+    stage_records(encode_lines(lines).unionByName(charts), f"{state}/staged").write.parquet(f"{state}/parts")
     return reported
 
 

@@ -1,62 +1,66 @@
 """Write exactly one ordered file per branch, and read such files back.
 
-Spark's own writers would sort and format a whole branch in one task. Here the records are cut into
-chunks of bounded size, which are ordered, encoded and staged in parallel. All that is left for one
-task per file is to copy the staged bytes together. The chunk borders are remembered as *segments*,
-so that reading back is parallel too, although cells may hold line breaks.
+Spark's own writers would gather, sort and format a whole branch in one task. Here records carry their
+number in the file, so every task stages the runs of records that it happens to hold, without a shuffle.
+All that is left for one task per file is to copy the staged bytes together. Their borders are remembered
+as *segments*, so that reading back is parallel too, although cells may hold line breaks.
 """
 
 import csv
 import io
 import shutil
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from uuid import uuid4
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import BYTE_ORDER_MARK
 from rollcall.sinks.task_files import create_file, open_file
-from rollcall.sinks.task_rows import map_rows, spread
+from rollcall.sinks.task_rows import map_batches, map_rows, spread
 from rollcall.storage.folders import qualify
 from rollcall.storage.scratch import scratch_folder
 from rollcall.storage.tables import StoredTable
 
-RECORDS_PER_CHUNK = 20_000
-
 FILE_FIELDS = "file_name string, path string, segments array<struct<first_record bigint, start bigint, size bigint>>"
 FILES_SCHEMA = f"branch_id bigint, {FILE_FIELDS}"
 PARTS_SCHEMA = "branch_id bigint, file_name string, first_record bigint, path string"
 RECORDS_SCHEMA = "branch_id bigint, file_name string, record_no bigint, cells array<string>, has_bom boolean"
 
+_POSITION = ("branch_id", "file_name", "record_no")
+
 
-def csv_chunks(lines: DataFrame, records_per_chunk: int = RECORDS_PER_CHUNK) -> DataFrame:
-    """From ``branch_id, file_name, record_no, line`` to ``branch_id, file_name, first_record, content``.
+def encode_lines(lines: DataFrame) -> DataFrame:
+    """From ``branch_id, file_name, record_no, line`` to records whose ``content`` is a line of UTF-8.
 
-    The content is UTF-8. Record 0 gets a byte-order mark, by which spreadsheets recognise the encoding.
+    Record 0 gets a byte-order mark, by which spreadsheets recognise the encoding.
     """
-    record_no = F.col("record_no")
-    text = F.concat(F.when(record_no == 0, BYTE_ORDER_MARK).otherwise(""), "line", F.lit("\r\n"))
-    in_order = F.sort_array(F.collect_list(F.struct(record_no, text.alias("text"))))["text"]
-    return (
-        lines.groupBy("branch_id", "file_name", F.floor(record_no / records_per_chunk).alias("chunk"))
-        .agg(F.min(record_no).alias("first_record"), F.array_join(in_order, "").cast("binary").alias("content"))
-        .drop("chunk")
-    )
+    text = F.concat(F.when(F.col("record_no") == 0, BYTE_ORDER_MARK).otherwise(""), "line", F.lit("\r\n"))
+    return lines.select(*_POSITION, text.cast("binary").alias("content"))
 
 
-def stage_chunks(chunks: DataFrame, folder: str) -> DataFrame:
-    """Write each chunk to a part file of its own when the result, which lists them, is computed."""
-    folder = qualify(chunks.sparkSession, folder)
+def stage_records(records: DataFrame, folder: str) -> DataFrame:
+    """Write each run of consecutive records to a part file when the result, which lists the parts, is computed.
 
-    def stage(chunk: dict) -> list[dict]:
-        path = f"{folder}/{uuid4().hex}.part"
-        with create_file(path) as part:
-            part.write(chunk["content"])
-        return [chunk | {"path": path}]
+    Any partitioning gives the right files, but the fewest parts if neighbouring records are together.
+    """
+    folder = qualify(records.sparkSession, folder)
 
-    return map_rows(chunks, stage, PARTS_SCHEMA)
+    def stage(batch: pa.RecordBatch) -> Iterator[list[dict]]:
+        parts = []
+        for run in _consecutive_runs(batch):
+            path = f"{folder}/{uuid4().hex}.part"
+            with create_file(path) as part:
+                part.write(b"".join(run["content"].to_pylist()))
+            (first,) = run.slice(0, 1).to_pylist()
+            parts.append(first | {"first_record": first["record_no"], "path": path})
+        yield parts
+
+    return map_batches(records.sortWithinPartitions(*_POSITION), stage, PARTS_SCHEMA)
 
 
 def assemble_files(parts: DataFrame, folder: str, copies_in: Sequence[str] = ()) -> DataFrame:
@@ -81,11 +85,11 @@ def assemble_files(parts: DataFrame, folder: str, copies_in: Sequence[str] = ())
     return map_rows(files, assemble, FILES_SCHEMA)
 
 
-def write_by_branch(chunks: DataFrame, folder: str) -> DataFrame:
-    """Write the chunks as one file per branch and name, and return the folder's new index of files."""
-    spark = chunks.sparkSession
+def write_by_branch(records: DataFrame, folder: str) -> DataFrame:
+    """Write the records as one file per branch and name, and return the folder's new index of files."""
+    spark = records.sparkSession
     index = StoredTable(spark, f"{folder}/_index", FILES_SCHEMA)
-    index.replace(assemble_files(stage_chunks(chunks, scratch_folder(spark, "parts")), folder))
+    index.replace(assemble_files(stage_records(records, scratch_folder(spark, "parts")), folder))
     return index.read()
 
 
@@ -95,6 +99,13 @@ def read_csv_records(files: DataFrame) -> DataFrame:
     return map_rows(spread(segments, "path", "start"), _read_segment, RECORDS_SCHEMA)
 
 
+def _consecutive_runs(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    branch, name, number = (batch[column].to_numpy(zero_copy_only=False) for column in _POSITION)
+    follows = (branch[1:] == branch[:-1]) & (name[1:] == name[:-1]) & (number[1:] == number[:-1] + 1)
+    borders = [0, *(np.flatnonzero(~follows) + 1), batch.num_rows]
+    return [batch[start:end] for start, end in pairwise(borders) if start < end]
+
+
 def _concatenate(parts: list[dict], path: str) -> list[dict]:
     segments = []
     with create_file(path) as whole:

@@ -1,6 +1,6 @@
 """Run Python on rows that each stand for a sizeable piece of work, such as a file or a message."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,14 +13,18 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
-def map_rows(rows: DataFrame, work: Callable[[dict], list[dict]], schema: str) -> DataFrame:
-    """Replace each row by the rows that ``work`` returns for it. Fields outside ``schema`` are ignored."""
+def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], Iterable[list[dict]]], schema: str) -> DataFrame:
+    """Replace each Arrow batch by the lists of rows that ``work`` gives. Fields outside ``schema`` are ignored."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for position in range(batch.num_rows):
-                (row,) = batch.slice(position, 1).to_pylist()
-                yield pa.RecordBatch.from_pylist(work(row), arrow_schema)
+            for result in work(batch):
+                yield pa.RecordBatch.from_pylist(result, arrow_schema)
 
     return rows.mapInArrow(run, schema)
+
+
+def map_rows(rows: DataFrame, work: Callable[[dict], list[dict]], schema: str) -> DataFrame:
+    """Replace each row by the rows that ``work`` returns for it."""
+    return map_batches(rows, lambda batch: map(work, batch.to_pylist()), schema)

@@ -17,9 +17,9 @@ DELETED = "_deleted"
 MAX_LIVE_VERSIONS = 64
 
 
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimiser removes from joins and unions."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = StructType.fromDDL(schema)
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
 
 

@@ -20,7 +20,7 @@ from rollcall.plans.delivery.charts import chart_shapes
 from rollcall.plans.delivery.dispatch import dispatch_reports
 from rollcall.plans.delivery.weekly_run import ReportFolders, ReportRun, run_weekly_report
 from rollcall.plans.reports import chart_series
-from rollcall.sinks.branch_files import csv_chunks, read_csv_records, write_by_branch
+from rollcall.sinks.branch_files import encode_lines, read_csv_records, write_by_branch
 from rollcall.sinks.mail import Mailer, OutboxTransport, SmtpTransport
 from rollcall.sql_specs import spec_sql
 from tests.comparing import rows_of, run_sql
@@ -116,6 +116,10 @@ def test_a_trial_reaches_only_its_recipient_and_leaves_the_real_manifest(spark,
     assert len(alone) == 3
     assert alone.items() <= branch_files(Path(real.folders.output)).items()
 
+    colleague = "a+b@example.org"
+    other = run_weekly_report(spark, tiny, tiny_settings, folders, recipient=colleague, branch_id=10, resume=True)
+    assert rows_of(other.manifest().select("recipient")) == [(colleague,)]
+
 
 def test_a_single_branch_needs_a_recipient(spark, tiny, tiny_settings, tmp_path):
     with pytest.raises(ValueError, match="recipient"):
@@ -131,18 +135,22 @@ def test_an_idle_single_branch_is_logged_and_gets_no_files(spark, tiny, tiny_set
     assert "Branch 16 ('16') has no activity and gets no report" in caplog.messages
 
 
-def test_a_file_made_of_many_chunks_is_whole_and_in_order(spark, tmp_path):
-    lines = spark.range(1000).repartition(4).select(
+@pytest.mark.parametrize("scattered", [False, True])
+def test_a_file_staged_by_many_tasks_is_whole_and_in_order(spark, tmp_path, configure, scattered):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 64})
+    numbers = spark.range(1000, numPartitions=4)
+    lines = (numbers.repartition(4, "id") if scattered else numbers).select(
         F.lit(1).cast("bigint").alias("branch_id"),
         F.lit("big.csv").alias("file_name"),
         F.col("id").alias("record_no"),
         F.format_string('%d,"é\n%d"', "id", "id").alias("line"),
     )
-    files = write_by_branch(csv_chunks(lines, records_per_chunk=64), str(tmp_path))
+    files = write_by_branch(encode_lines(lines), str(tmp_path))
     expected = [[str(number), f"é\n{number}"] for number in range(1000)]
     with open(tmp_path / "branch_id=1" / "big.csv", encoding="utf-8-sig", newline="") as file:
         assert list(csv.reader(file)) == expected
-    assert len(files.first().segments) == 16
+    segments = len(files.first().segments)
+    assert segments > 16 if scattered else segments == 16
     assert rows_of(read_csv_records(files).select("record_no", "cells")) == list(enumerate(expected))
 
 
