@@ -79,7 +79,7 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self.store)
         )
-        with _session_defaults(self.spark, {} if is_single_machine(self.spark) else STATE_ON_DISK):
+        with _session_defaults(self.spark, _state_options(self.spark)):
             return writer.start()
 
     def replay(self) -> DataFrame:
@@ -109,6 +109,13 @@ def _write_loads(log: DataFrame, arrival: str, starts: Sequence[date], folder: s
     concurrently(spark, [partial(writer.parquet, f"{folder}/{load_no}") for load_no, writer in enumerate(writers)])
 
 
+def _state_options(spark: SparkSession) -> Mapping[str, str]:
+    """Every state partition commits in every batch, so a single machine gets one per core instead of 200."""
+    if is_single_machine(spark):
+        return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return STATE_ON_DISK
+
+
 @contextmanager
 def _session_defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set the options that the caller has not set, just long enough for a starting query to copy them."""

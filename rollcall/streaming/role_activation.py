@@ -70,7 +70,7 @@ class RoleActivation(StreamJob):
 
         # A time that is stored twice, because it came in two batches, changes no match.
         self.event_times.append(events.distinct())
-        with cached(self._grants_near(events).unionByName(new_grants).distinct()) as grants:
+        with cached(new_grants.unionByName(self._grants_near(events)).distinct()) as grants:
             weeks = touched_weeks(_with_each_week(grants, zone))
             self.grants.add(match_grants(grants, self.event_times.read(weeks), zone))
 

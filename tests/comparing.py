@@ -26,14 +26,17 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [(row[position] is not None, row[position]) for position in exact])
 
 
-def assert_same(result: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows, in any order."""
-    schema = expected.schema if isinstance(expected, DataFrame) else from_arrow_schema(expected.schema)
-    assert result.schema.simpleString() == schema.simpleString()
+    assert _columns_of(result) == _columns_of(expected), f"{_columns_of(result)} is not {_columns_of(expected)}"
     found, wanted = rows_of(result), rows_of(expected)
     for found_row, wanted_row in zip(found, wanted):
         assert all(map(_same_cell, found_row, wanted_row)), f"{found_row} is not {wanted_row}"
-    assert len(found) == len(wanted)
+    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
+
+
+def _columns_of(result: DataFrame | pa.Table) -> str:
+    return (result.schema if isinstance(result, DataFrame) else from_arrow_schema(result.schema)).simpleString()
 
 
 def _same_cell(found: object, wanted: object) -> bool:

@@ -1,5 +1,7 @@
 """Every job with a fixed result returns what its plain SQL statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rollcall.jobs import JOBS
@@ -10,13 +12,27 @@ from tests.comparing import assert_same, run_sql
 _ROWS_WHEN_EMPTY = {"source_extract": 30, "orphan_key_audit": 10}
 
 
+@pytest.fixture(scope="module")
+def results(spark, request, small, awkward, empty):
+    """The selected tests' results, computed side by side: on such small tables a job mostly waits for planning."""
+    folders = {"small": small, "awkward": awkward, "empty": empty}
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def run(name, school):
+        return JOBS[name](spark, folders[school]).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["school"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("school", ["small", "awkward"])
 @pytest.mark.parametrize("name", [name for name in JOBS if name in SPEC_FILES])
-def test_job_matches_its_sql(spark, request, name, school):
-    folder = request.getfixturevalue(school)
-    assert_same(JOBS[name](spark, folder), run_sql(folder, spec_sql(name)))
+def test_job_matches_its_sql(results, request, name, school):
+    assert_same(results[name, school].result(), run_sql(request.getfixturevalue(school), spec_sql(name)))
 
 
+@pytest.mark.parametrize("school", ["empty"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty, name):
-    assert len(JOBS[name](spark, empty).collect()) == _ROWS_WHEN_EMPTY.get(name, 0)
+def test_job_runs_without_rows(results, name, school):
+    assert results[name, school].result().num_rows == _ROWS_WHEN_EMPTY.get(name, 0)

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from rollcall import DEFAULT_SETTINGS
 from rollcall.jobs import STREAMS
 from rollcall.sql_specs import spec_sql
+from rollcall.streaming import job as stream_job
 from rollcall.streaming.alerts import InactivityAlerts
 from rollcall.streaming.sessions import TrackSessions
 from tests.comparing import assert_same, rows_of, run_sql
@@ -59,3 +60,12 @@ def test_an_alert_falls_due_closes_and_is_withdrawn(spark, tiny, tmp_path):
     assert rows_of(job.result()) == [(*alert, date(2024, 6, 10))]
     deliver(job, tmp_path, 2, activity=[(1, 1, at("2024-05-22"))])
     assert rows_of(job.result()) == []
+
+
+def test_on_a_cluster_state_goes_to_rocksdb_and_the_session_is_left_as_it_was(spark, tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_job, "is_single_machine", lambda session: False)
+    job = InactivityAlerts(spark, tiny, DEFAULT_SETTINGS, str(tmp_path / "job"))
+    deliver(job, tmp_path, 0, activity=[(1, 1, at("2024-05-01"))])
+    assert job.result().count() == 1
+    assert list(tmp_path.glob("job/_progress/state/**/*.changelog"))
+    assert all(spark.conf.get(option, None) is None for option in stream_job.STATE_ON_DISK)
