@@ -15,10 +15,11 @@ _LETTER_RUNS = r"[\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+"
 def title_case(text: Column) -> Column:
     """Capitalise every run of letters: ``d'aru-BEL`` gives ``D'Aru-Bel``.
 
-    ``initcap`` alone starts a word only after a space.
+    ``initcap`` alone starts a word only after a space. Most names are one plain word and need no splitting.
     """
     runs = F.regexp_extract_all(text, F.lit(_LETTER_RUNS), 0)
-    return F.array_join(F.transform(runs, _capitalize), "")
+    run_by_run = F.array_join(F.transform(runs, _capitalize), "")
+    return F.when(text.rlike(r"\A[A-Za-z]+\z"), _capitalize(text)).otherwise(run_by_run)
 
 
 def _capitalize(run: Column) -> Column:
@@ -29,7 +30,7 @@ def _capitalize(run: Column) -> Column:
 
 def full_name(first: Column, last: Column) -> Column:
     """Both names in title case, joined by a space. Null if either is null."""
-    return title_case(F.concat(first, F.lit(" "), last))
+    return F.concat(title_case(first), F.lit(" "), title_case(last))
 
 
 def comparison_key(text: Column) -> Column:

@@ -23,7 +23,7 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[str], name: str) ->
         .withColumns({"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
     )
     rows_before = F.sum("size").over(Window.partitionBy(group).orderBy("slice")) - F.col("size")
-    shifts = (
+    shifts = materialize(
         placed.groupBy(group, "slice")
         .agg(F.count("*").alias("size"), F.min("place").alias("first_place"))
         .select(group, "slice", (rows_before - F.col("first_place")).alias("shift"))

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.storage.scratch import materialize
+
 # 32-bit durations fall into at most 2**17 buckets of at most 2**15 different values each.
 _BUCKET_BITS = 15
 
@@ -31,7 +33,7 @@ def values_at_ranks(counts: DataFrame, keys: Sequence[str], value: str, ranks: M
     )
     whole_group = Window.partitionBy("group")
     targets = F.array(*(F.struct(F.lit(name).alias("target"), rank.alias("rank")) for name, rank in ranks.items()))
-    wanted_buckets = (
+    wanted_buckets = materialize(
         located.groupBy("group", "bucket")
         .agg(F.sum("count").alias("size"))
         .withColumns(

@@ -73,7 +73,7 @@ def test_only_whole_possible_iso_dates_are_parsed(spark):
 
 @few_spark_jobs
 @given(st.lists(st.text("aZéÖßǆяДσאミ3 '-_\n\u0301🌱"), min_size=1))
-@example(["o'neil", "BEN-AMI", "  de la  cruz ", "3rd", "ΟΔΟΣ", ""])
+@example(["ada", "BEA", "x", "ada\n", "o'neil", "BEN-AMI", "  de la  cruz ", "3rd", "ΟΔΟΣ", ""])
 def test_title_case_agrees_with_python(spark, names):
     assert evaluate(spark, names, pa.string(), text.title_case(F.col("x"))) == [name.title() for name in names]
 
