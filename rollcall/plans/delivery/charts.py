@@ -18,9 +18,12 @@ CHART_IMAGE_FILE = "chart.png"
 # The layout, in pixels.
 _LEFT, _TOP, _BOTTOM, _MIN_HEIGHT = 130, 50, 690, 760
 _WEEK_WIDTH, _WEEK_PADDING = 144, 12
-_LEGEND_WIDTH, _LEGEND_ROW, _LEGEND_LETTERS = 520, 26, 36
+_LEGEND_WIDTH, _LEGEND_ROW = 520, 26
 _GRID_STEPS = 5
 
+# As many words as fit the legend's 36 letters, or as much of one longer word.
+_LEGEND_LINE = r"(?s).{1,36}(?:\s|\z)|.{36}"
+
 _PAPER, _GRID, _INK, _RED = 0xFFFFFF, 0xE2E2DF, 0x333333, 0xD1242F
 _BAR_COLOURS = [
     0x2A6FBB, 0xE08A1E, 0x2E9A5B, 0x8257B8, 0x8A5A44, 0xD66BAE, 0x6B6B6B, 0xA3A321, 0x1FA9B8, 0x1B2F6B,
@@ -78,7 +81,7 @@ def _place(points: DataFrame) -> DataFrame:
         .withColumn("series_no", F.dense_rank().over(by_series))
         .withColumn("x", _LEFT + (F.col("week_idx") + 0.5) * _WEEK_WIDTH)
         .withColumn("y", _BOTTOM - height)
-        .withColumn("caption", F.regexp_extract_all(name, F.lit(f"(?s).{{1,{_LEGEND_LETTERS}}}"), 0))
+        .withColumn("caption", F.regexp_extract_all(name, F.lit(_LEGEND_LINE), 0))
         .withColumns(
             {
                 "last_y": F.when(F.col("week_idx") > 0, F.lag("y").over(by_point)).otherwise(F.col("y")),
