@@ -8,16 +8,41 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.batches import map_values
 from rollcall.llm.bpe import Vocabulary, decode_ids, encode_texts
+from rollcall.llm.embeddings import group_embeddings
 from rollcall.llm.language import identify_languages, train_language_model
+from rollcall.llm.main_text import extract_main_text, train_extractor
+from rollcall.llm.mixing import cycling_weights, plan_mix
+from rollcall.llm.quality import classify_quality
 from rollcall.llm.repetition import judge_repetition
 from rollcall.llm.secret_rules import BASE_RULES, scan_secrets
 from rollcall.llm.simhash import group_near_duplicates
+from rollcall.llm.url_filter import ALLOW, BLOCK, hosts_named, judge_urls
+
+# Verdict, host and start of the path.
+URL_RULES = (
+    (ALLOW, "org", "/"),
+    (BLOCK, "example.org", "/es/"),
+    (BLOCK, "example.org", "/en/1"),
+    (ALLOW, "com", "/fr/"),
+    (BLOCK, "com", "/de/"),
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that are labelled as of good quality and not as toxic."""
+    labels = read_table(spark, folder, "labels")
+    return labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its perplexity under a model of the trusted ones, its language's threshold and the verdict."""
+    return classify_quality(read_table(spark, folder, "documents"), trusted_ids(spark, folder))
+
+
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the number and a digest of the base rules' matches, and the spans of all rules' matches."""
 
@@ -36,6 +61,24 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, its main text by weights that are learned from the pages which mark theirs."""
+    pages = read_table(spark, folder, "pages")
+    return extract_main_text(pages, train_extractor(pages)).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector, its number of near duplicates, the least id in its group and whether that is its own."""
+    return group_embeddings(read_table(spark, folder, "embeddings"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, the verdict of the longest of ``URL_RULES`` that fits. Failing that, unwanted hosts are blocked."""
+    pages = read_table(spark, folder, "pages")
+    rules = spark.createDataFrame(pa.table(list(zip(*URL_RULES)), names=["verdict", "host", "path"]))
+    return judge_urls(pages, rules, hosts_named(pages))
+
+
 def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its counts of words, symbols and repeats, and whether the repetition rules keep it."""
     return judge_repetition(read_table(spark, folder, "documents")).select(
@@ -52,6 +95,12 @@ def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its words and how many of them a mix takes in which the sources weigh 1, 2 and 3 in turn."""
+    docs = read_table(spark, folder, "documents")
+    return plan_mix(docs, cycling_weights(docs)).usage()
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its SimHash in hexadecimal and the least id among its near duplicates."""
     groups = group_near_duplicates(read_table(spark, folder, "documents"))
