@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollcall.llm.batches import chunk_slices, map_values, offsets_of, use_all_cores, utf8
+from rollcall.llm.batches import chunk_slices, map_values, named, offsets_of, use_all_cores, utf8
 from rollcall.storage.scratch import materialize
 
 BOUNDARY = 256
@@ -131,7 +131,7 @@ def score_perplexity(
         return block.select(["carried", "n_bytes"]).append_column("perplexity", [np.exp(-np.concatenate(means))])
 
     carried = [name for name in keep if name.lower() not in ("n_bytes", "perplexity")]
-    rows = docs.select(F.struct(*carried).alias("carried"), utf8(text_column).alias("text"))
+    rows = docs.select(F.struct(*map(named, carried)).alias("carried"), utf8(text_column).alias("text"))
     blocks = (
         map_values(rows, F.col("text"), _compress, "n_bytes bigint, packed binary", ["carried"])
         .withColumn("block", F.pmod(F.xxhash64("carried", "packed"), F.lit(block_count)))
@@ -203,7 +203,8 @@ def _discounts(seen_times: dict[int, int]) -> list[float]:
 
 
 def _last_symbols(grams: Column | np.ndarray, n: int) -> Column | np.ndarray:
-    return grams % 2 ** (SYMBOL_BITS * n)
+    mask = 2 ** (SYMBOL_BITS * n) - 1
+    return grams & mask if isinstance(grams, np.ndarray) else grams.bitwiseAND(mask)
 
 
 def _shard(contexts: Column | np.ndarray, shard_count: int) -> Column | np.ndarray:
