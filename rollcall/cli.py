@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from rollcall.config import Config, ConfigError
 from rollcall.jobs import JOBS, STREAMS
 from rollcall.plans.delivery.dispatch import dispatch_reports
+from rollcall.plans.delivery.file_archive import FileArchive
 from rollcall.plans.delivery.weekly_run import InvalidRun, run_weekly_report
+from rollcall.plans.warehouse.purge import purge_snapshot
 from rollcall.session import build_session
 from rollcall.storage.versions import VersionedFolder
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status, which is 1 if a message could not be sent."""
+    """Run one command and return its exit status, which is 1 if a report could not be written or sent."""
     parser = _parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -43,9 +45,8 @@ def _report(args: argparse.Namespace) -> int:
         resume=args.resume,
         stop_after=args.stop_after,
     )
-    if mailer is None:
-        return 0
-    return 0 if dispatch_reports(run, mailer).where(F.col("status") == "failed").isEmpty() else 1
+    all_sent = mailer is None or dispatch_reports(run, mailer).where(F.col("status") == "failed").isEmpty()
+    return 0 if all_sent and not run.failures else 1
 
 
 def _job(args: argparse.Namespace) -> int:
@@ -64,17 +65,42 @@ def _job(args: argparse.Namespace) -> int:
 
 def _stream(args: argparse.Namespace) -> int:
     config, spark = Config(args.config), build_session(args.local_cores)
-    job = STREAMS[args.name](spark, config.source(spark), config.settings(args.until), args.folder)
+    job = STREAMS[args.name](spark, config.source(spark), config.settings(args.until), args.folder, args.user_buckets)
     job.start(args.inbox, args.every).awaitTermination()
     return 0
 
 
 def _superseded(args: argparse.Namespace) -> int:
-    for path in VersionedFolder(build_session(args.local_cores), args.folder).superseded():
+    spark = build_session(args.local_cores)
+    if args.stream is None:
+        return _print_paths(VersionedFolder(spark, args.folder).superseded())
+    tables = STREAMS[args.stream].open_tables(spark, args.folder).values()
+    return _print_paths([path for table in tables for path in table.superseded()])
+
+
+def _expired(args: argparse.Namespace) -> int:
+    archive = FileArchive(build_session(args.local_cores), Config(args.config).folders().archive)
+    return _print_paths(archive.expired(args.keep))
+
+
+def _purge(args: argparse.Namespace) -> int:
+    spark = build_session(args.local_cores)
+    purge_snapshot(spark, args.folder)
+    return _print_paths(VersionedFolder(spark, args.folder).superseded())
+
+
+def _print_paths(paths: Sequence[str]) -> int:
+    for path in paths:
         print(path)
     return 0
 
 
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError("must be at least 1")
+    return int(text)
+
+
 def _list(args: argparse.Namespace) -> int:
     for name, job in JOBS.items():
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0].replace('``', '')}")
@@ -113,11 +139,21 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--folder", required=True, help="where the tables and the saved progress are kept")
     stream.add_argument("--until", required=True, type=date.fromisoformat, help="the last day that the stream covers")
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes' (default: catch up and end)")
+    stream.add_argument("--user-buckets", type=_positive, help="partitions per week of a new stream's tables")
     stream.set_defaults(command=_stream)
 
     superseded = commands.add_parser("superseded", parents=[session], help="print what a table no longer needs")
-    superseded.add_argument("folder", help="a folder that holds version=N folders")
+    superseded.add_argument("folder", help="a folder that holds version=N folders, or a stream's folder")
+    superseded.add_argument("--stream", choices=STREAMS, help="the stream whose folder it is")
     superseded.set_defaults(command=_superseded)
 
+    expired = commands.add_parser("expired", parents=[shared], help="print what the archive holds beyond a limit")
+    expired.add_argument("--keep", required=True, type=_positive, metavar="REPORTS", help="how many each branch keeps")
+    expired.set_defaults(command=_expired)
+
+    purge = commands.add_parser("purge", parents=[session], help="drop deleted accounts' history from a snapshot")
+    purge.add_argument("folder", help="the snapshot; its earlier versions are printed, to be removed")
+    purge.set_defaults(command=_purge)
+
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
     return parser

@@ -76,6 +76,12 @@ def week_number_to_sunday(week: Column) -> Column:
     return F.date_from_unix_date(week * 7 - _DAYS_AFTER_SUNDAY)
 
 
+def weeks_spanned(first_epoch: Column, last_epoch: Column, time_zone: str = "UTC") -> Column:
+    """The Sundays of the weeks into which a stretch of time reaches, both ends included."""
+    first, last = (week_number(epoch_to_date(epoch, time_zone)) for epoch in (first_epoch, last_epoch))
+    return F.transform(F.sequence(first, last), week_number_to_sunday)
+
+
 def week_index(day: Column, period: Period) -> Column:
     """A date's week in the period, from 0. The lead-in is -1."""
     return F.floor(F.datediff(day, F.lit(period.first_sunday)) / 7).cast("int")

@@ -67,20 +67,22 @@ def _place(points: DataFrame) -> DataFrame:
     """Add each point's position, the branch's scale, and the series' caption and rows in the legend.
 
     Tracks carry their row number in the summary, which also identifies those that the font cannot spell.
+    The axis has ``_GRID_STEPS`` steps above zero, and as many below as the trend line needs.
     """
     branch = Window.partitionBy("branch_id")
     by_series, by_point = branch.orderBy("kind", "series"), branch.orderBy("kind", "series", "week_idx")
     raw_step = F.greatest(F.max("value").over(branch) / _GRID_STEPS, F.lit(1.0))
     magnitude = F.pow(10, F.floor(F.log10(raw_step)))
-    height = F.greatest("value", F.lit(0.0)) / (F.col("grid_step") * _GRID_STEPS) * (_BOTTOM - _TOP)
+    lowest_step = F.least(F.floor(F.min("value").over(branch) / F.col("grid_step")), F.lit(0))
     name = F.when(F.col("kind") == "bar", F.concat_ws(". ", "series_no", "series")).otherwise(F.col("series"))
     caption_rows = sum_if(F.col("week_idx") == 0, F.size("caption"))
     return (
         points.where(F.col("value").isNotNull())
         .withColumn("grid_step", (F.ceil(raw_step / magnitude) * magnitude).cast("bigint"))
+        .withColumn("lowest_step", lowest_step)
         .withColumn("series_no", F.dense_rank().over(by_series))
         .withColumn("x", _LEFT + (F.col("week_idx") + 0.5) * _WEEK_WIDTH)
-        .withColumn("y", _BOTTOM - height)
+        .withColumn("y", _y_at(F.col("value") / F.col("grid_step")))
         .withColumn("caption", F.regexp_extract_all(name, F.lit(_LEGEND_LINE), 0))
         .withColumns(
             {
@@ -93,13 +95,19 @@ def _place(points: DataFrame) -> DataFrame:
     )
 
 
+def _y_at(steps: Column | int) -> Column:
+    """The pixel row that lies so many grid steps above zero."""
+    lowest = F.col("lowest_step")
+    return _BOTTOM - (steps - lowest) * (_BOTTOM - _TOP) / (_GRID_STEPS - lowest)
+
+
 def _marks() -> Column:
     x, y, kind = F.col("x"), F.col("y"), F.col("kind")
     last_x = F.when(F.col("week_idx") > 0, x - _WEEK_WIDTH).otherwise(x)
     bar_width = (_WEEK_WIDTH - 2 * _WEEK_PADDING) / F.greatest("bar_count", F.lit(1))
     bar_right = x - _WEEK_WIDTH / 2 + _WEEK_PADDING + bar_width * F.col("series_no")
     dates = F.split("week_label", "-")
-    bar = F.array(_shape(2, "box", _bar_colour(), bar_right - bar_width, y, bar_right, _BOTTOM))
+    bar = F.array(_shape(2, "box", _bar_colour(), bar_right - bar_width, y, bar_right, _y_at(0)))
     trend = F.array(_shape(3, "dashes", _RED, last_x, F.col("last_y"), x, y))
     # After a steep fall the line comes in from above, so the number goes below it if there is room.
     fell = (y - F.col("last_y") > 3 * GLYPH_HEIGHT) & (y < _BOTTOM - 2 * GLYPH_HEIGHT)
@@ -126,11 +134,11 @@ def _frame(right: int) -> Column:
     background = _shape(0, "box", _PAPER, 0, 0, right + _LEGEND_WIDTH, height)
 
     def grid_line(step: Column) -> Column:
-        y = _BOTTOM - step * (_BOTTOM - _TOP) / _GRID_STEPS
+        y = _y_at(step)
         value = _label(F.col("grid_step") * step, _LEFT - 10, y - GLYPH_HEIGHT / 2, anchor=1)
         return F.array(_shape(1, "box", _GRID, _LEFT, y, right, y + 1), value)
 
-    grid = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(_GRID_STEPS)), grid_line))
+    grid = F.flatten(F.transform(F.sequence("lowest_step", F.lit(_GRID_STEPS)), grid_line))
     return F.concat(F.array(background, _label(F.lit("Active members per week"), _LEFT, 10)), grid)
 
 

@@ -58,7 +58,7 @@ def delivery_manifest(
     With a ``recipient``, every message goes there instead of to the directory's address.
     """
     school = School(spark, source)
-    addressees = match_directory(listed_addressees(school, settings, recipient), _active_branches(school, settings))
+    addressees, _ = match_directory(listed_addressees(school, settings, recipient), _active_branches(school, settings))
     return compose_messages(addressees, school, settings, templates)
 
 
@@ -118,13 +118,14 @@ def single_addressee(spark: SparkSession, branch_id: int, recipient: str) -> Dat
     )
 
 
-def match_directory(addressees: DataFrame, active_branches: DataFrame) -> DataFrame:
-    """Keep the addressees whose branch has its one row in ``active_branches``, and log the others."""
+def match_directory(addressees: DataFrame, active_branches: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The addressees whose branch has its one row in ``active_branches``, and the other branches, which are logged."""
     flags = active_branches.select("branch_id", F.lit(True).alias("has_activity"))
     matched = materialize(addressees.join(flags, "branch_id", "left"))
-    for idle in matched.where(F.col("has_activity").isNull()).toLocalIterator():
-        logger.warning("Branch %s (%r) has no activity and gets no report", idle.branch_id, idle.listed_name)
-    return matched.where("has_activity").drop("has_activity")
+    idle = matched.where(F.col("has_activity").isNull()).select("branch_id", "listed_name").collect()
+    for branch_id, listed_name in idle:
+        logger.warning("Branch %s (%r) has no activity and gets no report", branch_id, listed_name)
+    return matched.where("has_activity").drop("has_activity"), sorted({branch_id for branch_id, _ in idle})
 
 
 def artifact_names(branch_name: Column) -> Column:

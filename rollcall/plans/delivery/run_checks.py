@@ -1,10 +1,13 @@
 """The weekly run in each of its modes, followed by control totals taken from the files it wrote."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.stats import sum_if
 from rollcall.operators.series import fit_trend
+from rollcall.plans.delivery.manifest import listed_addressees
 from rollcall.plans.delivery.sheets import (
     CHART_COLUMNS,
     CHART_DATA_FILE,
@@ -16,9 +19,9 @@ from rollcall.plans.delivery.weekly_run import ReportFolders, ReportRun, run_wee
 from rollcall.settings import DEFAULT_SETTINGS, Settings
 from rollcall.sinks.branch_files import read_csv_records
 from rollcall.sources.connectors import SourceLike
-from rollcall.storage.folders import exists
+from rollcall.sources.school import School
+from rollcall.storage.folders import create_marker
 from rollcall.storage.scratch import scratch_folder
-from rollcall.storage.tables import empty_table
 
 TRIAL_RECIPIENT = "qa@example.org"
 
@@ -42,7 +45,7 @@ def weekly_report_test_recipient(
     run = run_weekly_report(spark, source, settings, _folders(spark, folder), recipient=recipient)
     return (
         run.manifest()
-        .join(_file_totals(run), "branch_id")
+        .join(file_totals(run.files()), "branch_id")
         .select("branch_id", "recipient", "subject", "attachments", "summary_rows", "progress_rows")
     )
 
@@ -57,7 +60,7 @@ def single_branch_report(
 ) -> DataFrame:
     """Report one branch without the directory, and give each count in its summary with the total's trend."""
     run = run_weekly_report(spark, source, settings, _folders(spark, folder), recipient=recipient, branch_id=branch_id)
-    counts = _records(run, SUMMARY_FILE).select(
+    counts = _records(run.files(), [SUMMARY_FILE]).select(
         "branch_id",
         (F.col("record_no") - 1).cast("int").alias("series_idx"),
         F.get("cells", 0).alias("series"),
@@ -65,7 +68,7 @@ def single_branch_report(
     )
     point = {name: F.get("cells", position) for position, name in enumerate(CHART_COLUMNS)}
     trend = (
-        _records(run, CHART_DATA_FILE)
+        _records(run.files(), [CHART_DATA_FILE])
         .where(point["kind"] == "trend")
         .select(
             "branch_id",
@@ -77,7 +80,7 @@ def single_branch_report(
     return (
         counts.join(trend, ["branch_id", "series_idx", "week_idx"], "left")
         .join(run.manifest(), "branch_id")
-        .join(_records(run, PROGRESS_FILE).groupBy("branch_id").count(), "branch_id", "left")
+        .join(_records(run.files(), [PROGRESS_FILE]).groupBy("branch_id").count(), "branch_id", "left")
         .select(*counts.columns, "trend", "recipient", "subject", F.zeroifnull("count").alias("progress_rows"))
     )
 
@@ -98,36 +101,47 @@ def report_run_resume(
     )
 
 
-def control_totals(run: ReportRun) -> DataFrame:
-    """One row per complete branch, measured on the manifest, the CSV files and the archive."""
-    messages = (
-        run.manifest()
-        .groupBy("branch_id", "attempt")
-        .agg(F.count("*").alias("messages"), F.sort_array(F.collect_list("recipient")).alias("recipients"))
-    )
-    totals = messages.join(_file_totals(run), "branch_id").join(_archived_files(run), "branch_id", "left")
-    return totals.fillna({"archived_files": 0})
-
-
-def _folders(spark: SparkSession, folder: str | None) -> ReportFolders:
-    return ReportFolders.under(folder or scratch_folder(spark, "weekly-run"))
+def report_branch_failures(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """A failure drill in scratch folders: block the first and last branch's progress file, and run the weekly report.
 
+    Gives per listed branch its ``status``, what was written for it, and what the run's stored log says.
+    """
+    folders = _folders(spark, None)
+    prepared = run_weekly_report(spark, source, settings, folders, stop_after=0)
+    reported = prepared.incomplete_branches()
+    for branch_id in {*reported[:1], *reported[-1:]}:
+        create_marker(spark, f"{prepared.output.path}/branch_id={branch_id}/{PROGRESS_FILE}/_in_the_way")
+    run = run_weekly_report(spark, source, settings, folders, resume=True)
 
-def _records(run: ReportRun, *file_names: str) -> DataFrame:
-    """The records below the headers of the run's files of the given names."""
-    return read_csv_records(run.files().where(F.col("file_name").isin(*file_names))).where(F.col("record_no") > 0)
+    listed = listed_addressees(School(spark, source), settings).select("branch_id").distinct()
+    return (
+        listed.join(_message_totals(run), "branch_id", "left")
+        .join(_archived_files(run), "branch_id", "left")
+        .join(run.log(), "branch_id", "left")
+        .select(
+            "branch_id",
+            F.when(F.col("messages") > 0, "complete").otherwise(F.col("status")).alias("status"),
+            *(F.zeroifnull(name).alias(name) for name in ("messages", "archived_files")),
+            "summary_rows",
+            "progress_rows",
+            "member_weeks",
+            F.col("cause").isNotNull().alias("logged"),
+            "cause",
+        )
+    )
 
 
-def _summary_counts() -> Column:
-    return F.slice("cells", 2, F.size("cells") - 1).try_cast("array<bigint>")
+def control_totals(run: ReportRun) -> DataFrame:
+    """One row per complete branch, measured on the manifest, the CSV files and the archive."""
+    return _message_totals(run).join(_archived_files(run), "branch_id", "left").fillna({"archived_files": 0})
 
 
-def _file_totals(run: ReportRun) -> DataFrame:
-    """Read the files once. Only the record of the total is expanded into its weeks, to fit the trend."""
+def file_totals(files: DataFrame, keys: Sequence[str] = ("branch_id",)) -> DataFrame:
+    """Read each report's CSV files once. Only the record of the total is expanded into its weeks, to fit the trend."""
     file_name = F.col("file_name")
     totals = F.when((file_name == SUMMARY_FILE) & (F.col("record_no") == 1), _summary_counts())
     attendance = F.get("cells", list(PROGRESS_HEADINGS).index("attendance")).try_cast("bigint")
-    rows = _records(run, SUMMARY_FILE, PROGRESS_FILE, CHART_DATA_FILE).select(
+    rows = _records(files, [SUMMARY_FILE, PROGRESS_FILE, CHART_DATA_FILE], keys).select(
         "*", F.posexplode_outer(totals).alias("week_idx", "active_users")
     )
     measures = {
@@ -137,17 +151,42 @@ def _file_totals(run: ReportRun) -> DataFrame:
         "attendance_sum": sum_if(file_name == PROGRESS_FILE, attendance),
         "chart_points": F.count_if(file_name == CHART_DATA_FILE),
     }
-    fitted = fit_trend(rows, ["branch_id"], *(measure.alias(name) for name, measure in measures.items()))
-    return fitted.select("branch_id", *measures, "slope")
+    fitted = fit_trend(rows, keys, *(measure.alias(name) for name, measure in measures.items()))
+    return fitted.select(*keys, *measures, "slope")
+
+
+def stored_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``run_date`` and ``branch_id`` of every branch file that lies below a folder, whether recorded or not."""
+    layout = r"/run_date=([0-9-]+)/version=[0-9]+/branch_id=(-?[0-9]+)/[^/]+\z"
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return found.where(F.col("path").rlike(layout)).select(
+        F.regexp_extract("path", layout, 1).try_cast("date").alias("run_date"),
+        F.regexp_extract("path", layout, 2).try_cast("bigint").alias("branch_id"),
+    )
+
+
+def _folders(spark: SparkSession, folder: str | None) -> ReportFolders:
+    return ReportFolders.under(folder or scratch_folder(spark, "weekly-run"))
+
+
+def _records(files: DataFrame, file_names: Sequence[str], keys: Sequence[str] = ("branch_id",)) -> DataFrame:
+    """The records below the headers of the files of the given names."""
+    chosen = files.where(F.col("file_name").isin(*file_names)).select(*keys, "file_name", "path", "segments")
+    return read_csv_records(chosen).where(F.col("record_no") > 0)
+
+
+def _summary_counts() -> Column:
+    return F.slice("cells", 2, F.size("cells") - 1).try_cast("array<bigint>")
+
+
+def _message_totals(run: ReportRun) -> DataFrame:
+    return (
+        run.manifest()
+        .groupBy("branch_id", "attempt")
+        .agg(F.count("*").alias("messages"), F.sort_array(F.collect_list("recipient")).alias("recipients"))
+        .join(file_totals(run.files()), "branch_id")
+    )
 
 
 def _archived_files(run: ReportRun) -> DataFrame:
-    """How many of each branch's files the archive holds at their full length."""
-    if not exists(run.spark, run.folders.archive):
-        return empty_table(run.spark, "branch_id bigint, archived_files bigint")
-    found = run.spark.read.format("binaryFile").load(run.folders.archive)
-    copies = found.select("branch_id", F.substring_index("path", "/", -1).alias("file_name"), "length")
-    last_segment = F.element_at("segments", -1)
-    originals = run.files().withColumn("length", last_segment["start"] + last_segment["size"])
-    intact = originals.join(copies, ["branch_id", "file_name", "length"], "left_semi")
-    return intact.groupBy("branch_id").agg(F.count("*").alias("archived_files"))
+    return stored_files(run.spark, run.archive.path).groupBy("branch_id").agg(F.count("*").alias("archived_files"))

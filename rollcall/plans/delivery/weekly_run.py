@@ -1,14 +1,19 @@
 """The weekly run: from the source tables to each branch's files, its messages and the archive.
 
 A run has two phases. *Preparing* reads the log once and stages every branch's files and messages.
-*Publishing* puts the files in place, a wave of branches at a time, and then adds the wave's messages
-to the manifest. The manifest is thus also the record of completed branches: a stopped run is resumed
-by publishing the rest, from the same figures and without reading the log again.
+*Publishing* puts the files in place and records each branch as soon as its own are there. The manifest
+follows from those records, so a stopped run is resumed by publishing the rest, from the same figures and
+without reading the log again.
+
+Every run has a new version folder in the output and in the archive, which holds its files and no others.
+The two replace the date's earlier ones once every branch has been tried.
 """
 
+import json
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,21 +43,22 @@ from rollcall.plans.reports.progress import progress_table
 from rollcall.plans.reports.summary import count_series, unpivot_summary
 from rollcall.plans.reports.trend import chart_points
 from rollcall.settings import Settings
-from rollcall.sinks.branch_files import FILE_FIELDS, PARTS_SCHEMA, assemble_files, encode_lines, stage_records
+from rollcall.sinks.branch_files import PARTS_SCHEMA, encode_lines, stage_records
+from rollcall.sinks.publishing import RECORD_SCHEMA, publish_branches, records_in
 from rollcall.sources.connectors import SourceLike
 from rollcall.sources.school import School
-from rollcall.storage.folders import create_marker, list_names
+from rollcall.storage.folders import create_folder, create_marker, list_names
 from rollcall.storage.parallel import concurrently
 from rollcall.storage.scratch import materialize
-from rollcall.storage.tables import StoredTable
-from rollcall.storage.versions import VersionedFolder
+from rollcall.storage.versions import FULL, VersionedFolder
 
 logger = logging.getLogger(__name__)
 
-BRANCHES_PER_WAVE = 2_000
+LOG_SCHEMA = "time timestamp, branch_id bigint, status string, cause string"
+FAILED, NO_ACTIVITY = "failed", "no_activity"
 
-# ``files`` lies parallel to ``attachments``; ``attempt`` is the start of the run that completed the branch.
-MANIFEST_SCHEMA = f"{MESSAGE_SCHEMA}, files array<struct<{FILE_FIELDS}>>, attempt int"
+# Where each file stands among a message's attachments.
+_POSITIONS = {SUMMARY_FILE: 0, CHART_IMAGE_FILE: 1, CHART_DATA_FILE: 1, PROGRESS_FILE: 2}
 
 
 class InvalidRun(ValueError):
@@ -71,7 +77,7 @@ class ReportFolders:
         return cls(output=f"{root}/reports", archive=f"{root}/archive")
 
     def of_run(self, run_date: date, recipient: str | None = None, branch_id: int | None = None) -> "ReportFolders":
-        """The folders of one run. Each trial has an output of its own, so it never touches another's messages."""
+        """The folders of one date. Each trial has an output of its own, so it never touches another's messages."""
         output = self.output
         if recipient is not None:
             output += f"/trials/{quote(recipient, safe='@')}/{'all' if branch_id is None else branch_id}"
@@ -79,41 +85,76 @@ class ReportFolders:
 
 
 class ReportRun:
-    """The latest prepared run in the folders that :meth:`ReportFolders.of_run` names."""
+    """The latest prepared run in the folders that :meth:`ReportFolders.of_run` names.
+
+    Attributes:
+        output: The version whose ``path`` holds a ``branch_id=<id>`` folder per published branch.
+        archive: The same in the archive.
+        failures: The cause for each branch that the latest :meth:`publish` could not write.
+    """
 
     def __init__(self, spark: SparkSession, folders: ReportFolders) -> None:
         self.spark = spark
         self.folders = folders
-        self._state = _run_history(spark, folders).current()
-        self._manifest = StoredTable(spark, f"{self._state}/manifest", MANIFEST_SCHEMA)
+        self.failures: dict[int, str] = {}
+        outputs = VersionedFolder(spark, folders.output)
+        prepared = [number for number in outputs.written_numbers() if _archive_of(spark, outputs.version(number).path)]
+        if not prepared:
+            raise FileNotFoundError(f"No run has been prepared in {folders.output}")
+        self.output = outputs.version(prepared[-1])
+        self.archive = VersionedFolder(spark, folders.archive).version(*_archive_of(spark, self.output.path))
+        self._state = _state_in(self.output.path)
 
     def manifest(self) -> DataFrame:
-        """The messages whose files are complete."""
-        return self._manifest.read()
+        """The messages whose files are complete. ``files`` lies parallel to ``attachments`` and ``archive_keys``."""
+        return self._messages().join(self._records(), "branch_id")
 
     def files(self) -> DataFrame:
-        """The complete files, each once, however many messages they are attached to."""
-        return self.manifest().select("branch_id", F.inline("files")).distinct()
+        """The complete files, each once, with the ``path`` of the output copy and the ``archive_path``."""
+        return self._records().select("branch_id", F.inline("files"))
+
+    def log(self) -> DataFrame:
+        """An entry for each branch without activity, and for each time that a branch could not be written."""
+        return self.spark.read.schema(LOG_SCHEMA).json(f"{self._state}/log")
+
+    def incomplete_branches(self) -> list[int]:
+        """The reported branches that have no record yet, in rising order."""
+        recorded = set(list_names(self.spark, records_in(self.archive.path)))
+        reported = {message.branch_id for message in self._messages().select("branch_id").collect()}
+        return sorted(branch_id for branch_id in reported if f"{branch_id}.json" not in recorded)
 
     def publish(self, stop_after: int | None = None) -> None:
-        """Complete the branches that aren't complete yet, or only the first ``stop_after`` of them."""
-        messages = self.spark.read.schema(MESSAGE_SCHEMA).parquet(f"{self._state}/messages")
-        parts = self.spark.read.schema(PARTS_SCHEMA).parquet(f"{self._state}/parts")
-        waiting = messages.join(self.manifest(), "branch_id", "left_anti").select("branch_id").distinct()
-        incomplete = sorted(branch.branch_id for branch in waiting.collect())
-        logger.info("%d branches are waiting to be published to %s", len(incomplete), self.folders.output)
+        """Try to complete the branches that aren't complete yet, or only the first ``stop_after`` of them."""
+        incomplete = self.incomplete_branches()
+        logger.info("%d branches are waiting to be published to %s", len(incomplete), self.output.path)
         pending = incomplete[:stop_after]
-        if not pending:
-            return
+        self.failures = self._attempt(pending) if pending else {}
+        if pending == incomplete:
+            VersionedFolder(self.spark, self.folders.archive).commit(self.archive)
+            VersionedFolder(self.spark, self.folders.output).commit(self.output)
 
+    def _attempt(self, branch_ids: list[int]) -> dict[int, str]:
         attempt = len(list_names(self.spark, f"{self._state}/attempts")) + 1
         create_marker(self.spark, f"{self._state}/attempts/{attempt}")
-        for done in range(0, len(pending), BRANCHES_PER_WAVE):
-            wave = pending[done : done + BRANCHES_PER_WAVE]
-            wave_parts = parts.where(F.col("branch_id").isin(wave))
-            files = assemble_files(wave_parts, self.folders.output, copies_in=[self.folders.archive])
-            self._manifest.add(messages.join(_attachments(files), "branch_id").withColumn("attempt", F.lit(attempt)))
-            logger.info("Published %d of the %d", done + len(wave), len(incomplete))
+        position = F.map_from_arrays(F.lit([*_POSITIONS]), F.lit([*_POSITIONS.values()]))[F.col("file_name")]
+        parts = (
+            self.spark.read.schema(PARTS_SCHEMA)
+            .parquet(f"{self._state}/parts")
+            .where(F.col("branch_id").isin(branch_ids))
+            .join(self._messages().select("branch_id", "archive_keys").distinct(), "branch_id")
+            .withColumns({"position": position, "archive_key": F.get("archive_keys", position)})
+        )
+        failures = dict(sorted(publish_branches(parts, self.output.path, self.archive.path, attempt).collect()))
+        for branch_id, cause in failures.items():
+            logger.error("The report of branch %s could not be written: %s", branch_id, cause)
+        _store_log(self.spark, self._state, attempt, FAILED, failures)
+        return failures
+
+    def _messages(self) -> DataFrame:
+        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(f"{self._state}/messages")
+
+    def _records(self) -> DataFrame:
+        return self.spark.read.schema(RECORD_SCHEMA).json(records_in(self.archive.path), mode="FAILFAST")
 
 
 def run_weekly_report(
@@ -131,14 +172,16 @@ def run_weekly_report(
 ) -> ReportRun:
     """Write and archive a summary, a chart and a progress file per reported branch, and list the messages.
 
-    A second run for the same date replaces the first. No mail is sent; see ``dispatch_reports``.
+    A second run for the same date replaces the first. A branch whose files cannot be written is logged and
+    named in the result's ``failures``, and the others go on. No mail is sent; see ``dispatch_reports``.
 
     Args:
         recipient: Make it a trial: address every message to this person.
-        branch_id: Report only this branch, listed in the directory or not. Needs a ``recipient``.
+        branch_id: Report only this branch, listed in the directory or not, and leave the others' archive as it is.
+            Needs a ``recipient``.
         draw_charts: Write each chart as an image instead of as its data.
         resume: Finish the date's latest run instead of replacing it. Complete branches are left alone.
-        stop_after: Stop once this many more branches are complete, say to inspect them before resuming.
+        stop_after: Stop once this many more branches have been tried, say to inspect them before resuming.
     """
     if branch_id is not None and recipient is None:
         raise InvalidRun("A report for a single branch needs a recipient")
@@ -147,26 +190,40 @@ def run_weekly_report(
     if stop_after is not None and stop_after < 0:
         raise InvalidRun(f"A run cannot stop after {stop_after} branches")
     folders = folders.of_run(settings.run_date, recipient, branch_id)
-    history = _run_history(spark, folders)
-
-    if not (resume and history.ends_committed()):
-        school = School(spark, source)
-        with history.new_version() as state:
-            create_marker(spark, f"{state}/started")
-            if branch_id is None:
-                addressees = listed_addressees(school, settings, recipient)
-            else:
-                school, addressees = narrow_to_branch(school, branch_id), single_addressee(spark, branch_id, recipient)
-            reported = _prepare(state, school, settings, addressees, templates, draw_charts)
-        _warn_of_leftovers(reported, folders.output)
+    outputs = VersionedFolder(spark, folders.output)
+    fresh = outputs.next_version()
+
+    if not (resume and _archive_of(spark, outputs.version(fresh.number - 1).path)):
+        school, state = School(spark, source), _state_in(fresh.path)
+        create_folder(spark, state)
+        if branch_id is None:
+            addressees = listed_addressees(school, settings, recipient)
+        else:
+            school, addressees = narrow_to_branch(school, branch_id), single_addressee(spark, branch_id, recipient)
+        _prepare(state, school, settings, addressees, templates, draw_charts)
+        archive = VersionedFolder(spark, folders.archive).next_version(FULL if branch_id is None else "one-branch")
+        create_folder(spark, records_in(archive.path))
+        create_marker(spark, f"{state}/archive/{archive.number}.{archive.tag}")
 
     run = ReportRun(spark, folders)
     run.publish(stop_after)
     return run
 
 
-def _run_history(spark: SparkSession, folders: ReportFolders) -> VersionedFolder:
-    return VersionedFolder(spark, f"{folders.output}/_runs")
+def _state_in(output: str) -> str:
+    return f"{output}/_run"
+
+
+def _archive_of(spark: SparkSession, output: str) -> tuple[int, str] | None:
+    """The number and tag of a run's version in the archive, which it has once it is prepared."""
+    markers = (name.split(".") for name in list_names(spark, f"{_state_in(output)}/archive"))
+    return next(((int(number), tag) for number, tag in markers), None)
+
+
+def _store_log(spark: SparkSession, state: str, attempt: int, status: str, causes: Mapping[int, str]) -> None:
+    now = datetime.now(UTC).isoformat(timespec="seconds")
+    entries = ({"time": now, "branch_id": branch, "status": status, "cause": cause} for branch, cause in causes.items())
+    create_marker(spark, f"{state}/log/{attempt}.json", "".join(f"{json.dumps(entry)}\n" for entry in entries))
 
 
 def _prepare(
@@ -176,39 +233,21 @@ def _prepare(
     addressees: DataFrame,
     templates: MessageTemplates,
     draw_charts: bool,
-) -> DataFrame:
-    """Stage the messages and file parts of the addressees' active branches in ``state``, and return those branches."""
-    learners = materialize(learner_weeks(school, settings))
+) -> None:
+    """Stage the messages and file parts of the addressees' active branches in ``state``, and log the others."""
+    spark, learners = school.spark, materialize(learner_weeks(school, settings))
 
     def summarize() -> tuple[DataFrame, DataFrame]:
         sheet = materialize(count_series(learners, settings.period))
-        matched = match_directory(addressees, sheet.where("is_total"))
+        matched, idle = match_directory(addressees, sheet.where("is_total"))
+        _store_log(spark, state, 0, NO_ACTIVITY, dict.fromkeys(idle, "No counted activity in the period"))
         compose_messages(matched, school, settings, templates).write.parquet(f"{state}/messages")
         reported = school.lookup(matched.select("branch_id").distinct(), "branches")
         return sheet.join(reported, "branch_id", "left_semi"), reported
 
-    (sheet, reported), progress = concurrently(
-        school.spark, [summarize, lambda: progress_table(learners, school, settings)]
-    )
+    (sheet, reported), progress = concurrently(spark, [summarize, lambda: progress_table(learners, school, settings)])
     progress = progress.join(reported, "branch_id", "left_semi")
     lines = summary_lines(sheet, settings).unionByName(progress_lines(progress, reported, settings))
     points = chart_points(unpivot_summary(sheet, settings.period))
     charts = chart_images(points, settings) if draw_charts else encode_lines(chart_lines(points))
     stage_records(encode_lines(lines).unionByName(charts), f"{state}/staged").write.parquet(f"{state}/parts")
-    return reported
-
-
-def _warn_of_leftovers(reported: DataFrame, output: str) -> None:
-    """A rerun overwrites files but deletes none, so name those of branches that it no longer reports."""
-    earlier = {name for name in list_names(reported.sparkSession, output) if name.startswith("branch_id=")}
-    if earlier:
-        current = {f"branch_id={branch.branch_id}" for branch in reported.select("branch_id").distinct().collect()}
-        for name in sorted(earlier - current):
-            logger.warning("%s is left from an earlier run of this date and is in no message", name)
-
-
-def _attachments(files: DataFrame) -> DataFrame:
-    """Each branch's three ``files``, in the order in which messages name them."""
-    by_name = F.map_from_entries(F.collect_list(F.struct("file_name", F.struct("file_name", "path", "segments"))))
-    chart = F.coalesce(by_name[CHART_IMAGE_FILE], by_name[CHART_DATA_FILE])
-    return files.groupBy("branch_id").agg(F.array(by_name[SUMMARY_FILE], chart, by_name[PROGRESS_FILE]).alias("files"))

@@ -14,7 +14,7 @@ from rollcall.settings import DEFAULT_SETTINGS, Settings
 from rollcall.sources.connectors import SourceLike
 from rollcall.sources.school import School
 from rollcall.storage.scratch import materialize, scratch_folder
-from rollcall.storage.tables import StoredTable, touched_weeks
+from rollcall.storage.tables import GrowingTable
 
 _KEY = ["user_id", "lesson_date"]
 _SCHEMA = (
@@ -43,12 +43,12 @@ def fact_incremental_merge(
     return table.read().drop("week_start")
 
 
-def daily_top_table(spark: SparkSession, folder: str) -> StoredTable:
+def daily_top_table(spark: SparkSession, folder: str) -> GrowingTable:
     """One row per member and day, with the first load that had the day and the first that had its top lesson."""
-    return StoredTable(spark, folder, _SCHEMA, key=_KEY, partition_by=["week_start"])
+    return GrowingTable(spark, folder, _SCHEMA, ["week_start"], key=_KEY)
 
 
-def merge_load(table: StoredTable, load: School, settings: Settings, load_no: int) -> None:
+def merge_load(table: GrowingTable, load: School, settings: Settings, load_no: int) -> None:
     """Insert the new member days in the ``activity`` of ``load``, and update those that it improves.
 
     Only the weeks that the load touches are read, and only changed rows are written, in one commit.
@@ -60,7 +60,7 @@ def merge_load(table: StoredTable, load: School, settings: Settings, load_no: in
         .withColumn("week_start", week_start(F.col("lesson_date")))
         .select(*table.columns)
     )
-    stored = table.read().where(F.col("week_start").isin(touched_weeks(offers))).join(offers, _KEY, "left_semi")
+    stored = table.read(table.partitions_of(offers)).join(offers, _KEY, "left_semi")
 
     best_first = Window.partitionBy(*_KEY).orderBy(F.desc("lesson_no"), "track_id", "changed_in", F.desc("is_stored"))
     whole_day = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -4,18 +4,19 @@ Spark's own writers would gather, sort and format a whole branch in one task. He
 number in the file, so every task stages the runs of records that it happens to hold, without a shuffle.
 All that is left for one task per file is to copy the staged bytes together. Their borders are remembered
 as *segments*, so that reading back is parallel too, although cells may hold line breaks.
+
+Records stay in Arrow buffers both ways; Python handles only parts, segments and files.
 """
 
-import csv
-import io
 import shutil
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import pairwise
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +25,14 @@ from rollcall.sinks.task_files import create_file, open_file
 from rollcall.sinks.task_rows import map_batches, map_rows, spread
 from rollcall.storage.folders import qualify
 from rollcall.storage.scratch import scratch_folder
-from rollcall.storage.tables import StoredTable
+from rollcall.storage.versions import VersionedFolder
 
 FILE_FIELDS = "file_name string, path string, segments array<struct<first_record bigint, start bigint, size bigint>>"
 FILES_SCHEMA = f"branch_id bigint, {FILE_FIELDS}"
 PARTS_SCHEMA = "branch_id bigint, file_name string, first_record bigint, path string"
-RECORDS_SCHEMA = "branch_id bigint, file_name string, record_no bigint, cells array<string>, has_bom boolean"
 
 _POSITION = ("branch_id", "file_name", "record_no")
+_COPY_BYTES = 2**20
 
 
 def encode_lines(lines: DataFrame) -> DataFrame:
@@ -54,75 +55,95 @@ def stage_records(records: DataFrame, folder: str) -> DataFrame:
         parts = []
         for run in _consecutive_runs(batch):
             path = f"{folder}/{uuid4().hex}.part"
+            (content,) = pc.binary_join(pa.ListArray.from_arrays([0, run.num_rows], run["content"]), b"")
             with create_file(path) as part:
-                part.write(b"".join(run["content"].to_pylist()))
-            (first,) = run.slice(0, 1).to_pylist()
+                part.write(content.as_buffer())
+            (first,) = run.select(_POSITION).slice(0, 1).to_pylist()
             parts.append(first | {"first_record": first["record_no"], "path": path})
         yield parts
 
     return map_batches(records.sortWithinPartitions(*_POSITION), stage, PARTS_SCHEMA)
 
 
-def assemble_files(parts: DataFrame, folder: str, copies_in: Sequence[str] = ()) -> DataFrame:
-    """Join staged parts into ``<folder>/branch_id=<id>/<file_name>`` when the result is computed.
+def list_parts(parts: DataFrame, *more_keys: str) -> DataFrame:
+    """One row per file and ``more_keys`` with the places of its ``parts`` in order, spread over all cores."""
+    keys = ["branch_id", "file_name", *more_keys]
+    in_order = F.sort_array(F.collect_list(F.struct("first_record", "path")))
+    return spread(parts, *keys).groupBy(*keys).agg(in_order.alias("parts"))
 
-    A file of that name is replaced. Each folder in ``copies_in`` gets the same files.
-    """
-    folder, *copies_in = (qualify(parts.sparkSession, path) for path in (folder, *copies_in))
 
-    def assemble(file: dict) -> list[dict]:
-        name = f"branch_id={file['branch_id']}/{file['file_name']}"
-        for other in copies_in:
-            _concatenate(file["parts"], f"{other}/{name}")
-        path = f"{folder}/{name}"
-        return [file | {"path": path, "segments": _concatenate(file["parts"], path)}]
+def file_path(folder: str, file: dict) -> str:
+    return f"{folder}/branch_id={file['branch_id']}/{file['file_name']}"
+
 
-    files = (
-        spread(parts, "branch_id", "file_name")
-        .groupBy("branch_id", "file_name")
-        .agg(F.sort_array(F.collect_list(F.struct("first_record", "path"))).alias("parts"))
-    )
-    return map_rows(files, assemble, FILES_SCHEMA)
+def concatenate(parts: list[dict], whole: pa.NativeFile) -> list[dict]:
+    """Copy staged parts into an open file, and give its segments."""
+    segments = []
+    for part in parts:
+        start = whole.tell()
+        with open_file(part["path"]) as piece:
+            shutil.copyfileobj(piece, whole, _COPY_BYTES)
+        segments.append({"first_record": part["first_record"], "start": start, "size": whole.tell() - start})
+    return segments
 
 
 def write_by_branch(records: DataFrame, folder: str) -> DataFrame:
-    """Write the records as one file per branch and name, and return the folder's new index of files."""
+    """Write the records to ``<folder>/version=<n>/branch_id=<id>/<file_name>``, and return the index of those files.
+
+    The version is new, so it holds exactly these files. It replaces the folder's earlier one once it is complete.
+    """
     spark = records.sparkSession
-    index = StoredTable(spark, f"{folder}/_index", FILES_SCHEMA)
-    index.replace(assemble_files(stage_records(records, scratch_folder(spark, "parts")), folder))
-    return index.read()
+    with VersionedFolder(spark, qualify(spark, folder)).new_version() as version:
+
+        def assemble(file: dict) -> list[dict]:
+            with create_file(path := file_path(version, file)) as whole:
+                return [file | {"path": path, "segments": concatenate(file["parts"], whole)}]
+
+        files = list_parts(stage_records(records, scratch_folder(spark, "parts")))
+        map_rows(files, assemble, FILES_SCHEMA).write.parquet(f"{version}/_index/files")
+    return spark.read.schema(FILES_SCHEMA).parquet(f"{version}/_index/files")
 
 
 def read_csv_records(files: DataFrame) -> DataFrame:
-    """Decode written CSV files: one row per record, with its position and whether the file has the mark."""
-    segments = files.select("branch_id", "file_name", "path", F.inline("segments"))
-    return map_rows(spread(segments, "path", "start"), _read_segment, RECORDS_SCHEMA)
+    """Decode the CSV files that ``path`` and ``segments`` describe.
+
+    Each record gives a row with the file's other columns, its ``record_no`` and ``cells``, and ``has_bom``.
+    """
+    described = [name for name in files.columns if name not in ("path", "segments")]
+    segments = spread(files.select(*described, "path", F.inline("segments")), "path", "start")
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, segment in enumerate(batch.to_pylist()):
+                cells, has_bom = _read_segment(segment)
+                description = batch.select(described).take(np.full(len(cells), place))
+                numbers, marks = segment["first_record"] + np.arange(len(cells)), pa.repeat(has_bom, len(cells))
+                names = [*described, "record_no", "cells", "has_bom"]
+                yield pa.record_batch([*description.columns, numbers, cells, marks], names=names)
+
+    schema = f"{files.select(*described).schema.toDDL()}, record_no bigint, cells array<string>, has_bom boolean"
+    return segments.mapInArrow(decode, schema)
 
 
 def _consecutive_runs(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
-    branch, name, number = (batch[column].to_numpy(zero_copy_only=False) for column in _POSITION)
+    branch, number = batch["branch_id"].to_numpy(), batch["record_no"].to_numpy()
+    name = batch["file_name"].dictionary_encode().indices.to_numpy()
     follows = (branch[1:] == branch[:-1]) & (name[1:] == name[:-1]) & (number[1:] == number[:-1] + 1)
     borders = [0, *(np.flatnonzero(~follows) + 1), batch.num_rows]
     return [batch[start:end] for start, end in pairwise(borders) if start < end]
 
 
-def _concatenate(parts: list[dict], path: str) -> list[dict]:
-    segments = []
-    with create_file(path) as whole:
-        for part in parts:
-            start = whole.tell()
-            with open_file(part["path"]) as piece:
-                shutil.copyfileobj(piece, whole)
-            segments.append({"first_record": part["first_record"], "start": start, "size": whole.tell() - start})
-    return segments
-
-
-def _read_segment(segment: dict) -> list[dict]:
+def _read_segment(segment: dict) -> tuple[pa.ListArray, bool]:
     mark = BYTE_ORDER_MARK.encode()
     with open_file(segment["path"]) as file:
         has_bom = file.read(len(mark)) == mark
-        text = file.read_at(segment["size"], segment["start"]).decode("utf-8" if segment["start"] else "utf-8-sig")
-    csv.field_size_limit(sys.maxsize)
-    shared = {"branch_id": segment["branch_id"], "file_name": segment["file_name"], "has_bom": has_bom}
-    records = enumerate(csv.reader(io.StringIO(text, newline=""), strict=True), segment["first_record"])
-    return [shared | {"record_no": record_no, "cells": cells} for record_no, cells in records]
+        # The reader drops one leading mark, which in mid-file must not be a cell's own.
+        data = (mark if segment["start"] else b"") + file.read_at(segment["size"], segment["start"])
+    reading = csv.ReadOptions(autogenerate_column_names=True, block_size=len(data) + 1, use_threads=False)
+    parsing = csv.ParseOptions(newlines_in_values=True, ignore_empty_lines=False)
+    names = csv.open_csv(pa.BufferReader(data), reading, parsing).schema.names
+    as_text = csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string()))
+    table = csv.read_csv(pa.BufferReader(data), reading, parsing, as_text)
+    by_column = pa.concat_arrays([column.combine_chunks() for column in table.columns])
+    by_record = by_column.take(np.arange(len(by_column)).reshape(len(names), -1).T.ravel())
+    return pa.ListArray.from_arrays(np.arange(table.num_rows + 1) * len(names), by_record), has_bom

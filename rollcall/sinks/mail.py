@@ -1,16 +1,22 @@
-"""Send messages with attachments from the executors, so that no file passes through one machine."""
+"""Send messages with attachments from the executors, so that no file passes through one machine.
 
+Attachments are streamed, so a file of any size takes a few megabytes of memory. Only a mail server can refuse one.
+"""
+
+import base64
 import mimetypes
 import os
 import re
 import smtplib
 import ssl
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from email.errors import MessageError
 from email.message import EmailMessage
-from email.policy import SMTP
+from email.policy import SMTP, SMTPUTF8
 from email.utils import formatdate
 from typing import Protocol
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
@@ -22,11 +28,34 @@ OUTCOME_SCHEMA = "message_id string, branch_id bigint, recipient string, subject
 
 _ADDRESS = re.compile(r"[^@\s,;<>]+@[^@\s,;<>]+")
 
+# A line of base64 holds 57 bytes.
+_CHUNK_BYTES = 57 * 2**14
+
+
+@dataclass(frozen=True)
+class OutgoingMessage:
+    """A message whose attachments are still files. Each of ``paths`` belongs between two parts of the ``frame``."""
+
+    message_id: str
+    sender: str
+    recipient: str
+    frame: Sequence[bytes]
+    paths: Sequence[str]
+
+    def chunks(self) -> Iterator[bytes]:
+        """The message as it travels, a number of whole lines at a time."""
+        yield self.frame[0]
+        for path, following in zip(self.paths, self.frame[1:], strict=True):
+            with open_file(path) as file:
+                for start in range(0, file.size(), _CHUNK_BYTES):
+                    yield _encode(file.read_at(_CHUNK_BYTES, start))
+            yield following
+
 
 class Transport(Protocol):
     """Hands one message on, raising ``OSError`` if that fails. It is pickled and runs on executors."""
 
-    def send(self, message_id: str, message: EmailMessage) -> None: ...
+    def send(self, message: OutgoingMessage) -> None: ...
 
 
 @dataclass(frozen=True)
@@ -35,9 +64,9 @@ class OutboxTransport:
 
     folder: str
 
-    def send(self, message_id: str, message: EmailMessage) -> None:
-        with create_file(f"{self.folder}/{message_id}.eml") as file:
-            file.write(message.as_bytes())
+    def send(self, message: OutgoingMessage) -> None:
+        with create_file(f"{self.folder}/{message.message_id}.eml") as file:
+            file.writelines(message.chunks())
 
 
 @dataclass(frozen=True)
@@ -55,13 +84,20 @@ class SmtpTransport:
     oauth: bool = False
     timeout_seconds: float = 60
 
-    def send(self, message_id: str, message: EmailMessage) -> None:
+    def send(self, message: OutgoingMessage) -> None:
         with smtplib.SMTP(self.host, self.port, timeout=self.timeout_seconds) as connection:
             connection.starttls(context=ssl.create_default_context())
             connection.ehlo()
             if self.user:
                 self._sign_in(connection, os.environ[self.secret_variable])
-            connection.send_message(message)
+            options = [] if (message.sender + message.recipient).isascii() else ["SMTPUTF8"]
+            _expect(connection.mail(message.sender, options), 250)
+            _expect(connection.rcpt(message.recipient), 250, 251)
+            # smtplib's own DATA command wants the whole message in memory.
+            _expect(connection.docmd("DATA"), 354)
+            for chunk in message.chunks():
+                connection.send(re.sub(rb"(?m)^\.", b"..", chunk))
+            _expect(connection.docmd("."), 250)
 
     def _sign_in(self, connection: smtplib.SMTP, secret: str) -> None:
         if self.oauth:
@@ -73,12 +109,11 @@ class SmtpTransport:
 
 @dataclass(frozen=True)
 class Mailer:
-    """Who sends, by which transport, and within which limits of the mail service."""
+    """Who sends, by which transport, and over how many connections at once."""
 
     transport: Transport
     sender: str = "reports@example.org"
     connections: int = 8
-    max_attachment_bytes: int = 18 * 2**20
 
 
 def send_messages(messages: DataFrame, mailer: Mailer, receipts: str) -> DataFrame:
@@ -96,7 +131,7 @@ def send_messages(messages: DataFrame, mailer: Mailer, receipts: str) -> DataFra
         if exists(receipt):
             return [row | {"status": "already_sent"}]
         try:
-            mailer.transport.send(row["message_id"], compose(row, mailer))
+            mailer.transport.send(compose(row, mailer.sender))
         except (OSError, ValueError, MessageError) as error:
             return [row | {"status": "failed", "error": f"{type(error).__name__}: {error}"}]
         with create_file(receipt) as file:
@@ -106,28 +141,35 @@ def send_messages(messages: DataFrame, mailer: Mailer, receipts: str) -> DataFra
     return map_rows(messages.repartition(mailer.connections, "message_id"), deliver, OUTCOME_SCHEMA)
 
 
-def compose(row: dict, mailer: Mailer) -> EmailMessage:
+def compose(row: dict, sender: str) -> OutgoingMessage:
     """Build one message. Raises ``ValueError`` if it cannot be delivered as it is."""
     recipient = row["recipient"].strip()
     if not _ADDRESS.fullmatch(recipient):
         raise ValueError(f"{row['recipient']!r} is not a mail address")
-    message = EmailMessage(policy=SMTP)
-    message["From"] = mailer.sender
+    message = EmailMessage(policy=SMTP if recipient.isascii() else SMTPUTF8)
+    message["From"] = sender
+    (origin,) = message["From"].addresses
     message["To"] = recipient
     message["Subject"] = _one_line(row["subject"])
     message["Date"] = formatdate()
-    message["Message-ID"] = f"<{row['message_id']}@{message['From'].addresses[0].domain}>"
+    message["Message-ID"] = f"<{row['message_id']}@{origin.domain}>"
     message.set_content(row["body"], subtype="html")
 
-    room = mailer.max_attachment_bytes
+    stand_in = uuid4().bytes
     for name, path in zip(row["attachments"], row["paths"], strict=True):
-        with open_file(path) as file:
-            room -= file.size()
-            if room < 0:
-                raise ValueError(f"The attachments exceed {mailer.max_attachment_bytes} bytes at {path}")
-            maintype, subtype = (mimetypes.guess_type(path)[0] or "application/octet-stream").split("/")
-            message.add_attachment(file.read(), maintype=maintype, subtype=subtype, filename=_one_line(name))
-    return message
+        maintype, subtype = (mimetypes.guess_type(path)[0] or "application/octet-stream").split("/")
+        message.add_attachment(stand_in, maintype=maintype, subtype=subtype, filename=_one_line(name))
+    frame = message.as_bytes().split(_encode(stand_in))
+    return OutgoingMessage(row["message_id"], origin.addr_spec, recipient, frame, row["paths"])
+
+
+def _encode(data: bytes) -> bytes:
+    return base64.encodebytes(data).replace(b"\n", b"\r\n")
+
+
+def _expect(reply: tuple[int, bytes], *codes: int) -> None:
+    if reply[0] not in codes:
+        raise smtplib.SMTPResponseException(*reply)
 
 
 def _one_line(text: str) -> str:

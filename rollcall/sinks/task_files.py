@@ -2,7 +2,8 @@
 
 import posixpath
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from dataclasses import dataclass, field
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -28,13 +29,41 @@ def open_file(path: str) -> pa.NativeFile:
     return store.open_input_file(location)
 
 
+@dataclass(frozen=True)
+class Draft:
+    """A file that is written under a hidden, random name beside ``path``, and gets that path only when it is whole."""
+
+    path: str
+    token: str = field(default_factory=lambda: uuid4().hex)
+
+    def open(self) -> pa.NativeFile:
+        store, hidden, _ = self._places()
+        store.create_dir(posixpath.dirname(hidden))
+        return store.open_output_stream(hidden, compression=None)
+
+    def finish(self) -> None:
+        store, hidden, location = self._places()
+        store.move(hidden, location)
+
+    def abandon(self) -> None:
+        """Remove the hidden file, if it is still there and can be removed. ``path`` is never touched."""
+        store, hidden, _ = self._places()
+        with suppress(OSError):
+            store.delete_file(hidden)
+
+    def _places(self) -> tuple[fs.FileSystem, str, str]:
+        store, location = _locate(self.path)
+        return store, f"{posixpath.dirname(location)}/.unfinished-{self.token}", location
+
+
 @contextmanager
 def create_file(path: str) -> Iterator[pa.NativeFile]:
-    """Write a file that appears under its name only when it is whole, so that a lost task does no harm."""
-    store, location = _locate(path)
-    folder = posixpath.dirname(location)
-    unfinished = f"{folder}/.unfinished-{uuid4().hex}"
-    store.create_dir(folder)
-    with store.open_output_stream(unfinished, compression=None) as stream:
-        yield stream
-    store.move(unfinished, location)
+    """Write a file by way of a :class:`Draft`, so that a lost task does no harm."""
+    draft = Draft(path)
+    try:
+        with draft.open() as stream:
+            yield stream
+        draft.finish()
+    except BaseException:
+        draft.abandon()
+        raise

@@ -26,7 +26,17 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     store, hadoop_path = _locate(spark, path)
     if not store.exists(hadoop_path):
         return []
-    return sorted(entry.getPath().getName() for entry in store.listStatus(hadoop_path))
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(store.listStatus(hadoop_path))
+    if not len(paths):
+        return []
+    # All paths come in one text, {first,second}: a call into the JVM per entry would take longer than the listing.
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(f",{listing[1:-1]}".split(f",{paths[0].toString().rpartition('/')[0]}/")[1:])
+
+
+def list_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of the ``<column>=<value>`` folders directly inside a folder."""
+    return [name.removeprefix(f"{column}=") for name in list_names(spark, path) if name.startswith(f"{column}=")]
 
 
 def byte_size(spark: SparkSession, path: str) -> int:
@@ -35,10 +45,20 @@ def byte_size(spark: SparkSession, path: str) -> int:
     return store.getContentSummary(hadoop_path).getLength()
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file. Fails if it exists."""
+def create_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small or empty file. Fails if it exists."""
     store, hadoop_path = _locate(spark, path)
-    store.create(hadoop_path, False).close()
+    stream = store.create(hadoop_path, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def create_folder(spark: SparkSession, path: str) -> None:
+    store, hadoop_path = _locate(spark, path)
+    if not store.mkdirs(hadoop_path):
+        raise OSError(f"Cannot create the folder {path}")
 
 
 def move(spark: SparkSession, path: str, target: str) -> None:
@@ -49,10 +69,19 @@ def move(spark: SparkSession, path: str, target: str) -> None:
         raise OSError(f"Cannot move {path} to {target}")
 
 
-def create_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder of a new, unique name under ``parent``. It is removed when the application ends."""
-    store, hadoop_path = _locate(spark, f"{parent}/{prefix}-{uuid4().hex}")
-    if not store.mkdirs(hadoop_path):
-        raise OSError(f"Cannot create a folder in {parent}")
-    store.deleteOnExit(hadoop_path)
-    return store.makeQualified(hadoop_path).toString()
+class TemporaryFolder:
+    """A folder of a new, unique name under ``parent``. It is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.spark = spark
+        self.path = qualify(spark, f"{parent}/{prefix}-{uuid4().hex}")
+        create_folder(spark, self.path)
+        store, hadoop_path = _locate(spark, self.path)
+        store.deleteOnExit(hadoop_path)
+
+    def discard(self, path: str) -> None:
+        """Remove early something that this run has put in the folder. Anything outside it is refused."""
+        if not qualify(self.spark, path).startswith(f"{self.path}/"):
+            raise ValueError(f"{path} is not inside {self.path}")
+        store, hadoop_path = _locate(self.spark, path)
+        store.delete(hadoop_path, True)

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.session import is_single_machine
-from rollcall.storage import folders
+from rollcall.storage.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -22,9 +22,14 @@ def shared_root(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def scratch_space(spark: SparkSession, purpose: str) -> TemporaryFolder:
     """A new, empty folder that lasts as long as the Spark application."""
-    return folders.create_temporary(spark, shared_root(spark), f"rollcall-{purpose}")
+    return TemporaryFolder(spark, shared_root(spark), f"rollcall-{purpose}")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new :func:`scratch_space`."""
+    return scratch_space(spark, purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,20 +1,19 @@
 """Parquet tables that jobs replace, extend and update safely."""
 
+import math
 from collections.abc import Sequence
-from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollcall.storage.folders import list_names, move
-from rollcall.storage.versions import FULL, VersionedFolder
+from rollcall.storage.folders import list_values, move
+from rollcall.storage.versions import FULL, VersionedFolder, still_live
 
 DELETED = "_deleted"
 
-# A keyed table is rewritten as one version before reading it would take more versions than this.
-MAX_LIVE_VERSIONS = 64
+# A partition is due to be rewritten as one version once reading it takes this many.
+MAX_LIVE_VERSIONS = 32
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -23,114 +22,113 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
 
 
-def touched_weeks(rows: DataFrame) -> list[date]:
-    """The values of ``week_start`` in ``rows``, with which to prune a table partitioned by week. Runs one job."""
-    return sorted(row.week_start for row in rows.select("week_start").distinct().collect())
-
-
 class StoredTable:
-    """A table that changes by adding files, so that an update costs as much as the rows it changes.
-
-    With a ``key``, the rows written last for a key replace its earlier ones. Without, every row counts.
-    Partition columns must be part of the key or follow from it.
-    """
+    """A table that is replaced as a whole, under ``version=<n>/<partition>``."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: str,
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-    ) -> None:
-        self.spark = spark
-        self.versions = VersionedFolder(spark, root)
-        self.schema = schema
+    def __init__(self, spark: SparkSession, root: str, schema: str, partition_by: Sequence[str] = ()) -> None:
+        self.spark, self.schema, self.partition_by = spark, schema, partition_by
         self.columns = StructType.fromDDL(schema).fieldNames()
-        self.key = list(key)
-        self.partition_by = list(partition_by)
+        self.versions = VersionedFolder(spark, root)
 
     def read(self) -> DataFrame:
-        """The current rows. Filters on key and partition columns reach the files."""
-        live = self.versions.live()
-        if not live:
+        if not self.versions.committed():
             return empty_table(self.spark, self.schema)
-        rows = (
-            self.spark.read.schema(f"{self.schema}, {DELETED} boolean, version int")
-            .option("basePath", self.versions.root)
-            .parquet(*(version.path for version in live))
-        )
-        if self.key and len(live) > 1:
-            identity = dict.fromkeys(self.key + self.partition_by)
-            newest_first = Window.partitionBy(*identity).orderBy(F.desc("version"))
-            rows = rows.withColumn("age", F.rank().over(newest_first)).where(F.col("age") == 1)
-        return rows.where(~F.col(DELETED).eqNullSafe(True)).select(*self.columns)
+        return self.spark.read.schema(self.schema).parquet(self.versions.current()).select(*self.columns)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content."""
-        self._write(rows, FULL)
+        with self.versions.new_version() as path:
+            _write(rows.select(*self.columns), self.partition_by, path)
 
-    def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert rows, updating those with the same key and removing those marked ``DELETED``.
 
-        A ``batch_id`` is applied once: a stream that repeats a batch after a restart changes nothing.
-        """
-        tag = "changes" if batch_id is None else f"batch-{batch_id}"
-        if batch_id is not None and any(version.tag == tag for version in self.versions.committed()):
-            return
-        if self.key and len(self.versions.live()) >= MAX_LIVE_VERSIONS:
-            self.replace(self.read())
-        self._write(rows, tag)
-
-    def _write(self, rows: DataFrame, tag: str) -> None:
-        rows = rows.select(*self.columns, *([DELETED] if DELETED in rows.columns else []))
-        if self.partition_by:
-            # Unlike repartition, rebalance splits a partition that holds a large share of the rows.
-            rows = rows.hint("rebalance", *self.partition_by)
-        with self.versions.new_version(tag) as path:
-            rows.write.partitionBy(*self.partition_by).parquet(path)
-
-
-class WeeklyTable:
-    """An append-only table that is partitioned by an additional column ``week_start``."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: str) -> None:
-        self.spark = spark
-        self.root = root
-        self.schema = f"{schema}, week_start date"
-        self.columns = StructType.fromDDL(self.schema).fieldNames()
-
-    def read(self, weeks: Sequence[date] | None = None) -> DataFrame:
-        """The rows of some weeks, whose files alone are listed, or by default all rows."""
-        names = set(self._week_folders(self.root))
-        if weeks is not None:
-            names &= {f"week_start={week}" for week in weeks}
-        if not names:
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, load string").option("basePath", self.root)
-        return reader.parquet(*(f"{self.root}/{name}" for name in sorted(names))).drop("load")
+class GrowingTable:
+    """A table that changes by adding files under ``<partition>/version=<n>``, at the cost of the rows it changes.
 
-    def append(self, rows: DataFrame) -> None:
-        """Add the rows, each week's all at once.
+    With a ``key``, the rows written last for a key replace its earlier ones in their partition. Without, every row
+    counts. Partition columns are dates or integers, and never null.
+    """
 
-        They are written apart and then moved in. Spark's append mode would also commit the task
-        output that a killed job has left in the table's folder.
-        """
-        load = f"load={uuid4().hex}"
-        incoming = f"{self.root}/_incoming/{load}"
-        rows.select(*self.columns).hint("rebalance", "week_start").write.partitionBy("week_start").parquet(incoming)
-        for week in self._week_folders(incoming):
-            move(self.spark, f"{incoming}/{week}", f"{self.root}/{week}/{load}")
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, partition_by: Sequence[str], key: Sequence[str] = ()
+    ) -> None:
+        self.spark, self.root, self.schema, self.partition_by, self.key = spark, root, schema, partition_by, key
+        self.columns = StructType.fromDDL(schema).fieldNames()
+        self._writes = VersionedFolder(spark, f"{root}/_writes")
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions in which ``rows`` lie. Runs one job."""
+        values = rows.select(*self.partition_by).distinct().collect()
+        return ["".join(f"/{name}={row[name]}" for name in self.partition_by) for row in values]
+
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The current rows of some partitions, whose folders alone are listed, or by default of all."""
+        live = self._live(self._partitions_in(self.root) if partitions is None else partitions).values()
+        rows = self._scan([path for paths in live if len(paths) == 1 or not self.key for path in paths])
+        if updated := [path for paths in live if len(paths) > 1 and self.key for path in paths]:
+            age = F.rank().over(Window.partitionBy(*self.key, *self.partition_by).orderBy(F.desc("version")))
+            rows = rows.unionByName(self._scan(updated).withColumn("age", age).where("age = 1").drop("age"))
+        return rows.where(~F.col(DELETED).eqNullSafe(True)).select(*self.columns)
 
-    def unseen(self, rows: DataFrame, weeks: Sequence[date]) -> DataFrame:
-        """The distinct rows that no stored row agrees with. They have no nulls and lie in ``weeks``.
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows``, which have no nulls and are read three times, that no stored row agrees with.
 
-        Appending only these makes it safe to repeat a write that was cut short. The stored rows are
-        narrowed to the given ones first, so for a small batch they are scanned but not shuffled.
+        The stored rows are narrowed to the given ones first, so for a small batch they are not shuffled.
         """
-        rows = rows.distinct()
-        repeats = self.read(weeks).join(rows, rows.columns, "left_semi")
+        repeats = self.read(self.partitions_of(rows)).join(rows, rows.columns, "left_semi")
         return rows.join(repeats, rows.columns, "left_anti")
 
-    def _week_folders(self, path: str) -> list[str]:
-        return [name for name in list_names(self.spark, path) if name.startswith("week_start=")]
+    def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Insert rows in one commit, updating those with the same key and removing those marked ``DELETED``.
+
+        A ``batch_id`` is applied once: a stream that repeats a batch after a restart changes nothing. Partitions
+        that are due for a rewrite take turns, so a call rewrites just enough of them to keep up.
+        """
+        tag = "changes" if batch_id is None else f"batch-{batch_id}"
+        if batch_id is not None and any(version.tag == tag for version in self._writes.committed()):
+            return
+        depths = {partition: len(paths) for partition, paths in self._live(self._commit(rows, tag)).items()}
+        due = sorted((partition for partition in depths if depths[partition] >= MAX_LIVE_VERSIONS), key=depths.get)
+        if turn := due[-math.ceil(len(depths) / (MAX_LIVE_VERSIONS - 1)) :]:
+            self._commit(self.read(turn), FULL)
+
+    def superseded(self) -> list[str]:
+        """The paths that no reader needs any more, for the owner's retention policy to expire."""
+        dead = []
+        for partition, live in self._live(self._partitions_in(self.root)).items():
+            folder = VersionedFolder(self.spark, self.root + partition)
+            written = [folder.version(number).path for number in folder.written_numbers()]
+            dead += written[: written.index(live[0])] if live else []
+        return dead
+
+    def _commit(self, rows: DataFrame, tag: str) -> list[str]:
+        """Write apart and move in. Spark's append mode would also commit what a killed job has left behind."""
+        version = self._writes.next_version(tag)
+        _write(rows.select(*self.columns, *{DELETED}.intersection(rows.columns)), self.partition_by, version.path)
+        partitions = self._partitions_in(version.path)
+        for partition in partitions:
+            move(self.spark, version.path + partition, f"{self.root}{partition}/version={version.number}")
+        self._writes.commit(version)
+        return partitions
+
+    def _live(self, partitions: Sequence[str]) -> dict[str, list[str]]:
+        committed, live = {version.number: version for version in self._writes.committed()}, {}
+        for partition in partitions:
+            folder = VersionedFolder(self.spark, self.root + partition)
+            versions = [committed[number] for number in folder.written_numbers() if number in committed]
+            live[partition] = [folder.version(version.number).path for version in still_live(versions)]
+        return live
+
+    def _partitions_in(self, folder: str) -> list[str]:
+        paths = [""]
+        for name in self.partition_by:
+            paths = [f"{path}/{name}={value}" for path in paths for value in list_values(self.spark, folder + path, name)]
+        return paths
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        schema = f"{self.schema}, {DELETED} boolean, version int"
+        reader = self.spark.read.schema(schema).option("basePath", self.root)
+        return reader.parquet(*paths) if paths else empty_table(self.spark, schema)
+
+
+def _write(rows: DataFrame, partition_by: Sequence[str], path: str) -> None:
+    # Unlike repartition, rebalance splits a partition that holds a large share of the rows.
+    (rows.hint("rebalance", *partition_by) if partition_by else rows).write.partitionBy(*partition_by).parquet(path)

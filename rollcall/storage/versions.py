@@ -4,7 +4,7 @@ Every write goes to a new ``version=N`` folder and counts only once its marker i
 A job that stops halfway therefore leaves the earlier result whole and readable.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -13,17 +13,22 @@ from pyspark.sql import SparkSession
 from rollcall.storage import folders
 
 FULL = "full"
-_VERSION_PREFIX = "version="
 
 
 class Version(NamedTuple):
-    """A committed write. One tagged ``FULL`` replaces all before it; any other adds to them."""
+    """One write. Once committed, one tagged ``FULL`` replaces all before it; any other adds to them."""
 
     number: int
     tag: str
     path: str
 
 
+def still_live(versions: Sequence[Version]) -> list[Version]:
+    """Those of some committed versions that make up the content: the latest full one and all after it."""
+    base = max((version.number for version in versions if version.tag == FULL), default=0)
+    return [version for version in versions if version.number >= base]
+
+
 class VersionedFolder:
     """A folder of numbered versions, with one writer at a time."""
 
@@ -34,21 +39,30 @@ class VersionedFolder:
     @contextmanager
     def new_version(self, tag: str = FULL) -> Iterator[str]:
         """Yield an unused path to write to, and commit it if the block ends without an error."""
-        taken = [*self._written_numbers(), *(version.number for version in self.committed())]
-        number = max(taken, default=0) + 1
-        yield self._path(number)
-        folders.create_marker(self.spark, self._marker(number, tag))
+        version = self.next_version(tag)
+        yield version.path
+        self.commit(version)
+
+    def next_version(self, tag: str = FULL) -> Version:
+        """A version that is yet to be written. Its number is taken once anything lies at its path."""
+        taken = [*self.written_numbers(), *(version.number for version in self.committed())]
+        return self.version(max(taken, default=0) + 1, tag)
+
+    def version(self, number: int, tag: str = FULL) -> Version:
+        return Version(number, tag, f"{self.root}/version={number}")
+
+    def commit(self, version: Version) -> None:
+        """Make a written version count. Doing so again changes nothing."""
+        if not folders.exists(self.spark, self._marker(version)):
+            folders.create_marker(self.spark, self._marker(version))
 
     def committed(self) -> list[Version]:
         """All committed versions, oldest first."""
         markers = (name.partition(".") for name in folders.list_names(self.spark, f"{self.root}/_committed"))
-        return sorted(Version(int(number), tag, self._path(number)) for number, _, tag in markers if number.isdigit())
+        return sorted(self.version(int(number), tag) for number, _, tag in markers if number.isdigit())
 
     def live(self) -> list[Version]:
-        """The versions that make up the current content: the latest full one and all after it."""
-        versions = self.committed()
-        base = max((version.number for version in versions if version.tag == FULL), default=0)
-        return [version for version in versions if version.number >= base]
+        return still_live(self.committed())
 
     def current(self) -> str:
         """The path of the latest committed version."""
@@ -57,22 +71,15 @@ class VersionedFolder:
             raise FileNotFoundError(f"Nothing has been committed in {self.root}")
         return versions[-1].path
 
-    def ends_committed(self) -> bool:
-        """Whether something was written, and the latest write was not interrupted."""
-        return max(self._written_numbers(), default=None) in {version.number for version in self.committed()}
-
     def superseded(self) -> list[str]:
         """The paths that no reader needs any more, for the owner's retention policy to expire."""
         oldest_live = min((version.number for version in self.live()), default=0)
-        data = [self._path(number) for number in self._written_numbers() if number < oldest_live]
-        return data + [self._marker(number, tag) for number, tag, _ in self.committed() if number < oldest_live]
-
-    def _written_numbers(self) -> list[int]:
-        names = folders.list_names(self.spark, self.root)
-        return sorted(int(name.removeprefix(_VERSION_PREFIX)) for name in names if name.startswith(_VERSION_PREFIX))
+        data = [self.version(number).path for number in self.written_numbers() if number < oldest_live]
+        return data + [self._marker(version) for version in self.committed() if version.number < oldest_live]
 
-    def _path(self, number: int | str) -> str:
-        return f"{self.root}/{_VERSION_PREFIX}{number}"
+    def written_numbers(self) -> list[int]:
+        """The numbers of all version folders, committed or not, in rising order."""
+        return sorted(map(int, folders.list_values(self.spark, self.root, "version")))
 
-    def _marker(self, number: int, tag: str) -> str:
-        return f"{self.root}/_committed/{number}.{tag}"
+    def _marker(self, version: Version) -> str:
+        return f"{self.root}/_committed/{version.number}.{version.tag}"

@@ -1,7 +1,6 @@
 """Tell branches which members have gone silent."""
 
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +9,7 @@ from rollcall.operators.events import event_date, usable_events
 from rollcall.settings import DEFAULT_SETTINGS, Settings
 from rollcall.sources.connectors import SourceLike
 from rollcall.sources.school import School
-from rollcall.storage.tables import StoredTable
-from rollcall.streaming.job import StreamJob
+from rollcall.streaming.job import Layout, StreamJob
 
 SILENT_DAYS = 21
 
@@ -31,10 +29,13 @@ class InactivityAlerts(StreamJob):
     after their latest day is stored ahead of time, so it falls due without any event arriving.
     """
 
-    @cached_property
-    def alerts(self) -> StoredTable:
-        schema = "user_id bigint, branch_id bigint, last_active date, alert_date date, returned_date date"
-        return StoredTable(self.spark, f"{self.folder}/alerts", schema, key=["user_id"])
+    layouts = {
+        "alerts": Layout(
+            "user_id bigint, branch_id bigint, last_active date, alert_date date, returned_date date, bucket int",
+            partition_by=["bucket"],
+            key=["user_id"],
+        )
+    }
 
     def transform(self, live: School) -> DataFrame:
         days = F.sort_array(F.collect_set(event_date(self.settings)))
@@ -42,9 +43,10 @@ class InactivityAlerts(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         returned = F.col("returned_date")
-        self.alerts.add(
-            batch.join(self.school.table("members"), "user_id")
-            .select("user_id", "branch_id", "days", F.posexplode("days").alias("position", "last_active"))
+        self.tables["alerts"].add(
+            self.with_bucket(batch)
+            .join(self.school.table("members"), "user_id")
+            .select("user_id", "bucket", "branch_id", "days", F.posexplode("days").alias("position", "last_active"))
             .withColumn("alert_date", F.date_add("last_active", SILENT_DAYS))
             .withColumn("returned_date", F.get("days", F.col("position") + 1))
             .where(returned.isNull() | (returned > F.col("alert_date")))
@@ -52,4 +54,4 @@ class InactivityAlerts(StreamJob):
 
     def result(self, today: date | None = None) -> DataFrame:
         """The alerts that have fallen due by ``today``, by default the run date."""
-        return self.alerts.read().where(F.col("alert_date") <= (today or self.settings.run_date))
+        return self.tables["alerts"].read().drop("bucket").where(F.col("alert_date") <= (today or self.settings.run_date))

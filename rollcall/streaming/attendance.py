@@ -1,7 +1,5 @@
 """The weekly report's figures, kept live."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +10,8 @@ from rollcall.operators.events import report_events
 from rollcall.settings import DEFAULT_SETTINGS, Settings
 from rollcall.sources.connectors import SourceLike
 from rollcall.sources.school import School
-from rollcall.storage.tables import StoredTable, WeeklyTable, touched_weeks
-from rollcall.streaming.job import StreamJob
+from rollcall.storage.scratch import cached
+from rollcall.streaming.job import Layout, StreamJob
 
 
 def stream_daily_top_lesson(
@@ -36,13 +34,14 @@ class DailyTopLessons(StreamJob):
     The state is one small row per user and day of the period. Members are joined only to the days that changed.
     """
 
-    @cached_property
-    def days(self) -> StoredTable:
-        schema = (
-            "user_id bigint, lesson_date date, branch_id bigint, track_id bigint, track string, "
-            "lesson_no int, last_epoch bigint"
+    layouts = {
+        "days": Layout(
+            "user_id bigint, lesson_date date, branch_id bigint, track_id bigint, track string, lesson_no int, "
+            "last_epoch bigint, week_start date",
+            partition_by=["week_start"],
+            key=["user_id", "lesson_date"],
         )
-        return StoredTable(self.spark, f"{self.folder}/days", schema, key=["user_id", "lesson_date"])
+    }
 
     def transform(self, live: School) -> DataFrame:
         best_first = F.struct(F.bitwise_not("lesson_no").alias("rank"), "track_id", "lesson_no")
@@ -54,38 +53,37 @@ class DailyTopLessons(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.days.add(join_track_names(join_members(batch, self.school, self.settings), self.school))
+        days = join_track_names(join_members(batch, self.school, self.settings), self.school)
+        self.tables["days"].add(days.withColumn("week_start", week_start(F.col("lesson_date"))))
 
     def result(self) -> DataFrame:
-        return self.days.read()
+        return self.tables["days"].read().drop("week_start")
 
 
 class WeeklyActive(StreamJob):
     """Keep the exact number of each branch's active members per week of the period.
 
-    Who was seen in which week is stored once. The weeks that a batch touches are counted afresh from
-    that, so a member seen in several batches, or a batch applied twice, still counts once.
+    Who was seen in which week is stored once, and a batch stores how many newcomers it adds to each count.
+    Each table takes a batch once, the counts first, so a batch repeated after a stop finds the same newcomers.
     """
 
-    @cached_property
-    def seen(self) -> WeeklyTable:
-        return WeeklyTable(self.spark, f"{self.folder}/seen", "user_id bigint, branch_id bigint")
-
-    @cached_property
-    def counts(self) -> StoredTable:
-        schema = "week_start date, branch_id bigint, active_users bigint"
-        return StoredTable(self.spark, f"{self.folder}/counts", schema, key=["week_start"])
+    layouts = {
+        "seen": Layout("user_id bigint, week_start date, bucket int", partition_by=["week_start", "bucket"]),
+        "counts": Layout("branch_id bigint, newcomers bigint, week_start date", partition_by=["week_start"]),
+    }
 
     def transform(self, live: School) -> DataFrame:
         events = report_events(live, self.settings, self.settings.period.without_lead_in())
         return events.select("user_id", week_start(F.col("lesson_date")).alias("week_start"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        weeks = touched_weeks(batch)
-        self.seen.append(join_members(self.seen.unseen(batch, weeks), self.school, self.settings))
-        members = self.seen.read(weeks)
-        self.counts.add(members.groupBy("week_start", "branch_id").agg(F.count("*").alias("active_users")))
+        seen, counts = self.tables["seen"], self.tables["counts"]
+        with cached(self.with_bucket(batch.distinct())) as visits, cached(seen.unseen(visits)) as new:
+            members = join_members(new, self.school, self.settings)
+            counts.add(members.groupBy("branch_id", "week_start").agg(F.count("*").alias("newcomers")), batch_id)
+            seen.add(new, batch_id)
 
     def result(self) -> DataFrame:
         label = week_label(F.col("week_start")).alias("week_label")
-        return self.counts.read().select("branch_id", "week_start", label, "active_users")
+        counts = self.tables["counts"].read()
+        return counts.groupBy("branch_id", "week_start", label).agg(F.sum("newcomers").alias("active_users"))

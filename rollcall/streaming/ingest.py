@@ -1,21 +1,21 @@
 """Load the lesson log into a clean table as it arrives."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import utc_date_if_valid, week_start
-from rollcall.operators.events import EVENT_IDENTITY
 from rollcall.settings import DEFAULT_SETTINGS, Settings
 from rollcall.sources.connectors import SourceLike
 from rollcall.sources.schemas import SCHEMAS
 from rollcall.sources.school import School
-from rollcall.storage.tables import StoredTable, WeeklyTable, touched_weeks
-from rollcall.streaming.job import StreamJob
+from rollcall.storage.scratch import cached
+from rollcall.streaming.job import Layout, StreamJob
 
 STORED = "stored"
 
+# Invalid rows may have neither a time nor a user, so the quarantine is partitioned by when they arrived.
+_BATCHES_PER_VOLUME = 256
+
 
 def stream_activity_ingest(
     spark: SparkSession, source: SourceLike, settings: Settings = DEFAULT_SETTINGS, folder: str | None = None
@@ -27,18 +27,19 @@ def stream_activity_ingest(
 class ActivityIngest(StreamJob):
     """Store each valid event of any date once, however late its repeat comes, and quarantine every invalid row.
 
-    Repeats are recognised in the stored weeks that a batch touches. Keeping them in stream state
+    Repeats are recognised in the stored partitions that a batch touches. Keeping them in stream state
     instead would mean holding the whole log there.
     """
 
-    @cached_property
-    def events(self) -> WeeklyTable:
-        return WeeklyTable(self.spark, f"{self.folder}/events", ", ".join(f"{name} bigint" for name in EVENT_IDENTITY))
-
-    @cached_property
-    def quarantine(self) -> StoredTable:
-        schema = f"{SCHEMAS['activity']}, event_date date, outcome string"
-        return StoredTable(self.spark, f"{self.folder}/quarantine", schema)
+    layouts = {
+        "events": Layout(
+            "user_id bigint, track_id bigint, event_epoch bigint, lesson_id bigint, week_start date, bucket int",
+            partition_by=["week_start", "bucket"],
+        ),
+        "quarantine": Layout(
+            f"{SCHEMAS['activity']}, event_date date, outcome string, volume int", partition_by=["volume"]
+        ),
+    }
 
     def transform(self, live: School) -> DataFrame:
         outcome = (
@@ -51,16 +52,18 @@ class ActivityIngest(StreamJob):
         return _with_event_date(live.table("activity")).withColumn("outcome", outcome)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where(F.col("outcome") == STORED).withColumn("week_start", week_start(F.col("event_date")))
-        invalid = batch.where(F.col("outcome") != STORED)
-        self.events.append(self.events.unseen(valid.select(*self.events.columns), touched_weeks(valid)))
-        self.quarantine.add(invalid, batch_id)
+        events = self.tables["events"]
+        with cached(batch) as rows:
+            valid = rows.where(F.col("outcome") == STORED).withColumn("week_start", week_start(F.col("event_date")))
+            invalid = rows.where(F.col("outcome") != STORED).withColumn("volume", F.lit(batch_id // _BATCHES_PER_VOLUME))
+            events.add(events.unseen(self.with_bucket(valid).select(*events.columns).distinct()), batch_id)
+            self.tables["quarantine"].add(invalid, batch_id)
 
     def result(self) -> DataFrame:
         """The stored and quarantined rows and their users, per outcome and UTC day."""
-        events = _with_event_date(self.events.read().drop("week_start")).withColumn("outcome", F.lit(STORED))
+        events = _with_event_date(self.tables["events"].read()).withColumn("outcome", F.lit(STORED))
         return (
-            events.unionByName(self.quarantine.read().drop("logged_epoch"))
+            events.unionByName(self.tables["quarantine"].read(), allowMissingColumns=True)
             .groupBy("outcome", "event_date")
             .agg(F.count("*").alias("records"), F.count_distinct("user_id").alias("users"))
         )

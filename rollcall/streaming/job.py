@@ -4,9 +4,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.operators.events import arrival_loads
@@ -16,9 +18,10 @@ from rollcall.settings import Settings
 from rollcall.sources.connectors import SourceLike
 from rollcall.sources.schemas import SCHEMAS
 from rollcall.sources.school import School
-from rollcall.storage.folders import exists, move
+from rollcall.storage.folders import create_marker, exists, list_values, move
 from rollcall.storage.parallel import concurrently
 from rollcall.storage.scratch import scratch_folder
+from rollcall.storage.tables import GrowingTable
 
 # The column by which each log's rows arrive.
 ARRIVAL_COLUMNS = {"activity": "logged_epoch", "role_assignments": "modified_epoch"}
@@ -31,24 +34,51 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# By default there is a bucket of users per core, within these limits.
+_MIN_USER_BUCKETS, _MAX_USER_BUCKETS = 8, 256
+
 # A replay starts a new load this many weeks before the run date.
 _REPLAY_BORDERS = (10, 3)
 _MIN_ROWS_PER_FILE = 50_000
 
 
+class Layout(NamedTuple):
+    schema: str
+    partition_by: Sequence[str]
+    key: Sequence[str] = ()
+
+
 class StreamJob(ABC):
     """A stream from an inbox of log files into tables under ``folder``, where it also saves its progress.
 
     Events after ``settings.run_date`` are ignored, so give a live job the last day of its term.
+
+    Tables are partitioned by week, by one of ``user_buckets`` buckets of users, or both. A batch is read once, and
+    lists, reads and writes only the partitions in which its rows lie. The first batch fixes the number of buckets.
     """
 
     logs: tuple[str, ...] = ("activity",)
-
-    def __init__(self, spark: SparkSession, source: SourceLike, settings: Settings, folder: str | None = None) -> None:
+    layouts: Mapping[str, Layout]
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: SourceLike,
+        settings: Settings,
+        folder: str | None = None,
+        user_buckets: int | None = None,
+    ) -> None:
         self.spark = spark
         self.school = School(spark, source)
         self.settings = settings
         self.folder = folder or scratch_folder(spark, "stream")
+        self._wanted_buckets = user_buckets
+        self.tables = self.open_tables(spark, self.folder)
+
+    @classmethod
+    def open_tables(cls, spark: SparkSession, folder: str) -> dict[str, GrowingTable]:
+        """The tables that such a job keeps in ``folder``, one for each of its ``layouts``."""
+        return {name: GrowingTable(spark, f"{folder}/{name}", *layout) for name, layout in cls.layouts.items()}
 
     @abstractmethod
     def transform(self, live: School) -> DataFrame:
@@ -62,6 +92,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.hash("user_id"), F.lit(self._user_buckets)))
+
     def start(self, inbox: str, every: str | None = None, max_files_per_batch: int = 10_000) -> StreamingQuery:
         """Follow the Parquet files in ``<inbox>/<log>/<load>/``, going on from where the last start stopped.
 
@@ -100,6 +133,15 @@ class StreamJob(ABC):
             self.start(f"{work}/inbox").awaitTermination()
         return self.result()
 
+    @cached_property
+    def _user_buckets(self) -> int:
+        if recorded := list_values(self.spark, f"{self.folder}/_layout", "user_buckets"):
+            return int(recorded[0])
+        cores = self.spark.sparkContext.defaultParallelism
+        count = self._wanted_buckets or min(max(cores, _MIN_USER_BUCKETS), _MAX_USER_BUCKETS)
+        create_marker(self.spark, f"{self.folder}/_layout/user_buckets={count}")
+        return count
+
 
 def _write_loads(log: DataFrame, arrival: str, starts: Sequence[date], folder: str) -> None:
     """Write the loads to ``<folder>/0``, ``<folder>/1`` and so on, in enough files for each to keep all cores busy."""

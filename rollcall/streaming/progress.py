@@ -1,7 +1,5 @@
 """Every learner's standing in each track, kept live."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +8,7 @@ from rollcall.operators.events import event_date, lesson_events
 from rollcall.settings import DEFAULT_SETTINGS, Settings
 from rollcall.sources.connectors import SourceLike
 from rollcall.sources.school import School
-from rollcall.storage.tables import StoredTable
-from rollcall.streaming.job import StreamJob
+from rollcall.streaming.job import Layout, StreamJob
 
 
 def stream_member_progress(
@@ -27,13 +24,14 @@ class LearnerStandings(StreamJob):
     The state is one row per learner. Its only part that grows is the set of weeks, by one date a week at most.
     """
 
-    @cached_property
-    def learners(self) -> StoredTable:
-        schema = (
+    layouts = {
+        "learners": Layout(
             "user_id bigint, track_id bigint, first_epoch bigint, last_epoch bigint, active_weeks bigint, "
-            "max_lesson int, reached_epoch bigint, last_lesson int"
+            "max_lesson int, reached_epoch bigint, last_lesson int, bucket int",
+            partition_by=["bucket"],
+            key=["user_id", "track_id"],
         )
-        return StoredTable(self.spark, f"{self.folder}/learners", schema, key=["user_id", "track_id"])
+    }
 
     def transform(self, live: School) -> DataFrame:
         epoch, lesson_no = F.col("event_epoch"), F.col("lesson_no")
@@ -51,7 +49,7 @@ class LearnerStandings(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.learners.add(batch)
+        self.tables["learners"].add(self.with_bucket(batch))
 
     def result(self) -> DataFrame:
-        return self.learners.read()
+        return self.tables["learners"].read().drop("bucket")

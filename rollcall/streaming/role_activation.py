@@ -1,27 +1,16 @@
 """Who studies within a week of being given a role, from two streams."""
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollcall.functions.dates import (
-    WEEK_SECONDS,
-    day_number,
-    epoch_to_date,
-    in_period,
-    week_number,
-    week_number_to_sunday,
-    week_start,
-)
+from rollcall.functions.dates import WEEK_SECONDS, day_number, in_period, weeks_spanned
 from rollcall.operators.events import usable_events
 from rollcall.operators.roles import filter_role_holders
 from rollcall.settings import DEFAULT_SETTINGS, Settings
 from rollcall.sources.connectors import SourceLike
 from rollcall.sources.school import School
 from rollcall.storage.scratch import cached
-from rollcall.storage.tables import StoredTable, WeeklyTable, touched_weeks
-from rollcall.streaming.job import StreamJob
+from rollcall.streaming.job import Layout, StreamJob
 
 _GRANT = ["user_id", "role_id", "modified_epoch"]
 
@@ -37,20 +26,22 @@ class RoleActivation(StreamJob):
     """Keep every grant of a role with its user's first event and active days in the week from the grant.
 
     Either side may come first, by any delay, so a stream-to-stream join could never drop its state.
-    Instead the times of events are stored by week. A batch's grants, and the stored grants that its
-    events fall after, are matched afresh against the few weeks concerned.
+    Instead the times of events are stored by week and bucket. A batch's grants, and the stored grants that its
+    events fall after, are matched afresh against the few partitions concerned.
     """
 
     logs = ("activity", "role_assignments")
-
-    @cached_property
-    def event_times(self) -> WeeklyTable:
-        return WeeklyTable(self.spark, f"{self.folder}/event_times", "user_id bigint, epoch bigint")
-
-    @cached_property
-    def grants(self) -> StoredTable:
-        schema = "user_id bigint, role_id bigint, modified_epoch bigint, first_epoch bigint, active_days bigint"
-        return StoredTable(self.spark, f"{self.folder}/grants", schema, key=_GRANT)
+    layouts = {
+        "event_times": Layout(
+            "user_id bigint, epoch bigint, week_start date, bucket int", partition_by=["week_start", "bucket"]
+        ),
+        "grants": Layout(
+            "user_id bigint, role_id bigint, modified_epoch bigint, first_epoch bigint, active_days bigint, "
+            "week_start date, bucket int",
+            partition_by=["week_start", "bucket"],
+            key=_GRANT,
+        ),
+    }
 
     def transform(self, live: School) -> DataFrame:
         """Both logs as one stream of ``user_id, epoch, role_id``, in which an event has no role."""
@@ -63,26 +54,29 @@ class RoleActivation(StreamJob):
         return events.unionByName(grants, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        zone = self.settings.time_zone
-        event_week = week_start(epoch_to_date(F.col("epoch"), zone))
-        events = batch.where(F.col("role_id").isNull()).withColumn("week_start", event_week)
-        new_grants = batch.where(F.col("role_id").isNotNull()).withColumnRenamed("epoch", "modified_epoch")
-
-        # A time that is stored twice, because it came in two batches, changes no match.
-        self.event_times.append(events.distinct())
-        with cached(new_grants.unionByName(self._grants_near(events)).distinct()) as grants:
-            weeks = touched_weeks(_with_each_week(grants, zone))
-            self.grants.add(match_grants(grants, self.event_times.read(weeks), zone))
+        times, epoch, granted = self.tables["event_times"], F.col("epoch"), F.col("modified_epoch")
+        with cached(batch.distinct()) as rows:
+            events = rows.where(F.col("role_id").isNull())
+            new_grants = rows.where(F.col("role_id").isNotNull()).withColumnRenamed("epoch", "modified_epoch")
+            # A time that is stored twice, because it came in two batches, changes no match.
+            times.add(self._locate(events, epoch, epoch), batch_id)
+            with cached(new_grants.unionByName(self._grants_before(events)).distinct()) as grants:
+                reached = times.partitions_of(self._locate(grants, granted, granted + WEEK_SECONDS - 1))
+                matched = match_grants(grants, times.read(reached), self.settings.time_zone)
+                self.tables["grants"].add(self._locate(matched, granted, granted), batch_id)
 
     def result(self) -> DataFrame:
-        return self.grants.read()
-
-    def _grants_near(self, events: DataFrame) -> DataFrame:
-        """The stored grants that share a user and a calendar week with one of the events."""
-        (earliest,) = events.agg(F.min("epoch") - WEEK_SECONDS).first()
-        recent = self.grants.read().where(F.col("modified_epoch") > F.lit(earliest))
-        user_weeks = events.select("user_id", "week_start").distinct()
-        near = _with_each_week(recent, self.settings.time_zone).join(user_weeks, user_weeks.columns, "left_semi")
+        return self.tables["grants"].read().drop("week_start", "bucket")
+
+    def _locate(self, rows: DataFrame, first_epoch: Column, last_epoch: Column) -> DataFrame:
+        """Each row once for every partition that holds its user's part of a stretch of time."""
+        return self.with_bucket(rows).withColumn("week_start", F.explode(weeks_spanned(first_epoch, last_epoch)))
+
+    def _grants_before(self, events: DataFrame) -> DataFrame:
+        """The stored grants to the events' users in the calendar weeks of the seven days up to each event."""
+        grants, epoch = self.tables["grants"], F.col("epoch")
+        places = self._locate(events, epoch - WEEK_SECONDS + 1, epoch).select("user_id", "week_start", "bucket")
+        near = grants.read(grants.partitions_of(places)).join(places.distinct(), places.columns, "left_semi")
         return near.select(*_GRANT)
 
 
@@ -93,7 +87,7 @@ def match_grants(grants: DataFrame, event_times: DataFrame, time_zone: str) -> D
     events are sorted together by user and day, so a busy account with many grants stays linear.
     """
     granted, epoch = F.col("modified_epoch"), F.col("epoch")
-    days = F.sequence(day_number(granted, time_zone), F.unix_date(_last_day(time_zone)))
+    days = F.sequence(day_number(granted, time_zone), day_number(granted + WEEK_SECONDS - 1, time_zone))
     questions = grants.withColumn("day", F.explode(days))
     events = event_times.select("user_id", epoch, day_number(epoch, time_zone).alias("day"))
     events = events.join(questions, ["user_id", "day"], "left_semi")
@@ -106,14 +100,3 @@ def match_grants(grants: DataFrame, event_times: DataFrame, time_zone: str) -> D
         .groupBy(*_GRANT)
         .agg(F.min(match).alias("first_epoch"), F.count(match).alias("active_days"))
     )
-
-
-def _last_day(time_zone: str) -> Column:
-    return epoch_to_date(F.col("modified_epoch") + WEEK_SECONDS - 1, time_zone)
-
-
-def _with_each_week(grants: DataFrame, time_zone: str) -> DataFrame:
-    """One row for each ``week_start`` that a grant's seven days reach into."""
-    first_day = epoch_to_date(F.col("modified_epoch"), time_zone)
-    weeks = F.sequence(week_number(first_day), week_number(_last_day(time_zone)))
-    return grants.withColumn("week", F.explode(weeks)).withColumn("week_start", week_number_to_sunday(F.col("week")))

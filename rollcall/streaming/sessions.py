@@ -1,17 +1,17 @@
 """Study sessions per user and track, built as events arrive."""
 
-from functools import cached_property
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollcall.functions.dates import epoch_to_date, week_start, weeks_spanned
 from rollcall.operators.events import usable_events
 from rollcall.operators.sessions import SESSION_GAP_SECONDS, number_sessions, slot_spans
 from rollcall.settings import DEFAULT_SETTINGS, Settings
 from rollcall.sources.connectors import SourceLike
 from rollcall.sources.school import School
-from rollcall.storage.tables import DELETED, StoredTable
-from rollcall.streaming.job import StreamJob
+from rollcall.storage.scratch import cached
+from rollcall.storage.tables import DELETED
+from rollcall.streaming.job import Layout, StreamJob
 
 _LEARNER = ["user_id", "track_id"]
 
@@ -28,31 +28,40 @@ class TrackSessions(StreamJob):
 
     Spark's session windows need a watermark and would drop such an event. Here the stored table is the
     only state: a batch is merged with the stored sessions near its events, and replaces those it touches.
+    A session is filed under every UTC week from which an event could reach it, which is nearly always one, so an
+    event finds its sessions in a single partition.
     """
 
-    @cached_property
-    def sessions(self) -> StoredTable:
-        schema = "user_id bigint, track_id bigint, start_epoch bigint, end_epoch bigint, records bigint"
-        return StoredTable(self.spark, f"{self.folder}/sessions", schema, key=[*_LEARNER, "start_epoch", "end_epoch"])
+    layouts = {
+        "sessions": Layout(
+            "user_id bigint, track_id bigint, start_epoch bigint, end_epoch bigint, records bigint, "
+            "week_start date, bucket int",
+            partition_by=["week_start", "bucket"],
+            key=[*_LEARNER, "start_epoch", "end_epoch"],
+        )
+    }
 
     def transform(self, live: School) -> DataFrame:
         return usable_events(live, self.settings).where(F.col("track_id").isNotNull()).select(*_LEARNER, "event_epoch")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = slot_spans(batch, _LEARNER, SESSION_GAP_SECONDS).drop("slot").withColumn("is_stored", F.lit(False))
-        spans = arrived.unionByName(self._stored_near(batch).withColumn("is_stored", F.lit(True)))
-        self.sessions.add(_changes(number_sessions(spans, _LEARNER, SESSION_GAP_SECONDS)), batch_id)
+        sessions, gap = self.tables["sessions"], SESSION_GAP_SECONDS
+        with cached(slot_spans(batch, _LEARNER, gap).drop("slot")) as arrived:
+            places = self.with_bucket(arrived).withColumn("week_start", _first_week())
+            near = sessions.read(sessions.partitions_of(places)).join(places, [*_LEARNER, "week_start"], "left_semi")
+            stored = near.select(*arrived.columns).distinct().withColumn("is_stored", F.lit(True))
+            spans = arrived.withColumn("is_stored", F.lit(False)).unionByName(stored)
+            changes = self.with_bucket(_changes(number_sessions(spans, _LEARNER, gap)))
+            reach = weeks_spanned(F.col("start_epoch") - gap, F.col("end_epoch") + gap)
+            sessions.add(changes.withColumn("week_start", F.explode(reach)), batch_id)
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
-
-    def _stored_near(self, batch: DataFrame) -> DataFrame:
-        """The sessions that the batch could touch. Files of sessions that ended before it are skipped."""
-        reach = F.min("event_epoch") - SESSION_GAP_SECONDS
-        (earliest,) = batch.agg(reach).first()
-        recent = self.sessions.read().where(F.col("end_epoch") >= F.lit(earliest))
-        learners = batch.groupBy(*_LEARNER).agg(reach.alias("reach"))
-        return recent.join(learners, _LEARNER).where(F.col("end_epoch") >= F.col("reach")).drop("reach")
+        return self.tables["sessions"].read().where(F.col("week_start") == _first_week()).drop("week_start", "bucket")
+
+
+def _first_week() -> Column:
+    """The UTC week in which a span starts. A slot never reaches into the next."""
+    return week_start(epoch_to_date(F.col("start_epoch")))
 
 
 def _changes(spans: DataFrame) -> DataFrame:

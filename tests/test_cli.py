@@ -35,11 +35,20 @@ def test_report_is_written_and_sent_and_a_failed_send_shows_in_the_status(option
     assert main(["report", *options, "--run-date", "2020-08-19", "--send"]) == 1
     (message,) = tmp_path.glob("outbox/*.eml")
     assert b"Subject: News from North" in message.read_bytes()
-    north = tmp_path / "kept" / "run_date=2020-08-19" / "branch_id=10"
+    north = tmp_path / "kept" / "run_date=2020-08-19" / "version=1" / "branch_id=10"
     assert sorted(path.name for path in north.iterdir()) == ["chart.png", "progress.csv", "summary.csv"]
     assert b"Ada O'Neil,Yes" in (north / "progress.csv").read_bytes()
 
 
+def test_a_branch_that_cannot_be_written_shows_in_the_status_and_old_reports_expire(options, tmp_path, capsys):
+    assert main(["report", *options, "--run-date", "2020-08-12"]) == 0
+    assert main(["report", *options, "--run-date", "2020-08-19", "--stop-after", "0"]) == 0
+    (tmp_path / "out" / "run_date=2020-08-19" / "version=1" / "branch_id=11").touch()
+    assert main(["report", *options, "--run-date", "2020-08-19", "--resume"]) == 1
+    assert main(["expired", *options, "--keep", "1"]) == 0
+    assert [Path(path).name for path in capsys.readouterr().out.split()] == ["10.json", "branch_id=10"]
+
+
 def test_a_job_saves_its_result(spark, options, tmp_path):
     assert main(["job", "activity_fact", *options, "--run-date", "2020-08-19", "--save", str(tmp_path / "fact")]) == 0
     assert spark.read.parquet(str(tmp_path / "fact")).count() == 9
@@ -50,6 +59,7 @@ def test_a_stream_catches_up_and_ends(spark, options, tmp_path):
     places = ["--inbox", str(tmp_path / "inbox"), "--folder", str(tmp_path / "live")]
     assert main(["stream", "daily_top_lesson", *options, *places, "--until", "2020-08-19"]) == 0
     assert spark.read.parquet(str(tmp_path / "live" / "days")).count() == 9
+    assert main(["superseded", str(tmp_path / "live"), "--stream", "daily_top_lesson"]) == 0
 
 
 @pytest.mark.parametrize(

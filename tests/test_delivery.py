@@ -3,35 +3,46 @@
 import csv
 import email
 import email.policy
+import random
 import smtplib
 import struct
+import tracemalloc
 import zlib
-from email.message import EmailMessage
+from itertools import pairwise
 from pathlib import Path
 from unittest.mock import MagicMock
 
 import numpy as np
 import pytest
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from rollcall.plans.delivery import branch_chart_images, report_mail_dispatch, weekly_run
+from rollcall.plans.delivery import (
+    branch_chart_images,
+    progress_csv_export,
+    report_branch_failures,
+    report_mail_dispatch,
+    summary_csv_export,
+)
 from rollcall.plans.delivery.charts import chart_shapes
 from rollcall.plans.delivery.dispatch import dispatch_reports
+from rollcall.plans.delivery.run_checks import control_totals
 from rollcall.plans.delivery.weekly_run import ReportFolders, ReportRun, run_weekly_report
 from rollcall.plans.reports import chart_series
 from rollcall.sinks.branch_files import encode_lines, read_csv_records, write_by_branch
-from rollcall.sinks.mail import Mailer, OutboxTransport, SmtpTransport
+from rollcall.sinks.mail import Mailer, OutboxTransport, SmtpTransport, compose
 from rollcall.sql_specs import spec_sql
-from tests.comparing import rows_of, run_sql
-from tests.schools import TINY_SCHOOL, write_school
+from tests.comparing import assert_same, rows_of, run_sql
+from tests.schools import TINY_SCHOOL, at, write_school
 
 RUN = "run_date=2020-08-19"
 WEEKS = "02/08/2020-08/08/2020,09/08/2020-15/08/2020,16/08/2020-22/08/2020"
 
 
-def branch_files(folder: Path) -> dict[str, bytes]:
-    return {str(path.relative_to(folder)): path.read_bytes() for path in folder.glob("branch_id=*/[!.]*")}
+def branch_files(root: Path | str) -> dict[str, bytes]:
+    """A plain listing of the branch folders in the latest committed version, hidden files included."""
+    number = max(int(marker.stem) for marker in Path(root).glob("_committed/[0-9]*"))
+    folder = Path(root, f"version={number}")
+    return {str(path.relative_to(folder)): path.read_bytes() for path in folder.glob("branch_id=*/*")}
 
 
 def modified_times(folder: Path) -> dict[Path, int]:
@@ -69,42 +80,77 @@ def test_a_run_writes_and_archives_three_files_per_reported_branch(spark, tiny,
     assert "Branch 16 ('Empty') has no activity and gets no report" in caplog.messages
 
 
-def test_a_rerun_replaces_the_dates_files_and_messages(spark, tiny, tiny_settings, tmp_path, caplog):
+@pytest.fixture
+def one_member(tmp_path):
+    return write_school(tmp_path / "source", TINY_SCHOOL | {"members": TINY_SCHOOL["members"][:1]})
+
+
+def test_a_rerun_replaces_the_dates_files_and_messages_once_it_is_done(spark, tiny, one_member, tiny_settings, tmp_path):
     folders = ReportFolders.under(str(tmp_path))
     run_weekly_report(spark, tiny, tiny_settings, folders)
-    one_member = write_school(tmp_path / "source", TINY_SCHOOL | {"members": TINY_SCHOOL["members"][:1]})
-    rerun = run_weekly_report(spark, one_member, tiny_settings, folders)
+    run_weekly_report(spark, one_member, tiny_settings, folders, draw_charts=True, stop_after=0)
+    assert len(branch_files(tmp_path / "archive" / RUN)) == 6
+
+    rerun = run_weekly_report(spark, one_member, tiny_settings, folders, resume=True)
     assert rows_of(rerun.manifest().select("branch_id", "attempt")) == [(10, 1)]
-    assert "branch_id=11 is left from an earlier run of this date and is in no message" in caplog.messages
     for copy in ("reports", "archive"):
-        assert b"staff,1,0,1" in branch_files(tmp_path / copy / RUN)["branch_id=10/summary.csv"]
+        files = branch_files(tmp_path / copy / RUN)
+        assert set(files) == {f"branch_id=10/{name}" for name in ("summary.csv", "chart.png", "progress.csv")}
+        assert b"staff,1,0,1" in files["branch_id=10/summary.csv"]
+    Path(rerun.archive.path, "branch_id=10", "stray.txt").write_text("counted too")
+    assert rows_of(control_totals(rerun).select("archived_files")) == [(4,)]
+
+
+@pytest.mark.parametrize(("export", "name"), [(summary_csv_export, "summary"), (progress_csv_export, "progress")])
+def test_a_second_export_replaces_the_first(spark, tiny, one_member, tiny_settings, tmp_path, export, name):
+    for source in (tiny, one_member):
+        export(spark, source, tiny_settings, str(tmp_path / "export"))
+    assert set(branch_files(tmp_path / "export")) == {f"branch_id=10/{name}.csv"}
 
 
-def test_a_failed_run_resumes_without_the_source_and_leaves_complete_branches(
-    spark, tiny, tiny_settings, tmp_path, monkeypatch
+@pytest.mark.parametrize("blocked", ["reports/{}/branch_id=10/progress.csv/in-the-way", "archive/{}/branch_id=10"])
+def test_a_run_goes_on_past_a_blocked_branch_and_resumes_with_it_alone(
+    spark, tiny, tiny_settings, tmp_path, caplog, blocked
 ):
-    monkeypatch.setattr(weekly_run, "BRANCHES_PER_WAVE", 1)
-    folders, output = ReportFolders.under(str(tmp_path)), tmp_path / "reports" / RUN
-    obstacle = output / "branch_id=11" / "progress.csv"
-    obstacle.mkdir(parents=True)
-    with pytest.raises(PythonException):
-        run_weekly_report(spark, tiny, tiny_settings, folders)
-    assert rows_of(ReportRun(spark, folders.of_run(tiny_settings.run_date)).manifest().select("branch_id")) == [(10,)]
-
-    obstacle.rmdir()
-    obstacle.write_text("half-writ")
-    complete = modified_times(output / "branch_id=10")
+    folders = ReportFolders.under(str(tmp_path))
+    run_weekly_report(spark, tiny, tiny_settings, folders, stop_after=0)
+    obstacle = tmp_path / blocked.format(f"{RUN}/version=1")
+    obstacle.parent.mkdir(parents=True, exist_ok=True)
+    obstacle.touch()
+    run = run_weekly_report(spark, tiny, tiny_settings, folders, resume=True)
+    output, archive = Path(run.output.path), Path(run.archive.path)
+    assert list(run.failures) == [10]
+    assert f"The report of branch 10 could not be written: {run.failures[10]}" in caplog.messages
+    assert rows_of(run.log().dropna().select("branch_id", "status")) == [(10, "failed"), (16, "no_activity")]
+    assert rows_of(ReportRun(spark, run.folders).manifest().select("branch_id")) == [(11,)]
+    assert {name.split("/")[0] for name in branch_files(archive.parent)} == {"branch_id=11"}
+
+    obstacle.unlink()
+    half_written = output / "branch_id=10" / "progress.csv"
+    if half_written.is_dir():
+        half_written.rmdir()
+    half_written.write_text("half-writ")
+    complete = [modified_times(copy / "branch_id=11") for copy in (output, archive)]
     resumed = run_weekly_report(spark, str(tmp_path / "no-source"), tiny_settings, folders, resume=True)
-    assert rows_of(resumed.manifest().select("branch_id", "attempt")) == [(10, 1), (11, 2)]
-    assert modified_times(output / "branch_id=10") == complete
-    assert b"Dee Katz" in obstacle.read_bytes()
-    assert branch_files(tmp_path / "archive" / RUN) == branch_files(output)
+    assert not resumed.failures
+    assert rows_of(resumed.manifest().select("branch_id", "attempt")) == [(10, 2), (11, 1)]
+    assert [modified_times(copy / "branch_id=11") for copy in (output, archive)] == complete
+    assert b"Ada O'Neil" in half_written.read_bytes()
+    assert branch_files(archive.parent) == branch_files(output.parent)
 
     finished = modified_times(tmp_path)
     run_weekly_report(spark, tiny, tiny_settings, folders, resume=True)
     assert modified_times(tmp_path) == finished
 
 
+@pytest.mark.parametrize("school", ["small", "awkward"])
+def test_the_failure_drill_completes_all_other_branches(spark, request, school):
+    folder = request.getfixturevalue(school)
+    outcomes = report_branch_failures(spark, folder).toArrow()
+    assert_same(outcomes.drop("cause"), run_sql(folder, spec_sql("branch_outcomes")))
+    assert [bool(cause) for cause in outcomes["cause"].to_pylist()] == outcomes["logged"].to_pylist()
+
+
 def test_a_trial_reaches_only_its_recipient_and_leaves_the_real_manifest(spark, tiny, tiny_settings, tmp_path):
     folders = ReportFolders.under(str(tmp_path))
     real = run_weekly_report(spark, tiny, tiny_settings, folders)
@@ -143,11 +189,11 @@ def test_a_file_staged_by_many_tasks_is_whole_and_in_order(spark, tmp_path, conf
         F.lit(1).cast("bigint").alias("branch_id"),
         F.lit("big.csv").alias("file_name"),
         F.col("id").alias("record_no"),
-        F.format_string('%d,"é\n%d"', "id", "id").alias("line"),
+        F.format_string('0%d,"é\n%d"', "id", "id").alias("line"),
     )
     files = write_by_branch(encode_lines(lines), str(tmp_path))
-    expected = [[str(number), f"é\n{number}"] for number in range(1000)]
-    with open(tmp_path / "branch_id=1" / "big.csv", encoding="utf-8-sig", newline="") as file:
+    expected = [[f"0{number}", f"é\n{number}"] for number in range(1000)]
+    with open(tmp_path / "version=1" / "branch_id=1" / "big.csv", encoding="utf-8-sig", newline="") as file:
         assert list(csv.reader(file)) == expected
     segments = len(files.first().segments)
     assert segments > 16 if scattered else segments == 16
@@ -159,14 +205,14 @@ def test_every_reported_branch_gets_a_valid_image(spark, awkward, tmp_path):
     reported = set(run_sql(awkward, spec_sql("delivery_manifest"))["branch_id"].to_pylist())
     assert sorted(image.branch_id for image in images) == sorted(reported)
     for image in images:
-        data = (tmp_path / f"branch_id={image.branch_id}" / image.file_name).read_bytes()
+        data = branch_files(tmp_path)[f"branch_id={image.branch_id}/{image.file_name}"]
         assert len(data) == image.image_bytes
         assert len(np.unique(decode_png(data))) >= 4
 
 
 def test_a_chart_shows_its_data(spark, tiny, tiny_settings, tmp_path):
     branch_chart_images(spark, tiny, tiny_settings, str(tmp_path))
-    pixels = decode_png((tmp_path / "branch_id=10" / "chart.png").read_bytes())
+    pixels = decode_png(branch_files(tmp_path)["branch_id=10/chart.png"])
     shapes = chart_shapes(chart_series(spark, tiny, tiny_settings).where("branch_id = 10"), weeks=3).collect()
 
     grid = [shape for shape in shapes if shape.layer == 1]
@@ -183,6 +229,19 @@ def test_a_chart_shows_its_data(spark, tiny, tiny_settings, tmp_path):
     assert all(pixels[floor - 1, bar.x0] == bar.colour for bar in plotted("box") if bar.y0 < floor)
 
 
+def test_a_trend_that_falls_below_zero_stays_straight(spark, tiny_settings, tmp_path):
+    first_week_only = [(user_id, 1, at("2020-08-03"), 101) for user_id in (1, 2, 3)]
+    points = chart_series(spark, write_school(tmp_path, TINY_SCHOOL | {"activity": first_week_only}), tiny_settings)
+    assert rows_of(points.where("kind = 'trend'").select("week_idx", "value")) == [(0, 2.5), (1, 1.0), (2, -0.5)]
+    shapes = sorted(chart_shapes(points, weeks=3).collect(), key=lambda shape: shape.x1)
+    *_, zero, bottom = sorted(shape.y0 for shape in shapes if shape.layer == 1)
+    heights = [shape.y1 for shape in shapes if shape.kind == "dashes"][:3]
+    first_fall, second_fall = (later - earlier for earlier, later in pairwise(heights))
+    assert first_fall == pytest.approx(second_fall, abs=1)
+    assert heights[2] == pytest.approx((zero + bottom) / 2, abs=1)
+    assert next(shape for shape in shapes if shape.layer == 2).y1 == zero
+
+
 def test_mail_goes_on_after_a_failure_and_is_not_sent_twice(spark, tiny_settings, tmp_path, caplog):
     entries = [(10, "Nörth\nside", " n@example.org")] * 2 + [(10, "Deputy", ""), (11, "South", "s@example.org")]
     source = write_school(tmp_path / "source", TINY_SCHOOL | {"branch_directory": entries})
@@ -212,17 +271,60 @@ def test_failed_messages_are_sent_by_the_next_dispatch(spark, tiny, tiny_setting
     run = run_weekly_report(spark, tiny, tiny_settings, ReportFolders.under(str(tmp_path)))
     outbox = OutboxTransport(f"file:{tmp_path}/outbox")
     (tmp_path / "blocked").touch()
-    for broken in (Mailer(outbox, max_attachment_bytes=100), Mailer(OutboxTransport(f"file:{tmp_path}/blocked"))):
-        assert rows_of(dispatch_reports(run, broken).select("status")) == [("failed",)] * 2
+    broken = Mailer(OutboxTransport(f"file:{tmp_path}/blocked"))
+    assert rows_of(dispatch_reports(run, broken).select("status")) == [("failed",)] * 2
     assert rows_of(dispatch_reports(run, Mailer(outbox)).select("status")) == [("sent",)] * 2
     assert all(b"branch summary graph.csv" in path.read_bytes() for path in tmp_path.glob("outbox/*"))
 
 
+def message_with(tmp_path, *contents):
+    """A message that is made up for the test, with an attachment for each of the contents."""
+    names = [f"{number}.csv" for number in range(len(contents))]
+    for name, content in zip(names, contents):
+        (tmp_path / name).write_bytes(content)
+    texts = {"message_id": "1", "recipient": "n@example.org", "subject": "News", "body": "one\n.\ntwo"}
+    paths = [f"file:{tmp_path}/{name}" for name in names]
+    return compose(texts | {"attachments": names, "paths": paths}, "Reports <reports@example.org>")
+
+
+def test_a_large_attachment_is_streamed_and_arrives_intact(tmp_path):
+    contents = [b"", random.Random(0).randbytes(25 * 2**20), b"short"]
+    message = message_with(tmp_path, *contents)
+    tracemalloc.start()
+    OutboxTransport(f"file:{tmp_path}/outbox").send(message)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak_bytes < 10 * 2**20
+    received = email.message_from_bytes((tmp_path / "outbox" / "1.eml").read_bytes(), policy=email.policy.SMTP)
+    assert [part.get_payload(decode=True) for part in received.iter_attachments()] == contents
+
+
+@pytest.fixture
+def connection(monkeypatch):
+    """Stands in for a mail server that accepts everything. No connection is opened."""
+    monkeypatch.setattr(smtplib, "SMTP", MagicMock())
+    smtplib.SMTP.return_value.__exit__.return_value = False
+    stand_in = smtplib.SMTP.return_value.__enter__.return_value
+    stand_in.mail.return_value = stand_in.rcpt.return_value = (250, b"")
+    stand_in.docmd.side_effect = [(354, b""), (250, b"")]
+    return stand_in
+
+
 @pytest.mark.parametrize(("oauth", "sign_in"), [(False, "login"), (True, "auth")])
-def test_smtp_signs_in_only_over_tls(monkeypatch, oauth, sign_in):
-    # The account and its secret are made up for the test, and no connection is opened.
+def test_smtp_signs_in_only_over_tls_and_escapes_dots(connection, monkeypatch, tmp_path, oauth, sign_in):
+    # The account and its secret are made up for the test.
     monkeypatch.setenv("SMTP_SECRET", "not-a-secret")
-    monkeypatch.setattr(smtplib, "SMTP", MagicMock())
-    SmtpTransport("smtp.example.org", user="reports@example.org", oauth=oauth).send("1", EmailMessage())
-    connection = smtplib.SMTP.return_value.__enter__.return_value
-    assert [name for name, _, _ in connection.method_calls] == ["starttls", "ehlo", sign_in, "send_message"]
+    message = message_with(tmp_path, b"a,b")
+    SmtpTransport("smtp.example.org", user="reports@example.org", oauth=oauth).send(message)
+    assert [name for name, _, _ in connection.method_calls[:6]] == ["starttls", "ehlo", sign_in, "mail", "rcpt", "docmd"]
+    connection.mail.assert_called_with("reports@example.org", [])
+    sent = b"".join(call.args[0] for call in connection.send.call_args_list)
+    assert b"\r\n.\r\n" not in sent
+    assert sent.replace(b"\r\n..", b"\r\n.") == b"".join(message.chunks())
+    assert sent.endswith(b"\r\n")
+
+
+def test_a_servers_refusal_fails_the_send(connection, tmp_path):
+    connection.docmd.side_effect = [(354, b""), (552, b"too large")]
+    with pytest.raises(OSError, match="too large"):
+        SmtpTransport("smtp.example.org").send(message_with(tmp_path, b"a,b"))

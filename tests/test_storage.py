@@ -10,8 +10,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from rollcall.storage import tables
-from rollcall.storage.scratch import materialize, shared_root
-from rollcall.storage.tables import DELETED, StoredTable, WeeklyTable, touched_weeks
+from rollcall.storage.scratch import materialize, scratch_space, shared_root
+from rollcall.storage.tables import DELETED, GrowingTable, StoredTable
 from rollcall.storage.versions import VersionedFolder
 from tests.comparing import rows_of
 
@@ -22,23 +22,41 @@ def values(spark, rows, *names):
     return spark.sql(f"VALUES {rows}").toDF(*(names or ("id", "name")))
 
 
+def keyed_table(spark, folder):
+    return GrowingTable(spark, str(folder), f"{SCHEMA}, part int", ["part"], key=["id"])
+
+
+def parted(rows):
+    return rows.withColumn("part", F.col("id") % 2)
+
+
+def weekly_table(spark, folder):
+    return GrowingTable(spark, str(folder), "id int, week_start date", ["week_start"])
+
+
 def test_a_keyed_table_inserts_updates_and_deletes(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), SCHEMA, key=["id"])
+    table = keyed_table(spark, tmp_path)
     assert table.read().isEmpty()
-    table.add(values(spark, "(1, 'a'), (2, 'b'), (2, 'bb'), (3, 'c')"))
-    table.add(values(spark, "(2, 'B'), (3, 'c'), (4, 'd')").withColumn(DELETED, F.col("id") == 3))
-    assert rows_of(table.read()) == [(1, "a"), (2, "B"), (4, "d")]
+    table.add(parted(values(spark, "(1, 'a'), (2, 'b'), (2, 'bb'), (3, 'c')")))
+    table.add(parted(values(spark, "(2, 'B'), (3, 'c'), (4, 'd')")).withColumn(DELETED, F.col("id") == 3))
+    assert rows_of(table.read().drop("part")) == [(1, "a"), (2, "B"), (4, "d")]
+
+
+def test_partitions_are_compacted_in_turn_and_a_batch_is_still_applied_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_VERSIONS", 3)
+    table = keyed_table(spark, tmp_path)
 
+    def add(batch_id):
+        table.add(parted(values(spark, f"(1, 'batch {batch_id}'), ({10 + 2 * batch_id}, 'x')")), batch_id)
 
-def test_a_batch_is_applied_once_even_after_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LIVE_VERSIONS", 2)
-    table = StoredTable(spark, str(tmp_path), SCHEMA, key=["id"])
     for batch_id in (0, 1, 1, 2, 0):
-        table.add(values(spark, f"(1, 'batch {batch_id}'), ({10 + batch_id}, 'x')"), batch_id)
-    assert rows_of(table.read()) == [(1, "batch 2"), (10, "x"), (11, "x"), (12, "x")]
-    assert [version.tag for version in table.versions.live()] == ["full", "batch-2"]
-    expired = ["version=1", "version=2", "_committed/1.batch-0", "_committed/2.batch-1"]
-    assert table.versions.superseded() == [f"{tmp_path}/{name}" for name in expired]
+        add(batch_id)
+    assert rows_of(table.read().drop("part")) == [(1, "batch 2"), (10, "x"), (12, "x"), (14, "x")]
+    assert table.superseded() == [f"{tmp_path}/part=1/version={number}" for number in (1, 2, 3)]
+    add(3)
+    assert table.superseded()[:4] == [f"{tmp_path}/part=0/version={number}" for number in (1, 2, 3, 5)]
+    assert not any(f"{dead}/" in file for dead in table.superseded() for file in table.read().inputFiles())
+    assert table.read().count() == 5
 
 
 def test_a_failed_write_leaves_the_table_and_foreign_files_alone(spark, tmp_path):
@@ -59,24 +77,32 @@ def test_a_folder_without_commits_has_no_current_version(spark, tmp_path):
 
 
 def test_a_weekly_table_appends_only_unseen_rows(spark, tmp_path):
-    seen = WeeklyTable(spark, str(tmp_path / "seen"), "id int")
-    seen.append(values(spark, "(1, DATE '2024-06-02'), (1, DATE '2024-06-09')", "id", "week_start"))
+    seen = weekly_table(spark, tmp_path)
+    seen.add(values(spark, "(1, DATE '2024-06-02'), (1, DATE '2024-06-09')", "id", "week_start"))
     again = values(spark, "(1, DATE '2024-06-09'), (2, DATE '2024-06-09'), (2, DATE '2024-06-09')", "id", "week_start")
-    seen.append(seen.unseen(again, touched_weeks(again)))
-    assert rows_of(seen.read(touched_weeks(again))) == [(1, date(2024, 6, 9)), (2, date(2024, 6, 9))]
+    seen.add(seen.unseen(again.distinct()))
+    assert rows_of(seen.read(seen.partitions_of(again))) == [(1, date(2024, 6, 9)), (2, date(2024, 6, 9))]
     assert seen.read().count() == 3
 
 
 def test_task_output_left_by_a_killed_append_is_never_committed(spark, tmp_path):
-    seen = WeeklyTable(spark, str(tmp_path), "id int")
-    # Made up for the test: where Spark keeps a finished task's file until its job commits.
-    leftover = tmp_path / "_temporary" / "0" / "task_202401010000_0001_m_000007" / "week_start=2024-06-09"
-    leftover.mkdir(parents=True)
-    pq.write_table(pa.table({"id": pa.array([1], pa.int32())}), leftover / "part-00007.parquet")
-    seen.append(values(spark, "(1, DATE '2024-06-09')", "id", "week_start"))
+    seen = weekly_table(spark, tmp_path)
+    # Made up for the test: a finished task's file that its job never committed, and one that was already moved in.
+    unmoved = "_writes/version=1/_temporary/0/task_202401010000_0001_m_000007/week_start=2024-06-09"
+    for leftover in (tmp_path / unmoved, tmp_path / "week_start=2024-06-09" / "version=1"):
+        leftover.mkdir(parents=True)
+        pq.write_table(pa.table({"id": pa.array([1], pa.int32())}), leftover / "part-00007.parquet")
+    seen.add(values(spark, "(1, DATE '2024-06-09')", "id", "week_start"))
     assert rows_of(seen.read()) == [(1, date(2024, 6, 9))]
 
 
+def test_only_what_lies_in_a_scratch_folder_can_be_discarded(spark, tmp_path):
+    space = scratch_space(spark, "test")
+    for foreign in (str(tmp_path), space.path, f"{space.path}/..", f"{space.path}-other/file"):
+        with pytest.raises(ValueError, match="not inside"):
+            space.discard(foreign)
+
+
 def test_steps_are_stored_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files

@@ -1,13 +1,16 @@
 """Streams end with the same tables whatever the arrival order, and wherever they are stopped."""
 
 from datetime import date
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rollcall import DEFAULT_SETTINGS
 from rollcall.jobs import STREAMS
 from rollcall.sql_specs import spec_sql
+from rollcall.storage.tables import GrowingTable
 from rollcall.streaming import job as stream_job
 from rollcall.streaming.alerts import InactivityAlerts
 from rollcall.streaming.sessions import TrackSessions
@@ -18,7 +21,9 @@ from tests.schools import at, awkward_school, write_table
 def deliver(job, inbox, load, **logs):
     for log, rows in logs.items():
         write_table(inbox / log / str(load) / "rows.parquet", log, rows)
-    job.start(str(inbox)).awaitTermination()
+    query = job.start(str(inbox))
+    query.awaitTermination()
+    return query
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -30,7 +35,7 @@ def test_random_arrival_and_a_batch_applied_twice(spark, awkward, tmp_path, name
 
     tables, inbox = awkward_school(), tmp_path / "inbox"
     loads = [{log: tables[log][load::3] for log in Crashing.logs} for load in range(3)]
-    job = STREAMS[name](spark, awkward, DEFAULT_SETTINGS, str(tmp_path / "job"))
+    job = STREAMS[name](spark, awkward, DEFAULT_SETTINGS, str(tmp_path / "job"), user_buckets=2)
     crashing = Crashing(spark, awkward, DEFAULT_SETTINGS, job.folder)
 
     deliver(job, inbox, 0, **loads[0])
@@ -40,6 +45,42 @@ def test_random_arrival_and_a_batch_applied_twice(spark, awkward, tmp_path, name
     assert_same(job.result(), run_sql(awkward, spec_sql(f"stream_{name}")))
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_tiny_late_batch_is_read_once_and_touches_a_small_share_of_the_stored_rows(
+    spark, small, tmp_path, monkeypatch, name
+):
+    def rows_in(files):
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    job = STREAMS[name](spark, small, DEFAULT_SETTINGS, str(tmp_path / "job"))
+    logs = {log: [*zip(*pq.read_table(f"{small}/{log}.parquet").to_pydict().values())] for log in job.logs}
+    deliver(job, tmp_path, 0, **logs)
+    stored = set(tmp_path.glob("job/**/*.parquet"))
+
+    opened, read = [], GrowingTable.read
+
+    def watched_read(table, partitions=None):
+        rows = read(table, partitions)
+        opened.extend(urlparse(file).path for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(GrowingTable, "read", watched_read)
+    user_id, track_id, lesson_id = rows_of(
+        run_sql(small, f"SELECT user_id, track_id, lesson_id FROM ({spec_sql('counted_events')})")
+    )[-1]
+    late = [(user_id, track_id, at("2024-06-18") - weeks * 604_800, lesson_id) for weeks in range(6)]
+    assert deliver(job, tmp_path, 1, activity=late).lastProgress["numInputRows"] == len(late)
+    written = set(tmp_path.glob("job/**/*.parquet")) - stored
+    assert 0 < rows_in(written) + rows_in(opened) < rows_in(stored) / 15
+
+
+def test_a_session_can_grow_across_the_end_of_a_week(spark, tiny, tmp_path):
+    job, midnight = TrackSessions(spark, tiny, DEFAULT_SETTINGS, str(tmp_path / "job")), at("2024-06-09")
+    for load, offsets in enumerate([(-1700, 1900), (100,), (-3500,)]):
+        deliver(job, tmp_path, load, activity=[(1, 1, midnight + offset) for offset in offsets])
+    assert rows_of(job.result()) == [(1, 1, midnight - 3500, midnight + 1900, 4)]
+
+
 def test_a_late_event_joins_two_sessions(spark, tiny, tmp_path):
     job = TrackSessions(spark, tiny, DEFAULT_SETTINGS, str(tmp_path / "job"))
     deliver(job, tmp_path, 0, activity=[(1, 1, 1000), (1, 1, 4600), (1, 1, 6401)])

@@ -5,11 +5,14 @@ from datetime import date
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from rollcall.cli import main
 from rollcall.plans.delivery.archive import ReportArchive
 from rollcall.plans.quality import activity_validation
+from rollcall.plans.reports import activity_fact
 from rollcall.plans.warehouse import activity_compaction, fact_incremental_merge, source_extract
 from rollcall.plans.warehouse.compaction import compacted_log
 from rollcall.plans.warehouse.extract import open_snapshot, write_snapshot
+from rollcall.plans.warehouse.purge import purge_snapshot
 from rollcall.sources.schemas import DATABASE_TABLES
 from rollcall.sql_specs import spec_sql
 from rollcall.storage.versions import VersionedFolder
@@ -32,6 +35,21 @@ def test_a_second_extract_replaces_the_first_and_equals_its_source(spark, tiny,
     assert rows_of(profile) == sorted(expected)
 
 
+def test_a_purge_erases_deleted_accounts_once_and_changes_no_report(spark, tiny, tiny_settings, tmp_path, capsys):
+    write_snapshot(spark, tiny, str(tmp_path))
+    assert main(["purge", str(tmp_path)]) == 0
+    assert capsys.readouterr().out.split() == [f"{tmp_path}/version=1", f"{tmp_path}/_committed/1.full"]
+    purged = open_snapshot(spark, str(tmp_path))
+    assert rows_of(pq.read_table(purged.path("purge_counts"))) == [
+        ("activity", date(2020, 7, 1), 0, 0, 2, 1),
+        ("activity", date(2020, 8, 1), 1, 1, 19, 8),
+        ("role_assignments", None, 0, 0, 8, 4),
+    ]
+    assert 99 not in pq.read_table(purged.path("activity"))["user_id"].to_pylist()
+    assert_same(activity_fact(spark, purged, tiny_settings), activity_fact(spark, tiny, tiny_settings))
+    assert purge_snapshot(spark, str(tmp_path)).where("erased_rows > 0").isEmpty()
+
+
 def test_compaction_is_replaced_by_a_rerun_and_keeps_days_apart(spark, tiny, tmp_path):
     source = write_school(tmp_path / "source", {"activity": [(1, 1, 86400, 1, 9), (1, 1, 86400, 1, 7), (1, 1, 0, 1)]})
     folder = str(tmp_path / "events")
@@ -47,7 +65,8 @@ def test_compaction_is_replaced_by_a_rerun_and_keeps_days_apart(spark, tiny, tmp
 def test_loads_can_be_merged_in_any_order_and_after_a_stop(spark, awkward, tmp_path):
     fact_incremental_merge(spark, awkward, folder=str(tmp_path), merge_order=(4, 2))
     # What a merge that stopped halfway leaves behind, made up for the test.
-    leftover = tmp_path / "version=3" / "week_start=2024-05-05" / "part-0.parquet"
+    (tmp_path / "_writes" / "version=3").mkdir()
+    leftover = tmp_path / "week_start=2024-05-05" / "version=3" / "part-0.parquet"
     leftover.parent.mkdir(parents=True)
     leftover.write_bytes(b"PAR1 cut off")
     merged = fact_incremental_merge(spark, awkward, folder=str(tmp_path), merge_order=(3, 1))
