@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DecimalType, IntegralType, StructType
 
+from rollcall.functions.dates import MAX_EPOCH
 from rollcall.sources.schemas import SCHEMAS, SchemaMismatch, check_schema, declared_schema
 from rollcall.storage import folders
 
@@ -16,6 +17,10 @@ from rollcall.storage import folders
 MAX_BROADCAST_BYTES = 4 * 2**20
 MAX_BROADCAST_ROWS = 200_000
 
+# The tables that grow with the school, and the time by whose ranges a database's rows are read in parallel.
+_SPLIT_COLUMNS = {"activity": "event_epoch", "members": "joined_epoch", "role_assignments": "modified_epoch"}
+_MAX_CONNECTIONS = 32
+
 
 def normalize_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Keep and rename columns by a map from the source's names to the library's. Fails if one is missing."""
@@ -68,8 +73,8 @@ class JdbcTable:
     Attributes:
         table: The table or view to read.
         columns: The database's column names mapped to the library's, where they differ.
-        options: Spark JDBC options for this table. Give large tables ``partitionColumn``,
-            ``lowerBound``, ``upperBound`` and ``numPartitions``, so that they are read in parallel.
+        options: Spark JDBC options for this table. Unless they name a ``partitionColumn``, the log,
+            the members and the role assignments are read in ``numPartitions`` ranges of time.
         absent: Columns that the database doesn't keep, such as ``logged_epoch``. They are read as null.
     """
 
@@ -99,6 +104,9 @@ class JdbcSource(Source):
         declared = declared_schema(name)
         their_name = {ours: theirs for theirs, ours in layout.columns.items()}
         columns = {their_name.get(ours, ours): ours for ours in declared.fieldNames() if ours not in layout.absent}
+        split_by = [theirs for theirs, ours in columns.items() if ours == _SPLIT_COLUMNS.get(name)]
+        if split_by and "partitioncolumn" not in map(str.lower, options):
+            options = _time_ranges(spark, options, *split_by) | options
         rows = normalize_columns(spark.read.format("jdbc").options(**options).load(), columns)
         rows = rows.withColumns({ours: F.lit(None).cast(declared[ours].dataType) for ours in layout.absent})
         rows = _align_integers(rows, declared).select(*declared.fieldNames())
@@ -135,6 +143,26 @@ def as_source(source: SourceLike) -> Source:
     return source if isinstance(source, Source) else ParquetSource(fspath(source))
 
 
+def _time_ranges(spark: SparkSession, options: Mapping[str, str], column: str) -> dict[str, str | int]:
+    """Options that split a table between its first and last real time, which the database works out.
+
+    Rows with any other time, or none, are read with the first or last range.
+    """
+    table = spark.read.format("jdbc").options(**options).load()
+    fields = [field for field in table.schema if field.name.lower() == column.lower()]
+    if not fields or not _is_whole_number(fields[0].dataType):
+        return {}
+    dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(options["url"])
+    time = dialect.quoteIdentifier(fields[0].name)
+    query = f"SELECT MIN({time}) AS lo, MAX({time}) AS hi FROM {options['dbtable']}"
+    bounds = {**options, "dbtable": f"({query} WHERE {time} BETWEEN 1 AND {MAX_EPOCH}) time_bounds"}
+    first, last = spark.read.format("jdbc").options(**bounds).load().first()
+    if first is None:
+        return {}
+    ranges = min(spark.sparkContext.defaultParallelism, _MAX_CONNECTIONS)
+    return {"partitionColumn": column, "lowerBound": int(first), "upperBound": int(last) + 1, "numPartitions": ranges}
+
+
 def _align_integers(rows: DataFrame, declared: StructType) -> DataFrame:
     """Give whole numbers their declared width, since every database has integer types of its own."""
     return rows.withColumns(

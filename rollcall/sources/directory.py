@@ -18,6 +18,7 @@ ENTRY_COLUMNS = ("id", "branch_name", "branch_email", "branch_type")
 # Read as text, a field of any JSON type keeps its value, so one junk code cannot spoil a document.
 _ENTRIES_AS_TEXT = "array<struct<id string, branch_name string, branch_email string, branch_type string>>"
 _CODES_WITH_TYPES = "array<struct<id variant, branch_type variant>>"
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*)'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -63,17 +64,24 @@ def parse_directory(documents: DataFrame) -> DataFrame:
     """Replace ``body`` by one row per entry. An unreadable body gives one row whose ``entry_idx`` is null."""
     body, entry = F.col("body"), F.col("entry")
     typed = F.get("typed", F.col("entry_idx"))
+    # Parsing would rewrite a number such as 1.50, so names and addresses come from a copy with numbers quoted.
+    quoted = F.from_json(F.regexp_replace(body, _STRING_OR_NUMBER, '"$1$2"'), _ENTRIES_AS_TEXT, _STRICT_JSON)
+
+    def text(name: str) -> Column:
+        is_number = entry[name].rlike(r'\A"?-?([0-9]|Infinity)')
+        return F.when(is_number, F.get("quoted", F.col("entry_idx"))[name]).otherwise(entry[name]).alias(name)
+
     return (
         documents.withColumn("entries", _whole_array(body))
         .where(F.col("entries").isNull() | (F.size("entries") > 0))
-        .withColumn("typed", F.from_json(body, _CODES_WITH_TYPES, _STRICT_JSON))
+        .withColumns({"typed": F.from_json(body, _CODES_WITH_TYPES, _STRICT_JSON), "quoted": quoted})
         .select("*", F.posexplode_outer("entries").alias("entry_idx", "entry"))
         .select(
             *(name for name in documents.columns if name != "body"),
             "entry_idx",
             _code(entry["id"], typed["id"]).alias("id"),
-            "entry.branch_name",
-            "entry.branch_email",
+            text("branch_name"),
+            text("branch_email"),
             _code(entry["branch_type"], typed["branch_type"]).alias("branch_type"),
         )
     )

@@ -14,17 +14,22 @@ ID_COLUMNS = ("user_id", "track_id", "lesson_id")
 IMPORTED_COLUMNS = (*ID_COLUMNS, "lesson_date")
 
 
-def import_text_log(spark: SparkSession, path: str, column_map: Mapping[str, str]) -> DataFrame:
+def import_text_log(
+    spark: SparkSession, path: str, column_map: Mapping[str, str], multi_line: bool = False
+) -> DataFrame:
     """Read an export as ``user_id, track_id, lesson_id, lesson_date, bad_date``, losing no record.
 
     ``column_map`` leads from the header's names to the four imported columns. Empty cells, ids that are
     no integers and impossible dates become null; ``bad_date`` marks a filled cell that is no ISO date.
-    Every cell is declared as text and typed afterwards. Reading fails if a mapped column is missing
-    or if the files' headers disagree.
+    Every cell is declared as text and typed afterwards. Reading fails if a mapped column is missing,
+    if the files' headers disagree, or if a record has too few or too many cells. If quoted cells may hold
+    line breaks, set ``multi_line``; each file is then read by one task.
     """
     if sorted(column_map.values()) != sorted(IMPORTED_COLUMNS):
         raise SchemaMismatch(f"The column map must lead to each of {IMPORTED_COLUMNS} once")
-    reader = spark.read.options(header=True, enforceSchema=False, escape='"')
+    reader = spark.read.options(header=True, enforceSchema=False, escape='"', multiLine=multi_line)
+    # Cells are counted only if those of unmapped columns are parsed too.
+    reader = reader.options(mode="FAILFAST", columnPruning=False)
     declared = StructType([StructField(name, StringType()) for name in reader.csv(path).columns])
     cells = normalize_columns(reader.schema(declared).csv(path), column_map)
     lesson_date = parse_date(F.col("lesson_date"))

@@ -8,6 +8,7 @@ from datetime import date
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from rollcall import JdbcSource, JdbcTable, School
@@ -79,6 +80,12 @@ def test_broken_directories(spark, tmp_path, caplog):
     assert_parsed_like_python(spark, write_school(tmp_path, {"directory_responses": responses}), caplog)
 
 
+def test_numbers_in_text_fields_keep_their_json_text(spark, tmp_path):
+    body = r'[{"branch_name": 1.50, "branch_email": -1e2}, {"branch_name": "2 \"1.0\\", "branch_email": 1E999}]'
+    entries = directory_json_load(spark, write_school(tmp_path, {"directory_responses": [(1, body)]}))
+    assert rows_of(entries.select("branch_name", "branch_email")) == [("1.50", "-1e2"), ('2 "1.0\\', "1E999")]
+
+
 def test_directory_from_a_file_or_a_web_address(spark, tmp_path, monkeypatch):
     body = '[\n{"id": "10", "branch_name": "Nörth"}\n]'
     (tmp_path / "good.json").write_text(body, encoding="utf-8")
@@ -110,6 +117,14 @@ def test_text_import_types_cells_and_loses_no_record(spark, tmp_path):
     ]
 
 
+def test_a_line_break_in_a_cell_is_refused_or_read_whole(spark, tmp_path):
+    (tmp_path / "log.csv").write_text('opened,note,who,course.id,page\n2024-03-06,"two\nlines",5,1,2\n')
+    with pytest.raises(Py4JJavaError, match="MALFORMED"):
+        import_text_log(spark, str(tmp_path), COLUMN_MAP).collect()
+    whole = import_text_log(spark, str(tmp_path), COLUMN_MAP, multi_line=True)
+    assert rows_of(whole) == [(5, 1, 2, date(2024, 3, 6), False)]
+
+
 def test_text_import_fails_without_a_mapped_column(spark, tmp_path):
     (tmp_path / "log.csv").write_text("who,course.id,page\n1,2,3\n")
     with pytest.raises(SchemaMismatch, match="opened"):
@@ -138,6 +153,14 @@ def test_a_database_and_its_snapshot_give_the_same_report_as_files(spark, tiny,
     assert_same(activity_fact(spark, write_snapshot(spark, database, str(tmp_path)), tiny_settings), from_files)
 
 
+def test_a_databases_large_tables_are_read_in_parallel_by_default(spark, database):
+    log = JdbcTable("lesson_log", {"member": "user_id"}, absent=["logged_epoch"])
+    plain = JdbcSource(database.url, tables={"activity": log})
+    assert_same(plain.scan_table(spark, "activity"), database.scan_table(spark, "activity"))
+    for name in ("activity", "members"):
+        assert plain.scan_table(spark, name).select(F.spark_partition_id()).distinct().count() > 2
+
+
 def test_a_database_column_of_the_wrong_type_is_refused(spark, database):
     wrong = JdbcTable("track_names", {"name_id": "lesson_id", "track": "lesson_no"})
     with pytest.raises(SchemaMismatch, match="lesson_no: declared int, found string"):
