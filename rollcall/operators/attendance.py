@@ -60,6 +60,12 @@ def track_days(events: DataFrame, *more_aggregates: Column) -> DataFrame:
     )
 
 
+def sent_lesson_no(period: Period) -> Column:
+    """For :func:`track_days`: the highest lesson among the events that had been logged when the period ended."""
+    logged = F.col("logged_epoch")
+    return F.max(F.when(logged.isNull() | (logged < period.end_epoch), F.col("lesson_no"))).alias("sent_lesson_no")
+
+
 def wins_day(lesson_no: str = "lesson_no") -> Column:
     """Whether a row of :func:`track_days` has the day's highest lesson, ties to the lowest track id."""
     best_first = Window.partitionBy("user_id", "lesson_date").orderBy(F.desc(lesson_no), "track_id")

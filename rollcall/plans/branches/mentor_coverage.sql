@@ -1,6 +1,7 @@
 WITH events AS (
     SELECT e.*, staff, week_start > {run_date} - 14 AS recent
-    FROM {counted_events} e JOIN {member_details} USING (user_id)
+    FROM {countable_events} e JOIN {member_details} USING (user_id)
+    WHERE day <= {run_date} AND (staff = 'Yes' OR day >= {run_date} - 105)
 ),
 learners AS (
     SELECT branch_id, track, user_id, staff, max(lesson_no) AS lesson_no, bool_or(recent) AS recent

@@ -76,19 +76,22 @@ def mentor_coverage(spark: SparkSession, source: SourceLike, settings: Settings
     """For planning a meeting: per branch, track and lesson, the participants who are at it and the staff who can help.
 
     Only members seen this week or last count. A participant is at their highest lesson of the period in
-    each track that they opened in that time. Staff can help in any track up to the highest lesson they opened.
+    each track that they opened in that time. Staff can help in any track up to the highest lesson they ever opened.
     """
     school, last_week = School(spark, source), settings.current_week - WEEK
+    in_period = F.when(F.col("lesson_date") >= settings.period.first_day, F.col("lesson_no"))
     learners = (
-        join_track_names(report_events(school, settings), school)
+        join_track_names(report_events(school, settings, settings.history), school)
         .groupBy("user_id", "track")
-        .agg(F.max("lesson_no").alias("lesson_no"), F.max("lesson_date").alias("last_date"))
+        .agg(F.max("lesson_no").alias("reach"), F.max(in_period).alias("at"), F.max("lesson_date").alias("last_date"))
         .withColumn("last_seen", F.max("last_date").over(Window.partitionBy("user_id")))
         .where(F.col("track").isNotNull() & (F.col("last_seen") >= last_week))
     )
     from_the_top = Window.partitionBy("branch_id", "track").orderBy(F.desc("lesson_no"))
     return (
         join_member_roles(join_members(learners, school, settings), school, settings)
+        .withColumn("lesson_no", F.when(is_staff(settings), F.col("reach")).otherwise(F.col("at")))
+        .where(F.col("lesson_no").isNotNull())
         .groupBy("branch_id", "track", "lesson_no")
         .agg(
             F.count_if(~is_staff(settings) & (F.col("last_date") >= last_week)).alias("participants"),

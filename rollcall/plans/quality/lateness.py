@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import DAY_SECONDS, HOUR_SECONDS, WEEK_SECONDS, epoch_to_date, is_valid_epoch, week_start
 from rollcall.functions.stats import sum_if
-from rollcall.operators.attendance import join_members, track_days, wins_day
+from rollcall.operators.attendance import join_members, sent_lesson_no, track_days, wins_day
 from rollcall.operators.catalogue import join_track_names
 from rollcall.operators.events import report_events
 from rollcall.operators.quantiles import percentile_rank, values_at_ranks
@@ -52,9 +52,8 @@ def summary_restatement(spark: SparkSession, source: SourceLike, settings: Setti
     Both versions come from one pass over the log.
     """
     school, last_week = School(spark, source), settings.on(settings.run_date - WEEK)
-    period, logged = last_week.period.without_lead_in(), F.col("logged_epoch")
-    known_then = F.when(logged.isNull() | (logged < period.end_epoch), F.col("lesson_no"))
-    days = track_days(report_events(school, last_week, period), F.max(known_then).alias("sent_lesson_no")).select(
+    period = last_week.period.without_lead_in()
+    days = track_days(report_events(school, last_week, period), sent_lesson_no(period)).select(
         "user_id",
         "track_id",
         week_start(F.col("lesson_date")).alias("week_start"),

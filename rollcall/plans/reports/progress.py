@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import cohort_label
 from rollcall.functions.text import full_name
-from rollcall.operators.attendance import join_members, named_top_lessons
+from rollcall.operators.attendance import join_members, sent_lesson_no, track_days, wins_day
+from rollcall.operators.catalogue import join_track_names
+from rollcall.operators.events import report_events
 from rollcall.operators.ordering import number_rows
 from rollcall.operators.roles import join_member_roles, staff_flag
 from rollcall.periods import WEEK
@@ -37,17 +39,22 @@ def progress_changes(spark: SparkSession, source: SourceLike, settings: Settings
     """What is news in the progress table: the rows whose highest lesson differs from last week's report.
 
     ``change`` is ``new``, ``advanced``, ``gone``, or ``lower`` when the best day has slipped out of the period.
+    Last week's report is rebuilt from the events logged by then, so progress that arrived late is news too.
     Both reports come from one pass over the log.
     """
     school, day = School(spark, source), F.col("lesson_date")
     then, now = settings.on(settings.run_date - WEEK).period, settings.period
+    events = report_events(school, settings, replace(now, first_day=then.first_day))
+    days = track_days(events, sent_lesson_no(then)).select(
+        "user_id",
+        "track_id",
+        F.when(wins_day("sent_lesson_no") & (day <= then.last_day), F.col("sent_lesson_no")).alias("lesson_before"),
+        F.when(wins_day() & (day >= now.first_day), F.col("lesson_no")).alias("lesson_now"),
+    )
     learners = (
-        named_top_lessons(school, settings, replace(now, first_day=then.first_day))
+        join_track_names(days, school)
         .groupBy("user_id", "track")
-        .agg(
-            F.max(F.when(day <= then.last_day, F.col("lesson_no"))).alias("lesson_before"),
-            F.max(F.when(day >= now.first_day, F.col("lesson_no"))).alias("lesson_now"),
-        )
+        .agg(*(F.max(name).alias(name) for name in ("lesson_before", "lesson_now")))
     )
     before, after = F.col("lesson_before"), F.col("lesson_now")
     change = F.when(before.isNull(), "new").when(after.isNull(), "gone").when(after > before, "advanced")

@@ -7,8 +7,11 @@ import pytest
 
 from rollcall import School
 from rollcall.operators.events import slice_activity
+from rollcall.plans.branches import mentor_coverage
+from rollcall.plans.curriculum import track_sequels
 from rollcall.plans.delivery import delivery_manifest, report_coverage
 from rollcall.plans.delivery.manifest import MessageTemplates
+from rollcall.plans.quality import weekly_active_people
 from rollcall.plans.reports import (
     activity_fact,
     activity_trend,
@@ -16,9 +19,11 @@ from rollcall.plans.reports import (
     member_progress,
     member_progress_sunday,
     pivot_summary,
+    progress_changes,
     report_backfill,
 )
 from tests.comparing import rows_of
+from tests.schools import TINY_SCHOOL, at, write_school
 
 TOTAL = "Total participants+staff"
 
@@ -139,3 +144,57 @@ def test_repeating_and_reordering_events_changes_nothing(spark, tiny, tiny_setti
     activity = school.table("activity")
     shuffled = school.with_table("activity", activity.union(activity).repartition(5, "lesson_id")).source
     assert rows_of(activity_fact(spark, shuffled, tiny_settings)) == rows_of(activity_fact(spark, tiny, tiny_settings))
+
+
+def test_progress_that_was_logged_after_last_weeks_run_is_news(spark, tiny_settings, tmp_path):
+    activity = [
+        (1, 1, at("2020-08-03"), 102, at("2020-08-03")),
+        (1, 1, at("2020-08-10"), 105, at("2020-08-13")),  # opened before last week's run, logged a second after it
+        (2, 1, at("2020-08-10"), 104, at("2020-08-12 23:59:59")),  # logged just in time, so no news
+        (4, 1, at("2020-08-05"), 101, None),
+        (4, 2, at("2020-08-05"), 103, at("2020-08-15")),  # takes the day from the row above
+        (5, 1, at("2020-07-23"), 109, None),  # has slipped out of the period
+        (5, 1, at("2020-08-18"), 102, None),
+    ]
+    changes = progress_changes(spark, write_school(tmp_path, TINY_SCHOOL | {"activity": activity}), tiny_settings)
+    assert rows_of(changes) == [
+        (10, 1, "Python", 2, 5, "advanced"),
+        (11, 4, "Python", 1, None, "gone"),
+        (11, 4, "Web", None, 3, "new"),
+        (12, 5, "Python", 9, 2, "lower"),
+    ]
+
+
+@pytest.mark.parametrize(("last_seen", "helpers"), [("2020-08-09", 1), ("2020-08-08", 0)])
+def test_a_mentor_who_finished_before_the_period_helps_if_seen_lately(spark, tiny_settings, tmp_path, last_seen, helpers):
+    activity = [
+        (2, 1, at("2020-02-01"), 108),  # the mentor, long ago
+        (2, 2, at(last_seen), 101),
+        (1, 1, at("2020-02-01"), 109),  # a participant's lessons before the period don't count
+        (1, 1, at("2020-08-17"), 103),
+        (3, 1, at("2020-08-17"), 109),
+    ]
+    coverage = mentor_coverage(spark, write_school(tmp_path, TINY_SCHOOL | {"activity": activity}), tiny_settings)
+    assert rows_of(coverage) == [(10, "Python", 3, 1, helpers), (10, "Python", 9, 1, 0)]
+
+
+def test_sequels_follow_each_learners_order_of_beginnings(spark, tiny_settings, tmp_path):
+    visits = [(1, 1, "01"), (1, 2, "03"), (1, 1, "04"), (2, 1, "01"), (2, 2, "06"), (2, 5, "07"), (3, 1, "02"), (4, 1, "02")]
+    activity = [(user_id, track_id, at(f"2020-08-{day}"), 101) for user_id, track_id, day in visits]
+    sequels = track_sequels(spark, write_school(tmp_path, TINY_SCHOOL | {"activity": activity}), tiny_settings)
+    assert rows_of(sequels) == [(1, 2, 2, 1, 3.5, 0.5), (2, 5, 1, 0, 1.0, 0.5)]
+
+
+def test_accounts_linked_through_an_idle_one_are_one_person(spark, tiny_settings, tmp_path):
+    members = [
+        (1, "ada", "katz", "a@example.org", None, 10),
+        (2, "A.", "Katz", " A@example.org", None, 10),  # idle, but shares an address with 1 and a name with 3
+        (3, "a.", "katz ", None, None, 10),
+        (4, "bea", "levi", "b@example.org", None, 10),
+    ]
+    activity = [(user_id, 1, at(f"2020-08-{day}"), 101) for user_id, day in [(1, "03"), (3, "04"), (4, "04"), (3, "10")]]
+    school = write_school(tmp_path, TINY_SCHOOL | {"members": members, "activity": activity})
+    assert rows_of(weekly_active_people(spark, school, tiny_settings)) == [
+        (10, date(2020, 8, 2), 3, 1, 2),
+        (10, date(2020, 8, 9), 1, 0, 1),
+    ]
