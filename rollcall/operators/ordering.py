@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.functions.dates import HOUR_SECONDS
-from rollcall.operators.skew import is_hot
-from rollcall.storage.scratch import materialize
+from rollcall.functions.dates import DAY_SECONDS
+from rollcall.storage.scratch import cached, materialize
 
 
 def number_rows(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
@@ -15,13 +14,15 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[str], name: str) ->
 
     The rows are range-partitioned, so a large group spreads over many slices. A row's number is
     its place in its slice plus the group's rows in earlier slices. The slices are stored first,
-    because their bounds come from a sample and both uses must see the same ones.
+    because their bounds come from a sample and both uses must see the same ones. The rows are cached
+    meanwhile, or taking that sample would compute them a second time.
     """
-    placed = materialize(
-        rows.repartitionByRange(group, *order)
-        .sortWithinPartitions(group, *order)
-        .withColumns({"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
-    )
+    with cached(rows):
+        placed = materialize(
+            rows.repartitionByRange(group, *order)
+            .sortWithinPartitions(group, *order)
+            .withColumns({"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+        )
     rows_before = F.sum("size").over(Window.partitionBy(group).orderBy("slice")) - F.col("size")
     shifts = materialize(
         placed.groupBy(group, "slice")
@@ -34,20 +35,16 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[str], name: str) ->
 def consecutive_changes(events: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Every change of ``value`` between neighbouring events, as ``user_id, *keys, previous, current``.
 
-    The events of a user and ``keys`` are ordered by time, then by the non-null ``value``. Ordinary
-    users are sorted whole. Busy accounts are sorted an hour at a time, and the hours are then linked.
+    The events of a user and ``keys`` are ordered by time, then by the non-null ``value``. They are read once
+    and sorted a day at a time, so that a busy account spreads over many tasks; the days are then linked.
     """
-    hot = is_hot(events, "user_id")
     path = ["user_id", *keys]
-    steps = events.select(*path, "event_epoch", F.col(value).alias("current"))
-    hour = F.floor(F.col("event_epoch") / HOUR_SECONDS)
-    # Both uses of the hours read this one shuffle.
-    hours = steps.where(hot).distinct().withColumn("hour", hour).repartition(*path, "hour")
-    pairs = (
-        _pair_neighbours(steps.where(~hot), path)
-        .unionByName(_pair_neighbours(hours, [*path, "hour"]).drop("hour"))
-        .unionByName(_link_hours(hours, path))
-    )
+    steps = events.select(*path, "event_epoch", F.col(value).alias("current")).distinct()
+    # Both uses of the days read this one shuffle.
+    days = steps.withColumn("day", F.floor(F.col("event_epoch") / DAY_SECONDS)).repartition(*path, "day")
+    in_day = Window.partitionBy(*path, "day").orderBy("event_epoch", "current")
+    within_days = days.select(*path, F.lag("current").over(in_day).alias("previous"), "current")
+    pairs = within_days.unionByName(_link_days(days, path))
     return pairs.where(F.col("previous") != F.col("current"))
 
 
@@ -60,14 +57,9 @@ def count_moves(events: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     )
 
 
-def _pair_neighbours(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
-    in_time = Window.partitionBy(*keys).orderBy("event_epoch", "current")
-    return steps.select(*keys, F.lag("current").over(in_time).alias("previous"), "current")
-
-
-def _link_hours(hours: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pair the first step of each hour with the last step of the hour with steps before it."""
+def _link_days(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pair the first step of each day with the last step of the day with steps before it."""
     step = F.struct("event_epoch", "current")
-    ends = hours.groupBy(*keys, "hour").agg(F.min(step).alias("opening"), F.max(step).alias("closing"))
-    previous = F.lag("closing.current").over(Window.partitionBy(*keys).orderBy("hour"))
+    ends = days.groupBy(*keys, "day").agg(F.min(step).alias("opening"), F.max(step).alias("closing"))
+    previous = F.lag("closing.current").over(Window.partitionBy(*keys).orderBy("day"))
     return ends.select(*keys, previous.alias("previous"), "opening.current")

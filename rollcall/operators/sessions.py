@@ -13,7 +13,7 @@ def time_slot(seconds: int) -> Column:
     return F.floor(F.col("event_epoch") / seconds).alias("slot")
 
 
-def slot_spans(events: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
+def slot_spans(events: DataFrame, keys: Sequence[str], seconds: int, *more_aggregates: Column) -> DataFrame:
     """Shrink the events of each slot to one span: ``start_epoch``, ``end_epoch`` and ``records``.
 
     No pause inside a slot is longer than the slot, so nothing about sessions of that gap is lost,
@@ -23,6 +23,7 @@ def slot_spans(events: DataFrame, keys: Sequence[str], seconds: int) -> DataFram
         F.min("event_epoch").alias("start_epoch"),
         F.max("event_epoch").alias("end_epoch"),
         F.count("*").alias("records"),
+        *more_aggregates,
     )
 
 

@@ -1,7 +1,7 @@
 """Find the few keys that hold a large share of a table, and keep each from landing in one task.
 
 Most jobs need none of this, because they aggregate before they shuffle. It is for those that must
-see every event of a user next to its neighbour or to the member's row. Which keys are found decides
+see every event of a user next to the member's row. Which keys are found decides
 only how the work is spread: every row is processed, and the result is the same, either way.
 """
 
@@ -32,11 +32,6 @@ def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
     return {value: math.ceil(count / piece_size) for value, count in counts.items() if count > least_hot}
 
 
-def is_hot(rows: DataFrame, key: str) -> Column:
-    """A test for the :func:`hot_keys` of ``rows``. Never null."""
-    return F.col(key).isNotNull() & F.col(key).isin(list(hot_keys(rows, key)))
-
-
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner or left join that spreads the rows of hot and null keys over many tasks.
 

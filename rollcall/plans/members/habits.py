@@ -1,21 +1,16 @@
 """Each user's runs of active weeks and their study sessions."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators.attendance import active_weeks
 from rollcall.operators.events import EVENT_IDENTITY, usable_events
-from rollcall.operators.sessions import SESSION_GAP_SECONDS, number_sessions, opens_session, slot_spans, time_slot
-from rollcall.operators.skew import is_hot
+from rollcall.operators.sessions import SESSION_GAP_SECONDS, number_sessions, opens_session, slot_spans
 from rollcall.periods import WEEK
 from rollcall.settings import DEFAULT_SETTINGS, Settings
 from rollcall.sources.connectors import SourceLike
 from rollcall.sources.school import School
 
-_SESSION = ["user_id", "session_no"]
-
 
 def attendance_streaks(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Each user's runs of consecutive active weeks, their longest pause and their current run.
@@ -51,46 +46,31 @@ def study_sessions(
 ) -> DataFrame:
     """Each user's sessions, which a pause of more than ``gap`` seconds ends, with their length and breadth.
 
-    An ordinary user's events are gathered and sorted, in one shuffle. Those of a busy account are never
-    gathered: its sessions are found on one row per time slot, and its events look theirs up by slot.
+    The log is read once and shrinks to a row per user and time slot. Only those rows are gathered by user, so
+    the calendar and the catalogue bound what a task holds of even the busiest account.
     """
-    events = usable_events(School(spark, source), settings).select(*EVENT_IDENTITY)
-    hot = is_hot(events, "user_id")
-    return _sessions_by_sorting(events.where(~hot), gap).unionByName(_sessions_by_slot(events.where(hot), gap))
-
-
-def _sessions_by_sorting(events: DataFrame, gap: int) -> DataFrame:
-    """In sorted order a repeat equals its neighbour, and a session's first event can speak for all of it."""
-    in_order = Window.partitionBy("user_id").orderBy("event_epoch", "lesson_id", "track_id")
-    same_page, same_track = (F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in ("lesson_id", "track_id"))
-    pause, opens = F.col("event_epoch") - F.lag("event_epoch").over(in_order), opens_session(gap)
-    measures = _session_measures(lambda aggregate: aggregate.over(Window.partitionBy(*_SESSION)))
+    epoch, page = F.col("event_epoch"), F.col("lesson_id")
+    events = usable_events(School(spark, source), settings).select(*EVENT_IDENTITY).distinct()
+    slots = slot_spans(
+        events,
+        ["user_id"],
+        gap,
+        F.collect_set("track_id").alias("track"),
+        F.collect_set(page).alias("page"),
+        F.min(F.struct(epoch, page.isNull(), page)).alias("opening"),
+        F.max(F.struct(epoch, page)).alias("closing"),
+    )
+    breadths = {name: F.size(F.array_distinct(F.flatten(F.collect_set(name)))) for name in ("track", "page")}
     return (
-        events.withColumns({"pause": pause, "same_place": same_page & same_track})
-        .where(~(F.col("pause").eqNullSafe(0) & F.col("same_place")))
-        .withColumn("session_no", F.sum(opens.cast("int")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .select(*_SESSION, *measures, "pause")
-        .where(opens)
-        .withColumnRenamed("pause", "pause_seconds")
+        number_sessions(slots, ["user_id"], gap)
+        .groupBy("user_id", "session_no")
+        .agg(
+            F.min("start_epoch").alias("start_epoch"),
+            F.max("end_epoch").alias("end_epoch"),
+            F.sum("records").alias("events"),
+            *(breadth.cast("bigint").alias(f"{name}_count") for name, breadth in breadths.items()),
+            F.min("opening")["lesson_id"].alias("first_lesson_id"),
+            F.max("closing")["lesson_id"].alias("last_lesson_id"),
+            F.max(F.when(opens_session(gap), F.col("pause"))).alias("pause_seconds"),
+        )
     )
-
-
-def _sessions_by_slot(events: DataFrame, gap: int) -> DataFrame:
-    events = events.distinct().select("*", time_slot(gap)).repartition("user_id", "slot")
-    slots = number_sessions(slot_spans(events, ["user_id"], gap), ["user_id"], gap)
-    pause_before = F.max(F.when(opens_session(gap), F.col("pause"))).alias("pause_seconds")
-    return events.join(slots, ["user_id", "slot"]).groupBy(*_SESSION).agg(*_session_measures(), pause_before)
-
-
-def _session_measures(over: Callable[[Column], Column] = lambda aggregate: aggregate) -> list[Column]:
-    """Aggregates of a session's distinct events. The two sets hold ids, so the catalogue bounds their size."""
-    epoch, page = F.col("event_epoch"), F.col("lesson_id")
-    return [
-        over(F.min(epoch)).alias("start_epoch"),
-        over(F.max(epoch)).alias("end_epoch"),
-        over(F.count("*")).alias("events"),
-        F.size(over(F.collect_set("track_id"))).cast("bigint").alias("track_count"),
-        F.size(over(F.collect_set(page))).cast("bigint").alias("page_count"),
-        over(F.min(F.struct(epoch, page.isNull(), page)))["lesson_id"].alias("first_lesson_id"),
-        over(F.max(F.struct(epoch, page)))["lesson_id"].alias("last_lesson_id"),
-    ]

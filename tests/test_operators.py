@@ -13,7 +13,7 @@ from rollcall.operators.attendance import distinct_per_user
 from rollcall.operators.graphs import connected_components
 from rollcall.operators.ordering import consecutive_changes, number_rows
 from rollcall.operators.quantiles import percentile_rank, upper_median_rank, values_at_ranks
-from rollcall.operators.skew import is_hot, salted_join
+from rollcall.operators.skew import hot_keys, salted_join
 from tests.comparing import rows_of
 from tests.schools import INT_MAX
 
@@ -77,7 +77,7 @@ def lopsided(spark):
 
 
 def test_only_the_busy_key_is_hot(lopsided):
-    assert rows_of(lopsided.where(is_hot(lopsided, "user_id")).select("user_id").distinct()) == [(0,)]
+    assert list(hot_keys(lopsided, "user_id")) == [0]
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

@@ -55,6 +55,31 @@ def test_the_log_is_read_once_and_stays_distributed_in_the_jvm(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|MapInArrow", plan)
 
 
+@pytest.mark.parametrize(
+    "name", ["study_sessions", "lesson_transitions", "lesson_centrality", "approx_return_gap_quantiles"]
+)
+def test_jobs_on_neighbouring_events_pass_over_the_log_once(spark, small, name):
+    school, rows_read = School(spark, small), spark.sparkContext.accumulator(0)
+    log = school.table("activity")
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    JOBS[name](spark, school.with_table("activity", log.mapInArrow(count_rows, log.schema)).source).collect()
+    assert rows_read.value == log.count()
+
+
+@pytest.mark.parametrize("name", ["study_sessions", "lesson_transitions", "approx_return_gap_quantiles"])
+def test_single_events_are_never_gathered_by_user_alone(plan_of, name):
+    """From the scan upwards, time is in the key of every shuffle until the events have been reduced to its slots."""
+    for branch in plan_of(name).split("activity.parquet")[:-1]:
+        *_, by_slot, by_event = re.findall(r"Exchange hashpartitioning\((.*?)\)", branch)
+        assert "event_epoch" in by_event
+        assert re.search("day|slot|_groupingexpression", by_slot)
+
+
 def test_the_period_and_the_columns_reach_the_scan(plan_of):
     (scan,) = log_scans(plan_of("branch_summary"))
     assert f"GreaterThanOrEqual(event_epoch,{DEFAULT_SETTINGS.period.start_epoch})" in scan
