@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from rollcall.settings import Settings
 from rollcall.sources.school import School
 
+MAX_PAIRED_TRACKS = 10_000
+
 
 def is_offered_track(settings: Settings) -> Column:
     """Whether a track has a category and a type, and no excluded code. Never null."""
@@ -76,3 +78,13 @@ def join_track_names(rows: DataFrame, school: School) -> DataFrame:
 
 def _known_and_not_in(column: str, codes: Sequence[int]) -> Column:
     return F.col(column).isNotNull() & ~F.col(column).isin(*codes)
+
+
+def gather_tracks(tracks: DataFrame, entry: Column) -> Column:
+    """An array with an ``entry`` for each row, one per track, for pairing the catalogue with itself.
+
+    The array goes to every task, so the rows are counted first.
+    """
+    if tracks.count() > MAX_PAIRED_TRACKS:
+        raise ValueError(f"Over {MAX_PAIRED_TRACKS} tracks are too many to pair each with every other")
+    return tracks.agg(F.collect_list(entry)).scalar()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import week_index
 from rollcall.operators.attendance import member_weeks
+from rollcall.operators.catalogue import gather_tracks
 from rollcall.operators.events import usable_events
 from rollcall.operators.series import WHOLE_PERIOD, stack_levels
 from rollcall.periods import Period
@@ -60,7 +61,7 @@ def approx_track_overlap(spark: SparkSession, source: SourceLike, settings: Sett
         .groupBy("track_id")
         .agg(F.theta_sketch_agg("user_id", SKETCH_BITS).alias("sketch"))
     )
-    track_ids = audiences.agg(F.collect_list("track_id")).scalar()
+    track_ids = gather_tracks(audiences, F.col("track_id"))
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (

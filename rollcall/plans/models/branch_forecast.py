@@ -14,9 +14,10 @@ from rollcall.storage.scratch import materialize
 
 LEVEL_WEEKS = 4
 TRAINING_WEEKS = 12
+BACKTESTS = 12
 
-# Growth comes in intake waves and then levels off, so only this power of past growth is carried forward.
-GROWTH_DAMPING = 0.5
+# The powers of past growth that a forecast may carry forward, from none to all of it. Backtests choose one.
+DAMPINGS = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 
 def weekly_active_forecast(
@@ -27,9 +28,10 @@ def weekly_active_forecast(
     A forecast is the branch's level, the median of its last four weeks, times the damped growth for that
     many weeks ahead. Growth is learned from all branches together, since a small branch is mostly noise:
     it is the factor that would have given the least absolute error in the last twelve known weeks.
+    The damping is the one with the least error in the latest ``BACKTESTS`` such forecasts whose weeks are all known.
     """
     cutoff = settings.current_week - WEEK * horizon
-    known_weeks = max(settings.weeks, TRAINING_WEEKS + horizon + LEVEL_WEEKS)
+    known_weeks = max(settings.weeks, BACKTESTS + TRAINING_WEEKS + 2 * horizon + LEVEL_WEEKS)
     span = Period(cutoff - WEEK * known_weeks, settings.current_week - DAY, settings.time_zone)
     branch, week = Window.partitionBy("branch_id"), F.col("week_idx")
     counts = (
@@ -49,20 +51,22 @@ def weekly_active_forecast(
     )
     cases = materialize(origins.select("*", F.posexplode("outcomes").alias("ahead", "actual_users")).drop("outcomes"))
 
-    level = F.col("level")
+    level, origin = F.col("level"), F.col("origin")
+    backtests = [known_weeks - horizon - back for back in range(BACKTESTS)]
     growth = (
-        cases.where((week + F.col("ahead")).between(known_weeks - TRAINING_WEEKS, known_weeks - 1) & (level > 0))
-        .groupBy("ahead")
+        cases.withColumn("origin", F.explode(F.lit([*backtests, known_weeks])))
+        .where((week + F.col("ahead")).between(origin - TRAINING_WEEKS, origin - 1) & (level > 0))
+        .groupBy(origin.alias("week_idx"), "ahead")
         .agg(F.percentile(F.round(F.col("actual_users") / level, 3), 0.5, F.ceil(level)).alias("growth"))
     )
-    return (
-        cases.where(week == known_weeks)
-        .join(growth, "ahead", "left")
-        .select(
-            "branch_id",
-            F.date_add(F.lit(cutoff), F.col("ahead") * 7).alias("week_start"),
-            "actual_users",
-            "baseline",
-            (level * F.pow(F.coalesce("growth", F.lit(1.0)), GROWTH_DAMPING)).alias("forecast"),
-        )
+    cases = cases.join(materialize(growth), ["week_idx", "ahead"], "left")
+    forecasts = [level * F.pow(F.coalesce("growth", F.lit(1.0)), damping) for damping in DAMPINGS]
+    misses = (F.round(F.zeroifnull(F.sum(F.abs(forecast - F.col("actual_users")))), 3) for forecast in forecasts)
+    errors = list(cases.where(week.isin(backtests)).agg(*misses).first())
+    return cases.where(week == known_weeks).select(
+        "branch_id",
+        F.date_add(F.lit(cutoff), F.col("ahead") * 7).alias("week_start"),
+        "actual_users",
+        "baseline",
+        forecasts[errors.index(min(errors))].alias("forecast"),
     )

@@ -1,11 +1,12 @@
 """Tracks that a learner might take next."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollcall.operators.catalogue import join_tracks
+from rollcall.operators.catalogue import gather_tracks, join_tracks
 from rollcall.operators.events import usable_events
 from rollcall.periods import WEEK, midnight_epoch
 from rollcall.settings import DEFAULT_SETTINGS, Settings
@@ -13,8 +14,11 @@ from rollcall.sources.connectors import SourceLike
 from rollcall.sources.school import School
 from rollcall.storage.scratch import materialize
 
-# Plain popularity weighs as much as this many observed moves, so it decides for rarely taken tracks.
-PRIOR_MOVES = 20
+# Plain popularity weighs as much as so many observed moves, and decides for rarely taken tracks. A backtest chooses.
+PRIOR_MOVES = (1, 10, 100, 1_000, 10_000)
+
+# How long after a cutoff it shows whether a recommendation was taken.
+_TRIAL = 10 * WEEK
 
 
 def track_recommendations(
@@ -28,38 +32,48 @@ def track_recommendations(
 
     ``score`` is the mean affinity of the learner's tracks to the candidate. It is worked out once per
     distinct set of tracks, not once per learner. By default the cutoff is ten weeks before the current one.
+    The weight of popularity is the one that, ten weeks before the cutoff, would have served most learners by it.
     """
-    school, cutoff = School(spark, source), cutoff or settings.current_week - 10 * WEEK
+    school, cutoff = School(spark, source), cutoff or settings.current_week - _TRIAL
     starts = materialize(
         join_tracks(usable_events(school, settings), school, settings)
         .groupBy("user_id", "track_id")
         .agg(F.min("event_epoch").alias("started"))
     )
-    known = F.col("started") < midnight_epoch(cutoff, settings.time_zone)
+    earlier, border = (midnight_epoch(day, settings.time_zone) for day in (cutoff - _TRIAL, cutoff))
+    backtest = _recommend(starts.where(F.col("started") < border), earlier, PRIOR_MOVES, places)
+    served = dict(backtest.where("taken").groupBy("prior").agg(F.count_distinct("user_id")).collect())
+    best = max(PRIOR_MOVES, key=lambda prior: served.get(prior, 0))
+    return _recommend(starts, border, [best], places).drop("prior")
+
+
+def _recommend(starts: DataFrame, border: int, priors: Sequence[int], places: int) -> DataFrame:
+    """For each ``prior``, the recommendations that follow from the tracks ``started`` before the second ``border``."""
+    known = F.col("started") < border
     learners = starts.groupBy("user_id").agg(
         F.sort_array(F.collect_list(F.when(known, F.col("track_id")))).alias("history"),
         F.collect_list(F.when(~known, F.col("track_id"))).alias("later"),
     )
-    best_first = Window.partitionBy("history").orderBy(F.desc("score"), "candidate")
+    best_first = Window.partitionBy("history", "prior").orderBy(F.desc("score"), "candidate")
     picks = materialize(
         learners.select("history")
         .distinct()
         .withColumn("track_id", F.explode("history"))
-        .join(materialize(track_affinities(starts.where(known))), "track_id")
+        .join(materialize(track_affinities(starts.where(known), priors)), "track_id")
         .where(~F.array_contains("history", F.col("candidate")))
-        .groupBy("history", "candidate")
+        .groupBy("history", "prior", "candidate")
         .agg(F.round(F.avg("affinity"), 12).alias("score"))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= places)
     )
     taken = F.array_contains("later", F.col("candidate"))
     return learners.join(picks, "history").select(
-        "user_id", "place", F.col("candidate").alias("track_id"), "score", taken.alias("taken")
+        "prior", "user_id", "place", F.col("candidate").alias("track_id"), "score", taken.alias("taken")
     )
 
 
-def track_affinities(starts: DataFrame) -> DataFrame:
-    """For each ``track_id`` and ``candidate``: the chance that a track begun just before or after it is the candidate.
+def track_affinities(starts: DataFrame, priors: Sequence[int]) -> DataFrame:
+    """Per ``prior``, ``track_id`` and ``candidate``: the chance that a track begun next to that one is the candidate.
 
     Only neighbours in a learner's order of tracks are paired, so the work is linear in the learners.
     """
@@ -72,13 +86,14 @@ def track_affinities(starts: DataFrame) -> DataFrame:
         .count()
     )
     tracks = starts.groupBy("track_id").agg(F.count("*").alias("learners"))
-    catalogue = tracks.agg(F.collect_list(F.struct(F.col("track_id").alias("candidate"), "learners"))).scalar()
-    track = Window.partitionBy("track_id")
-    weight = F.zeroifnull("count") + PRIOR_MOVES * F.col("learners") / F.sum("learners").over(track)
-    total_weight = F.zeroifnull(F.sum("count").over(track)) + PRIOR_MOVES
+    catalogue = gather_tracks(tracks, F.struct(F.col("track_id").alias("candidate"), "learners"))
+    track, prior = Window.partitionBy("track_id", "prior"), F.col("prior")
+    weight = F.zeroifnull("count") + prior * F.col("learners") / F.sum("learners").over(track)
+    total_weight = F.zeroifnull(F.sum("count").over(track)) + prior
     return (
         tracks.select("track_id", catalogue.alias("catalogue"))
         .select("track_id", F.inline("catalogue"))
         .join(moves, ["track_id", "candidate"], "left")
-        .select("track_id", "candidate", (weight / total_weight).alias("affinity"))
+        .withColumn("prior", F.explode(F.lit(list(priors))))
+        .select(prior, "track_id", "candidate", (weight / total_weight).alias("affinity"))
     )
