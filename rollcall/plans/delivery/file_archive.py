@@ -84,7 +84,7 @@ class FileArchive:
 def archive_file_lookup(
     spark: SparkSession, source: SourceLike, settings: Settings = DEFAULT_SETTINGS, folder: str | None = None
 ) -> DataFrame:
-    """Run last week's and this week's report, then find every file of theirs by its dated name and count its records."""
+    """Run last week's and this week's report, then find each of their files by its dated name and count its records."""
     folders = ReportFolders.under(folder or scratch_folder(spark, "weekly-runs"))
     dated = (settings.on(settings.run_date - WEEK), settings)
     earlier, later = concurrently(spark, [partial(run_weekly_report, spark, source, rules, folders) for rules in dated])

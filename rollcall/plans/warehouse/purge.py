@@ -62,10 +62,8 @@ def purge_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _user_months(spark: SparkSession, snapshot: ParquetSource) -> DataFrame:
-    histories = (
-        snapshot.scan_table(spark, name).select(F.lit(name), F.trunc(utc_date_if_valid(F.col(time)), "month"), "user_id")
-        for name, time in HISTORIES.items()
-    )
+    months = {name: F.trunc(utc_date_if_valid(F.col(time)), "month") for name, time in HISTORIES.items()}
+    histories = (snapshot.scan_table(spark, name).select(F.lit(name), months[name], "user_id") for name in HISTORIES)
     return reduce(DataFrame.union, histories).toDF(*_MONTH, "user_id").groupBy(*_MONTH, "user_id").count()
 
 

@@ -120,7 +120,7 @@ class GrowingTable:
     def _partitions_in(self, folder: str) -> list[str]:
         paths = [""]
         for name in self.partition_by:
-            paths = [f"{path}/{name}={value}" for path in paths for value in list_values(self.spark, folder + path, name)]
+            paths = [f"{path}/{name}={key}" for path in paths for key in list_values(self.spark, folder + path, name)]
         return paths
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:

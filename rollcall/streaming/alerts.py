@@ -54,4 +54,5 @@ class InactivityAlerts(StreamJob):
 
     def result(self, today: date | None = None) -> DataFrame:
         """The alerts that have fallen due by ``today``, by default the run date."""
-        return self.tables["alerts"].read().drop("bucket").where(F.col("alert_date") <= (today or self.settings.run_date))
+        alerts = self.tables["alerts"].read().drop("bucket")
+        return alerts.where(F.col("alert_date") <= (today or self.settings.run_date))

@@ -52,10 +52,10 @@ class ActivityIngest(StreamJob):
         return _with_event_date(live.table("activity")).withColumn("outcome", outcome)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        events = self.tables["events"]
+        events, volume = self.tables["events"], batch_id // _BATCHES_PER_VOLUME
         with cached(batch) as rows:
             valid = rows.where(F.col("outcome") == STORED).withColumn("week_start", week_start(F.col("event_date")))
-            invalid = rows.where(F.col("outcome") != STORED).withColumn("volume", F.lit(batch_id // _BATCHES_PER_VOLUME))
+            invalid = rows.where(F.col("outcome") != STORED).withColumn("volume", F.lit(volume))
             events.add(events.unseen(self.with_bucket(valid).select(*events.columns).distinct()), batch_id)
             self.tables["quarantine"].add(invalid, batch_id)
 

@@ -85,7 +85,7 @@ def one_member(tmp_path):
     return write_school(tmp_path / "source", TINY_SCHOOL | {"members": TINY_SCHOOL["members"][:1]})
 
 
-def test_a_rerun_replaces_the_dates_files_and_messages_once_it_is_done(spark, tiny, one_member, tiny_settings, tmp_path):
+def test_a_finished_rerun_replaces_the_dates_files_and_messages(spark, tiny, one_member, tiny_settings, tmp_path):
     folders = ReportFolders.under(str(tmp_path))
     run_weekly_report(spark, tiny, tiny_settings, folders)
     run_weekly_report(spark, one_member, tiny_settings, folders, draw_charts=True, stop_after=0)
@@ -316,7 +316,7 @@ def test_smtp_signs_in_only_over_tls_and_escapes_dots(connection, monkeypatch, t
     monkeypatch.setenv("SMTP_SECRET", "not-a-secret")
     message = message_with(tmp_path, b"a,b")
     SmtpTransport("smtp.example.org", user="reports@example.org", oauth=oauth).send(message)
-    assert [name for name, _, _ in connection.method_calls[:6]] == ["starttls", "ehlo", sign_in, "mail", "rcpt", "docmd"]
+    assert [call[0] for call in connection.method_calls[:6]] == ["starttls", "ehlo", sign_in, "mail", "rcpt", "docmd"]
     connection.mail.assert_called_with("reports@example.org", [])
     sent = b"".join(call.args[0] for call in connection.send.call_args_list)
     assert b"\r\n.\r\n" not in sent

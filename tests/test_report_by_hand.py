@@ -166,7 +166,7 @@ def test_progress_that_was_logged_after_last_weeks_run_is_news(spark, tiny_setti
 
 
 @pytest.mark.parametrize(("last_seen", "helpers"), [("2020-08-09", 1), ("2020-08-08", 0)])
-def test_a_mentor_who_finished_before_the_period_helps_if_seen_lately(spark, tiny_settings, tmp_path, last_seen, helpers):
+def test_a_mentor_who_finished_long_ago_helps_if_seen_lately(spark, tiny_settings, tmp_path, last_seen, helpers):
     activity = [
         (2, 1, at("2020-02-01"), 108),  # the mentor, long ago
         (2, 2, at(last_seen), 101),
@@ -179,8 +179,8 @@ def test_a_mentor_who_finished_before_the_period_helps_if_seen_lately(spark, tin
 
 
 def test_sequels_follow_each_learners_order_of_beginnings(spark, tiny_settings, tmp_path):
-    visits = [(1, 1, "01"), (1, 2, "03"), (1, 1, "04"), (2, 1, "01"), (2, 2, "06"), (2, 5, "07"), (3, 1, "02"), (4, 1, "02")]
-    activity = [(user_id, track_id, at(f"2020-08-{day}"), 101) for user_id, track_id, day in visits]
+    visits = [(1, 1, 1), (1, 2, 3), (1, 1, 4), (2, 1, 1), (2, 2, 6), (2, 5, 7), (3, 1, 2), (4, 1, 2)]
+    activity = [(user_id, track_id, at(f"2020-08-{day:02}"), 101) for user_id, track_id, day in visits]
     sequels = track_sequels(spark, write_school(tmp_path, TINY_SCHOOL | {"activity": activity}), tiny_settings)
     assert rows_of(sequels) == [(1, 2, 2, 1, 3.5, 0.5), (2, 5, 1, 0, 1.0, 0.5)]
 
@@ -192,7 +192,7 @@ def test_accounts_linked_through_an_idle_one_are_one_person(spark, tiny_settings
         (3, "a.", "katz ", None, None, 10),
         (4, "bea", "levi", "b@example.org", None, 10),
     ]
-    activity = [(user_id, 1, at(f"2020-08-{day}"), 101) for user_id, day in [(1, "03"), (3, "04"), (4, "04"), (3, "10")]]
+    activity = [(user_id, 1, at(f"2020-08-{day:02}"), 101) for user_id, day in [(1, 3), (3, 4), (4, 4), (3, 10)]]
     school = write_school(tmp_path, TINY_SCHOOL | {"members": members, "activity": activity})
     assert rows_of(weekly_active_people(spark, school, tiny_settings)) == [
         (10, date(2020, 8, 2), 3, 1, 2),
