@@ -13,6 +13,7 @@ BLOCKS = CONTAINERS | frozenset(
     "address blockquote br caption center dd details dialog dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup "
     "hr legend li menu ol option p pre summary table tbody td tfoot th thead tr ul".split()
 )
+_BOXES = frozenset("article body div form main td".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 
@@ -28,7 +29,6 @@ _FURNITURE_WORDS = frozenset(
     "toolbar topbar widget".split()
 )
 _STORY_WORDS = frozenset("article entry post story".split())
-_CONTENT_WORDS = frozenset("content main".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -49,28 +49,32 @@ class Landmark(IntEnum):
     """How plainly an element says that it holds the main text."""
 
     NONE = 0
-    CONTENT_CLASS = 1
-    STORY_CLASS = 2
-    MAIN = 3
-    ARTICLE = 4
+    STORY_CLASS = 1
+    MAIN = 2
+    ARTICLE = 3
 
 
 @dataclass(eq=False)
-class Furniture:
-    """An element that calls itself a menu, advert, comment or the like, and the range of tokens that it spans."""
+class Extent:
+    """The range of tokens that an element spans. One that is never closed has no end."""
 
     start: int
     end: int | None = None
 
 
 class Scope(NamedTuple):
-    """An open element, and what holds inside it."""
+    """An open element, and what holds inside it.
+
+    ``furniture`` is the nearest element that calls itself a menu, advert, comment or the like, and ``box`` the
+    nearest one of a kind that pages are laid out with.
+    """
 
     element: str = ""
     block: str = "body"
     in_link: bool = False
     landmark: Landmark = Landmark.NONE
-    furniture: Furniture | None = None
+    furniture: Extent | None = None
+    box: Extent = Extent(0)
 
 
 class Token(NamedTuple):
@@ -120,12 +124,14 @@ class _OpenElements:
         if name in BLOCKS and self.scope.block == "p" or name == self.scope.block and name in _ENDED_BY_SIBLING:
             self._leave(self.scope.block)
         landmark, is_furniture = _role_of(name, attributes)
+        extent = Extent(len(self.tokens))
         scope = Scope(
             name,
             name if name in BLOCKS else self.scope.block,
             name == "a" or self.scope.in_link,
             max(landmark, self.scope.landmark),
-            Furniture(len(self.tokens)) if is_furniture else self.scope.furniture,
+            extent if is_furniture else self.scope.furniture,
+            extent if name in _BOXES else self.scope.box,
         )
         if name not in _VOID and (name in BLOCKS or not attributes.endswith("/")):
             self._outer.append(self.scope)
@@ -144,6 +150,8 @@ class _OpenElements:
             self._open[left.element] -= 1
             if left.furniture is not self.scope.furniture:
                 left.furniture.end = len(self.tokens)
+            if left.box is not self.scope.box:
+                left.box.end = len(self.tokens)
 
 
 def _role_of(name: str, attributes: str) -> tuple[Landmark, bool]:
@@ -163,6 +171,4 @@ def _role_of(name: str, attributes: str) -> tuple[Landmark, bool]:
         return Landmark.ARTICLE, False
     if "main" in (name, role):
         return Landmark.MAIN, False
-    if words & _STORY_WORDS:
-        return Landmark.STORY_CLASS, False
-    return Landmark.CONTENT_CLASS if words & _CONTENT_WORDS else Landmark.NONE, False
+    return Landmark.STORY_CLASS if words & _STORY_WORDS else Landmark.NONE, False

@@ -17,17 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.batches import map_values, use_all_cores, utf8
-from rollcall.llm.html_tokens import BLOCKS, CONTAINERS, Furniture, Landmark, Token, tokenize
+from rollcall.llm.html_tokens import BLOCKS, CONTAINERS, Extent, Landmark, Token, tokenize
 
 MAX_TRAINING_PAGES = 20_000
 
-# Where a token lies: inside or outside the page's landmark, or on a page without one.
-INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
+# Where a token lies: inside or outside the page's landmark, or, on a page without one, in its wordiest box or not.
+INSIDE, OUTSIDE, CORE, RIM = "inside", "outside", "core", "rim"
+
+_HEADLINE_FACTOR = 5
 
 # A kind's prior counts as much as so many tokens.
 _PRIOR_TOKENS = 20
 # Pages without landmarks differ from those that taught their weights, so there the prior keeps a share.
-_LEAST_PRIOR_SHARE = {INSIDE: 0.01, OUTSIDE: 0.01, UNMARKED: 0.1}
+_LEAST_PRIOR_SHARE = {INSIDE: 0.01, OUTSIDE: 0.01, CORE: 0.1, RIM: 0.1}
 
 
 @dataclass(frozen=True)
@@ -97,17 +99,30 @@ class _Page:
         self.tokens = tokenize(page.decode("utf-8-sig", errors="replace"))
         self.furniture = self._find_furniture()
         self.landmark = self._find_landmark()
-        self.places = [
-            UNMARKED if not self.landmark else INSIDE if token.scope.landmark >= self.landmark else OUTSIDE
-            for token in self.tokens
-        ]
+        marked = [INSIDE if token.scope.landmark >= self.landmark else OUTSIDE for token in self.tokens]
+        self.places = marked if self.landmark else self.places_without_landmark()
+
+    def places_without_landmark(self) -> list[str]:
+        """The core is the box with the most plain words of its own, or rather one that also has a headline."""
+        plain = [token for token in self._plain_text() if token.scope.block != "h1"]
+        headlined = {token.scope.box for token in self._plain_text() if token.scope.block == "h1"}
+        words = Counter({Extent(0): 0})
+        for token in plain:
+            words[token.scope.box] += token.words * (_HEADLINE_FACTOR if token.scope.box in headlined else 1)
+        ((box, _),) = words.most_common(1)
+        core = range(box.start, box.end or len(self.tokens))
+        return [CORE if at in core else RIM for at in range(len(self.tokens))]
+
+    def _plain_text(self) -> Iterator[Token]:
+        texts = (token for token, is_furniture in zip(self.tokens, self.furniture) if token.words and not is_furniture)
+        return (token for token in texts if not token.scope.in_link)
 
     def _find_furniture(self) -> list[bool]:
         """Whatever its name, an element with the headline and most paragraphs wraps the page, as some forms do."""
         prose = [0, *accumulate(token.words * (token.scope.block == "p") for token in self.tokens)]
         headlines = [0, *accumulate(token.tag == "h1" for token in self.tokens)]
 
-        def is_furniture(element: Furniture | None) -> bool:
+        def is_furniture(element: Extent | None) -> bool:
             if element is None:
                 return False
             start, end = element.start, element.end or len(self.tokens)
@@ -120,11 +135,10 @@ class _Page:
     def _find_landmark(self) -> Landmark:
         """A teaser is an article too. A landmark counts if it has the headline or a good part of the plain words."""
         words, headlined = Counter(), Landmark.NONE
-        for token, is_furniture in zip(self.tokens, self.furniture):
-            if token.words and not is_furniture and not token.scope.in_link:
-                words[token.scope.landmark] += token.words
-                if token.scope.block == "h1" and token.scope.landmark >= Landmark.MAIN:
-                    headlined = max(headlined, token.scope.landmark)
+        for token in self._plain_text():
+            words[token.scope.landmark] += token.words
+            if token.scope.block == "h1" and token.scope.landmark >= Landmark.MAIN:
+                headlined = max(headlined, token.scope.landmark)
         held = 0
         for landmark in sorted(words, reverse=True):
             held += words[landmark]
@@ -157,11 +171,13 @@ def _kind(token: Token) -> str:
 def _prior(place: str, kind: str) -> float:
     if place == INSIDE:
         return 0.99
+    if kind.endswith(("h1", "h1>")) and not kind.startswith("link"):
+        return 0.9
     if place == OUTSIDE:
         return 0.01
     if kind.startswith("<"):
-        return 0.1 if kind[1:-1] in CONTAINERS else 0.6
-    return 0.2 if kind.startswith("link") else 0.8
+        return 0.6 if kind[1:-1] not in CONTAINERS else 0.5 if place == CORE else 0.05
+    return 0.8 if place == CORE and not kind.startswith("link") else 0.1
 
 
 def _main_text(page: _Page, weights: _Weights) -> str:
@@ -191,10 +207,11 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for page in (_Page(page.as_py()) for batch in batches for page in batch["page"]):
         if page.landmark < Landmark.MAIN:
             continue
-        for token, place, is_furniture in zip(page.tokens, page.places, page.furniture):
+        views = zip(page.tokens, page.places, page.places_without_landmark(), page.furniture)
+        for token, place, unmarked_place, is_furniture in views:
             kind, size, inside = _kind(token), _size(token), place == INSIDE
-            seen[UNMARKED, kind] += size
-            in_main[UNMARKED, kind] += size * (inside and not is_furniture)
+            seen[unmarked_place, kind] += size
+            in_main[unmarked_place, kind] += size * (inside and not is_furniture)
             seen[place, kind] += size
             in_main[place, kind] += size * inside
     if seen:

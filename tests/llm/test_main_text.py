@@ -19,9 +19,9 @@ STORY = f"Title\n{ONE}\n{TWO}"
 
 CASES = {
     "semantic furniture": (
-        f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article><h1>Title</h1><p>{ONE}<aside>{MENU}{NOISE}</aside>"
-        f"<p>{TWO}</p><form>{NOISE}</form></article><section id=comments><article><p>{NOISE * 9}</article></section>"
-        f"</main><footer>{NOISE}</footer>",
+        f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article><h1>Title</h1><p>{ONE}"
+        f"<aside>{MENU}{NOISE}</aside><p>{TWO}</p><form>{NOISE}</form></article>"
+        f"<section id=comments><article><p>{NOISE * 9}</article></section></main><footer>{NOISE}</footer>",
         STORY,
     ),
     "class names": (
@@ -30,6 +30,15 @@ CASES = {
         STORY,
     ),
     "no hints": (f"<div>{MENU}</div><div><h1>Title</h1><p>{ONE}</p><p>{TWO}</p></div><div>{MENU} © us</div>", STORY),
+    "unnamed notices and comments": (
+        f"<div><p>{NOISE}</div><div><h1>Title</h1><div><p>{ONE}<p>{TWO}</div></div>"
+        f"<div>{f'<div><b>reader</b><p>{NOISE}</p></div>' * 12}</div>",
+        STORY,
+    ),
+    "a table layout": (
+        f"<table><tr><td>{MENU}<td><h1>Title</h1>{ONE}<br><br>{TWO}<td>{MENU}</table><div>all rights are ours</div>",
+        STORY,
+    ),
     "a form around the page": (f"<form><nav>{MENU}</nav><div><h1>Title</h1><p>{ONE}<p>{TWO}</div></form>", STORY),
     "a teaser": (f"<div><h1>Title</h1><p>{ONE}<p>{TWO}</div><div>{MENU}<article>read on</article></div>", STORY),
     "an article's header": (f"<article><header><h1>Title</h1>by us</header><p>{ONE}<p>{TWO}</article>", STORY),
@@ -93,15 +102,24 @@ def test_words_score_positive_and_tags_negative(model):
     assert all((model.weight(place, kind) < 0) == kind.startswith("<") for place, kind in model.counts)
 
 
+def without_hints(page):
+    return re.sub(r"(</?)(article|nav|footer|div)\b[^>]*", r"\1div", page)
+
+
 def test_learned_weights_find_the_text_of_unseen_pages_without_any_hints(spark, medium, model):
     pages = pq.read_table(f"{medium}/pages.parquet")["html"].to_pylist()[60:]
-    bare = [re.sub(r"(</?)(article|nav|footer|div)\b[^>]*", r"\1div", page) for page in pages]
+    found = sorted_rows(extract_main_text(table(spark, enumerate(map(without_hints, pages)), PAGES), model))
+    assert [text for _, _, text in found] == [*map(marked_text, pages)]
+
 
-    def accuracy(weights):
-        found = sorted_rows(extract_main_text(table(spark, enumerate(bare), PAGES), weights))
-        return sum(row[2] == marked_text(page) for row, page in zip(found, pages, strict=True)) / len(pages)
+def test_labelled_pages_teach_a_layout_that_the_priors_get_wrong(spark):
+    def page(seed):
+        return f"<nav>{MENU}</nav><article><p>{prose(seed, 9)}</p><div><p>{ONE}</div></article><footer>{NOISE}</footer>"
 
-    assert accuracy(model) > 0.95 > accuracy(ExtractionModel())
+    taught = train_extractor(table(spark, enumerate(map(page, range(100))), PAGES))
+    unseen = table(spark, [(0, without_hints(page(500)))], PAGES)
+    assert extract_main_text(unseen, taught).first().text == f"{prose(500, 9)}\n{ONE}"
+    assert extract_main_text(unseen, ExtractionModel()).first().text == ONE
 
 
 def test_no_pages(spark):
