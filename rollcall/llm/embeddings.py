@@ -153,7 +153,8 @@ def _link(distinct: DataFrame, threshold: float, grid_dimensions: int, run_vecto
 
     payload = ["node", "copies", "length", "vector"]
     located = map_values(distinct, F.col("vector"), locate, "point array<double>, cell array<int>", payload)
-    runs = number_rows(located, "length", ["cell", "node"], "place").withColumn("run", F.expr(f"place div {run_vectors}"))
+    runs = number_rows(located, "length", ["cell", "node"], "place")
+    runs = runs.withColumn("run", F.expr(f"place div {run_vectors}"))
     boxes = materialize(_enclose(runs.withColumns({"low": F.col("point"), "high": F.col("point")}), axes.shape[1]))
     tiles = close_runs(boxes, reach).withColumn("run", F.explode(F.array_distinct(F.array("one", "other"))))
     return (

@@ -71,8 +71,8 @@ def close_intervals(run: Run, one: range, other: range, reach: float, leaf: int)
         return
     longer, shorter = (one, other) if len(one) >= len(other) else (other, one)
     first, second = longer[: len(longer) // 2], longer[len(longer) // 2 :]
-    halves = [(first, first), (first, second), (second, second)] if one == other else [(first, shorter), (second, shorter)]
-    for pair in halves:
+    within = [(first, first), (first, second), (second, second)]
+    for pair in within if one == other else [(first, shorter), (second, shorter)]:
         yield from close_intervals(run, *pair, reach, leaf)
 
 

@@ -14,6 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.functions.stats import sum_if
 from rollcall.llm.batches import named, text_of
 from rollcall.llm.joins import join_lookup
 from rollcall.operators.ordering import number_rows
@@ -129,11 +130,11 @@ def _set_targets(sources: DataFrame, options: MixOptions) -> DataFrame:
     while True:
         is_capped = (weight > 0) & (cap <= level * weight)
         capped, capped_words, free_weight, all_words = sources.agg(
-            F.count_if(is_capped), F.sum(F.when(is_capped, cap)), F.sum(F.when(~is_capped, weight)), F.sum("source_size")
+            F.count_if(is_capped), sum_if(is_capped, cap), sum_if(~is_capped, weight), F.sum("source_size")
         ).first()
         if capped == capped_before or not free_weight:
             break
-        level, capped_before = max(level, (options.share * all_words - (capped_words or 0)) / free_weight), capped
+        level, capped_before = max(level, (options.share * all_words - capped_words) / free_weight), capped
     target = F.least(cap.cast("double"), level * weight)
     return sources.select("source", "source_size", target.alias("target"), F.floor(target + 0.5).alias("quota"))
 

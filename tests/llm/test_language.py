@@ -63,7 +63,9 @@ def test_odd_rows(spark, model):
     assert identify_languages(table(spark, []), model).isEmpty()
 
 
-@pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0)), ([(1, "42", "aa")], ("und", 0)), (LABELLED[:1], ("aa", 1))])
+@pytest.mark.parametrize(
+    ("rows", "expected"), [([], ("und", 0)), ([(1, "42", "aa")], ("und", 0)), (LABELLED[:1], ("aa", 1))]
+)
 def test_fewer_than_two_languages(spark, rows, expected):
     found = identify_languages(table(spark, [(1, "words")]), train_language_model(table(spark, rows), QUICK))
     assert sorted_rows(found.select("lang_pred", "score")) == [expected]

@@ -10,7 +10,7 @@ from rollcall.llm.mixing import MixOptions, cycling_weights, mix_documents, plan
 from rollcall.llm.queries import source_mix
 from tests.llm.corpora import ODD_DOCUMENTS, prose, sorted_rows, table, with_clutter
 
-SOURCES = ["hot"] * 200 + ["Zeta"] * 40 + ["￿"] * 3 + ["🌱"] * 23 + [None] * 60
+SOURCES = ["hot"] * 200 + ["Zeta"] * 40 + ["\uffff"] * 3 + ["🌱"] * 23 + [None] * 60
 ROWS = [(seed, prose(seed, 5 + seed * 7 % 90), "aa", source) for seed, source in enumerate(SOURCES)]
 SMALL_BLOCKS = MixOptions(block_words=16)
 
@@ -110,7 +110,8 @@ def test_odd_rows(spark):
 
 
 def test_a_source_without_weight_gets_nothing_and_caps_hold(spark):
-    docs = with_clutter(table(spark, [(None, "a b", "aa", "small"), (2, prose(2), "aa", "large"), (3, None, "aa", "small")]))
+    rows = [(None, "a b", "aa", "small"), (2, prose(2), "aa", "large"), (3, None, "aa", "small")]
+    docs = with_clutter(table(spark, rows))
     mixed = mix_documents(docs, table(spark, [("small", 1.0), ("large", None)], "source string, weight double"))
     assert mixed.collect() == docs.where("doc_id IS NULL").collect() * 3
 

@@ -51,7 +51,7 @@ def test_repeats_are_maximal(text, least):
 
 
 def test_odd_rows_are_measured_whole(spark):
-    rows = [*ODD_DOCUMENTS, (1, f"a b c d e {LONG_TEXT} a b c d e"), (2, "ha " * 50_000), (3, "ha " * 5), (4, "ha " * 6)]
+    rows = [*ODD_DOCUMENTS, (1, f"a b c d e {LONG_TEXT} a b c d e"), *((n, "ha " * n) for n in (5, 6, 50_000))]
     judged = judge_repetition(with_clutter(table(spark, rows)), keep=["doc_id", "n_words", "kept"])
     assert sorted_rows(judged.select(BASE_COLUMNS)) == sorted_rows((row[0], *plain_measures(row[1])) for row in rows)
     assert judged.where("kept IS NULL OR (kept AND base_failed)").isEmpty()

@@ -91,7 +91,8 @@ def test_known_formats_are_found():
         "private_key": "-----BEGIN TEST PRIVATE KEY-----\nXXXX\n-----END TEST PRIVATE KEY-----",
     }
     found = Scanner(DEFAULT_RULES).spans([f"é {example}, ghp_short".encode() for example in examples.values()])
-    assert [(kind, start, end) for ((kind, start, _, end),) in found] == [(k, 2, 2 + len(v)) for k, v in examples.items()]
+    expected = [(kind, 2, 2 + len(example)) for kind, example in examples.items()]
+    assert [(kind, start, end) for ((kind, start, _, end),) in found] == expected
 
 
 def test_odd_rows_are_scanned_whole(spark):

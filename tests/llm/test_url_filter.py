@@ -45,7 +45,8 @@ def test_the_longest_rule_wins(spark):
         fallback = "block" if f".{host}".endswith(".a.b") else "allow"
         expected.append((page_id, host, path, best and best[1] + best[2], best[0] if best else fallback))
     pages = table(spark, enumerate(f"http://{host.upper()}{path}?q" for host, path in places), PAGES)
-    assert sorted_rows(judge_urls(pages, table(spark, rules, RULES), table(spark, [("A.b",)], "host string"))) == expected
+    blocked_hosts = table(spark, [("A.b",)], "host string")
+    assert sorted_rows(judge_urls(pages, table(spark, rules, RULES), blocked_hosts)) == expected
 
 
 def test_odd_urls_and_rules(spark):
@@ -65,7 +66,7 @@ def test_odd_urls_and_rules(spark):
         ("http://roads.example.net/", "roads.example.net", "/", None, "allow"),
         (f"http://{long_host}{long_path}", long_host, long_path, "org/", "allow"),
     ] * 2
-    useless = [(None, "net", "/"), ("block", None, "/"), ("block", "", ""), ("block", "ne", "t/"), ("maybe", "net", "/")]
+    useless = [(None, "net", "/"), ("block", None, "/"), ("block", "", ""), ("block", "ne", "t/"), ("ask", "net", "/")]
     rules = table(spark, [*URL_RULES, *URL_RULES, *useless], RULES)
     pages = with_clutter(table(spark, [(None, case[0]) for case in cases], PAGES))
     assert sorted_rows(judge_urls(pages, rules, hosts_named(pages), keep=["url", "host"])) == sorted_rows(cases)
