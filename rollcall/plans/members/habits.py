@@ -1,11 +1,11 @@
 """Each user's runs of active weeks and their study sessions."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators.attendance import active_weeks
-from rollcall.operators.events import EVENT_IDENTITY, usable_events
-from rollcall.operators.sessions import SESSION_GAP_SECONDS, number_sessions, opens_session, slot_spans
+from rollcall.operators.events import usable_events
+from rollcall.operators.sessions import SESSION_GAP_SECONDS, number_sessions, opens_session, time_slot
 from rollcall.periods import WEEK
 from rollcall.settings import DEFAULT_SETTINGS, Settings
 from rollcall.sources.connectors import SourceLike
@@ -49,28 +49,47 @@ def study_sessions(
     The log is read once and shrinks to a row per user and time slot. Only those rows are gathered by user, so
     the calendar and the catalogue bound what a task holds of even the busiest account.
     """
-    epoch, page = F.col("event_epoch"), F.col("lesson_id")
-    events = usable_events(School(spark, source), settings).select(*EVENT_IDENTITY).distinct()
-    slots = slot_spans(
-        events,
-        ["user_id"],
-        gap,
-        F.collect_set("track_id").alias("track"),
-        F.collect_set(page).alias("page"),
-        F.min(F.struct(epoch, page.isNull(), page)).alias("opening"),
-        F.max(F.struct(epoch, page)).alias("closing"),
+    slots = number_sessions(_slots(usable_events(School(spark, source), settings), gap), ["user_id"], gap)
+    session = Window.partitionBy("user_id", "session_no")
+
+    def breadth(ids: str) -> Column:
+        return F.size(F.array_compact(F.array_distinct(F.flatten(F.collect_list(ids).over(session))))).cast("bigint")
+
+    # A session's first slot speaks for all of it.
+    return (
+        slots.select(
+            "user_id",
+            "session_no",
+            "start_epoch",
+            F.max("end_epoch").over(session).alias("end_epoch"),
+            F.sum("events").over(session).alias("events"),
+            breadth("tracks").alias("track_count"),
+            breadth("pages").alias("page_count"),
+            "first_lesson_id",
+            F.max_by("last_lesson_id", "start_epoch").over(session).alias("last_lesson_id"),
+            "pause",
+        )
+        .where(opens_session(gap))
+        .withColumnRenamed("pause", "pause_seconds")
     )
-    breadths = {name: F.size(F.array_distinct(F.flatten(F.collect_set(name)))) for name in ("track", "page")}
+
+
+def _slots(events: DataFrame, seconds: int) -> DataFrame:
+    """Sum up each user's distinct events per slot, of which there is at most one for each second, page and track."""
+    distinct, start = F.col("distinct"), F.col("start_epoch")
+    at_start = F.filter(distinct, lambda event: event["event_epoch"] == start)
     return (
-        number_sessions(slots, ["user_id"], gap)
-        .groupBy("user_id", "session_no")
-        .agg(
-            F.min("start_epoch").alias("start_epoch"),
-            F.max("end_epoch").alias("end_epoch"),
-            F.sum("records").alias("events"),
-            *(breadth.cast("bigint").alias(f"{name}_count") for name, breadth in breadths.items()),
-            F.min("opening")["lesson_id"].alias("first_lesson_id"),
-            F.max("closing")["lesson_id"].alias("last_lesson_id"),
-            F.max(F.when(opens_session(gap), F.col("pause"))).alias("pause_seconds"),
+        events.groupBy("user_id", time_slot(seconds))
+        .agg(F.collect_set(F.struct("event_epoch", "lesson_id", "track_id")).alias("distinct"))
+        .withColumn("start_epoch", F.array_min(distinct["event_epoch"]))
+        .select(
+            "user_id",
+            start,
+            F.array_max(distinct["event_epoch"]).alias("end_epoch"),
+            F.size(distinct).alias("events"),
+            F.array_distinct(distinct["track_id"]).alias("tracks"),
+            F.array_distinct(distinct["lesson_id"]).alias("pages"),
+            F.array_min(at_start["lesson_id"]).alias("first_lesson_id"),
+            F.array_max(distinct)["lesson_id"].alias("last_lesson_id"),
         )
     )

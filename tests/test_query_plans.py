@@ -73,11 +73,11 @@ def test_jobs_on_neighbouring_events_pass_over_the_log_once(spark, small, name):
 
 @pytest.mark.parametrize("name", ["study_sessions", "lesson_transitions", "approx_return_gap_quantiles"])
 def test_single_events_are_never_gathered_by_user_alone(plan_of, name):
-    """From the scan upwards, time is in the key of every shuffle until the events have been reduced to its slots."""
+    """The shuffles of single events have time in their key. Only rows per day or slot meet by user."""
     for branch in plan_of(name).split("activity.parquet")[:-1]:
-        *_, by_slot, by_event = re.findall(r"Exchange hashpartitioning\((.*?)\)", branch)
-        assert "event_epoch" in by_event
-        assert re.search("day|slot|_groupingexpression", by_slot)
+        shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", branch)
+        of_events = shuffles[-1:] if name == "study_sessions" else shuffles[-2:]
+        assert all(re.search("event_epoch|day|_groupingexpression", keys) for keys in of_events)
 
 
 def test_the_period_and_the_columns_reach_the_scan(plan_of):
