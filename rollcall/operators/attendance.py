@@ -11,12 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.functions.dates import MAX_EPOCH, epoch_to_date, week_number, week_number_to_sunday
+from rollcall.functions.dates import MAX_EPOCH, epoch_to_date, is_valid_epoch, week_number, week_number_to_sunday
 from rollcall.operators.catalogue import join_branches, join_track_names
 from rollcall.operators.events import event_date, report_events, usable_events
 from rollcall.periods import Period
 from rollcall.settings import Settings
 from rollcall.sources.school import School
+from rollcall.storage.scratch import materialize
 
 _WORD_BITS = 64
 
@@ -51,6 +52,25 @@ def active_weeks(events: DataFrame, settings: Settings) -> DataFrame:
     return weeks.withColumn("week_start", week_number_to_sunday(F.col("week")))
 
 
+def day_pieces(events: DataFrame, cuts: DataFrame, settings: Settings) -> DataFrame:
+    """Shrink events to pieces of a user's ``day``, each with its first ``event_epoch`` and its number of ``records``.
+
+    No piece has events both before and from a ``cut`` second of its user, so pieces stand for events in an as-of
+    lookup. A piece is nearly always the whole day. The few days that a cut divides are read again, by the second.
+    """
+    key, cut, records = ["user_id", "day"], F.col("cut"), F.count("*").alias("records")
+    dated = events.select("user_id", event_date(settings).alias("day"), "event_epoch")
+    extremes = F.min("event_epoch").alias("event_epoch"), F.max("event_epoch").alias("last_epoch")
+    days = materialize(dated.groupBy(*key).agg(*extremes, records))
+    divided = materialize(
+        days.join(cuts.where(is_valid_epoch(cut)).withColumn("day", epoch_to_date(cut, settings.time_zone)), key)
+        .where((F.col("event_epoch") < cut) & (cut <= F.col("last_epoch")))
+        .select(*key)
+    )
+    seconds = dated.join(divided, key, "left_semi").groupBy(*dated.columns).agg(records)
+    return days.join(divided, key, "left_anti").drop("last_epoch").unionByName(seconds)
+
+
 def track_days(events: DataFrame, *more_aggregates: Column) -> DataFrame:
     """The highest ``lesson_no`` per user, ``lesson_date`` and track, partitioned by user."""
     return (

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import week_start
-from rollcall.operators.attendance import join_home_branch, join_members, member_weeks
+from rollcall.functions.stats import sum_if
+from rollcall.operators.attendance import day_pieces, join_home_branch, join_members, member_weeks
 from rollcall.operators.catalogue import join_track_names
-from rollcall.operators.events import event_date, report_events, usable_events
+from rollcall.operators.events import report_events, usable_events
 from rollcall.operators.roles import is_staff, join_member_roles
 from rollcall.operators.series import densify_weeks
-from rollcall.operators.skew import salted_join
 from rollcall.periods import WEEK
 from rollcall.plans.warehouse.role_spans import role_history
 from rollcall.settings import DEFAULT_SETTINGS, Settings
@@ -43,7 +43,7 @@ def staff_activity_as_of(spark: SparkSession, source: SourceLike, settings: Sett
     """Weekly staff activity by the role held at each event's time, beside that by today's role, as reported.
 
     A user's highest role only rises, so they have at most one span per staff role. Those spans travel
-    in one row per user, which makes the as-of lookup a join that multiplies no event.
+    in one row per user, which makes the as-of lookup a plain join with the days of that user.
     """
     school, epoch = School(spark, source), F.col("event_epoch")
     staff_spans = materialize(
@@ -54,11 +54,12 @@ def staff_activity_as_of(spark: SparkSession, source: SourceLike, settings: Sett
         .agg(F.collect_list(F.struct("valid_from", "valid_to")).alias("spans"))
     )
     was_staff = F.exists("spans", lambda span: (span["valid_from"] <= epoch) & (epoch < span["valid_to"]))
+    ends = F.explode(F.concat("spans.valid_from", "spans.valid_to")).alias("cut")
     user_weeks = (
-        salted_join(usable_events(school, settings).select("user_id", "event_epoch"), staff_spans, "user_id", "left")
-        .select("user_id", week_start(event_date(settings)).alias("week_start"), was_staff.alias("was_staff"))
-        .groupBy("user_id", "week_start")
-        .agg(F.count_if("was_staff").alias("staff_events"))
+        day_pieces(usable_events(school, settings), staff_spans.select("user_id", ends), settings)
+        .join(staff_spans, "user_id", "left")
+        .groupBy("user_id", week_start(F.col("day")).alias("week_start"))
+        .agg(sum_if(was_staff, "records").alias("staff_events"))
     )
     return (
         join_member_roles(join_home_branch(user_weeks, school), school, settings)

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import WEEK_SECONDS, cohort_label, in_period
 from rollcall.functions.stats import sum_if
-from rollcall.operators.attendance import active_days, joined_date
-from rollcall.operators.events import event_date, filter_period
+from rollcall.operators.attendance import active_days, day_pieces, joined_date
+from rollcall.operators.events import filter_period
 from rollcall.operators.quantiles import percentile_rank, upper_median_rank, values_at_ranks
-from rollcall.operators.skew import salted_join
 from rollcall.periods import Period
 from rollcall.settings import DEFAULT_SETTINGS, Settings
 from rollcall.sources.connectors import SourceLike
@@ -100,10 +99,12 @@ def _joiners(school: School, settings: Settings, period: Period) -> DataFrame:
 def _starts(events: DataFrame, joiners: DataFrame, settings: Settings) -> DataFrame:
     """Each starter's ``start_epoch``, and whether they ``returned`` soon after their first day."""
     in_time = Window.partitionBy("user_id").orderBy("day")
+    joinings = joiners.select("user_id", F.col("joined_epoch").alias("cut"))
     return (
-        salted_join(events.select("user_id", "event_epoch"), joiners.select("user_id", "joined_epoch"), "user_id")
-        .where(F.col("event_epoch") >= F.col("joined_epoch"))
-        .groupBy("user_id", event_date(settings).alias("day"))
+        day_pieces(events, joinings, settings)
+        .join(joinings, "user_id")
+        .where(F.col("event_epoch") >= F.col("cut"))
+        .groupBy("user_id", "day")
         .agg(F.min("event_epoch").alias("start_epoch"))
         .withColumn("day_no", F.row_number().over(in_time))
         .where(F.col("day_no") <= 2)
