@@ -35,7 +35,7 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to stored ``nodes`` the ``component_id``: the least ``least_id`` of any node that each one reaches.
 
     ``links`` is stored too, and names values of the unique integer ``node`` as ``high`` and ``low``. Each chunk
-    of links is contracted where it lies, which leaves the distributed rounds only the paths between chunks.
+    of links is contracted where it lies, which leaves the distributed passes only the paths between chunks.
     """
     chunk_size = LINKS_PER_CHUNK
 

@@ -6,13 +6,13 @@ import numpy as np
 def sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array of non-negative ``symbols``, and each suffix's longest common prefix with the one before.
 
-    Every round doubles the length by which suffixes are ranked and sorts only those that still tie, so the work
-    and the memory grow with the logarithm of the longest repeat. Ordinary prose is done after three rounds.
+    Every pass doubles the length by which suffixes are ranked and sorts only those that still tie, so the work
+    and the memory grow with the logarithm of the longest repeat. Ordinary prose is done after three passes.
     """
     keys = np.append(symbols.astype(np.int64), -1)
     order, slots = np.arange(len(keys)), np.arange(len(keys))
     rank = np.zeros(len(keys), np.int32)
-    ranks_by_round = []
+    ranks_by_level = []
     while len(slots):
         by_key = np.argsort(keys)
         suffixes, keys = order[slots[by_key]], keys[by_key]
@@ -21,21 +21,21 @@ def sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rank[suffixes] = np.maximum.accumulate(np.where(opens_group, slots, 0))
         tied = ~(opens_group & np.append(opens_group[1:], True))
         slots, suffixes = slots[tied], suffixes[tied]
-        keys = rank[suffixes].astype(np.int64) << 32 | rank[suffixes + 2 ** len(ranks_by_round)]
-        ranks_by_round.append(rank.copy())
-    return order[1:], _common_prefixes(order[:-1], order[1:], ranks_by_round)
+        keys = rank[suffixes].astype(np.int64) << 32 | rank[suffixes + 2 ** len(ranks_by_level)]
+        ranks_by_level.append(rank.copy())
+    return order[1:], _common_prefixes(order[:-1], order[1:], ranks_by_level)
 
 
-def _common_prefixes(one: np.ndarray, other: np.ndarray, ranks_by_round: list[np.ndarray]) -> np.ndarray:
-    """Equal ranks in round ``k`` mean ``2**k`` equal symbols, so a prefix is measured one binary digit at a time."""
-    pairs, tied_by_round = np.arange(len(one)), []
-    for rank in ranks_by_round:
+def _common_prefixes(one: np.ndarray, other: np.ndarray, ranks_by_level: list[np.ndarray]) -> np.ndarray:
+    """Equal ranks at level ``k`` mean ``2**k`` equal symbols, so a prefix is measured one binary digit at a time."""
+    pairs, tied_by_level = np.arange(len(one)), []
+    for rank in ranks_by_level:
         pairs = pairs[rank[one[pairs]] == rank[other[pairs]]]
-        tied_by_round.append(pairs)
+        tied_by_level.append(pairs)
     lengths = np.zeros(len(one), np.int64)
-    for round_no, (rank, pairs) in reversed(list(enumerate(zip(ranks_by_round, tied_by_round)))):
+    for level, (rank, pairs) in reversed(list(enumerate(zip(ranks_by_level, tied_by_level)))):
         equal = rank[one[pairs] + lengths[pairs]] == rank[other[pairs] + lengths[pairs]]
-        lengths[pairs[equal]] += 2**round_no
+        lengths[pairs[equal]] += 2**level
     return lengths
 
 

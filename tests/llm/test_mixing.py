@@ -8,7 +8,7 @@ import pytest
 
 from rollcall.llm.mixing import MixOptions, cycling_weights, mix_documents, plan_mix
 from rollcall.llm.queries import source_mix
-from tests.llm.corpora import ODD_DOCUMENTS, prose, sorted_rows, table, with_clutter
+from tests.llm.corpora import ODD_DOCUMENTS, prose, table, with_clutter
 
 SOURCES = ["hot"] * 200 + ["Zeta"] * 40 + ["\uffff"] * 3 + ["🌱"] * 23 + [None] * 60
 ROWS = [(seed, prose(seed, 5 + seed * 7 % 90), "aa", source) for seed, source in enumerate(SOURCES)]
