@@ -2,7 +2,6 @@
 
 import base64
 import os
-from array import array
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.batches import map_values, named, offsets_of, utf8
+from rollcall.llm.merge_trees import Merger
 
 # How the public 50k vocabularies cut a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -23,9 +23,8 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 # The vocabulary goes to every task.
 MAX_VOCABULARY_BYTES = 64 * 2**20
 
-_NO_RANK = 2**31
-_CACHED_PIECES = 500_000
-_CACHED_PIECE_LENGTH = 64
+# A task remembers the ids of pieces, and starts afresh when the pieces have this many characters together.
+_CACHED_CHARS = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -58,15 +57,7 @@ def encode_texts(
     long it is. Null and empty texts have no ids, and repeated rows stay repeated. Other columns are ignored, and
     no rows give no rows. Nothing is shuffled.
     """
-    splitter, pieces = regex.compile(vocabulary.pattern), _EncodedPieces(vocabulary.ranks)
-
-    def encode(texts: pa.Array) -> list[pa.Array]:
-        split = (splitter.findall(text.decode(errors="replace"), concurrent=False) for text in texts.to_pylist())
-        packed = [b"".join(map(pieces.__getitem__, text)) for text in split]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return [pa.ListArray.from_arrays(offsets_of([len(text) // ids.itemsize for text in packed]), ids)]
-
-    return map_values(docs, utf8(text_column), encode, "ids array<int>", keep)
+    return map_values(docs, utf8(text_column), _Encoder(vocabulary).encode, "ids array<int>", keep)
 
 
 def decode_ids(
@@ -90,61 +81,20 @@ def decode_ids(
     return map_values(rows, sequences, decode, "decoded binary", keep)
 
 
-def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The ids of one piece: merge the neighbours with the least rank until no two neighbours form a token.
+class _Encoder:
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._splitter, self._merger = regex.compile(vocabulary.pattern), Merger(vocabulary.ranks)
+        self._known: dict[str, bytes] = {}
+        self._known_chars = 0
 
-    A segment tree has a leaf per byte position, with the rank of the pair that starts there and, in lower digits,
-    the position itself. Every inner node holds the least of its children, so the root names the leftmost best pair.
-    A merge changes three leaves: the swallowed part's, its own and that of the live part before it.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of = len(piece), ranks.get
-    no_pair = _NO_RANK * size
-    tree = [no_pair] * (2 * size)
-    tree[size:-1] = [rank_of(piece[start : start + 2], _NO_RANK) * size + start for start in range(size - 1)]
-    for node in range(size - 1, 0, -1):
-        left, right = tree[2 * node], tree[2 * node + 1]
-        tree[node] = left if left < right else right
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-
-    while tree[1] < no_pair:
-        start = tree[1] % size
-        swallowed, before = following[start], preceding[start]
-        end = following[start] = following[swallowed]
-        preceding[end] = start
-        _set_leaf(tree, size + swallowed, no_pair)
-        rank = rank_of(piece[start : following[end]], _NO_RANK) if end < size else _NO_RANK
-        _set_leaf(tree, size + start, rank * size + start)
-        if before >= 0:
-            _set_leaf(tree, size + before, rank_of(piece[before:end], _NO_RANK) * size + before)
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
-
-
-def _set_leaf(tree: list[int], node: int, value: int) -> None:
-    """Change a leaf, and its ancestors as far up as their minimum changes."""
-    while node and tree[node] != value:
-        tree[node] = value
-        if tree[node ^ 1] < value:
-            value = tree[node ^ 1]
-        node >>= 1
-
-
-class _EncodedPieces(dict):
-    """The packed ids of pieces, computed on first use. Each task fills its own and starts afresh when it is full."""
-
-    def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = array("i", merge_pairs(piece.encode(), self.ranks) if piece else []).tobytes()
-        if len(piece) <= _CACHED_PIECE_LENGTH:
-            if len(self) >= _CACHED_PIECES:
-                self.clear()
-            self[piece] = packed
-        return packed
+    def encode(self, texts: pa.Array) -> list[pa.Array]:
+        if self._known_chars > _CACHED_CHARS:
+            self._known, self._known_chars = {}, 0
+        split = [self._splitter.findall(text.decode(errors="replace"), concurrent=False) for text in texts.to_pylist()]
+        new = list(set().union(*split).difference(self._known))
+        self._known.update(zip(new, self._merger.encode([piece.encode() for piece in new])))
+        self._known_chars += sum(map(len, new))
+
+        packed = [b"".join(map(self._known.__getitem__, pieces)) for pieces in split]
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        return [pa.ListArray.from_arrays(offsets_of([len(text) // ids.itemsize for text in packed]), ids)]

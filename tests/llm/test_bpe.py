@@ -3,13 +3,15 @@
 import hashlib
 import struct
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rollcall.llm.bpe import Vocabulary, decode_ids, encode_texts, merge_pairs
+from rollcall.llm.bpe import Vocabulary, decode_ids, encode_texts
+from rollcall.llm.merge_trees import Merger, merge_piece
 from rollcall.llm.queries import token_round_trip
 from tests.llm.corpora import ODD_DOCUMENTS, prose, sorted_rows, table, with_clutter
 
@@ -26,12 +28,18 @@ def library(vocabulary):
     return tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
 
 
-@settings(max_examples=300, deadline=None)
-@given(st.lists(st.text("abc", min_size=2, max_size=4), unique=True, max_size=25), st.text("abc", min_size=1))
-def test_merges_follow_rank_then_position_in_any_vocabulary(tokens, piece):
+@settings(max_examples=200, deadline=None)
+@given(
+    st.lists(st.text("abc", min_size=2, max_size=4), unique=True, max_size=25),
+    st.lists(st.text("abc", min_size=5, max_size=40), min_size=1, max_size=5),
+)
+def test_single_trees_and_forests_merge_by_rank_then_position_in_any_vocabulary(tokens, pieces):
     ranks = SINGLE_BYTES | {token.encode(): 256 + place for place, token in enumerate(tokens)}
     library = tiktoken.Encoding("test", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
-    assert merge_pairs(piece.encode(), ranks) == library.encode_ordinary(piece)
+    assert [merge_piece(piece.encode(), ranks) for piece in pieces] == [*map(library.encode_ordinary, pieces)]
+    many = [*pieces, *tokens[:3], "cab", ""] * 16
+    packed = Merger(ranks).encode([piece.encode() for piece in many])
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in packed] == [*map(library.encode_ordinary, many)]
 
 
 def test_odd_rows_encode_like_the_library_and_decode_exactly(spark, vocabulary, library):
@@ -58,6 +66,7 @@ def test_the_query_digests_ids_and_decoded_bytes(spark, small, library):
     expected = []
     for doc in pq.read_table(f"{small}/documents.parquet").to_pylist():
         ids = library.encode_ordinary(doc["text"])
-        digests = (hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), doc["text"].encode()))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        digests = (hashlib.sha256(data).hexdigest() for data in (packed, doc["text"].encode()))
         expected.append((doc["doc_id"], len(ids), *digests))
     assert sorted_rows(token_round_trip(spark, small)) == sorted(expected)
