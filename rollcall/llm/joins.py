@@ -7,12 +7,12 @@ from rollcall.llm.batches import named
 from rollcall.operators.skew import salted_join
 from rollcall.storage.scratch import materialize
 
-# Lookups hold a few numbers per row, so this many rows are some tens of megabytes.
+# Lookups hold a few numbers per row, so this many rows take from 15 to 150 megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
 def measured(lookup: DataFrame) -> DataFrame:
-    """Store a table of fixed-width rows, and mark it for broadcast if it is small. A larger one is shuffled."""
+    """Store a table of narrow rows, and mark it for broadcast if it is small. A larger one is shuffled."""
     lookup = materialize(lookup)
     return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
 

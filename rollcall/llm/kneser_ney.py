@@ -90,7 +90,8 @@ def score_perplexity(
     with the shards of the model, and the answers with the block, whose shuffle is read for the second time.
 
     Shards are cut by the last two symbols of the context, so one holds all that an n-gram backs off to (Brants et
-    al., 2007). A task holds one block or one shard, and neither grows with the corpus.
+    al., 2007). A task holds one block or one shard, and neither grows with the corpus. Copies of a text
+    spread over the blocks by their other columns, so ``keep`` should hold an id.
     """
     order, bigram_probabilities = model.order, model.bigram_probabilities
     cores = docs.sparkSession.sparkContext.defaultParallelism

@@ -24,6 +24,7 @@ MAX_TRAINING_PAGES = 20_000
 # Where a token lies: inside or outside the page's landmark, or, on a page without one, in its wordiest box or not.
 INSIDE, OUTSIDE, CORE, RIM = "inside", "outside", "core", "rim"
 
+# In the search for that box, the words of one with a headline count so many times.
 _HEADLINE_FACTOR = 5
 
 # A kind's prior counts as much as so many tokens.
@@ -118,15 +119,15 @@ class _Page:
         return (token for token in texts if not token.scope.in_link)
 
     def _find_furniture(self) -> list[bool]:
-        """Whatever its name, an element with the headline and most paragraphs wraps the page, as some forms do."""
+        """Whatever its name, an element with most paragraphs and a headline or ``<main>`` wraps the page."""
         prose = [0, *accumulate(token.words * (token.scope.block == "p") for token in self.tokens)]
-        headlines = [0, *accumulate(token.tag == "h1" for token in self.tokens)]
+        leads = [0, *accumulate(token.tag in ("h1", "main") for token in self.tokens)]
 
         def is_furniture(element: Extent | None) -> bool:
             if element is None:
                 return False
             start, end = element.start, element.end or len(self.tokens)
-            wraps = headlines[end] - headlines[start] == headlines[-1] > 0 and prose[end] - prose[start] > prose[-1] / 2
+            wraps = leads[end - 1] > leads[start] and prose[end] - prose[start] > prose[-1] / 2
             return not wraps or self.tokens[start].tag == "header"
 
         verdicts = {element: is_furniture(element) for element in {token.scope.furniture for token in self.tokens}}

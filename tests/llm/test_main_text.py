@@ -40,6 +40,11 @@ CASES = {
         STORY,
     ),
     "a form around the page": (f"<form><nav>{MENU}</nav><div><h1>Title</h1><p>{ONE}<p>{TWO}</div></form>", STORY),
+    "a wrapper named like furniture": (
+        f"<header><h1>Site</h1></header><div class=content-sidebar-wrap><div><h1>Title</h1><p>{ONE}<p>{TWO}</div>"
+        f"<div class=sidebar><p>{NOISE}</div></div>",
+        STORY,
+    ),
     "a teaser": (f"<div><h1>Title</h1><p>{ONE}<p>{TWO}</div><div>{MENU}<article>read on</article></div>", STORY),
     "an article's header": (f"<article><header><h1>Title</h1>by us</header><p>{ONE}<p>{TWO}</article>", STORY),
     "a long box in the middle": (f"<main><h1>Title</h1><nav>{MENU * 200}</nav><p>{ONE}<p>{TWO}</main>", STORY),
