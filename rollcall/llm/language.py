@@ -62,25 +62,12 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn the languages of the rows that have a label and a letter. Without such rows the model knows none.
 
-    Each language gives the texts with the least hashes, and each text an excerpt from a place that its hash picks.
+    Each language gives its distinct texts of least hash, and each text an excerpt from a place that its hash picks.
     The model thus depends neither on the order of the rows nor on any other column.
     """
-    text, label, luck = text_of(text_column), named(label_column).cast("string"), F.xxhash64(text_of(text_column))
-    start = F.pmod(luck, F.greatest(F.length(text) - training.excerpt_chars + 1, F.lit(1))).cast("int") + 1
-    labelled = docs.where(label.isNotNull())
-    if labelled.select(label).distinct().count() > training.max_languages:
-        raise ValueError(f"{label_column} has over {training.max_languages} values; raise max_languages")
-    sample = (
-        labelled.where(_has_letter(text))
-        .select(label.alias("label"), luck.alias("luck"), F.substring(text, start, training.excerpt_chars).alias("part"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("luck")))
-        .where(F.col("place") <= training.texts_per_language)
-        .select("label", F.col("part").cast("binary"))
-    )
-    excerpts: dict[str, list[bytes]] = {}
-    for language, excerpt in sorted(sample.collect()):
-        excerpts.setdefault(language, []).append(bytes(excerpt))
-
+    text = text_of(text_column)
+    labelled = docs.select(named(label_column).cast("string").alias("label"), text.alias("text")).dropna()
+    excerpts = _sample_excerpts(labelled.where(_has_letter(F.col("text"))), training)
     random = np.random.default_rng(training.seed)
     weights = initial_weights(training.units, len(excerpts), random)
     if len(excerpts) > 1:
@@ -117,6 +104,29 @@ def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
+def _sample_excerpts(labelled: DataFrame, training: Training) -> dict[str, list[bytes]]:
+    """A first pass estimates each language's distinct texts, so that the second lets only twice the sample through."""
+    luck, chars = F.shiftrightunsigned(F.xxhash64("text"), 1), training.excerpt_chars
+    sizes = dict(labelled.groupBy("label").agg(F.approx_count_distinct(luck)).take(training.max_languages + 1))
+    if len(sizes) > training.max_languages:
+        raise ValueError(f"There are over {training.max_languages} languages; raise max_languages")
+    if not sizes:
+        return {}
+    shares = [2 * training.texts_per_language / size for size in sizes.values()]
+    start = (luck % F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int") + 1
+    sample = (
+        labelled.where(luck / 2.0**63 <= F.map_from_arrays(F.lit([*sizes]), F.lit(shares))[F.col("label")])
+        .select("label", luck.alias("luck"), F.substring("text", start, chars).cast("binary").alias("excerpt"))
+        .distinct()
+        .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("luck")))
+        .where(F.col("place") <= training.texts_per_language)
+    )
+    excerpts: dict[str, list[bytes]] = {}
+    for language, excerpt in sorted(sample.select("label", "excerpt").collect()):
+        excerpts.setdefault(language, []).append(bytes(excerpt))
+    return excerpts
+
+
 def _draw_batches(
     excerpts: list[list[bytes]], training: Training, random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
