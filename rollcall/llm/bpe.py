@@ -68,17 +68,21 @@ def decode_ids(
     They are bytes because a cut sequence may end inside a character. Null and empty arrays give no bytes; an array
     with a null or unknown id gives null.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
+    sequences = F.coalesce(named(ids_column).try_cast("array<int>"), F.array().cast("array<int>"))
+    return map_values(rows, sequences, _Decoder(vocabulary).decode, "decoded binary", keep)
 
-    def decode(sequences: pa.Array) -> list[pa.Array]:
-        ids = sequences.flatten()
-        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
-        offsets = offsets_of(pc.list_value_length(sequences).to_numpy())
-        return [pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(known)), b"")]
 
-    sequences = F.coalesce(named(ids_column).try_cast("array<int>"), F.array().cast("array<int>"))
-    return map_values(rows, sequences, decode, "decoded binary", keep)
+def encode_and_decode(
+    docs: DataFrame, vocabulary: Vocabulary, *, text_column: str = "text", keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_ids` in one Python worker, to verify that ``ids`` lose nothing."""
+    encoder, decoder = _Encoder(vocabulary), _Decoder(vocabulary)
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        (ids,) = encoder.encode(texts)
+        return [ids, *decoder.decode(ids)]
+
+    return map_values(docs, utf8(text_column), both, "ids array<int>, decoded binary", keep)
 
 
 class _Encoder:
@@ -98,3 +102,15 @@ class _Encoder:
         packed = [b"".join(map(self._known.__getitem__, pieces)) for pieces in split]
         ids = np.frombuffer(b"".join(packed), np.int32)
         return [pa.ListArray.from_arrays(offsets_of([len(text) // ids.itemsize for text in packed]), ids)]
+
+
+class _Decoder:
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        by_id = {rank: token for token, rank in vocabulary.ranks.items()}
+        self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
+
+    def decode(self, sequences: pa.Array) -> list[pa.Array]:
+        ids = sequences.flatten()
+        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens))), ids, None)
+        offsets = offsets_of(pc.list_value_length(sequences).to_numpy())
+        return [pc.binary_join(pa.ListArray.from_arrays(offsets, self._tokens.take(known)), b"")]

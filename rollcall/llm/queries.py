@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm.batches import map_values
-from rollcall.llm.bpe import Vocabulary, decode_ids, encode_texts
+from rollcall.llm.bpe import Vocabulary, encode_and_decode
 from rollcall.llm.embeddings import group_embeddings
 from rollcall.llm.language import identify_languages, train_language_model
 from rollcall.llm.main_text import extract_main_text, train_extractor
@@ -114,9 +114,8 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         ids = [sequence.values.to_numpy().astype("<u4") for sequence in sequences]
         return [[len(one) for one in ids], [hashlib.sha256(one).hexdigest() for one in ids]]
 
-    vocabulary = Vocabulary.load()
-    encoded = encode_texts(read_table(spark, folder, "documents"), vocabulary)
-    decoded = decode_ids(encoded, vocabulary, keep=encoded.columns).withColumn("decoded_sha256", F.sha2("decoded", 256))
+    decoded = encode_and_decode(read_table(spark, folder, "documents"), Vocabulary.load())
+    decoded = decoded.withColumn("decoded_sha256", F.sha2("decoded", 256))
     schema, keep = "n_tokens bigint, ids_sha256 string", ["doc_id", "decoded_sha256"]
     digests = map_values(decoded, F.col("ids"), digest_ids, schema, keep)
     return digests.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")

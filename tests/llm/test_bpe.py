@@ -10,7 +10,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rollcall.llm.bpe import Vocabulary, decode_ids, encode_texts
+from rollcall.llm.bpe import Vocabulary, decode_ids, encode_and_decode, encode_texts
 from rollcall.llm.merge_trees import Merger, merge_piece
 from rollcall.llm.queries import token_round_trip
 from tests.llm.corpora import ODD_DOCUMENTS, prose, sorted_rows, table, with_clutter
@@ -48,6 +48,7 @@ def test_odd_rows_encode_like_the_library_and_decode_exactly(spark, vocabulary,
     encoded = encode_texts(with_clutter(table(spark, rows)), vocabulary, keep=["doc_id", "ids"])
     expected = [(doc_id, library.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text, *_ in rows]
     assert sorted_rows(decode_ids(encoded, vocabulary, keep=encoded.columns)) == sorted_rows(expected)
+    assert sorted_rows(encode_and_decode(table(spark, rows), vocabulary)) == sorted_rows(expected)
     assert decode_ids(encode_texts(table(spark, []), vocabulary), vocabulary).isEmpty()
 
 
