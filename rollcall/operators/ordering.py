@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import DAY_SECONDS
-from rollcall.storage.scratch import cached, materialize
+from rollcall.storage.scratch import materialize
 
 
 def number_rows(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
@@ -14,15 +14,15 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[str], name: str) ->
 
     The rows are range-partitioned, so a large group spreads over many slices. A row's number is
     its place in its slice plus the group's rows in earlier slices. The slices are stored first,
-    because their bounds come from a sample and both uses must see the same ones. The rows are cached
-    meanwhile, or taking that sample would compute them a second time.
+    because their bounds come from a sample and both uses must see the same ones. So are the rows,
+    or taking that sample would compute them a second time.
     """
-    with cached(rows):
-        placed = materialize(
-            rows.repartitionByRange(group, *order)
-            .sortWithinPartitions(group, *order)
-            .withColumns({"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
-        )
+    placed = materialize(
+        materialize(rows)
+        .repartitionByRange(group, *order)
+        .sortWithinPartitions(group, *order)
+        .withColumns({"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+    )
     rows_before = F.sum("size").over(Window.partitionBy(group).orderBy("slice")) - F.col("size")
     shifts = materialize(
         placed.groupBy(group, "slice")

@@ -14,6 +14,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import cached_property, partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,8 +121,7 @@ class ReportRun:
     def incomplete_branches(self) -> list[int]:
         """The reported branches that have no record yet, in rising order."""
         recorded = set(list_names(self.spark, records_in(self.archive.path)))
-        reported = {message.branch_id for message in self._messages().select("branch_id").collect()}
-        return sorted(branch_id for branch_id in reported if f"{branch_id}.json" not in recorded)
+        return sorted(branch_id for branch_id in self._archive_keys if f"{branch_id}.json" not in recorded)
 
     def publish(self, stop_after: int | None = None) -> None:
         """Try to complete the branches that aren't complete yet, or only the first ``stop_after`` of them."""
@@ -137,19 +137,20 @@ class ReportRun:
         attempt = len(list_names(self.spark, f"{self._state}/attempts")) + 1
         create_marker(self.spark, f"{self._state}/attempts/{attempt}")
         position = F.map_from_arrays(F.lit([*_POSITIONS]), F.lit([*_POSITIONS.values()]))[F.col("file_name")]
-        parts = (
-            self.spark.read.schema(PARTS_SCHEMA)
-            .parquet(f"{self._state}/parts")
-            .where(F.col("branch_id").isin(branch_ids))
-            .join(self._messages().select("branch_id", "archive_keys").distinct(), "branch_id")
-            .withColumns({"position": position, "archive_key": F.get("archive_keys", position)})
-        )
-        failures = dict(sorted(publish_branches(parts, self.output.path, self.archive.path, attempt).collect()))
+        parts = self.spark.read.schema(PARTS_SCHEMA).parquet(f"{self._state}/parts", recursiveFileLookup=True)
+        parts = parts.where(F.col("branch_id").isin(branch_ids)).withColumn("position", position)
+        outcomes = publish_branches(parts, self._archive_keys, self.output.path, self.archive.path, attempt)
+        failures = dict(sorted(outcomes.collect()))
         for branch_id, cause in failures.items():
             logger.error("The report of branch %s could not be written: %s", branch_id, cause)
         _store_log(self.spark, self._state, attempt, FAILED, failures)
         return failures
 
+    @cached_property
+    def _archive_keys(self) -> dict[int, list[str]]:
+        """The dated names of each reported branch's files."""
+        return dict(self._messages().select("branch_id", "archive_keys").collect())
+
     def _messages(self) -> DataFrame:
         return self.spark.read.schema(MESSAGE_SCHEMA).parquet(f"{self._state}/messages")
 
@@ -237,17 +238,30 @@ def _prepare(
     """Stage the messages and file parts of the addressees' active branches in ``state``, and log the others."""
     spark, learners = school.spark, materialize(learner_weeks(school, settings))
 
-    def summarize() -> tuple[DataFrame, DataFrame]:
-        sheet = materialize(count_series(learners, settings.period))
+    def listed(rows: DataFrame) -> DataFrame:
+        return rows.join(addressees, "branch_id", "left_semi")
+
+    def stage(records: DataFrame, name: str) -> None:
+        stage_records(records, f"{state}/staged").write.parquet(f"{state}/parts/{name}")
+
+    def stage_progress() -> None:
+        progress = progress_table(listed(learners), school, settings)
+        stage(encode_lines(progress_lines(progress, listed(learners), settings)), "progress")
+
+    def stage_summaries(sheet: DataFrame) -> None:
+        stage(encode_lines(summary_lines(sheet, settings)), "summary")
+
+    def stage_charts(sheet: DataFrame) -> None:
+        points = chart_points(unpivot_summary(sheet, settings.period))
+        stage(chart_images(points, settings) if draw_charts else encode_lines(chart_lines(points)), "chart")
+
+    def stage_messages(sheet: DataFrame) -> None:
         matched, idle = match_directory(addressees, sheet.where("is_total"))
         _store_log(spark, state, 0, NO_ACTIVITY, dict.fromkeys(idle, "No counted activity in the period"))
         compose_messages(matched, school, settings, templates).write.parquet(f"{state}/messages")
-        reported = school.lookup(matched.select("branch_id").distinct(), "branches")
-        return sheet.join(reported, "branch_id", "left_semi"), reported
-
-    (sheet, reported), progress = concurrently(spark, [summarize, lambda: progress_table(learners, school, settings)])
-    progress = progress.join(reported, "branch_id", "left_semi")
-    lines = summary_lines(sheet, settings).unionByName(progress_lines(progress, reported, settings))
-    points = chart_points(unpivot_summary(sheet, settings.period))
-    charts = chart_images(points, settings) if draw_charts else encode_lines(chart_lines(points))
-    stage_records(encode_lines(lines).unionByName(charts), f"{state}/staged").write.parquet(f"{state}/parts")
+
+    def stage_from_counts() -> None:
+        sheet = materialize(count_series(listed(learners), settings.period))
+        concurrently(spark, [partial(step, sheet) for step in (stage_charts, stage_messages, stage_summaries)])
+
+    concurrently(spark, [stage_progress, stage_from_counts])

@@ -5,6 +5,7 @@ writes the branch's record. A branch that cannot be written is reported, and doe
 """
 
 import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +21,7 @@ RECORD_SCHEMA = (
     f"files array<struct<{FILE_FIELDS}, position int, archive_key string, archive_path string>>"
 )
 
-_LABELS = ("position", "archive_key")
-_DRAFT_SCHEMA = f"{FILES_SCHEMA}, is_archived boolean, position int, archive_key string, token string, error string"
+_DRAFT_SCHEMA = f"{FILES_SCHEMA}, is_archived boolean, position int, token string, error string"
 
 
 def records_in(archive: str) -> str:
@@ -29,10 +29,12 @@ def records_in(archive: str) -> str:
     return f"{archive}/_index/branches"
 
 
-def publish_branches(parts: DataFrame, output: str, archive: str, attempt: int) -> DataFrame:
+def publish_branches(
+    parts: DataFrame, archive_keys: Mapping[int, Sequence[str]], output: str, archive: str, attempt: int
+) -> DataFrame:
     """Publish the branches when the result is computed, which has the ``cause`` for each ``branch_id`` that failed.
 
-    ``parts`` also has each file's ``position`` among its branch's, and its ``archive_key``.
+    ``parts`` also has each file's ``position`` among its branch's ``archive_keys``.
     """
     output, archive = (qualify(parts.sparkSession, folder) for folder in (output, archive))
 
@@ -54,7 +56,7 @@ def publish_branches(parts: DataFrame, output: str, archive: str, attempt: int)
                 for draft in drafts:
                     draft.finish()
                 with create_file(f"{records_in(archive)}/{branch['branch_id']}.json") as file:
-                    file.write(_record(branch["branch_id"], attempt, copies))
+                    file.write(_record(branch["branch_id"], attempt, copies, archive_keys[branch["branch_id"]]))
                 return []
             except OSError as error:
                 cause = _describe(error)
@@ -62,19 +64,18 @@ def publish_branches(parts: DataFrame, output: str, archive: str, attempt: int)
             draft.abandon()
         return [branch | {"cause": cause}]
 
-    files = list_parts(parts.withColumn("is_archived", F.explode(F.lit([False, True]))), "is_archived", *_LABELS)
+    files = list_parts(parts.withColumn("is_archived", F.explode(F.lit([False, True]))), "is_archived", "position")
     drafted = spread(map_rows(files, draft_copy, _DRAFT_SCHEMA), "branch_id")
     branches = drafted.groupBy("branch_id").agg(F.collect_list(F.struct(*drafted.columns)).alias("copies"))
     return map_rows(branches, complete, "branch_id bigint, cause string")
 
 
-def _record(branch_id: int, attempt: int, copies: list[dict]) -> bytes:
-    archive_paths = {copy["position"]: copy["path"] for copy in copies if copy["is_archived"]}
-    fields = ("file_name", "path", "segments", *_LABELS)
+def _record(branch_id: int, attempt: int, copies: list[dict], keys: Sequence[str]) -> bytes:
+    """``copies`` has the output's files in order, and then the archive's."""
     files = [
-        {name: copy[name] for name in fields} | {"archive_path": archive_paths[copy["position"]]}
-        for copy in copies
-        if not copy["is_archived"]
+        {name: copy[name] for name in ("file_name", "path", "segments", "position")}
+        | {"archive_key": key, "archive_path": archived["path"]}
+        for copy, archived, key in zip(copies[: len(keys)], copies[len(keys) :], keys, strict=True)
     ]
     return json.dumps({"branch_id": branch_id, "attempt": attempt, "files": files}).encode()
 
