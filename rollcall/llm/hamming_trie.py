@@ -2,10 +2,12 @@
 
 Fingerprints that differ in at most ``d`` bits agree in one of ``d + 1`` blocks of bits. Each is therefore put
 in ``d + 1`` tries, rotated so that another block comes first in each. No error need be spent in that block,
-which makes the subtries below it independent: Spark deals them out, and a task walks many at once.
+which makes the subtries below it independent: Spark deals them out, and a task walks many at once. The same holds
+for the bits below the block, so a crowded subtrie is dealt out again in the same way.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +16,12 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.components import LINK_SCHEMA, spanning_stars
 from rollcall.llm.joins import join_lookup
+from rollcall.storage.scratch import materialize
 
 MAX_SUBTRIE_LEAVES = 100_000
 
+# At a distance of 2, so many deals leave 14 bits, which is too few to crowd a subtrie.
+_MAX_DEALS = 4
 _FRONTIER_PAIRS = 100_000
 _TILE = ("subtrie", "tile")
 
@@ -24,33 +29,38 @@ _TILE = ("subtrie", "tile")
 def hamming_links(fingerprints: DataFrame, max_distance: int, max_leaves: int = MAX_SUBTRIE_LEAVES) -> DataFrame:
     """Links ``high, low`` that connect exactly what the pairs within ``max_distance`` connect.
 
-    ``fingerprints`` is stored and has each value of ``node`` once. A subtrie with over ``max_leaves`` leaves is
-    split into parts, and every two parts meet in a tile of their own, so no task's memory grows with a group.
+    ``fingerprints`` is stored and has each value of ``node`` once. A task holds about twice ``max_leaves`` of them
+    at a time, however large a group is.
     """
     if not 0 <= max_distance < 64:
         raise ValueError(f"The bit distance must be from 0 to 63, not {max_distance}")
-    block_bits = min(32, 64 // (max_distance + 1))
-    paths = F.array(*(_rotate_left(F.col("node"), trie * block_bits) for trie in range(max_distance + 1)))
-    subtrie = F.shiftleft(F.col("trie").cast("bigint"), block_bits) + F.shiftrightunsigned("path", 64 - block_bits)
-    leaves = fingerprints.select("node", F.posexplode(paths).alias("trie", "path")).withColumn("subtrie", subtrie)
-
-    sizes = leaves.groupBy("subtrie").agg(F.ceil(F.count("*") / max_leaves).alias("parts"))
-    parts = F.coalesce("parts", F.lit(1))
-    own, other = F.pmod(F.xxhash64("node"), parts), F.col("other")
-    tiles = (
-        join_lookup(leaves, sizes.where(F.col("parts") > 1), "subtrie")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .where((parts == 1) | (own != other))
-        .select("subtrie", (F.least(own, other) * parts + F.greatest(own, other)).alias("tile"), "path", "node")
-    )
+    deals = deal_tiles(fingerprints, max_distance, max_leaves)
+    return reduce(DataFrame.union, [_walk_tiles(tiles, height, max_distance) for tiles, height in deals])
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, borders in _whole_tiles(batches):
-            nodes, paths = rows["node"].to_numpy(), rows["path"].to_numpy()
-            for one, other in close_leaves(paths, borders, 64 - block_bits, max_distance):
-                yield pa.record_batch(list(spanning_stars(nodes[one], nodes[other])), names=["high", "low"])
 
-    return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "path").mapInArrow(link, LINK_SCHEMA)
+def deal_tiles(fingerprints: DataFrame, max_distance: int, max_leaves: int) -> Iterator[tuple[DataFrame, int]]:
+    """For each deal, its leaves by ``subtrie`` and ``tile``, and the number of bits that their ``path`` has left.
+
+    Every close pair shares a tile. A subtrie with over ``max_leaves`` leaves is cut into parts, of which every two
+    make a tile, unless that takes more copies of a leaf than to deal it out again.
+    """
+    blocks, height = max_distance + 1, 64
+    crowded = F.col("parts") - 1 > blocks
+    leaves = fingerprints.select("node", F.col("node").alias("path"), F.lit(0).cast("bigint").alias("subtrie"))
+    for deal in range(1, _MAX_DEALS + 1):
+        leaves, height = _deal(leaves, height, blocks)
+        sizes = leaves.groupBy("subtrie").agg(F.ceil(F.count("*") / max_leaves).alias("parts"))
+        large = materialize(sizes.where(F.col("parts") > 1))
+        if large.isEmpty():
+            yield leaves.withColumn("tile", F.lit(0).cast("bigint")), height
+            return
+        leaves = join_lookup(leaves, large, "subtrie").fillna({"parts": 1})
+        can_thin = deal < _MAX_DEALS and 2 ** (height // blocks) > blocks
+        if not can_thin or large.where(crowded).isEmpty():
+            yield _pair_parts(leaves), height
+            return
+        yield _pair_parts(leaves.where(~crowded)), height
+        leaves = materialize(leaves.where(crowded))
 
 
 def close_leaves(
@@ -91,8 +101,41 @@ def _descend(pairs: np.ndarray, ones_before: np.ndarray, budget: int) -> np.ndar
     return np.concatenate(children, axis=1)
 
 
-def _rotate_left(bits: Column, places: int) -> Column:
-    return F.shiftleft(bits, places).bitwiseOR(F.shiftrightunsigned(bits, 64 - places)) if places else bits
+def _deal(leaves: DataFrame, height: int, blocks: int) -> tuple[DataFrame, int]:
+    """A copy of each leaf for each block, with that block moved from ``path`` to ``subtrie``, and the bits left."""
+    block_bits = min(32, height // blocks)
+    below = height - block_bits
+    turns = F.array(*(_rotate_left(F.col("path"), block * block_bits, height) for block in range(blocks)))
+    trie = F.shiftleft(F.col("subtrie") * blocks + F.col("block"), block_bits)
+    subtrie = trie.bitwiseOR(F.shiftright("turned", below).bitwiseAND(2**block_bits - 1))
+    path = F.col("turned").bitwiseAND(2**below - 1)
+    copies = leaves.select("node", "subtrie", F.posexplode(turns).alias("block", "turned"))
+    return copies.select("node", path.alias("path"), subtrie.alias("subtrie")), below
+
+
+def _rotate_left(bits: Column, places: int, width: int) -> Column:
+    """Rotate a number of ``width`` bits. Any bits above that width in the result mean nothing."""
+    return F.shiftleft(bits, places).bitwiseOR(F.shiftrightunsigned(bits, width - places)) if places else bits
+
+
+def _pair_parts(leaves: DataFrame) -> DataFrame:
+    parts, other = F.col("parts"), F.col("other")
+    own = F.pmod(F.xxhash64("node"), parts)
+    return (
+        leaves.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .where((parts == 1) | (own != other))
+        .select("node", "path", "subtrie", (F.least(own, other) * parts + F.greatest(own, other)).alias("tile"))
+    )
+
+
+def _walk_tiles(tiles: DataFrame, height: int, budget: int) -> DataFrame:
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, borders in _whole_tiles(batches):
+            nodes, paths = rows["node"].to_numpy(), rows["path"].to_numpy()
+            for one, other in close_leaves(paths, borders, height, budget):
+                yield pa.record_batch(list(spanning_stars(nodes[one], nodes[other])), names=["high", "low"])
+
+    return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "path").mapInArrow(link, LINK_SCHEMA)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

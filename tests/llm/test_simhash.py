@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from rollcall.llm import components, joins
 from rollcall.llm.components import label_components
-from rollcall.llm.hamming_trie import close_leaves, hamming_links
+from rollcall.llm.hamming_trie import close_leaves, deal_tiles, hamming_links
 from rollcall.llm.queries import simhash_groups
 from rollcall.llm.simhash import drop_near_duplicates, group_near_duplicates
 from tests.llm.corpora import LONG_TEXT, ODD_DOCUMENTS, least_reachable, prose, sorted_rows, table, with_clutter
@@ -57,6 +57,14 @@ def test_no_link_is_lost_between_tries_tiles_or_batches(spark, configure, budget
     assert least_reachable(nodes, found) == least_reachable(nodes, close_pairs(nodes, budget))
 
 
+def test_a_crowded_subtrie_costs_a_few_copies_of_each_leaf(spark):
+    nodes = random.Random(0).sample(range(2**43), 3000)
+    deals = deal_tiles(table(spark, zip(nodes), "node bigint"), max_distance=2, max_leaves=10)
+    sizes = [row["count"] for tiles, _ in deals for row in tiles.groupBy("subtrie", "tile").count().collect()]
+    assert max(sizes) <= 10
+    assert sum(sizes) == 5 * len(nodes)
+
+
 def test_groups_are_joined_across_chunks_of_links(spark, configure, monkeypatch):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 20})
     monkeypatch.setattr(components, "LINKS_PER_CHUNK", 20)
