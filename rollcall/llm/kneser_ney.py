@@ -27,6 +27,8 @@ SYMBOL_BITS = 9
 BLOCK_BYTES = 16 * 2**20
 ENTRIES_PER_SHARD = 2**14
 
+# What a row costs a block besides its text, so that short and empty texts fill blocks too.
+_ROW_BYTES = 64
 _MAX_PENDING_COUNTS = 3_000_000
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 
@@ -90,12 +92,11 @@ def score_perplexity(
     with the shards of the model, and the answers with the block, whose shuffle is read for the second time.
 
     Shards are cut by the last two symbols of the context, so one holds all that an n-gram backs off to (Brants et
-    al., 2007). A task holds one block or one shard, and neither grows with the corpus. Copies of a text
-    spread over the blocks by their other columns, so ``keep`` should hold an id.
+    al., 2007). A task holds one block or one shard, and neither grows with the corpus.
     """
     order, bigram_probabilities = model.order, model.bigram_probabilities
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    total_bytes = docs.agg(F.sum(F.octet_length(utf8(text_column)))).first()[0] or 0
+    total_bytes = docs.agg(F.sum(F.octet_length(utf8(text_column)) + _ROW_BYTES)).first()[0] or 0
     block_count = max(cores, math.ceil(total_bytes / block_bytes))
     shard_count = max(cores, math.ceil(model.entries.count() / ENTRIES_PER_SHARD))
 
@@ -133,11 +134,7 @@ def score_perplexity(
 
     carried = [name for name in keep if name.lower() not in ("n_bytes", "perplexity")]
     rows = docs.select(F.struct(*map(named, carried)).alias("carried"), utf8(text_column).alias("text"))
-    blocks = (
-        map_values(rows, F.col("text"), _compress, "n_bytes bigint, packed binary", ["carried"])
-        .withColumn("block", F.pmod(F.xxhash64("carried", "packed"), F.lit(block_count)))
-        .repartition("block")
-    )
+    blocks = deal_blocks(rows, block_count).repartition("block")
     requests = blocks.groupBy("block").applyInArrow(ask, "shard bigint, block bigint, grams binary")
     shards = (
         model.entries.where(F.col("n") > 2)
@@ -156,6 +153,17 @@ def score_perplexity(
     return scores.select("carried.*", "n_bytes", "perplexity")
 
 
+def deal_blocks(rows: DataFrame, block_count: int) -> DataFrame:
+    """Every row's ``carried`` columns, the ``n_bytes`` and ``packed`` form of its ``text``, and its ``block``.
+
+    Rows that are equal in everything go one block further with each input partition, so a block gets the copies
+    of few partitions. Unlike a random salt, that choice is repeated by a task that runs again.
+    """
+    packed = map_values(rows, F.col("text"), _compress, "n_bytes bigint, packed binary", ["carried"])
+    home = F.pmod(F.xxhash64("carried", "packed"), F.lit(block_count))
+    return packed.withColumn("block", (home + F.spark_partition_id()) % block_count)
+
+
 def ngrams(texts: Sequence[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends in each byte and each end of the texts, and the borders between the texts' n-grams."""
     byte_borders = offsets_of([len(text) for text in texts])

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall.llm import joins
-from rollcall.llm.kneser_ney import BOUNDARY, SYMBOLS, score_perplexity, train_kneser_ney
+from rollcall.llm.kneser_ney import BOUNDARY, SYMBOLS, deal_blocks, score_perplexity, train_kneser_ney
 from rollcall.llm.quality import QualityOptions, classify_quality, drop_low_quality
 from rollcall.llm.queries import read_table, trusted_ids
 from tests.llm.corpora import ODD_DOCUMENTS, ODD_TEXTS, prose, sorted_rows, table, with_clutter
@@ -76,6 +76,13 @@ def test_texts_are_shuffled_once(spark, capsys):
     assert "ReusedExchange" in capsys.readouterr().out
 
 
+def test_rows_that_are_equal_in_id_and_text_spread_over_blocks(spark):
+    copies = table(spark, [(None, prose(0))] * 400).selectExpr("struct(doc_id) AS carried", "binary(text) AS text")
+    sizes = Counter(row.block for row in deal_blocks(copies, block_count=8).collect())
+    assert sizes.total() == 400
+    assert max(sizes.values()) < 400 / 3
+
+
 @pytest.mark.parametrize("broadcast_rows", [joins.MAX_BROADCAST_ROWS, 0])
 def test_each_language_has_its_own_exact_quantile(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
