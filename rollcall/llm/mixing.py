@@ -18,11 +18,15 @@ from rollcall.functions.stats import sum_if
 from rollcall.llm.batches import named, text_of
 from rollcall.llm.joins import join_lookup
 from rollcall.operators.ordering import number_rows
+from rollcall.operators.skew import salted_join
 from rollcall.storage.scratch import materialize
 
 # The fraction of the golden ratio, as a decimal so that late slots get points as exact as early ones.
 _GOLDEN_FRACTION = Decimal("0.618033988749894848")
 
+# The copies of one row are shuffled singly up to this number, and in so many bundles beyond it.
+MAX_BUNDLES = 100_000
+
 _ROWS_PER_SLICE = 100_000
 _BLOCKS_PER_CELL = 256
 
@@ -42,7 +46,8 @@ class Mix:
     """``documents`` has every input row: a unique ``row_no``, ``doc_id``, ``size``, ``source_size`` and ``target``.
 
     ``pieces`` is the schedule. The block in a ``slot`` holds, from its word ``position`` on, ``words`` words of a
-    document, beginning with its word ``first_word``, in that document's ``epoch``. All count from 0.
+    document, beginning with its word ``first_word``, in that document's ``epoch``. All count from 0. The document's
+    ``key`` is a hash of its id, source and text, and ``repeated`` says whether another row has the same three.
     """
 
     documents: DataFrame
@@ -76,30 +81,28 @@ def plan_mix(docs: DataFrame, weights: DataFrame, options: MixOptions = MixOptio
     give the same mix, however they are partitioned.
 
     A null or empty text has the size 0, and a long one spans several blocks. Null is a source like any other. A
-    source without a positive weight gets nothing, and one with several gets their sum. Repeated rows are documents
-    of their own, and rows that tie in id, source and size are interchangeable. Columns other than ``doc_id``,
-    ``text`` and ``source`` are ignored, and no rows give no rows.
+    source without a positive weight gets nothing, and one with several gets their sum. Every row is a document of
+    its own, also if it is repeated, shares its id or has none. Columns other than ``doc_id``, ``text`` and ``source``
+    are ignored, and no rows give no rows.
     """
     if options.share < 0 or options.max_epochs < 1 or options.block_words < 1:
         raise ValueError("The share must not be negative, and there must be at least one epoch and one word per block")
     # In a struct, a null source joins like any other.
     source = F.struct("source").alias("source")
-    sizes = materialize(docs.select("doc_id", source, word_count(text_of("text")).alias("size")))
+    measures = docs.select("doc_id", source, _row_key(), word_count(text_of("text")).alias("size"))
+    sizes = materialize(measures.groupBy(*measures.columns).agg(F.count("*").alias("copies")))
     weights = weights.where(F.col("weight") > 0).groupBy(source).agg(F.sum("weight").cast("double").alias("weight"))
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).join(weights, "source", "left")
-    sources = _set_targets(materialize(sources.fillna({"weight": 0})), options)
-
-    slices = _slice_count(sizes, sizes.count())
-    luck = F.xxhash64("doc_id", "size", F.lit(options.seed))
-    shuffled = sizes.withColumns({"luck": luck, "slice": F.floor(luck / 2.0**64 * slices)})
-    placed = _with_offset(shuffled, ["source"], ["luck", "doc_id", "size"], F.col("size"), details=sources)
-    documents = materialize(placed.drop("luck", "slice").withColumn("row_no", F.monotonically_increasing_id()))
+    sources = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("source_size"))
+    sources = _set_targets(materialize(sources.join(weights, "source", "left").fillna({"weight": 0})), options)
+
+    documents = materialize(_shuffle(sizes, sources, options.seed))
     pieces = _cut_into_blocks(documents, options.block_words).join(
         _schedule(sources, options.block_words), ["source", "block"]
     )
+    about_document = ["source.source", "row_no", "doc_id", "key", "repeated", "size"]
     return Mix(
         documents.select("row_no", "doc_id", "source.source", "size", "source_size", "target"),
-        pieces.select("slot", "position", "source.source", "row_no", "doc_id", "size", "epoch", "first_word", "words"),
+        pieces.select("slot", "position", *about_document, "epoch", "first_word", "words"),
     )
 
 
@@ -107,20 +110,53 @@ def mix_documents(docs: DataFrame, weights: DataFrame, options: MixOptions = Mix
     """All columns of the documents in the order of :func:`plan_mix`, each whole and once for each of its epochs.
 
     A document goes where its middle word is scheduled, so each source comes within half a document of its target.
-    Documents without words go. Rows that share an id, or have none, all follow the first of them.
+    Documents without words go. Of rows that are equal in id, source and text, one stands in for all.
     """
     middle = F.floor(F.col("size") / 2) - F.col("first_word")
-    places = (
-        plan_mix(docs, weights, options)
-        .pieces.where((middle >= 0) & (middle < F.col("words")))
-        .groupBy(F.xxhash64("doc_id").alias("key"), "row_no")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "position"))).alias("places"))
-        .groupBy("key")
-        .agg(F.min("places").alias("places"))
+    place = (F.col("slot") * options.block_words + F.col("position")).alias("place")
+    middles = plan_mix(docs, weights, options).pieces.where((middle >= 0) & (middle < F.col("words")))
+    places = materialize(middles.select("key", "repeated", "doc_id", place))
+    rows = docs.select(_row_key(), F.struct(*map(named, docs.columns)).alias("document"))
+
+    # A row that is not repeated has a place per epoch at most.
+    listed = F.collect_list(F.struct("doc_id", "place")).alias("places")
+    single, repeated = places.where(~F.col("repeated")), places.where("repeated")
+    placed = join_lookup(rows, single.groupBy("key").agg(listed), "key").select("document", F.inline("places"))
+    if not repeated.isEmpty():
+        placed = placed.union(salted_join(repeated, _stand_ins(rows, repeated), "key").select(placed.columns))
+    # Among billions of rows, a few with different ids have the same key.
+    return placed.where(F.col("doc_id").eqNullSafe(F.col("document.doc_id"))).orderBy("place").select("document.*")
+
+
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "source", text_of("text")).alias("key")
+
+
+def _stand_ins(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One ``document`` for each ``key`` in ``repeated``, the same in every run."""
+    copies = join_lookup(rows, repeated.select("key", "repeated").distinct(), "key").where("repeated")
+    chosen = F.min_by("document", F.xxhash64(F.col("document").cast("string"))).alias("document")
+    return materialize(copies.groupBy("key", "document.doc_id").agg(chosen).select("key", "document"))
+
+
+def _shuffle(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Each of a row's ``copies`` with a ``row_no``, its ``offset`` in its source's stream and its source's columns."""
+    size, copies = F.col("size"), F.col("copies")
+    bundles = F.least(copies, F.lit(MAX_BUNDLES))
+    slices = _slice_count(sizes, sizes.agg(F.sum(bundles)).first()[0] or 0)
+    shuffled = (
+        sizes.withColumn("repeated", copies > 1)
+        .withColumn("bundle", F.explode(F.sequence(F.lit(0), bundles - 1)))
+        .withColumn("copies", _quotient(copies + F.col("bundle"), bundles))
+        .withColumn("luck", F.xxhash64("key", "bundle", F.lit(seed)))
+        .withColumn("slice", F.floor(F.col("luck") / 2.0**64 * slices))
+    )
+    return (
+        _with_offset(shuffled, ["source"], ["luck", "doc_id", "key", "bundle"], size * copies, details=sources)
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+        .withColumns({"offset": F.col("offset") + F.col("copy") * size, "row_no": F.monotonically_increasing_id()})
+        .drop("bundle", "copies", "copy", "luck", "slice")
     )
-    rows = docs.select(F.xxhash64("doc_id").alias("key"), F.struct(*map(named, docs.columns)).alias("document"))
-    placed = join_lookup(rows, places, "key").select("document", F.inline("places"))
-    return placed.orderBy("slot", "position").select("document.*")
 
 
 def _set_targets(sources: DataFrame, options: MixOptions) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from rollcall.llm import mixing
 from rollcall.llm.mixing import MixOptions, cycling_weights, mix_documents, plan_mix
 from rollcall.llm.queries import source_mix
 from tests.llm.corpora import ODD_DOCUMENTS, prose, table, with_clutter
@@ -123,6 +124,20 @@ def test_whole_documents_follow_the_schedule(spark, pieces):
     assert [row[:4] for row in mixed] == [ROWS[doc_id] for doc_id in middles]
 
 
+def test_rows_with_one_id_or_none_and_their_copies_meet_the_targets(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_BUNDLES", 7)
+    rows = [(None, prose(seed, 10), "aa", "a") for seed in range(100)] + [(None, prose(100, 10), "aa", "a")] * 100
+    rows += [(5, prose(seed, 10), "aa", "b") for seed in range(50)] + [(5, prose(0, 10), "aa", "b")] * 10
+    docs = with_clutter(table(spark, rows))
+    mixed = mix_documents(docs, cycling_weights(docs), SMALL_BLOCKS)
+    assert mixed.columns == docs.columns
+    given, taken, words = Counter(rows), Counter(row[:4] for row in mixed.collect()), Counter()
+    for row, times in taken.items():
+        assert times <= (1 if row[3] == "a" else 3) * given[row]
+        words[row[3]] += times * size_of(row[1])
+    assert words == pytest.approx(plain_targets(rows)[1], abs=5)
+
+
 def test_the_query_mixes_every_document(spark, small):
     rows = [tuple(doc.values())[:4] for doc in pq.read_table(f"{small}/documents.parquet").to_pylist()]
     assert_meets_targets(source_mix(spark, small), rows)
