@@ -5,11 +5,12 @@ several times per step, and drops the pairs whose boxes are too far apart. Each
 *tile*, in which ``grid_join`` continues the same recursion.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
@@ -22,8 +23,16 @@ from rollcall.storage.scratch import materialize
 
 THRESHOLD = 0.95
 GRID_DIMENSIONS = 16
-RUN_VECTORS = 8192
 
+# A run has at most so many components. Two such runs take a task 200 to 400 megabytes, whatever the vectors' length.
+RUN_COMPONENTS = 2**23
+
+# What travels beside a vector takes as much memory as so many components.
+_ROW_COMPONENTS = 32
+# Shorter runs would cost more to send than to compare.
+_SHORT_RUN_VECTORS = 8192
+# Even among evenly spread vectors, this share of the axes tells nearly every distant pair apart.
+_SKETCH_SHARE = 3 / 8
 _HALVINGS_PER_STEP = 4
 
 
@@ -32,14 +41,14 @@ def group_embeddings(
     threshold: float = THRESHOLD,
     *,
     grid_dimensions: int = GRID_DIMENSIONS,
-    run_vectors: int = RUN_VECTORS,
+    run_vectors: int | None = None,
 ) -> DataFrame:
     """Every row's ``vec_id``, its ``n_links``, its ``component_id`` and whether it is ``kept`` as that least id.
 
     Two rows link if the cosine of their ``embedding`` is at least ``threshold`` in double precision. No link is
-    missed. A task holds two runs of ``run_vectors``, and exact copies are one vector. The work saved depends on how
-    much of the variance lies in the leading ``grid_dimensions``: vectors that spread evenly over many dimensions
-    leave no pair of runs provably distant, and then the work grows with the square of their number.
+    missed. A task holds two runs, as long as :func:`run_length` allows, and exact copies are one vector. The work
+    saved depends on how much of the variance lies in the leading ``grid_dimensions``: vectors that spread evenly over
+    many dimensions leave no pair of runs provably distant, and then the work grows with the square of their number.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and neither do
     vectors of different lengths. Repeated rows stay repeated and link with each other. A row without an id is not
@@ -79,7 +88,7 @@ def group_embeddings(
     )
 
 
-def principal_axes(vectors: DataFrame, count: int) -> np.ndarray:
+def principal_axes(vectors: DataFrame, count: int | None = None) -> np.ndarray:
     """The leading axes of all unit vectors, as columns, in the space of the most common ``length`` of ``vector``.
 
     Tasks add up second moments, so only one square matrix of that length is collected.
@@ -104,6 +113,19 @@ def principal_axes(vectors: DataFrame, count: int) -> np.ndarray:
     return np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :count].copy()
 
 
+def run_length(vectors: DataFrame, width: int, run_vectors: int | None = None) -> Column:
+    """How many vectors of a row's ``length`` make a run: ``run_vectors``, or fewer if memory requires it.
+
+    A vector is sent once for each run in its reach. Without ``run_vectors`` the runs are therefore as few as still
+    give every core a tile. Vectors shorter than the axes' ``width`` cost as much as if they had it.
+    """
+    if run_vectors is None:
+        runs = math.ceil(math.sqrt(2 * vectors.sparkSession.sparkContext.defaultParallelism))
+        run_vectors = max(_SHORT_RUN_VECTORS, math.ceil(vectors.count() / runs))
+    fitting = F.ceil(RUN_COMPONENTS / (F.greatest("length", F.lit(width)) + _ROW_COMPONENTS))
+    return F.least(fitting, F.lit(run_vectors))
+
+
 def close_runs(boxes: DataFrame, reach: float) -> DataFrame:
     """The pairs ``one <= other`` of runs of one ``length`` whose stored boxes, ``low`` to ``high``, are in reach."""
     last_run, dimensions = boxes.agg(F.max("run"), F.max(F.size("low"))).first()
@@ -133,9 +155,11 @@ def _enclose(boxes: DataFrame, dimensions: int) -> DataFrame:
     )
 
 
-def _link(distinct: DataFrame, threshold: float, grid_dimensions: int, run_vectors: int) -> DataFrame:
+def _link(distinct: DataFrame, threshold: float, grid_dimensions: int, run_vectors: int | None) -> DataFrame:
     """For every tile and linked ``node`` in it, its ``degree`` there and a ``root`` that it reaches."""
-    axes, reach = principal_axes(distinct, grid_dimensions), epsilon(threshold)
+    all_axes, reach = principal_axes(distinct), epsilon(threshold)
+    axes = all_axes[:, :grid_dimensions]
+    sketch_axes = all_axes[:, : max(grid_dimensions, math.ceil(_SKETCH_SHARE * len(all_axes)))]
 
     def locate(vectors: pa.Array) -> list[pa.Array]:
         coordinates = project(vectors, axes).ravel()
@@ -147,14 +171,14 @@ def _link(distinct: DataFrame, threshold: float, grid_dimensions: int, run_vecto
         tile = tile.sort_by("place")
         first_run = int(np.count_nonzero(tile["run"].to_numpy() == tile["one"][0].as_py()))
         one, other = range(first_run), range(first_run, tile.num_rows)
-        run, nodes = Run(tile["vector"].combine_chunks(), axes), tile["node"].to_numpy()
+        run, nodes = Run(tile["vector"].combine_chunks(), sketch_axes), tile["node"].to_numpy()
         degrees, roots = join_intervals(run, one, other or one, tile["copies"].to_numpy(), threshold)
         return pa.table({"node": nodes, "degree": degrees, "root": nodes[roots]}).filter(degrees > 0)
 
     payload = ["node", "copies", "length", "vector"]
     located = map_values(distinct, F.col("vector"), locate, "point array<double>, cell array<int>", payload)
     runs = number_rows(located, "length", ["cell", "node"], "place")
-    runs = runs.withColumn("run", F.expr(f"place div {run_vectors}"))
+    runs = runs.withColumn("run", F.call_function("div", F.col("place"), run_length(distinct, len(axes), run_vectors)))
     boxes = materialize(_enclose(runs.withColumns({"low": F.col("point"), "high": F.col("point")}), axes.shape[1]))
     tiles = close_runs(boxes, reach).withColumn("run", F.explode(F.array_distinct(F.array("one", "other"))))
     return (

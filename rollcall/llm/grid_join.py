@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rollcall.llm.batches import offsets_of
+from rollcall.llm.batches import chunk_slices, offsets_of
 from rollcall.llm.components import spanning_stars
 
 LEAF_VECTORS = 256
@@ -45,18 +45,28 @@ def project(vectors: pa.Array, axes: np.ndarray) -> np.ndarray:
 
 
 class Run:
-    """Vectors of one length, in grid order."""
+    """Vectors of one length, in grid order.
 
-    def __init__(self, vectors: pa.Array, axes: np.ndarray) -> None:
-        self.units = unit_vectors(vectors, len(vectors[0]))
-        self.rough = self.units.astype(np.float32)
-        self._coordinates = project(vectors, axes)
-        self._boxes: dict[range, tuple[np.ndarray, np.ndarray]] = {}
+    A vector's *sketch* is its coordinates on ``axes``, then the length of what they leave out, in single precision.
+    Two sketches are never further apart than their unit vectors, so their product is at least the cosine.
+    """
 
-    def box(self, interval: range) -> tuple[np.ndarray, np.ndarray]:
+    def __init__(self, vectors: pa.Array, axes: np.ndarray) -> None:
+        self._vectors, self._length = vectors, len(vectors[0])
+        self._boxes: dict[range, np.ndarray] = {}
+        self.sketches = np.empty((len(vectors), axes.shape[1] + 1), np.float32)
+        for chunk in chunk_slices(np.full(len(vectors), max(self._length, len(axes)))):
+            coordinates = project(vectors[chunk], axes)
+            left_out = np.sqrt(np.maximum(0, 1 - np.square(coordinates).sum(axis=1)))
+            self.sketches[chunk] = np.column_stack([coordinates, left_out])
+
+    def units(self, places: np.ndarray) -> np.ndarray:
+        return unit_vectors(self._vectors.take(places), self._length)
+
+    def box(self, interval: range) -> np.ndarray:
         if interval not in self._boxes:
-            inside = self._coordinates[interval.start : interval.stop]
-            self._boxes[interval] = inside.min(axis=0), inside.max(axis=0)
+            inside = self.sketches[interval.start : interval.stop]
+            self._boxes[interval] = np.array([inside.min(axis=0), inside.max(axis=0)], np.float64)
         return self._boxes[interval]
 
 
@@ -81,27 +91,32 @@ def join_intervals(
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each vector of the run, the ``copies`` of those that it links with, and the first one that it reaches.
 
-    Links are counted and contracted as they are found, so a clique is never listed. Single precision rules out most
-    of a pair of leaves, with a margin above its rounding error, and double precision decides the rest.
+    Links are counted and contracted as they are found, so a clique is never listed. The sketches rule out most of
+    a pair of leaves, with a margin above their rounding error, and whole vectors in double precision decide the rest.
     """
-    degrees, roots = np.zeros(len(copies), np.int64), np.arange(len(copies))
-    least_rough = threshold - (run.units.shape[1] + 4) * float(np.finfo(np.float32).eps)
-    stars = []
+    degrees, parents = np.zeros(len(copies), np.int64), np.arange(len(copies))
+    least_product = threshold - (run.sketches.shape[1] + 4) * float(np.finfo(np.float32).eps)
     for left, right in close_intervals(run, one, other, epsilon(threshold), leaf):
-        near = run.rough[left.start : left.stop] @ run.rough[right.start : right.stop].T >= least_rough
+        near = run.sketches[left.start : left.stop] @ run.sketches[right.start : right.stop].T >= least_product
         if left == right:
             np.fill_diagonal(near, False)
         if not near.any():
             continue
         rows, columns = np.flatnonzero(near.any(axis=1)) + left.start, np.flatnonzero(near.any(axis=0)) + right.start
-        linked = run.units[rows] @ run.units[columns].T >= threshold
+        linked = run.units(rows) @ run.units(columns).T >= threshold
         if left == right:
             linked &= rows[:, None] < columns
         degrees[rows] += linked @ copies[columns]
         degrees[columns] += copies[rows] @ linked
-        row_hits, column_hits = np.nonzero(linked)
-        stars.append(spanning_stars(rows[row_hits], columns[column_hits]))
-    if stars:
-        leaves, centres = spanning_stars(*np.concatenate(stars, axis=1))
-        roots[leaves] = centres
-    return degrees, roots
+        row_roots, column_roots = _find_roots(parents, rows), _find_roots(parents, columns)
+        row_hits, column_hits = np.nonzero(linked & (row_roots[:, None] != column_roots))
+        leaves, centres = spanning_stars(row_roots[row_hits], column_roots[column_hits])
+        parents[leaves] = centres
+    return degrees, _find_roots(parents, np.arange(len(parents)))
+
+
+def _find_roots(parents: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The roots above ``places`` in a forest, which also become their ``parents``."""
+    while not np.array_equal(above := parents[parents[places]], parents[places]):
+        parents[places] = above
+    return above

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rollcall.llm.embeddings import close_runs, group_embeddings, principal_axes
+from rollcall.llm.embeddings import RUN_COMPONENTS, close_runs, group_embeddings, principal_axes, run_length
 from rollcall.llm.grid_join import Run, close_intervals, epsilon, join_intervals
 from rollcall.llm.queries import embedding_groups, read_table
 from tests.llm.corpora import least_reachable, sorted_rows, table, with_clutter
@@ -51,6 +51,21 @@ def test_distant_intervals_are_skipped_and_no_link_with_them():
     assert not roots.any()
 
 
+@pytest.mark.parametrize("axis_count", [1, 6, 16])
+def test_sketches_lose_no_link_however_few_axes_they_have(axis_count):
+    vectors, whole = clustered(600, 16, 0.24), range(600)
+    axes = np.linalg.qr(np.random.default_rng(0).normal(size=(16, axis_count))).Q
+    degrees, roots = join_intervals(Run(pa.array(vectors.tolist()), axes), whole, whole, np.ones(600, int), 0.95, 32)
+    assert list(zip(degrees, roots)) == [row[1:3] for row in plain_groups(whole, vectors)]
+
+
+def test_runs_grow_with_the_table_as_far_as_memory_allows(spark):
+    vectors = spark.range(3_000_000).selectExpr("element_at(array(2, 64, 4096), int(id % 3) + 1) AS length")
+    lengths = dict(vectors.select("length", run_length(vectors, width=64)).take(3))
+    assert lengths[2] == lengths[64]
+    assert all(RUN_COMPONENTS / 2 < length * lengths[length] <= RUN_COMPONENTS for length in (64, 4096))
+
+
 def test_distant_runs_never_meet(spark):
     schema = "length int, run bigint, low array<double>, high array<double>"
     boxes = table(spark, [(1, run, [float(run)], [run + 0.5]) for run in range(300)], schema)
