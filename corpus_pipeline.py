@@ -17,7 +17,7 @@ from rollcall.storage.scratch import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too surprising for their language, and those without a text or an id."""
+    """Drop the documents that are too surprising for their language, and those without a text."""
     return drop_low_quality(docs, trusted_ids(spark, sf_dir))
 
 

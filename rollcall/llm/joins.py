@@ -1,9 +1,9 @@
 """Attach small facts to large rows without moving the rows, wherever the facts are measured to be few."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.batches import named
+from rollcall.llm.batches import named, text_of
 from rollcall.operators.skew import salted_join
 from rollcall.storage.scratch import materialize
 
@@ -25,7 +25,26 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return salted_join(rows, lookup, key, "left")
 
 
-def without_ids(rows: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
-    """The rows that have an id, unless it is among ``ids``."""
-    identified = rows.where(named(id_column).isNotNull())
-    return identified.join(measured(ids.select(id_column)), id_column, "left_anti").select(*map(named, rows.columns))
+def row_key(*columns: str) -> Column:
+    """A ``key`` of the id, ``columns`` and the text, which tells rows apart that share an id or have none."""
+    return F.xxhash64("doc_id", *columns, text_of("text")).alias("key")
+
+
+def without_rows(docs: DataFrame, key: Column, listed: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` and :func:`row_key` are not ``listed``. Null is an id like any other."""
+    return _mark_listed(docs, key, listed).where(~F.col("listed")).select("document.*")
+
+
+def one_row_of_each(docs: DataFrame, key: Column, listed: DataFrame) -> DataFrame:
+    """For each ``listed`` pair of ``doc_id`` and ``key``, one of its rows as ``document``, the same in every run."""
+    chosen = F.min_by("document", F.xxhash64(F.col("document").cast("string"))).alias("document")
+    copies = _mark_listed(docs, key, listed).where("listed")
+    return copies.groupBy("key", "document.doc_id").agg(chosen).select("key", "document")
+
+
+def _mark_listed(docs: DataFrame, key: Column, listed: DataFrame) -> DataFrame:
+    """Among billions of rows a few have the same key by chance, so their ids are compared too."""
+    rows = docs.select(key, F.struct(*map(named, docs.columns)).alias("document"))
+    ids = listed.groupBy("key").agg(F.collect_set(F.struct("doc_id")).alias("ids"))
+    is_listed = F.array_contains("ids", F.struct(F.col("document.doc_id").alias("doc_id")))
+    return join_lookup(rows, ids, "key").withColumn("listed", is_listed.eqNullSafe(True))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.stats import sum_if
 from rollcall.llm.batches import named, text_of
-from rollcall.llm.joins import join_lookup
+from rollcall.llm.joins import join_lookup, one_row_of_each, row_key
 from rollcall.operators.ordering import number_rows
 from rollcall.operators.skew import salted_join
 from rollcall.storage.scratch import materialize
@@ -89,7 +89,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, options: MixOptions = MixOptio
         raise ValueError("The share must not be negative, and there must be at least one epoch and one word per block")
     # In a struct, a null source joins like any other.
     source = F.struct("source").alias("source")
-    measures = docs.select("doc_id", source, _row_key(), word_count(text_of("text")).alias("size"))
+    measures = docs.select("doc_id", source, row_key("source"), word_count(text_of("text")).alias("size"))
     sizes = materialize(measures.groupBy(*measures.columns).agg(F.count("*").alias("copies")))
     weights = weights.where(F.col("weight") > 0).groupBy(source).agg(F.sum("weight").cast("double").alias("weight"))
     sources = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("source_size"))
@@ -116,29 +116,19 @@ def mix_documents(docs: DataFrame, weights: DataFrame, options: MixOptions = Mix
     place = (F.col("slot") * options.block_words + F.col("position")).alias("place")
     middles = plan_mix(docs, weights, options).pieces.where((middle >= 0) & (middle < F.col("words")))
     places = materialize(middles.select("key", "repeated", "doc_id", place))
-    rows = docs.select(_row_key(), F.struct(*map(named, docs.columns)).alias("document"))
+    rows = docs.select(row_key("source"), F.struct(*map(named, docs.columns)).alias("document"))
 
     # A row that is not repeated has a place per epoch at most.
     listed = F.collect_list(F.struct("doc_id", "place")).alias("places")
     single, repeated = places.where(~F.col("repeated")), places.where("repeated")
     placed = join_lookup(rows, single.groupBy("key").agg(listed), "key").select("document", F.inline("places"))
     if not repeated.isEmpty():
-        placed = placed.union(salted_join(repeated, _stand_ins(rows, repeated), "key").select(placed.columns))
+        stand_ins = materialize(one_row_of_each(docs, row_key("source"), repeated))
+        placed = placed.union(salted_join(repeated, stand_ins, "key").select(placed.columns))
     # Among billions of rows, a few with different ids have the same key.
     return placed.where(F.col("doc_id").eqNullSafe(F.col("document.doc_id"))).orderBy("place").select("document.*")
 
 
-def _row_key() -> Column:
-    return F.xxhash64("doc_id", "source", text_of("text")).alias("key")
-
-
-def _stand_ins(rows: DataFrame, repeated: DataFrame) -> DataFrame:
-    """One ``document`` for each ``key`` in ``repeated``, the same in every run."""
-    copies = join_lookup(rows, repeated.select("key", "repeated").distinct(), "key").where("repeated")
-    chosen = F.min_by("document", F.xxhash64(F.col("document").cast("string"))).alias("document")
-    return materialize(copies.groupBy("key", "document.doc_id").agg(chosen).select("key", "document"))
-
-
 def _shuffle(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     """Each of a row's ``copies`` with a ``row_no``, its ``offset`` in its source's stream and its source's columns."""
     size, copies = F.col("size"), F.col("copies")

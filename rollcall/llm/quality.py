@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.batches import text_of
-from rollcall.llm.joins import join_lookup, measured, without_ids
+from rollcall.llm.joins import join_lookup, measured, row_key, without_rows
 from rollcall.llm.kneser_ney import score_perplexity, train_kneser_ney
 from rollcall.operators.quantiles import values_at_ranks
 from rollcall.storage.scratch import materialize
@@ -41,15 +41,25 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, options: QualityOption
     trusted text to calibrate on, the threshold is null and every other text is kept. Repeated rows stay repeated and
     each counts. Columns other than ``doc_id``, ``text`` and ``lang`` are ignored, and no rows give no rows.
     """
+    return _judge(docs, trusted, options).drop("key")
+
+
+def drop_low_quality(docs: DataFrame, trusted: DataFrame, options: QualityOptions = QualityOptions()) -> DataFrame:
+    """All columns of exactly the rows that :func:`classify_quality` keeps, also if they share an id or have none."""
+    return without_rows(docs, row_key("lang"), _judge(docs, trusted, options).where(~F.col("kept")))
+
+
+def _judge(docs: DataFrame, trusted: DataFrame, options: QualityOptions) -> DataFrame:
+    """The verdicts, each with a ``key`` of all that it depends on."""
     if not 0 < options.quantile <= 1 or options.calibration_folds < 2:
         raise ValueError("The quantile must be above 0 and at most 1, and there must be two folds or more")
     trusted = measured(trusted.select("doc_id").distinct())
     calibrates = F.pmod(F.xxhash64(text_of("text")), F.lit(options.calibration_folds)) == 0
-    texts = docs.select("doc_id", "lang", "text", calibrates.alias("calibrates"))
+    texts = docs.select("doc_id", "lang", "text", row_key("lang"), calibrates.alias("calibrates"))
     training = texts.where(~F.col("calibrates") & (text_of("text") != "")).join(trusted, "doc_id", "left_semi")
     model = train_kneser_ney(training, options.order)
 
-    scores = materialize(score_perplexity(texts, model, keep=["doc_id", "lang", "calibrates"]))
+    scores = materialize(score_perplexity(texts, model, keep=["doc_id", "lang", "key", "calibrates"]))
     scores = scores.withColumns({"language": F.xxhash64("lang"), "level": F.ceil(F.log("perplexity") * _LOG_STEPS)})
     has_text = F.col("n_bytes") > 0
     quantiles = _quantiles(scores.where(F.col("calibrates") & has_text).join(trusted, "doc_id", "left_semi"), options)
@@ -58,15 +68,10 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, options: QualityOption
     cut = F.coalesce("cut", F.lit(overall)) + F.log(F.lit(options.tolerance)) * _LOG_STEPS
     kept = has_text & (cut.isNull() | (F.col("level") <= cut))
     return join_lookup(scores, quantiles, "language").select(
-        "doc_id", "lang", "perplexity", F.exp(cut / _LOG_STEPS).alias("threshold"), kept.alias("kept")
+        "doc_id", "lang", "key", "perplexity", F.exp(cut / _LOG_STEPS).alias("threshold"), kept.alias("kept")
     )
 
 
-def drop_low_quality(docs: DataFrame, trusted: DataFrame, options: QualityOptions = QualityOptions()) -> DataFrame:
-    """All columns of the rows that :func:`classify_quality` keeps. A row goes if its id is null or a rejected row's."""
-    return without_ids(docs, classify_quality(docs, trusted, options).where(~F.col("kept")), "doc_id")
-
-
 def _quantiles(calibration: DataFrame, options: QualityOptions) -> DataFrame:
     """The ``cut`` of every ``language`` with enough texts, and under null that of all. Found from histograms."""
     counts = calibration.select(F.explode(F.array("language", F.lit(None))).alias("language"), "level")

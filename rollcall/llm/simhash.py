@@ -9,10 +9,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.batches import map_values, named, utf8
+from rollcall.llm.batches import map_values, utf8
 from rollcall.llm.components import label_components
 from rollcall.llm.hamming_trie import hamming_links
-from rollcall.llm.joins import join_lookup, measured, without_ids
+from rollcall.llm.joins import join_lookup, one_row_of_each, row_key, without_rows
 from rollcall.storage.scratch import materialize
 
 HASH_SEED = 42
@@ -76,21 +76,20 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """All columns of the document with the least id in each group of :func:`group_near_duplicates`.
+    """All columns of exactly one row from each group of :func:`group_near_duplicates`: that of the least id.
 
-    Rows without an id go. Rows that share an id are taken for versions of one document, of which one stays.
+    A null id comes last, and a hash decides between equal ids. Rows that share an id, or have none, are documents of
+    their own, so a group keeps a row whatever its ids are.
     """
-    leads = F.bool_or(F.col("doc_id") == F.col("component_id"))
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row_key())
+    groups = group_near_duplicates(docs.select(rank.alias("doc_id"), "text"), shingle_words, max_distance)
     exceptions = materialize(
-        group_near_duplicates(docs, shingle_words, max_distance)
-        .groupBy("doc_id")
-        .agg(leads.alias("leads"), F.count("*").alias("versions"))
-        .where(~F.col("leads") | (F.col("versions") > 1))
+        groups.select("doc_id.*", (F.col("doc_id") == F.col("component_id")).alias("leads"))
+        .groupBy("doc_id", "key", "leads")
+        .agg(F.count("*").alias("copies"))
+        .where(~F.col("leads") | (F.col("copies") > 1))
     )
-    single = without_ids(docs, exceptions, "doc_id")
-    repeated = exceptions.where("leads").select("doc_id")
+    single, repeated = without_rows(docs, row_key(), exceptions), exceptions.where("leads")
     if repeated.isEmpty():
         return single
-    version = F.min_by(F.struct(*map(named, docs.columns)), utf8("text")).alias("version")
-    chosen = docs.join(measured(repeated), "doc_id", "left_semi").groupBy("doc_id").agg(version)
-    return single.union(chosen.select("version.*"))
+    return single.union(one_row_of_each(docs, row_key(), repeated).select("document.*"))

@@ -67,7 +67,7 @@ def with_clutter(rows: DataFrame) -> DataFrame:
         "input_0 input_1 kept key lang_pred length level luck n_bytes n_links n_tokens n_words node offset page path "
         "perplexity place places position rule run salt score secrets size slice slot target vector verdict weight"
     )
-    return rows.withColumns({name: F.lit("clutter") for name in [*names.split(), "with.dot"]})
+    return rows.withColumns({name: F.lit("clutter") for name in [*names.split(), "listed", "with.dot"]})
 
 
 def sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:

@@ -100,14 +100,21 @@ def test_each_language_has_its_own_exact_quantile(spark, monkeypatch, broadcast_
         assert lang == "bb" or sum(kept for _, _, kept in held_out) == rank
 
 
-def test_junk_and_rows_without_text_or_id_go(spark):
+def test_junk_and_rows_without_text_go(spark):
     good = [(seed, prose(seed), "aa") for seed in range(150)]
     tainted = prose(1, 2000) + " ".join(map(junk, range(20)))
     docs = with_clutter(table(spark, [*good, *ODD_DOCUMENTS, (500, junk(1), "aa"), (501, tainted, "aa")]))
     trusted = with_clutter(table(spark, zip([*range(100), 0, None, 1000, 1001, 404]), "doc_id bigint"))
     kept = drop_low_quality(docs, trusted)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id for row in kept.collect()) == [*range(150), 1011, 1100, 1100, 1101, 1101]
+    assert [row[0] for row in sorted_rows(kept)] == [None, *range(150), 1011, 1100, 1100, 1101, 1101]
+
+
+def test_a_clean_row_stays_beside_junk_of_the_same_id(spark):
+    good = [*((seed, prose(seed), "aa") for seed in range(150)), (None, prose(3), "aa"), (None, prose(4), None)]
+    docs = table(spark, [*good, (120, junk(1), "aa"), (121, None, "aa"), (None, junk(2), "aa")])
+    kept = drop_low_quality(docs, table(spark, zip(range(100)), "doc_id bigint"))
+    assert sorted_rows(kept.select("doc_id", "text", "lang")) == sorted_rows(good)
 
 
 def test_without_trusted_texts_every_text_is_kept(spark):

@@ -87,10 +87,19 @@ def test_one_row_of_each_group_stays(spark):
     docs = with_clutter(table(spark, [*ODD_DOCUMENTS, (5, prose(7)), (6, prose(7).upper())]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id for row in kept.collect()) == [5, 1000, 1003, 1004, *range(1006, 1012), 1100, 1101]
+    assert [row[0] for row in sorted_rows(kept)] == [None, 5, 1000, 1003, 1004, *range(1006, 1012), 1100, 1101, 1101]
     assert drop_near_duplicates(table(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize("broadcast_rows", [joins.MAX_BROADCAST_ROWS, 0])
+def test_no_group_is_lost_to_shared_or_missing_ids(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    ids_by_text = {prose(1): [3, 5], prose(2): [5, 5, 9], prose(3): [5, None], prose(4): [None] * 50, prose(5): [None]}
+    rows = [(doc_id, form) for text, ids in ids_by_text.items() for doc_id in ids for form in (text, text.upper())]
+    kept = drop_near_duplicates(with_clutter(table(spark, rows))).selectExpr("doc_id", "lower(text)")
+    assert sorted_rows(kept) == sorted_rows((ids[0], text) for text, ids in ids_by_text.items())
+
+
 def test_the_query_groups_every_document(spark, medium):
     docs = [(doc["doc_id"], doc["text"]) for doc in pq.read_table(f"{medium}/documents.parquet").to_pylist()]
     expected = [(doc_id, f"{bits:016x}", group) for doc_id, bits, group in plain_groups(docs)]
