@@ -19,15 +19,16 @@ _LOG_STEPS = 1_000_000
 class QualityOptions:
     """One in ``calibration_folds`` trusted texts is not learned from, and sets the thresholds instead.
 
-    A language's threshold is ``tolerance`` times the ``quantile`` of those texts' perplexities. A language with
-    fewer than ``min_calibration_texts`` of them takes the quantile of all languages together.
+    A language's threshold is the ``quantile`` of the perplexities of its own ``n`` such texts, times a margin of
+    ``tolerance ** (1 + widening / n)``. Few texts seldom reach the upper tail, so their margin is wider. Languages
+    never share a threshold: the less the model has seen of one, the more surprising are even its good texts.
     """
 
     order: int = 5
     calibration_folds: int = 4
     quantile: float = 0.99
     tolerance: float = 1.1
-    min_calibration_texts: int = 50
+    widening: float = 4.0
 
 
 def classify_quality(docs: DataFrame, trusted: DataFrame, options: QualityOptions = QualityOptions()) -> DataFrame:
@@ -37,9 +38,10 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, options: QualityOption
     text, so that no copy of a training text lowers a threshold. Texts are scored whole, and a tie is kept. Text that
     merely repeats itself is not surprising; ``judge_repetition`` is for that.
 
-    Null and empty texts are rejected and never trusted. A null ``lang`` is a language like any other. Without a
-    trusted text to calibrate on, the threshold is null and every other text is kept. Repeated rows stay repeated and
-    each counts. Columns other than ``doc_id``, ``text`` and ``lang`` are ignored, and no rows give no rows.
+    Null and empty texts are rejected and never trusted. A null ``lang`` is a language like any other. A language
+    without a trusted text to calibrate on has a null threshold, and all its other texts are kept. Repeated rows stay
+    repeated and each counts. Columns other than ``doc_id``, ``text`` and ``lang`` are ignored, and no rows give no
+    rows.
     """
     return _judge(docs, trusted, options).drop("key")
 
@@ -62,20 +64,20 @@ def _judge(docs: DataFrame, trusted: DataFrame, options: QualityOptions) -> Data
     scores = materialize(score_perplexity(texts, model, keep=["doc_id", "lang", "key", "calibrates"]))
     scores = scores.withColumns({"language": F.xxhash64("lang"), "level": F.ceil(F.log("perplexity") * _LOG_STEPS)})
     has_text = F.col("n_bytes") > 0
-    quantiles = _quantiles(scores.where(F.col("calibrates") & has_text).join(trusted, "doc_id", "left_semi"), options)
-    overall = quantiles.where(F.col("language").isNull()).agg(F.max("cut")).first()[0]
+    cuts = _cuts(scores.where(F.col("calibrates") & has_text).join(trusted, "doc_id", "left_semi"), options)
 
-    cut = F.coalesce("cut", F.lit(overall)) + F.log(F.lit(options.tolerance)) * _LOG_STEPS
+    cut = F.col("cut")
     kept = has_text & (cut.isNull() | (F.col("level") <= cut))
-    return join_lookup(scores, quantiles, "language").select(
+    return join_lookup(scores, cuts, "language").select(
         "doc_id", "lang", "key", "perplexity", F.exp(cut / _LOG_STEPS).alias("threshold"), kept.alias("kept")
     )
 
 
-def _quantiles(calibration: DataFrame, options: QualityOptions) -> DataFrame:
-    """The ``cut`` of every ``language`` with enough texts, and under null that of all. Found from histograms."""
-    counts = calibration.select(F.explode(F.array("language", F.lit(None))).alias("language"), "level")
-    size = F.col("group_size")
-    enough = F.col("group.language").isNull() | (size >= options.min_calibration_texts)
-    rank = F.when(enough, F.greatest(F.ceil(size * F.lit(options.quantile).cast("decimal(13,12)")), F.lit(1)))
-    return materialize(values_at_ranks(counts.groupBy(*counts.columns).count(), ["language"], "level", {"cut": rank}))
+def _cuts(calibration: DataFrame, options: QualityOptions) -> DataFrame:
+    """The ``cut`` of every ``language`` that has a text: its own quantile, found from histograms, and its margin."""
+    counts = materialize(calibration.groupBy("language", "level").count())
+    rank = F.greatest(F.ceil(F.col("group_size") * F.lit(options.quantile).cast("decimal(13,12)")), F.lit(1))
+    quantiles = values_at_ranks(counts, ["language"], "level", {"quantile": rank})
+    sizes = counts.groupBy("language").agg(F.sum("count").alias("size"))
+    margin = F.log(F.lit(options.tolerance)) * _LOG_STEPS * (1 + options.widening / F.col("size"))
+    return quantiles.join(sizes, "language").select("language", (F.col("quantile") + margin).alias("cut"))

@@ -88,16 +88,38 @@ def test_each_language_has_its_own_exact_quantile(spark, monkeypatch, broadcast_
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     languages = ["aa"] * 150 + ["cc"] * 100 + [None] * 100 + ["bb"] * 12
     docs = table(spark, [(seed, prose(seed, 40, lang or "bb"), lang) for seed, lang in enumerate(languages)])
-    options = QualityOptions(quantile=0.75, tolerance=1, min_calibration_texts=10)
+    options = QualityOptions(quantile=0.75, tolerance=1)
     verdicts = classify_quality(docs, docs, options).collect()
 
     calibrating = {row.doc_id for row in docs.where("pmod(xxhash64(text), 4) = 0").collect()}
     for lang in set(languages):
-        held_out = sorted(row[2:] for row in verdicts if row.doc_id in calibrating and lang in (row.lang, "bb"))
+        held_out = sorted(row[2:] for row in verdicts if row.doc_id in calibrating and row.lang == lang)
         rank = math.ceil(0.75 * len(held_out))
         (threshold,) = {row.threshold for row in verdicts if row.lang == lang}
         assert threshold == pytest.approx(held_out[rank - 1][0], rel=2e-6)
-        assert lang == "bb" or sum(kept for _, _, kept in held_out) == rank
+        assert sum(kept for _, _, kept in held_out) == rank
+
+
+@pytest.mark.parametrize("held_out_count", [0, 1, 3])
+def test_a_rare_language_is_not_cut_by_the_dominant_one(spark, held_out_count):
+    good = [(seed, prose(seed, 80, lang), lang) for seed, lang in enumerate(["cc"] * 1600 + ["bb"] * 60)]
+    docs = table(spark, [*good, (2000, junk(1), "cc"), (2001, junk(2), "bb"), (2002, "", "bb")])
+    rare = docs.where("doc_id BETWEEN 1600 AND 1659").orderBy("doc_id")
+    held_out = rare.where("pmod(xxhash64(text), 4) = 0").limit(held_out_count)
+    learned = rare.where("pmod(xxhash64(text), 4) != 0").limit(4)
+    kept = drop_low_quality(docs, docs.where("doc_id < 1600").union(held_out).union(learned))
+    unjudged = [] if held_out_count else [2001]
+    assert sorted(row.doc_id for row in kept.collect()) == [*range(1660), *unjudged]
+
+
+def test_the_margin_narrows_smoothly_as_a_language_has_more_texts(spark):
+    texts = table(spark, [(seed, prose(seed)) for seed in range(20)])
+    held_out = texts.where("pmod(xxhash64(text), 4) = 0").first().text
+    sizes = [1, 2, 10, 49, 50, 51, 1000]
+    docs = table(spark, [(size, held_out, str(size)) for size in sizes for _ in range(size)])
+    margins = {row.doc_id: row.threshold / row.perplexity for row in classify_quality(docs, docs).collect()}
+    expected = [1.6105, 1.331, 1.1427, 1.1086, 1.1084, 1.1083, 1.1004]
+    assert [margins[size] for size in sizes] == pytest.approx(expected, abs=1e-4)
 
 
 def test_junk_and_rows_without_text_go(spark):
