@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.dates import MAX_EPOCH, epoch_to_date, is_valid_epoch, week_number, week_number_to_sunday
 from rollcall.operators.catalogue import join_branches, join_track_names
 from rollcall.operators.events import event_date, report_events, usable_events
+from rollcall.operators.partitioning import by_user
 from rollcall.periods import Period
 from rollcall.settings import Settings
 from rollcall.sources.school import School
@@ -73,11 +74,8 @@ def day_pieces(events: DataFrame, cuts: DataFrame, settings: Settings) -> DataFr
 
 def track_days(events: DataFrame, *more_aggregates: Column) -> DataFrame:
     """The highest ``lesson_no`` per user, ``lesson_date`` and track, partitioned by user."""
-    return (
-        events.groupBy("user_id", "lesson_date", "track_id")
-        .agg(F.max("lesson_no").alias("lesson_no"), *more_aggregates)
-        .repartition("user_id")
-    )
+    days = events.groupBy("user_id", "lesson_date", "track_id")
+    return by_user(days.agg(F.max("lesson_no").alias("lesson_no"), *more_aggregates))
 
 
 def sent_lesson_no(period: Period) -> Column:
