@@ -9,6 +9,7 @@ from rollcall.functions.dates import WEEK_SECONDS, cohort_label, in_period
 from rollcall.functions.stats import sum_if
 from rollcall.operators.attendance import active_days, day_pieces, joined_date
 from rollcall.operators.events import filter_period
+from rollcall.operators.partitioning import by_user
 from rollcall.operators.quantiles import percentile_rank, upper_median_rank, values_at_ranks
 from rollcall.periods import Period
 from rollcall.settings import DEFAULT_SETTINGS, Settings
@@ -98,19 +99,15 @@ def _joiners(school: School, settings: Settings, period: Period) -> DataFrame:
 
 def _starts(events: DataFrame, joiners: DataFrame, settings: Settings) -> DataFrame:
     """Each starter's ``start_epoch``, and whether they ``returned`` soon after their first day."""
-    in_time = Window.partitionBy("user_id").orderBy("day")
     joinings = joiners.select("user_id", F.col("joined_epoch").alias("cut"))
     return (
-        day_pieces(events, joinings, settings)
+        by_user(day_pieces(events, joinings, settings))
         .join(joinings, "user_id")
         .where(F.col("event_epoch") >= F.col("cut"))
-        .groupBy("user_id", "day")
-        .agg(F.min("event_epoch").alias("start_epoch"))
-        .withColumn("day_no", F.row_number().over(in_time))
-        .where(F.col("day_no") <= 2)
+        .withColumn("start_day", F.min("day").over(Window.partitionBy("user_id")))
         .groupBy("user_id")
         .agg(
-            F.min("start_epoch").alias("start_epoch"),
-            F.datediff(F.max("day"), F.min("day")).between(1, RETURN_DAYS).alias("returned"),
+            F.min("event_epoch").alias("start_epoch"),
+            F.bool_or(F.datediff("day", "start_day").between(1, RETURN_DAYS)).alias("returned"),
         )
     )
