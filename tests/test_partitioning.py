@@ -15,6 +15,7 @@ JOBS_BY_USER = [
     "organisation_rollup",
     "enrolment_activation",
     "summary_restatement",
+    "report_backfill",
 ]
 
 
