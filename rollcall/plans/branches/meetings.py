@@ -7,6 +7,7 @@ from rollcall.functions.dates import DAY_SECONDS, HOUR_SECONDS, epoch_to_date, l
 from rollcall.functions.stats import sum_if
 from rollcall.operators.attendance import join_home_branch
 from rollcall.operators.events import event_date, usable_events
+from rollcall.operators.partitioning import by_user
 from rollcall.operators.sessions import slot_spans
 from rollcall.settings import DEFAULT_SETTINGS, Settings
 from rollcall.sources.connectors import SourceLike
@@ -20,15 +21,13 @@ def meeting_time_profile(spark: SparkSession, source: SourceLike, settings: Sett
     """Each branch's visits per weekday, 0 being Sunday, and hour. A visit is a member's clock hour with an event."""
     school = School(spark, source)
     second_of_day = F.pmod(local_seconds(F.col("event_epoch"), settings.time_zone), DAY_SECONDS)
-    user_slots = (
+    visits = (
         usable_events(school, settings)
         .withColumns({"day": event_date(settings), "hour_of_day": (second_of_day / HOUR_SECONDS).cast("int")})
         .select("user_id", "day", "hour_of_day")
         .distinct()
-        .repartition("user_id")
-        .groupBy("user_id", (F.dayofweek("day") - 1).alias("weekday"), "hour_of_day")
-        .count()
     )
+    user_slots = by_user(visits).groupBy("user_id", (F.dayofweek("day") - 1).alias("weekday"), "hour_of_day").count()
     branch = Window.partitionBy("branch_id")
     return (
         join_home_branch(user_slots, school)
