@@ -79,7 +79,7 @@ def week_number_to_sunday(week: Column) -> Column:
 def weeks_spanned(first_epoch: Column, last_epoch: Column, time_zone: str = "UTC") -> Column:
     """The Sundays of the weeks into which a stretch of time reaches, both ends included."""
     first, last = (week_number(epoch_to_date(epoch, time_zone)) for epoch in (first_epoch, last_epoch))
-    return F.transform(F.sequence(first, last), week_number_to_sunday)
+    return F.sequence(week_number_to_sunday(first), week_number_to_sunday(last), F.expr("INTERVAL 7 DAYS"))
 
 
 def week_index(day: Column, period: Period) -> Column:

@@ -93,10 +93,12 @@ def match_grants(grants: DataFrame, event_times: DataFrame, time_zone: str) -> D
     events = events.join(questions, ["user_id", "day"], "left_semi")
     from_then_on = Window.partitionBy("user_id", "day").orderBy(F.coalesce(epoch, granted).desc())
     match = F.when(F.col("next_event") < granted + WEEK_SECONDS, F.col("next_event"))
+    # Days without a match add nothing. The first one stays, so that every grant gets its row.
+    is_first_day = F.col("day") == day_number(granted, time_zone)
     return (
         questions.unionByName(events, allowMissingColumns=True)
         .withColumn("next_event", F.min(epoch).over(from_then_on))
-        .where(granted.isNotNull())
+        .where(match.isNotNull() | is_first_day)
         .groupBy(*_GRANT)
         .agg(F.min(match).alias("first_epoch"), F.count(match).alias("active_days"))
     )

@@ -94,3 +94,12 @@ def test_an_unknown_template_field_is_refused(spark):
 
 def test_array_median(spark):
     assert evaluate(spark, [[5], [9, 1, 2], [4, 1, 9, 2]], pa.list_(pa.int64()), array_median(F.col("x"))) == [5, 2, 3]
+
+
+def test_the_weeks_of_a_stretch_are_listed_in_compiled_code(spark, configure, capsys):
+    configure({"spark.sql.session.timeZone": "America/New_York"})
+    start = F.col("id") + at("2024-03-10") - 1
+    weeks = spark.range(2).select("id", F.explode(dates.weeks_spanned(start, start + dates.WEEK_SECONDS - 1)))
+    assert weeks.collect() == [(0, date(2024, 3, 3)), (0, date(2024, 3, 10)), (1, date(2024, 3, 10))]
+    weeks.explain()
+    assert "*(1) Generate" in capsys.readouterr().out
