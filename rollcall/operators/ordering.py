@@ -12,14 +12,20 @@ from rollcall.storage.scratch import materialize
 def number_rows(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
     """Number each non-null group's rows from 0, in an ``order`` without ties.
 
+    The rows are stored first, or sampling them for :func:`number_stored_rows` would compute them a second time.
+    """
+    return number_stored_rows(materialize(rows), group, order, name)
+
+
+def number_stored_rows(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
+    """:func:`number_rows` for rows that are cheap to read twice, such as a selection from a stored table.
+
     The rows are range-partitioned, so a large group spreads over many slices. A row's number is
     its place in its slice plus the group's rows in earlier slices. The slices are stored first,
-    because their bounds come from a sample and both uses must see the same ones. So are the rows,
-    or taking that sample would compute them a second time.
+    because their bounds come from a sample and both uses must see the same ones.
     """
     placed = materialize(
-        materialize(rows)
-        .repartitionByRange(group, *order)
+        rows.repartitionByRange(group, *order)
         .sortWithinPartitions(group, *order)
         .withColumns({"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
     )

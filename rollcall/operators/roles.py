@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.text import yes_no
 from rollcall.settings import Settings
 from rollcall.sources.school import School
+from rollcall.storage.scratch import materialize
 
 
 def demote_roles(role_id: Column, tag_roles: Sequence[int]) -> Column:
@@ -36,10 +37,16 @@ def join_role_names(rows: DataFrame, school: School) -> DataFrame:
     return rows.join(school.lookup(school.table("role_names"), "role_names"), "role_id", "left")
 
 
-def join_member_roles(rows: DataFrame, school: School, settings: Settings) -> DataFrame:
-    """Add the user's highest ``role_id`` and its ``role_name``, keeping users who have none."""
-    with_role = rows.join(highest_role(ranked_assignments(school, settings)), "user_id", "left")
-    return join_role_names(with_role, school)
+def join_member_roles(rows: DataFrame, school: School, settings: Settings, staff_only: bool = False) -> DataFrame:
+    """Add the user's highest ``role_id`` and its ``role_name``, keeping users who have none.
+
+    With ``staff_only``, a highest role that is no staff role is left null, which is enough for :func:`staff_flag`.
+    The staff are then stored first. Spark learns their number and moves them to the rows, not the rows to them.
+    """
+    roles = highest_role(ranked_assignments(school, settings))
+    if staff_only:
+        roles = materialize(join_role_names(roles, school).where(is_staff(settings)).select(*roles.columns))
+    return join_role_names(rows.join(roles, "user_id", "left"), school)
 
 
 def is_staff(settings: Settings) -> Column:

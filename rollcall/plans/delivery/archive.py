@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.stats import sum_if
 from rollcall.periods import WEEK
-from rollcall.plans.reports.fact import learner_weeks
-from rollcall.plans.reports.progress import progress_table, shown_weeks
+from rollcall.plans.reports.progress import progress_table, shown_weeks, stored_learners
 from rollcall.plans.reports.summary import count_series, unpivot_summary
 from rollcall.settings import DEFAULT_SETTINGS, Settings
 from rollcall.sources.connectors import SourceLike
 from rollcall.sources.school import School
 from rollcall.storage.folders import list_names
 from rollcall.storage.parallel import concurrently
-from rollcall.storage.scratch import materialize, scratch_folder
+from rollcall.storage.scratch import scratch_folder
 from rollcall.storage.tables import empty_table
 from rollcall.storage.versions import VersionedFolder
 
@@ -44,14 +43,14 @@ class ReportArchive:
     def archive_snapshot(self, source: SourceLike, settings: Settings) -> None:
         """Store one run. Its two tables replace all that the date held, together; other dates are untouched."""
         school, weeks = School(self.spark, source), shown_weeks(settings)
-        learners = materialize(learner_weeks(school, settings))
+        learners = stored_learners(school, settings)
 
         def write_summary(path: str) -> None:
             sheet = count_series(learners, settings.period)
             _write_by_branch(unpivot_summary(sheet, settings.period), f"{path}/summary")
 
         def write_progress(path: str) -> None:
-            progress = progress_table(learners, school, settings)
+            progress = progress_table(learners, settings)
             progress = progress.withColumn("weeks", F.array(*weeks).cast("array<int>"))
             _write_by_branch(progress.drop(*weeks), f"{path}/progress")
 

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import week_label
 from rollcall.functions.text import csv_record, csv_text
-from rollcall.plans.reports.fact import learner_weeks, week_columns
-from rollcall.plans.reports.progress import progress_table, shown_weeks
+from rollcall.plans.reports.fact import week_columns
+from rollcall.plans.reports.progress import progress_table, shown_weeks, stored_learners
 from rollcall.plans.reports.summary import pivot_summary
 from rollcall.settings import DEFAULT_SETTINGS, Settings
 from rollcall.sinks.branch_files import encode_lines, read_csv_records, write_by_branch
 from rollcall.sources.connectors import SourceLike
 from rollcall.sources.school import School
-from rollcall.storage.scratch import materialize, scratch_folder
+from rollcall.storage.scratch import scratch_folder
 
 SUMMARY_FILE = "summary.csv"
 PROGRESS_FILE = "progress.csv"
@@ -51,9 +51,8 @@ def progress_csv_export(
 
     The files hold no user ids. A branch none of whose members can be identified gets just the header.
     """
-    school = School(spark, source)
-    learners = materialize(learner_weeks(school, settings))
-    lines = progress_lines(progress_table(learners, school, settings), learners, settings)
+    learners = stored_learners(School(spark, source), settings)
+    lines = progress_lines(progress_table(learners, settings), learners, settings)
     return _export(lines, folder or scratch_folder(spark, "progress"))
 
 

@@ -39,8 +39,7 @@ from rollcall.plans.delivery.sheets import (
     progress_lines,
     summary_lines,
 )
-from rollcall.plans.reports.fact import learner_weeks
-from rollcall.plans.reports.progress import progress_table
+from rollcall.plans.reports.progress import progress_table, stored_learners
 from rollcall.plans.reports.summary import count_series, unpivot_summary
 from rollcall.plans.reports.trend import chart_points
 from rollcall.settings import Settings
@@ -236,7 +235,7 @@ def _prepare(
     draw_charts: bool,
 ) -> None:
     """Stage the messages and file parts of the addressees' active branches in ``state``, and log the others."""
-    spark, learners = school.spark, materialize(learner_weeks(school, settings))
+    spark, learners = school.spark, stored_learners(school, settings)
 
     def listed(rows: DataFrame) -> DataFrame:
         return rows.join(addressees, "branch_id", "left_semi")
@@ -245,7 +244,7 @@ def _prepare(
         stage_records(records, f"{state}/staged").write.parquet(f"{state}/parts/{name}")
 
     def stage_progress() -> None:
-        progress = progress_table(listed(learners), school, settings)
+        progress = progress_table(listed(learners), settings)
         stage(encode_lines(progress_lines(progress, listed(learners), settings)), "progress")
 
     def stage_summaries(sheet: DataFrame) -> None:

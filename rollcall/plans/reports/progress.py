@@ -10,13 +10,14 @@ from rollcall.functions.text import full_name
 from rollcall.operators.attendance import join_members, sent_lesson_no, track_days, wins_day
 from rollcall.operators.catalogue import join_track_names
 from rollcall.operators.events import report_events
-from rollcall.operators.ordering import number_rows
+from rollcall.operators.ordering import number_stored_rows
 from rollcall.operators.roles import join_member_roles, staff_flag
 from rollcall.periods import WEEK
 from rollcall.plans.reports.fact import learner_weeks, week_columns
 from rollcall.settings import DEFAULT_SETTINGS, Settings
 from rollcall.sources.connectors import SourceLike
 from rollcall.sources.school import School
+from rollcall.storage.scratch import materialize
 
 IDENTIFYING_COLUMNS = ("first_name", "last_name", "email", "joined_date", "track")
 
@@ -26,8 +27,7 @@ def member_progress(spark: SparkSession, source: SourceLike, settings: Settings
 
     The lead-in has no column but counts as one more week. ``row_idx`` numbers a branch's rows by user and track.
     """
-    school = School(spark, source)
-    return progress_table(learner_weeks(school, settings), school, settings)
+    return progress_table(stored_learners(School(spark, source), settings), settings)
 
 
 def member_progress_sunday(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -75,19 +75,26 @@ def filter_identified(rows: DataFrame) -> DataFrame:
     return rows.dropna(subset=list(IDENTIFYING_COLUMNS))
 
 
-def progress_table(learners: DataFrame, school: School, settings: Settings) -> DataFrame:
-    """From :func:`learner_weeks` to the progress table. Hidden weeks count towards its two totals."""
-    all_weeks = F.array("lead_in", *week_columns(settings.period))
-    rows = join_member_roles(filter_identified(learners), school, settings).select(
+def stored_learners(school: School, settings: Settings) -> DataFrame:
+    """:func:`learner_weeks` with the ``staff`` flag, stored once for both the summary and the progress table."""
+    learners = learner_weeks(school, settings)
+    with_roles = join_member_roles(learners, school, settings, staff_only=True)
+    return materialize(with_roles.select(*learners.columns, staff_flag(settings)))
+
+
+def progress_table(learners: DataFrame, settings: Settings) -> DataFrame:
+    """From :func:`stored_learners` to the progress table. Hidden weeks count towards its two totals."""
+    all_weeks = ["lead_in", *week_columns(settings.period)]
+    rows = filter_identified(learners).select(
         "branch_id",
         "user_id",
         *IDENTIFYING_COLUMNS,
-        staff_flag(settings),
-        F.size(F.array_compact(all_weeks)).cast("long").alias("attendance"),
-        F.array_max(all_weeks).alias("max_lesson"),
+        "staff",
+        F.size(F.array_remove(F.array(*map(F.isnull, all_weeks)), True)).cast("long").alias("attendance"),
+        F.array_max(F.array(*all_weeks)).alias("max_lesson"),
         *shown_weeks(settings),
     )
-    return number_rows(rows, "branch_id", ["user_id", "track"], "row_idx").select(
+    return number_stored_rows(rows, "branch_id", ["user_id", "track"], "row_idx").select(
         "branch_id",
         "user_id",
         "row_idx",

@@ -31,6 +31,7 @@ from rollcall.plans.reports import chart_series
 from rollcall.sinks.branch_files import encode_lines, read_csv_records, write_by_branch
 from rollcall.sinks.mail import Mailer, OutboxTransport, SmtpTransport, compose
 from rollcall.sql_specs import spec_sql
+from rollcall.storage import scratch
 from tests.comparing import assert_same, rows_of, run_sql
 from tests.schools import TINY_SCHOOL, at, write_school
 
@@ -328,3 +329,10 @@ def test_a_servers_refusal_fails_the_send(connection, tmp_path):
     connection.docmd.side_effect = [(354, b""), (552, b"too large")]
     with pytest.raises(OSError, match="too large"):
         SmtpTransport("smtp.example.org").send(message_with(tmp_path, b"a,b"))
+
+
+def test_member_details_are_stored_once_by_user_and_once_in_order(spark, tiny, tiny_settings, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_root", lambda session: str(tmp_path / "shared"))
+    run_weekly_report(spark, tiny, tiny_settings, ReportFolders.under(str(tmp_path)), recipient="qa@example.org")
+    steps = [spark.read.parquet(str(step)).columns for step in (tmp_path / "shared").rglob("rows")]
+    assert sum("email" in columns for columns in steps) == 2
