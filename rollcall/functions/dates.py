@@ -108,5 +108,12 @@ def cohort_label(day: Column) -> Column:
 
 
 def parse_date(text: Column) -> Column:
-    """The date in text of exactly the form ``2024-03-06``; null for anything else or an impossible day."""
-    return F.when(text.rlike(r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"), text.try_cast("date"))
+    """The date in text of exactly the form ``2024-03-06``; null for anything else or an impossible day.
+
+    A cast alone also takes signs, padding, short fields, a trailing time and year 0. Looking at the dashes and
+    both ends rules those out, at a fraction of the cost of a regular expression.
+    """
+    raw = text.cast("binary")
+    has_dashes = (F.substring(raw, 5, 1) == b"-") & (F.substring(raw, 8, 1) == b"-")
+    has_plain_ends = (raw >= b"0001") & F.substring(raw, 10, 1).between(b"0", b"9")
+    return F.when((F.length(raw) == 10) & has_dashes & has_plain_ends, text.try_cast("date"))

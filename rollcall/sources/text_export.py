@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rollcall.functions.dates import day_start, parse_date
+from rollcall.functions.stats import sum_if
 from rollcall.sources.connectors import normalize_columns
 from rollcall.sources.schemas import SchemaMismatch
 
@@ -32,12 +33,12 @@ def import_text_log(
     reader = reader.options(mode="FAILFAST", columnPruning=False)
     declared = StructType([StructField(name, StringType()) for name in reader.csv(path).columns])
     cells = normalize_columns(reader.schema(declared).csv(path), column_map)
-    lesson_date = parse_date(F.col("lesson_date"))
-    return cells.select(
+    typed = cells.select(
         *(F.col(name).try_cast("bigint").alias(name) for name in ID_COLUMNS),
-        lesson_date.alias("lesson_date"),
-        (F.col("lesson_date").isNotNull() & lesson_date.isNull()).alias("bad_date"),
+        parse_date(F.col("lesson_date")).alias("lesson_date"),
+        F.col("lesson_date").isNotNull().alias("is_filled"),
     )
+    return typed.select(*IMPORTED_COLUMNS, (F.col("is_filled") & F.col("lesson_date").isNull()).alias("bad_date"))
 
 
 def as_activity(records: DataFrame, time_zone: str = "UTC") -> DataFrame:
@@ -48,10 +49,20 @@ def as_activity(records: DataFrame, time_zone: str = "UTC") -> DataFrame:
 
 
 def import_totals(records: DataFrame) -> DataFrame:
-    """Control totals of an import per day and track, null being a value of each, to check against the exporter."""
-    return records.groupBy("lesson_date", "track_id").agg(
-        F.count("*").alias("records"),
-        F.count_distinct("user_id").alias("users"),
-        F.count_distinct("lesson_id").alias("pages"),
-        F.count_if("bad_date").alias("bad_dates"),
+    """Control totals of an import per day and track, null being a value of each, to check against the exporter.
+
+    Each record is tallied under its user and under its page, and the pages' tallies add up to the record counts.
+    Two ``count_distinct`` beside a plain count would have Spark tally three wider copies of it.
+    """
+    keys, is_page = ["lesson_date", "track_id"], F.col("place") == 1
+    tallies = (
+        records.select(*keys, "bad_date", F.posexplode(F.array("user_id", "lesson_id")).alias("place", "id"))
+        .groupBy(*keys, "place", "id")
+        .agg(F.count("*").alias("records"), F.count_if("bad_date").alias("bad_dates"))
+    )
+    return tallies.groupBy(*keys).agg(
+        sum_if(is_page, "records").alias("records"),
+        F.count_if(~is_page & F.col("id").isNotNull()).alias("users"),
+        F.count_if(is_page & F.col("id").isNotNull()).alias("pages"),
+        sum_if(is_page, "bad_dates").alias("bad_dates"),
     )

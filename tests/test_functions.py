@@ -2,7 +2,10 @@
 
 import csv
 import io
+import re
+from contextlib import suppress
 from datetime import date, datetime, timedelta
+from itertools import combinations, product
 from zoneinfo import ZoneInfo
 
 import pyarrow as pa
@@ -71,6 +74,21 @@ def test_only_whole_possible_iso_dates_are_parsed(spark):
     assert parsed == [date(2024, 2, 29), *[None] * len(junk)]
 
 
+def test_a_date_with_any_two_characters_replaced_is_parsed_only_if_it_is_still_one(spark):
+    def expected(cell):
+        with suppress(ValueError):
+            return date.fromisoformat(cell) if re.fullmatch(r"\d{4}-\d\d-\d\d", cell, re.ASCII) else None
+
+    # Made up for the test: deliberately corrupted dates.
+    cells = [
+        day[:left] + first + day[left + 1 : right] + second + day[right + 1 :]
+        for day in ("2024-11-21", "0001-01-01")
+        for left, right in combinations(range(10), 2)
+        for first, second in product(["", *"019-+ T:/\t\x7f\u0663"], repeat=2)
+    ]
+    assert evaluate(spark, cells, pa.string(), dates.parse_date(F.col("x"))) == [expected(cell) for cell in cells]
+
+
 @few_spark_jobs
 @given(st.lists(st.text("aZéÖßǆяДσאミ3 '-_\n\u0301🌱"), min_size=1))
 @example(["ada", "BEA", "x", "ada\n", "o'neil", "BEN-AMI", "  de la  cruz ", "3rd", "ΟΔΟΣ", ""])

@@ -117,6 +117,18 @@ def test_text_import_types_cells_and_loses_no_record(spark, tmp_path):
     ]
 
 
+def test_import_totals_parse_each_date_once_and_tally_each_record_twice(spark, tmp_path, capsys):
+    # Made up for the test: repeats, a user and a page with the same id, and deliberately bad dates.
+    records = ["7,1,7,2024-03-06", "7,1,7,2024-03-06", "8,1,7,2024-03-06", ",1,,2024-03-06", "7,1,,x", "7,1,,x"]
+    (tmp_path / "log.csv").write_text("\n".join(["who,course.id,page,opened", *records]))
+    totals = import_totals(import_text_log(spark, str(tmp_path), COLUMN_MAP))
+    totals.explain()
+    plan = capsys.readouterr().out
+    assert rows_of(totals) == [(None, 1, 2, 1, 0, 2), (date(2024, 3, 6), 1, 4, 2, 1, 0)]
+    assert (plan.count("FileScan"), plan.count(" as date)"), plan.count("Generate")) == (1, 1, 1)
+    assert not re.search("Expand|RLIKE", plan)
+
+
 def test_a_line_break_in_a_cell_is_refused_or_read_whole(spark, tmp_path):
     (tmp_path / "log.csv").write_text('opened,note,who,course.id,page\n2024-03-06,"two\nlines",5,1,2\n')
     with pytest.raises(Py4JJavaError, match="MALFORMED"):
