@@ -8,7 +8,7 @@ all later windows, aggregates and joins on the user reuse that one shuffle.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import MAX_EPOCH, epoch_to_date, is_valid_epoch, week_number, week_number_to_sunday
@@ -84,10 +84,20 @@ def sent_lesson_no(period: Period) -> Column:
     return F.max(F.when(logged.isNull() | (logged < period.end_epoch), F.col("lesson_no"))).alias("sent_lesson_no")
 
 
-def wins_day(lesson_no: str = "lesson_no") -> Column:
+def wins_day() -> Column:
     """Whether a row of :func:`track_days` has the day's highest lesson, ties to the lowest track id."""
-    best_first = Window.partitionBy("user_id", "lesson_date").orderBy(F.desc(lesson_no), "track_id")
-    return F.row_number().over(best_first) == 1
+    return F.row_number().over(_best_first()) == 1
+
+
+def won_day_as_sent() -> Column:
+    """:func:`wins_day` by :func:`sent_lesson_no`, from the same sort. A day of late events only has no winner."""
+    whole_day = _best_first().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    standing = F.struct("sent_lesson_no", F.bitwise_not("track_id").alias("lowest_track_last"))
+    return F.col("sent_lesson_no").isNotNull() & (standing == F.max(standing).over(whole_day))
+
+
+def _best_first() -> WindowSpec:
+    return Window.partitionBy("user_id", "lesson_date").orderBy(F.desc("lesson_no"), "track_id")
 
 
 def daily_top_lesson(events: DataFrame) -> DataFrame:

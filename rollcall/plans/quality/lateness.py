@@ -1,15 +1,25 @@
 """How late events reach the log, and what that does to a report that has been sent."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.dates import DAY_SECONDS, HOUR_SECONDS, WEEK_SECONDS, epoch_to_date, is_valid_epoch, week_start
+from rollcall.functions.dates import (
+    DAY_SECONDS,
+    HOUR_SECONDS,
+    WEEK_SECONDS,
+    epoch_to_date,
+    is_valid_epoch,
+    week_index,
+    week_start,
+)
 from rollcall.functions.stats import sum_if
-from rollcall.operators.attendance import join_members, sent_lesson_no, track_days, wins_day
+from rollcall.operators.attendance import join_members, sent_lesson_no, track_days, wins_day, won_day_as_sent
 from rollcall.operators.catalogue import join_track_names
 from rollcall.operators.events import report_events
 from rollcall.operators.quantiles import percentile_rank, values_at_ranks
-from rollcall.periods import WEEK
+from rollcall.periods import WEEK, Period
 from rollcall.plans.reports.summary import stack_series
 from rollcall.plans.warehouse.compaction import collapse_repeats
 from rollcall.settings import DEFAULT_SETTINGS, Settings
@@ -17,6 +27,8 @@ from rollcall.sources.connectors import SourceLike
 from rollcall.sources.school import School
 from rollcall.storage.scratch import materialize
 
+_WEEKS_PER_WORD = 16
+
 
 def late_arrival_profile(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Per week of the whole log, the seconds from an event to its first arrival, with exact quantiles.
@@ -56,19 +68,35 @@ def summary_restatement(spark: SparkSession, source: SourceLike, settings: Setti
     days = track_days(report_events(school, last_week, period), sent_lesson_no(period)).select(
         "user_id",
         "track_id",
-        week_start(F.col("lesson_date")).alias("week_start"),
-        (wins_day("sent_lesson_no") & F.col("sent_lesson_no").isNotNull()).alias("sent"),
+        week_index(F.col("lesson_date"), period).alias("week_idx"),
+        won_day_as_sent().alias("sent"),
         wins_day().alias("final"),
     )
-    cell = ["is_total", "series", "week_start"]
-    user_cells = (
-        stack_series(join_track_names(days.where(F.col("sent") | F.col("final")), school))
-        .groupBy("user_id", *cell)
-        .agg(F.bool_or("sent").alias("sent"), F.bool_or("final").alias("final"))
+    # The days are still sorted by user here, so the join needs no copy of them.
+    top_lessons = join_members(days.where(F.col("sent") | F.col("final")), school, last_week)
+    counts = _count_members(stack_series(join_track_names(top_lessons, school)), ["sent", "final"], period)
+    return counts.withColumn("difference", F.col("final_users") - F.col("sent_users"))
+
+
+def _count_members(days: DataFrame, versions: Sequence[str], period: Period) -> DataFrame:
+    """Per branch, series and week, the distinct members with a day in each of ``versions``, as ``<version>_users``.
+
+    A member's weeks are the bits of a word, so a task holds a row per member and series, not one per week of theirs.
+    """
+    series, bit = ["branch_id", "is_total", "series"], F.col("week_idx") % _WEEKS_PER_WORD
+    counts = {version: f"{version}_users" for version in versions}
+    weeks = (
+        F.struct(*(F.count_if(F.getbit(version, F.lit(place)) == 1).alias(name) for version, name in counts.items()))
+        for place in range(_WEEKS_PER_WORD)
     )
+    sunday = F.date_add(F.lit(period.first_sunday), (F.col("base") + F.col("bit")) * 7)
     return (
-        join_members(user_cells, school, last_week)
-        .groupBy("branch_id", *cell)
-        .agg(F.count_if("sent").alias("sent_users"), F.count_if("final").alias("final_users"))
-        .withColumn("difference", F.col("final_users") - F.col("sent_users"))
+        days.withColumns({"bit": bit, "base": F.col("week_idx") - bit})
+        .groupBy("user_id", *series, "base")
+        .agg(*(F.bit_or(F.expr(f"shiftleft(int({version}), bit)")).alias(version) for version in versions))
+        .groupBy(*series, "base")
+        .agg(F.array(*weeks).alias("weeks"))
+        .select(*series, "base", F.posexplode("weeks").alias("bit", "users"))
+        .select(*series, sunday.alias("week_start"), "users.*")
+        .where(F.array_max(F.array(*counts.values())) > 0)
     )

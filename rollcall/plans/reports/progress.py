@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import cohort_label
 from rollcall.functions.text import full_name
-from rollcall.operators.attendance import join_members, sent_lesson_no, track_days, wins_day
+from rollcall.operators.attendance import join_members, sent_lesson_no, track_days, wins_day, won_day_as_sent
 from rollcall.operators.catalogue import join_track_names
 from rollcall.operators.events import report_events
 from rollcall.operators.ordering import number_stored_rows
@@ -48,7 +48,7 @@ def progress_changes(spark: SparkSession, source: SourceLike, settings: Settings
     days = track_days(events, sent_lesson_no(then)).select(
         "user_id",
         "track_id",
-        F.when(wins_day("sent_lesson_no") & (day <= then.last_day), F.col("sent_lesson_no")).alias("lesson_before"),
+        F.when(won_day_as_sent() & (day <= then.last_day), F.col("sent_lesson_no")).alias("lesson_before"),
         F.when(wins_day() & (day >= now.first_day), F.col("lesson_no")).alias("lesson_now"),
     )
     learners = (

@@ -31,6 +31,11 @@ SHUFFLES = {
     "weekly_member_flow": 5,
 }
 
+# The sorts and hash aggregates of jobs on member days. Each holds its own copy of a task's rows.
+SORTS_AND_AGGREGATES = {
+    "summary_restatement": (2, 6),
+}
+
 
 @pytest.fixture
 def plan_of(spark, small, configure, capsys):
@@ -80,6 +85,12 @@ def test_single_events_are_never_gathered_by_user_alone(plan_of, name):
         assert all(re.search("event_epoch|day|_groupingexpression", keys) for keys in of_events)
 
 
+@pytest.mark.parametrize("name", SORTS_AND_AGGREGATES)
+def test_a_task_holds_few_copies_of_its_member_days(plan_of, name):
+    plan = plan_of(name)
+    assert (plan.count("- Sort ["), plan.count("HashAggregate(")) == SORTS_AND_AGGREGATES[name]
+
+
 def test_the_period_and_the_columns_reach_the_scan(plan_of):
     (scan,) = log_scans(plan_of("branch_summary"))
     assert f"GreaterThanOrEqual(event_epoch,{DEFAULT_SETTINGS.period.start_epoch})" in scan
