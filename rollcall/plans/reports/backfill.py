@@ -25,15 +25,13 @@ def report_backfill(
     school = School(spark, source)
     earliest = settings.on(settings.run_date - WEEK * (runs - 1)).period
     span = Period(earliest.first_day, settings.run_date, settings.time_zone)
-    daily = join_members(named_top_lessons(school, settings, span), school, settings)
+    reach = _reach_of_days(named_top_lessons(school, settings, span), earliest)
+    # Members are joined last: after a join, the days would have to be sorted by date once more.
+    day_counts = join_members(reach, school, settings).groupBy("branch_id", *reach.drop("user_id").columns).count()
 
     run = F.col("run")
     its_runs = F.sequence(F.greatest("first_run", F.lit(0)), F.least("last_run", F.lit(runs - 1)))
-    in_reports = (
-        _count_by_reach(daily, earliest)
-        .withColumn("run", F.explode(its_runs))
-        .withColumn("week_idx", F.col("opens_week") - run)
-    )
+    in_reports = day_counts.withColumn("run", F.explode(its_runs)).withColumn("week_idx", F.col("opens_week") - run)
     weekly_counts = [sum_if(F.col("week_idx") == idx, "count") for idx in range(earliest.week_count)]
     reports = in_reports.groupBy(F.date_add(F.lit(earliest.last_day), run * 7).alias("run_date"), "branch_id").agg(
         sum_if(run > F.col("member_seen_until"), "count").alias("active_users"),
@@ -48,8 +46,8 @@ def report_backfill(
     return trends.select("report.*", "member_weeks", "slope")
 
 
-def _count_by_reach(daily: DataFrame, earliest: Period) -> DataFrame:
-    """Count each branch's member days by the reports, numbered from ``earliest``, that they matter to.
+def _reach_of_days(daily: DataFrame, earliest: Period) -> DataFrame:
+    """For each day of a ``user_id``, the reports that it matters to, numbered from ``earliest``.
 
     A day lies in reports ``first_run`` to ``last_run``. Its member, or member and track, was already
     counted in those up to ``*_seen_until``. ``opens_week`` is its week if it is the member's first day in it.
@@ -59,7 +57,7 @@ def _count_by_reach(daily: DataFrame, earliest: Period) -> DataFrame:
     track_days = Window.partitionBy("user_id", "track").orderBy(day)
     continues_week = (F.lag(day).over(member_days) >= week_start(day)).eqNullSafe(True)
     track_seen_until = F.lag("last_run", default=-1).over(track_days)
-    reach = (
+    return (
         daily.withColumns(
             {
                 "first_run": F.ceil(F.datediff(day, F.lit(earliest.last_day)) / 7).cast("int"),
@@ -68,7 +66,7 @@ def _count_by_reach(daily: DataFrame, earliest: Period) -> DataFrame:
         )
         .where(F.col("first_run") <= F.col("last_run"))
         .select(
-            "branch_id",
+            "user_id",
             "first_run",
             "last_run",
             F.lag("last_run", default=-1).over(member_days).alias("member_seen_until"),
@@ -76,4 +74,3 @@ def _count_by_reach(daily: DataFrame, earliest: Period) -> DataFrame:
             F.when(F.col("track").isNull(), F.col("last_run")).otherwise(track_seen_until).alias("track_seen_until"),
         )
     )
-    return reach.groupBy(*reach.columns).count()
