@@ -60,16 +60,14 @@ def hidden_track_activity(spark: SparkSession, source: SourceLike, settings: Set
     """How far counting only one lesson per member and day undercounts each track's weekly members."""
     school = School(spark, source)
     days = track_days(report_events(school, settings, settings.period.without_lead_in())).withColumn("wins", wins_day())
-    user_weeks = (
-        join_track_names(days, school)
-        .where(F.col("track").isNotNull())
-        .groupBy("user_id", "track", "lesson_date")
-        .agg(F.bool_or("wins").alias("wins"))
-        .groupBy("user_id", "track", week_start(F.col("lesson_date")).alias("week_start"))
-        .agg(F.bool_or("wins").alias("reported"), F.count_if(~F.col("wins")).alias("hidden_days"))
-    )
+    # Tracks that share a name set the same bit on the same day, and at most one of them wins it.
+    active_days, won_days = F.bit_count(F.bit_or(F.expr("shiftleft(1, weekday(lesson_date))"))), F.count_if("wins")
+    # The days are still sorted by user here, so the join needs no copy of them.
     return (
-        join_members(user_weeks, school, settings)
+        join_track_names(join_members(days, school, settings), school)
+        .where(F.col("track").isNotNull())
+        .groupBy("user_id", "branch_id", "track", week_start(F.col("lesson_date")).alias("week_start"))
+        .agg((won_days > 0).alias("reported"), (active_days - won_days).alias("hidden_days"))
         .groupBy("branch_id", "track", "week_start")
         .agg(
             F.count("*").alias("all_users"),

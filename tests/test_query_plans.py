@@ -33,6 +33,7 @@ SHUFFLES = {
 
 # The sorts and hash aggregates of jobs on member days. Each holds its own copy of a task's rows.
 SORTS_AND_AGGREGATES = {
+    "hidden_track_activity": (2, 6),
     "report_backfill": (3, 8),
     "summary_restatement": (2, 6),
 }
